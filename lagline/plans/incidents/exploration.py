@@ -12,7 +12,7 @@ from lagline.operators.joins import attach_stats
 from lagline.operators.profiling import category_shares
 from lagline.plans.incidents.quality import recover_roads
 from lagline.schemas import INCIDENT_MEASURES, ROW_KEYS
-from lagline.session import materialize, output_folder
+from lagline.session import materialize, output_folder, small_table
 from lagline.sources.tables import read_distinct, write_table
 
 # The delay magnitudes that the feed defines, in reporting order.
@@ -88,7 +88,10 @@ def incident_exploration_report(spark: SparkSession, data_dir: str, output_dir:
     inliers = quantiles.with_quartiles(inliers.select(*counts.columns), ["measure"])
     scoped = placed.withColumn("scope", F.lit("all")).unionByName(inliers.withColumn("scope", F.lit("inliers")))
     statistics = ("n", "mean", "std", "min_value", "max_value", *quantiles.BOX_COLUMNS[1:])
-    summary = materialize(quantiles.describe(scoped, ["measure", "scope"]).select("measure", "scope", *statistics))
+    described = quantiles.describe(scoped, ["measure", "scope"]).select("measure", "scope", *statistics)
+    due = [(measure, "all") for measure in INCIDENT_MEASURES] + [(LENGTH, "inliers"), (DELAY, "inliers")]
+    summary = small_table(spark, due, "measure string, scope string").join(described, ["measure", "scope"], "left")
+    summary = materialize(summary.fillna(0, ["n", "n_outliers"]))
 
     roads = recover_roads(reports).where("road_source = 'recovered'")
     write_table(quantiles.rounded(summary), folder, "summary")
