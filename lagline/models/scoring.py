@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lagline.models.networks import SLAB, Network, forward
 from lagline.models.shard import Learner, unpack_steps
-from lagline.models.training import within_broadcast_limit
+from lagline.models.training import new_model_id, within_broadcast_limit
 from lagline.schemas import RUN_SETTINGS, TABLES
 from lagline.session import small_table
 
@@ -23,11 +23,11 @@ _WEIGHT_BYTES = """aggregate(layers, 0L, (total, layer) ->
     total + 8L * size(layer.b) * (size(layer.w) + coalesce(array_size(layer.u), 0) + 1))"""
 
 
-def model_row(spark: SparkSession, model_id: int, learner: Learner) -> DataFrame:
-    """A trained network as one row shaped like ``saved_models``."""
+def model_row(spark: SparkSession, learner: Learner) -> DataFrame:
+    """A newly trained network as one row shaped like ``saved_models``."""
     settings = asdict(learner.settings)
     named = (settings[name] for name in ("family", *RUN_SETTINGS))
-    return small_table(spark, [(model_id, *named, learner.network().stored_layers())], TABLES["saved_models"])
+    return small_table(spark, [(new_model_id(), *named, learner.network().stored_layers())], TABLES["saved_models"])
 
 
 def load_networks(models: DataFrame) -> Iterator[dict[int, Network]]:
@@ -67,18 +67,16 @@ def predict(segments: DataFrame, networks: Mapping[int, Network], horizon: int =
 
 
 def predict_with_own_layers(segments: DataFrame, family: str, obs: int) -> DataFrame:
-    """Like :func:`predict` for segments that were joined to a ``model_id`` and its ``layers``.
+    """Like :func:`predict` for segments that each carry the ``layers`` of their own network.
 
     Nothing is broadcast, so there can be any number of models.
     """
 
-    def apply_own(model_ids: pa.Array, layers: pa.Array, x: pa.Array, counts: pa.Array) -> pa.Array:
-        ids = model_ids.to_numpy()
-        firsts = zip(*np.unique(ids, return_index=True))
-        networks = {model_id: Network.from_arrow(family, obs, layers[row]) for model_id, row in firsts}
-        return _apply(networks, ids, x, counts.to_numpy(), 1)
+    def apply_own(layers: pa.Array, x: pa.Array, counts: pa.Array) -> pa.Array:
+        networks = {row: Network.from_arrow(family, obs, stored) for row, stored in enumerate(layers)}
+        return _apply(networks, np.arange(len(layers)), x, counts.to_numpy(), 1)
 
-    outputs = F.arrow_udf(apply_own, _OUTPUTS)("model_id", "layers", "x", F.size("samples"))
+    outputs = F.arrow_udf(apply_own, _OUTPUTS)("layers", "x", F.size("samples"))
     return _per_sample(segments, outputs).drop("layers")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -25,9 +26,10 @@ class Settings:
         kernel_size: Steps that one filter of ``temperature_cnn`` covers.
         filters: Filters of ``cnn_lstm_model``.
         outputs: Values per sample: one forecast, or one score per class.
-        min_gain: Training stops early once ``patience`` epochs together have lowered the training loss
-            by less than this share. Zero runs every epoch.
-        min_epochs: Training never stops early before this epoch.
+        min_gain: From the fifth epoch on, stop once the last two together have lowered the training loss
+            by less than this share. Zero turns the rule off.
+        enough_steps: From the second epoch on, stop once the weights have had this many successive
+            updates, so that more data needs fewer passes. Zero turns the rule off.
     """
 
     family: str
@@ -48,12 +50,11 @@ class Settings:
     shuffle: bool = True
     seed: int = 0
     min_gain: float = 0.0
-    patience: int = 2
-    min_epochs: int = 5
+    enough_steps: int = 0
 
     def __post_init__(self):
-        if min(self.obs, self.neurons, self.epochs, self.batch_size, self.patience) < 1:
-            raise ValueError("obs, neurons, epochs, batch_size and patience must be at least 1")
+        if min(self.obs, self.neurons, self.epochs, self.batch_size) < 1:
+            raise ValueError("obs, neurons, epochs and batch_size must be at least 1")
         if not 0 <= self.amnesia < 1:
             raise ValueError("amnesia is a dropout rate, from 0 up to but excluding 1")
         if self.loss not in LOSSES:
@@ -65,18 +66,47 @@ class Settings:
         amnesia = np.format_float_positional(float(self.amnesia), trim="0")
         return RUN_NAME_FORMAT.format_map(asdict(self) | {"amnesia": amnesia})
 
+    def for_exactly(self, epochs: int) -> Settings:
+        """The same settings with a fixed number of epochs and no early stop."""
+        return replace(self, epochs=epochs, min_gain=0.0, enough_steps=0)
+
+    def stops_after(self, losses: Sequence[float], steps: int) -> bool:
+        """Whether training is over, given its loss per epoch and its updates so far. Epochs are always whole."""
+        if len(losses) >= self.epochs:
+            return True
+        if self.enough_steps and len(losses) >= 2 and steps >= self.enough_steps:
+            return True
+        return self.min_gain > 0 and len(losses) >= 5 and min(losses[-2:]) >= (1 - self.min_gain) * min(losses[:-2])
+
 
 # Shards train side by side, so an epoch takes fewer successive steps than on one machine. Where
 # batches are large and steps few, a higher learning rate makes up for that (Goyal et al. 2017).
 STACKED_LSTM = Settings(
-    "lstm_model", 80, middle_layers=2, neurons=20, amnesia=0.2, batch_size=1000, learning_rate=0.008, min_gain=0.1
+    "lstm_model",
+    obs=80,
+    middle_layers=2,
+    neurons=20,
+    amnesia=0.2,
+    epochs=10,
+    batch_size=1000,
+    learning_rate=0.008,
+    min_gain=0.1,
+    enough_steps=90,
 )
 BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100)
 CNN_LSTM = replace(STACKED_LSTM, family="cnn_lstm_model")
 COVARIATE_LSTM = replace(STACKED_LSTM, family="multi_lstm_model")
 
 TEMPERATURE_LSTM = Settings(
-    "temperature_lstm", 12, neurons=64, epochs=25, batch_size=12, loss="rmse", shuffle=False, min_gain=0.1
+    "temperature_lstm",
+    obs=12,
+    neurons=64,
+    epochs=25,
+    batch_size=12,
+    loss="rmse",
+    shuffle=False,
+    min_gain=0.1,
+    enough_steps=4000,
 )
 TEMPERATURE_CNN = replace(TEMPERATURE_LSTM, family="temperature_cnn", neurons=16, f_activation="relu")
 

@@ -69,13 +69,7 @@ class Learner:
 
     @property
     def finished(self) -> bool:
-        """Whether all epochs have run or the training loss has levelled off."""
-        settings, losses = self.settings, self.losses
-        if self.epoch >= settings.epochs:
-            return True
-        if not settings.min_gain or self.epoch < max(settings.min_epochs, settings.patience + 1):
-            return False
-        return min(losses[-settings.patience :]) >= (1 - settings.min_gain) * min(losses[: -settings.patience])
+        return self.settings.stops_after(self.losses, self.steps)
 
     def network(self) -> Network:
         """The current weights in double precision, for scoring and storing."""
@@ -125,17 +119,19 @@ class Shard:
         if settings.shuffle:
             rng.shuffle(chosen)
 
+        # The tape is overwritten stage by stage. Freeing it whole would hand its memory back to the
+        # system after every slab, and mapping it in again costs a third of the training time.
+        tape = [None] * len(stages)
         step, loss_sum, miss_sum = learner.steps, 0.0, 0.0
         for batch in _cut(chosen, settings.batch_size):
             gradient[:] = batch_loss = 0
             for slab in _cut(batch, SLAB):
-                x, tape = network.windows(steps, self.newest[slab]), []
-                for stage in stages:
-                    x, backward = stage(x)
-                    tape.append(backward)
+                x = network.windows(steps, self.newest[slab])
+                for number, stage in enumerate(stages):
+                    x, tape[number] = stage(x)
                 dx, loss, misses = _judge(settings.loss, x, self.labels[slab])
-                while tape:
-                    dx = tape.pop()(dx)
+                for backward in reversed(tape):
+                    dx = backward(dx)
                 batch_loss, miss_sum = batch_loss + loss, miss_sum + misses
             loss_sum += batch_loss
             root = 2 * (batch_loss / len(batch)) ** 0.5 + EPSILON if settings.loss == "rmse" else 1

@@ -10,6 +10,7 @@ its running tasks and never changes the result.
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from lagline.models.shard import Learner, Score, Shard
 from lagline.operators.joins import BROADCAST_BYTES
 from lagline.operators.splits import ROLES, TRAIN, VALIDATION
 from lagline.schemas import LAYERS
-from lagline.session import materialize, spread
+from lagline.session import materialize, spread, task_count
 
 # Shards come in multiples of this, whatever the cluster, so that results do not depend on its size.
 SHARD_MULTIPLE = 8
@@ -157,7 +158,7 @@ def fit_per_series(segments: DataFrame, keys: Sequence[str], settings: Settings,
     """Train a fresh network on each series alone. A series goes to one task, so its length must be bounded.
 
     One row per series: the keys, ``n_train``, ``n_validation``, ``n_weights``, the ``epochs`` run,
-    ``val_rmse`` in scaled units, and the ``layers``.
+    ``val_rmse`` in scaled units, the ``layers``, and a unique ``model_id`` above those of earlier runs.
     """
     results = f"n_train bigint, n_validation bigint, n_weights int, epochs int, val_rmse double, layers {LAYERS}"
     schema = StructType([*segments.select(*keys).schema, *StructType.fromDDL(results)])
@@ -173,4 +174,12 @@ def fit_per_series(segments: DataFrame, keys: Sequence[str], settings: Settings,
         row = *(part.as_py() for part in key), *counts, checked.rmse, learner.network().stored_layers()
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
 
-    return spread(segments, *keys).groupBy(*keys).applyInArrow(fit_series, schema)
+    fitted = spread(segments, *keys).groupBy(*keys).applyInArrow(fit_series, schema)
+    row_in_task = F.monotonically_increasing_id() % (1 << 33)
+    serial = row_in_task * task_count(segments.sparkSession) + F.spark_partition_id()
+    return fitted.withColumn("model_id", new_model_id() + serial)
+
+
+def new_model_id() -> int:
+    """The clock as a model id, so that a later run's model counts as newer and replaces an earlier one."""
+    return time.time_ns()

@@ -25,16 +25,21 @@ def validation_split(index: Column, n: Column, percent: int = 10, gap: int = 1)
     return F.when(index < cut, TRAIN).when((index >= cut + gap) & (index < n), VALIDATION)
 
 
+def in_fold(index: Column, n: Column, fold: Column | int, folds: int = FOLDS) -> Column:
+    """Whether a row lies before the end of a fold. A series too short for one test row per fold is in none."""
+    block = F.call_function("div", n, F.lit(folds + 1))
+    return (block > 0) & (index < n - (folds - 1 - fold) * block)
+
+
 def fold_split(index: Column, n: Column, fold: Column | int, folds: int = FOLDS) -> Column:
     """A row's role in one expanding fold, or null if the fold does not use it.
 
     Each fold tests a later block of ``n div (folds + 1)`` rows, and divides all rows before that block
-    by :func:`validation_split`. A series too short for one test row per fold is in no fold.
+    by :func:`validation_split`.
     """
-    block = F.call_function("div", n, F.lit(folds + 1))
-    known = n - (folds - fold) * block
-    role = F.when(index < known, validation_split(index, known)).when(index < known + block, TEST)
-    return F.when(block > 0, role)
+    known = n - (folds - fold) * F.call_function("div", n, F.lit(folds + 1))
+    role = F.when(index < known, validation_split(index, known)).otherwise(TEST)
+    return F.when(in_fold(index, n, fold, folds), role)
 
 
 def with_folds(positioned: DataFrame, folds: int = FOLDS) -> DataFrame:

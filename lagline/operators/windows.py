@@ -61,9 +61,10 @@ def segments(
         F.sort_array(F.collect_list("_row")).alias("_rows"),
         *(F.first(name).alias(name) for name in (*constants, "_lookback")),
     )
+    gap_free = "element_at(_rows, -1).pos - _rows[0].pos = size(_rows) - 1"
     fields = ", ".join(f"_targets.`{name}`" for name in ("pos", *labels))
     return (
-        packed.where("size(_rows) > _lookback")
+        packed.where(f"if({gap_free}, size(_rows) > _lookback, raise_error('positions must be gap-free'))")
         .withColumn("_targets", F.expr("slice(_rows, _lookback + 1, size(_rows))"))
         .select(
             *keys,

@@ -3,3 +3,18 @@
 Each takes a session and a data folder and returns its result as a DataFrame. Jobs that also write
 tables take an ``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line, under its own name. The function itself is unchanged."""
+    JOBS[function.__name__] = function
+    return function

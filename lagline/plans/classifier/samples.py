@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lagline.functions.arrays import flatten_rescale
 from lagline.models.settings import PERCEPTRON
 from lagline.operators.splits import TEST, TRAIN, among_lowest, batch_number, random_key, shuffled_positions
+from lagline.plans import job
 from lagline.sources.tables import read_table
 
 BRIGHTEST_PIXEL = 255
@@ -31,12 +32,14 @@ def image_segments(images: DataFrame, *labels: Column | str) -> DataFrame:
     return images.withColumns({"x": x, "samples": F.array(F.struct(*labels))}).drop("pixels")
 
 
+@job
 def flatten_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each image into a flat single-precision vector between 0 and 1."""
     features = flatten_rescale("pixels", BRIGHTEST_PIXEL).alias("features")
     return read_table(spark, data_dir, "labeled_grids").select("sample_id", features, "class_label")
 
 
+@job
 def random_split(
     spark: SparkSession, data_dir: str, test_percent: int = TEST_PERCENT, seed: int = SPLIT_SEED
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def random_split(
     return samples.withColumn("split", F.when(tested, TEST).otherwise(TRAIN))
 
 
+@job
 def shuffled_batches(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,7 @@ from lagline.functions.arrays import argmax, softmax
 from lagline.models.networks import Network
 from lagline.models.scoring import newest_network, predict
 from lagline.operators.metrics import classification_scores
+from lagline.plans import job
 from lagline.plans.classifier.samples import image_segments, labelled_images
 from lagline.sources.tables import read_table
 
@@ -21,6 +22,7 @@ def classify(segments: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
     return scored.withColumn("predicted_class", argmax(F.col("probabilities")))
 
 
+@job
 def classify_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every image with the newest stored perceptron, beside its label if it has one."""
     images = read_table(spark, data_dir, "labeled_grids").where("pixels IS NOT NULL")
@@ -28,6 +30,7 @@ def classify_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("sample_id", "class_label", "predicted_class", "probabilities")
 
 
+@job
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stored perceptron's accuracy and cross-entropy on the labelled images, per class and for ``all``."""
     classified = _classify_stored(spark, data_dir, labelled_images(spark, data_dir))

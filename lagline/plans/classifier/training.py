@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from lagline.models.shard import Learner
 from lagline.models.training import Epoch, deal_shards, fit, role_codes
 from lagline.operators.metrics import classification_scores
 from lagline.operators.splits import TEST, TRAIN, VALIDATION, among_lowest, random_key
+from lagline.plans import job
 from lagline.plans.classifier.samples import SPLIT_SEED, held_out_size, image_segments, labelled_images
 from lagline.plans.classifier.scoring import classify
 from lagline.session import materialize, output_folder, small_table
@@ -29,6 +29,7 @@ MAX_VALIDATION_SAMPLES = 5000
 _LEAST_SHARD_SAMPLES = 8000
 
 
+@job
 def train_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PERCEPTRON
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def train_classifier(
         reports.append(report)
         epoch, loss = report.learner.epoch, report.scores[VALIDATION].loss
         if epoch and epoch % CHECKPOINT_EVERY == 0 and loss is not None and loss < best_loss:
-            store.save(model_row(spark, time.time_ns(), report.learner))
+            store.save(model_row(spark, report.learner))
             best_loss = loss
     write_table(_history(spark, reports), folder, "history")
 
@@ -60,6 +61,7 @@ def train_classifier(
     return classified
 
 
+@job
 def classifier_epoch_history(spark: SparkSession, data_dir: str, settings: Settings = PERCEPTRON) -> DataFrame:
     """Train the perceptron, giving loss and accuracy after each epoch. The highest sample ids validate."""
     images = labelled_images(spark, data_dir)

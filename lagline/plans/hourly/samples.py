@@ -13,6 +13,7 @@ from lagline.operators.ordering import Series, with_positions
 from lagline.operators.scaling import scaled, scaler_table, with_bounds
 from lagline.operators.splits import TEST, TRAIN, append_series, holdout_split, with_folds
 from lagline.operators.windows import sliding_windows
+from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES, TABLES
 from lagline.session import materialize, output_folder
 from lagline.sources.csv_files import csv_scan, csv_sink
@@ -54,6 +55,7 @@ def write_sets(rows: DataFrame, key: str, folder: str) -> list[str]:
     ]
 
 
+@job
 def series_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the training and test hours over as CSV folders, and read them back as one ordered series."""
     folder = output_folder(spark, output_dir, "series_csv_export")
@@ -65,6 +67,7 @@ def series_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale counts and lengths by each series' training hours. Writes the fitted ``scalers``."""
     folder = output_folder(spark, output_dir, "minmax_scale_series")
@@ -77,6 +80,7 @@ def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows.select("series_id", "hour_start", "split", *results)
 
 
+@job
 def lag_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -> DataFrame:
     """Turn each training series into scaled samples: past counts ``x`` and the count ``y`` that follows."""
     rows = with_training_bounds(read_hours(spark, data_dir, COUNT), [COUNT], steps)
@@ -85,6 +89,7 @@ def lag_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -
     return windows.select("series_id", "hour_start", "pos", "x", "y")
 
 
+@job
 def subsequence_windows(
     spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS, pieces: int = 2
 ) -> DataFrame:
@@ -92,6 +97,7 @@ def subsequence_windows(
     return lag_windows(spark, data_dir, steps).withColumn("x", subsequences("x", steps, pieces)).drop("pos")
 
 
+@job
 def holdout_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -> DataFrame:
     """Build the model input of every held-out hour, reaching back into the end of the training rows."""
     rows = with_training_bounds(read_hours(spark, data_dir, COUNT), [COUNT], steps)
@@ -102,6 +108,7 @@ def holdout_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOUR
     return windows.select("series_id", "hour_start", "test_pos", "x", "actual")
 
 
+@job
 def expanding_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Assign every series' rows to expanding time-ordered folds of training, validation and test rows."""
     assigned = with_folds(with_positions(read_hours(spark, data_dir), HOURLY), folds)

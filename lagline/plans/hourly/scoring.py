@@ -18,6 +18,7 @@ from lagline.operators.ordering import Series
 from lagline.operators.resample import regular_series
 from lagline.operators.scaling import bound_names, scaled, unscaled
 from lagline.operators.windows import segments
+from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, LENGTH, read_hours, with_training_bounds
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import RUN_SETTINGS
@@ -61,26 +62,31 @@ def forecast_held_out(rows: DataFrame, networks: Mapping[int, Network], series:
     )
 
 
+@job
 def score_saved_run(spark: SparkSession, data_dir: str, settings: Settings = REPLAYED_RUN) -> DataFrame:
     """Find the newest stored model with a family and eight settings, and replay it on every series."""
     return _replay(spark, data_dir, **{name: getattr(settings, name) for name in ("family", *RUN_SETTINGS)})
 
 
+@job
 def score_saved_bidirectional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the held-out hours with the newest stored bidirectional LSTM."""
     return _replay(spark, data_dir, family="bi_lstm_model")
 
 
+@job
 def score_saved_cnn_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the held-out hours with the newest stored convolutional LSTM."""
     return _replay(spark, data_dir, family="cnn_lstm_model")
 
 
+@job
 def score_saved_covariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the held-out hours with the newest stored LSTM over counts and mean lengths."""
     return _replay(spark, data_dir, family="multi_lstm_model")
 
 
+@job
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every stored hourly model on the same held-out hours, and rank them for each series."""
     models = read_table(spark, data_dir, "saved_models").where(F.col("family").isin(*HOURLY_FAMILIES))
@@ -90,6 +96,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("series_id", "model_id", "family", "rmse", "mae", "model_rank")
 
 
+@job
 def incidents_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw reports to forecasts: build each city's hourly counts and score the last 50 with the stored LSTM."""
     networks = newest_network(read_table(spark, data_dir, "saved_models"), family="lstm_model")

@@ -11,6 +11,7 @@ from lagline.functions.numbers import log2_transform
 from lagline.operators.ordering import with_positions
 from lagline.operators.profiling import histogram
 from lagline.operators.stationarity import adf_test, half_moments
+from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, read_hours
 from lagline.session import materialize, output_folder
 from lagline.sources.tables import write_table
@@ -18,16 +19,19 @@ from lagline.sources.tables import write_table
 BY_TRANSFORM = replace(HOURLY, keys=("series_id", "transform"))
 
 
+@job
 def split_half_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each training series for drift by comparing the mean and variance of its two halves."""
     return _halves(_training_series(spark, data_dir))
 
 
+@job
 def count_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Give histograms of each training series' hourly counts, raw and as log2(count + 1)."""
     return _histograms(_training_series(spark, data_dir), bins)
 
 
+@job
 def stationarity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the augmented Dickey-Fuller test on each training series, raw and as log2(count + 1).
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lagline.operators import quantiles
 from lagline.operators.joins import attach_stats
 from lagline.operators.profiling import category_shares
+from lagline.plans import job
 from lagline.plans.incidents.quality import recover_roads
 from lagline.schemas import INCIDENT_MEASURES, ROW_KEYS
 from lagline.session import materialize, output_folder, small_table
@@ -23,11 +24,13 @@ LENGTH, DELAY, MAGNITUDE = "length_in_meters", "delay_in_seconds", "magnitude_of
 COMPARISONS = ((LENGTH, LENGTH), (LENGTH, DELAY), (DELAY, DELAY))
 
 
+@job
 def magnitude_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each city's reports in the five delay magnitudes, with each magnitude's percentage of the five."""
     return _shares(read_distinct(spark, data_dir, "incidents", "city_name", MAGNITUDE), ["city_name"])
 
 
+@job
 def city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles of every measure in every city, however large the city."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", *INCIDENT_MEASURES)
@@ -36,18 +39,21 @@ def city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.quantiles(counts, keys).select(*keys, "n", *quantiles.QUARTILES)
 
 
+@job
 def approx_city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the same quartiles from sketches, without sorting the values."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", *INCIDENT_MEASURES)
     return quantiles.approx_quartiles(reports, ["city_name"], INCIDENT_MEASURES)
 
 
+@job
 def length_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the reports whose length lies within their own city's interquartile fences."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", LENGTH)
     return quantiles.iqr_filter(reports, ["city_name"], LENGTH)
 
 
+@job
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all delays with estimated whole-table fences, and count what each city would lose and keep."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", DELAY)
@@ -64,6 +70,7 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare lengths and delays across delay magnitudes, after removing the whole table's outliers."""
     reports = materialize(read_distinct(spark, data_dir, "incidents", MAGNITUDE, LENGTH, DELAY))
@@ -71,6 +78,7 @@ def box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     return _boxes_by_magnitude(reports, quantiles.quantiles(counts, ["measure"]))
 
 
+@job
 def incident_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the four measures, and lengths and delays once more without their outliers.
 

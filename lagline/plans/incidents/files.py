@@ -9,6 +9,7 @@ from lagline.functions.times import Grain, day_number
 from lagline.operators.joins import attach_stats
 from lagline.operators.resample import regular_series
 from lagline.operators.splits import TEST, TRAIN
+from lagline.plans import job
 from lagline.plans.hourly.samples import HELD_OUT_HOURS, write_sets
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, INCIDENT_TEXTS
@@ -23,6 +24,7 @@ FIRST_HOUR_OF_FEED = 19
 LAST_HOUR_OF_FEED = "2019-12-31 23:00:00"
 
 
+@job
 def incident_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load incident CSV lines against their schema, giving each line's status and typed values.
 
@@ -34,11 +36,13 @@ def incident_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return parsed.drop("raw_line")
 
 
+@job
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each incident file, to find files that would load differently without a schema."""
     return infer_types(read_table(spark, data_dir, "incident_lines"), FIELDS)
 
 
+@job
 def incident_etl(
     spark: SparkSession,
     data_dir: str,

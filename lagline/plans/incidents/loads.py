@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain, monday_of, week_number
+from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES
 from lagline.session import output_folder
 from lagline.sources.tables import read_distinct
@@ -16,6 +17,7 @@ KEYS = ("city_name", "hour_start")
 _TOTALS = ("n_incidents", *(f"{how}_{measure}" for measure in INCIDENT_MEASURES for how in ("sum", "count")))
 
 
+@job
 def hourly_series_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, until: str | None = None
 ) -> DataFrame:

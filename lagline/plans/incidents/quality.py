@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lagline.operators.cleaning import count_copies, impute_from_pattern, without_nan
 from lagline.operators.profiling import missing_by_category, table_profile
 from lagline.operators.resample import time_coverage
+from lagline.plans import job
 from lagline.schemas import ROW_KEYS
 from lagline.session import materialize
 from lagline.sources.tables import read_distinct, read_table
@@ -20,11 +21,13 @@ def recover_roads(reports: DataFrame) -> DataFrame:
     return impute_from_pattern(reports, "affected_roads", "to_road", ROAD_CODE, origin="road_source")
 
 
+@job
 def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of every report, with ``n_copies`` telling how often it came."""
     return count_copies(without_nan(read_table(spark, data_dir, "incidents")))
 
 
+@job
 def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw table: its type, and its filled, duplicated and missing values.
 
@@ -38,11 +41,13 @@ def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile(copies)
 
 
+@job
 def recover_affected_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each report's missing affected road with the road code in its destination text."""
     return recover_roads(read_distinct(spark, data_dir, "incidents", "to_road", "affected_roads"))
 
 
+@job
 def missing_roads_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reports of each category that lack an affected road, and the other columns they do fill."""
     reports = read_distinct(spark, data_dir, "incidents")
@@ -50,6 +55,7 @@ def missing_roads_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("n", "n_reports")
 
 
+@job
 def city_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each city's first and last day of reports, and how many hours between them are empty."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name")

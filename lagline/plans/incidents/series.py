@@ -11,6 +11,7 @@ from lagline.operators.ordering import Series, with_positions
 from lagline.operators.resample import regular_series, time_bounds
 from lagline.operators.stationarity import adf_test
 from lagline.operators.windows import sliding_windows
+from lagline.plans import job
 from lagline.plans.incidents.quality import recover_roads
 from lagline.schemas import INCIDENT_MEASURES, ROW_KEYS
 from lagline.sources.tables import read_distinct, read_table
@@ -22,6 +23,7 @@ ALL_REPORTS = Series((), ("incident_date", "incident_id"))
 REPORTS_BY_CITY = Series(("city_name",), ("pos",), chunk="pos div 100000")
 
 
+@job
 def regular_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll reports up into a gap-free hourly series per city: their count and mean measures, 0 when quiet."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", *INCIDENT_MEASURES)
@@ -29,6 +31,7 @@ def regular_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumnsRenamed(HOURLY_NAMES)
 
 
+@job
 def event_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the whole ``events`` table into one gap-free hourly series of counts and mean values."""
     events = read_table(spark, data_dir, "events").where("ts IS NOT NULL")
@@ -40,6 +43,7 @@ def event_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def road_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing roads, then build a gap-free daily series for every road of every city."""
     keys, measures = ["city_name", "road"], ["length_in_meters", "delay_in_seconds"]
@@ -50,12 +54,14 @@ def road_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumnsRenamed({"bucket": "report_day", "n": "n_incidents"})
 
 
+@job
 def incident_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every report its position in time order, in the whole table and within its city."""
     reports = with_positions(read_distinct(spark, data_dir, "incidents", "city_name"), ALL_REPORTS)
     return with_positions(reports.drop("length"), REPORTS_BY_CITY, "city_pos", "city_length")
 
 
+@job
 def long_series_windows(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
     """Cut sliding windows from one very long series: the delays of all reports in time order."""
     key = ROW_KEYS["incidents"]
@@ -63,6 +69,7 @@ def long_series_windows(spark: SparkSession, data_dir: str, steps: int = 12) ->
     return windows.select("pos", *key, "x", "y")
 
 
+@job
 def long_series_adf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the delays of all reports in time order for a unit root."""
     return adf_test(_delays(spark, data_dir), [], "y")

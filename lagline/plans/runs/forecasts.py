@@ -9,6 +9,7 @@ from lagline.functions.numbers import nan_to_null
 from lagline.operators.joins import attach_stats
 from lagline.operators.metrics import rank_by_rmse, regression_metrics, rmse
 from lagline.operators.ordering import tail_rows
+from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, read_hours
 from lagline.session import materialize
 from lagline.sources.tables import read_table
@@ -31,6 +32,7 @@ def as_actuals(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("series_id", "hour_start AS target_hour", f"{COUNT} AS actual")
 
 
+@job
 def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each run's nearest forecasts beside the actual counts, with the held-out hours it did not forecast."""
     forecasts, hours = _read(spark, data_dir)
@@ -45,6 +47,7 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the MSE, RMSE and MAE of each run, series and horizon."""
     forecasts, hours = _read(spark, data_dir)
@@ -52,6 +55,7 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(paired, ["run_id", "series_id", "steps_ahead"], F.count("*").alias("n_forecasts"))
 
 
+@job
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each run beats repeating the previous hour, and the same hour of the day before."""
     forecasts, hours = _read(spark, data_dir)
@@ -69,6 +73,7 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumn("beats_both", F.expr("least(rmse_last_hour, rmse_last_day) - rmse") > ERROR_TOLERANCE)
 
 
+@job
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the runs that forecast all of a series' held-out hours by their error on them."""
     families = read_table(spark, data_dir, "training_runs").select("run_id", "family")
@@ -76,6 +81,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("series_id", "run_id", "family", "rmse", "mae", "run_rank")
 
 
+@job
 def family_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which family and window length forecast best: their mean error, and how many series they win."""
     runs = read_table(spark, data_dir, "training_runs").select("run_id", "family", "obs")

@@ -12,6 +12,7 @@ from lagline.operators.joins import attach_stats
 from lagline.operators.metrics import weighted_mean
 from lagline.operators.ordering import EARLIER, SO_FAR, Series, Total, with_totals
 from lagline.operators.splits import TRAIN, VALIDATION
+from lagline.plans import job
 from lagline.session import output_folder
 from lagline.sources.model_store import ModelStore
 from lagline.sources.tables import read_distinct, read_table
@@ -33,6 +34,7 @@ def diverged() -> Column:
     return F.bool_or(F.isnan("loss"))
 
 
+@job
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the training and validation errors of every run, fold and epoch, and whether it diverged."""
     errors = []
@@ -44,6 +46,7 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.groupBy(*EPOCH_KEYS).agg(*errors, diverged().alias("diverged"))
 
 
+@job
 def running_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training within each epoch: every batch's loss beside the mean loss so far."""
     batches = read_distinct(spark, data_dir, "training_log", "loss").where(F.col("phase") == TRAIN)
@@ -52,6 +55,7 @@ def running_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.selectExpr(*EPOCH_KEYS, "batch_no", "loss", "try_divide(total, n) AS mean_loss")
 
 
+@job
 def select_checkpoints(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY) -> DataFrame:
     """List every fifth epoch, and mark those whose validation loss beats all such epochs before it."""
     batches = read_distinct(spark, data_dir, "training_log", "n_samples", "loss").where(f"epoch_no % {every} = 0")
@@ -61,6 +65,7 @@ def select_checkpoints(spark: SparkSession, data_dir: str, every: int = CHECKPOI
     return compared.selectExpr(*EPOCH_KEYS, "val_loss", f"{is_best} AS is_best")
 
 
+@job
 def run_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every run after its family and settings, and tell whether a later run of that name replaced its model."""
     runs = read_table(spark, data_dir, "training_runs").select(
@@ -75,6 +80,7 @@ def run_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save all of ``saved_models`` to a model ``store``, load it back, and summarise every stored layer."""
     store = ModelStore(spark, f"{output_folder(spark, output_dir, 'model_store_round_trip')}/store")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.ordering import Series, top_rows, with_positions
+from lagline.plans import job
 from lagline.schemas import TEMPERATURE_CSV, TEMPERATURE_MEASURES
 from lagline.session import output_folder
 from lagline.sources.csv_lines import accepted, load_lines
@@ -17,6 +18,7 @@ MONTH_KEYS = ("zone_id", "dt")
 YEARS_PER_PARTITION = 20
 
 
+@job
 def temperature_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the well-formed temperature lines, numbered in time order per file. Writes a ``quarantine``."""
     folder = output_folder(spark, output_dir, "temperature_csv_load")
@@ -24,6 +26,7 @@ def temperature_csv_load(spark: SparkSession, data_dir: str, output_dir: str | N
     return rows.select("file_id", "line_no", *MONTH_KEYS, "pos", *TEMPERATURE_MEASURES)
 
 
+@job
 def temperature_revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge revised and new months into a stored copy of ``temperatures``; the latest publication wins.
 

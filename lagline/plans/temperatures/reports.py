@@ -11,6 +11,7 @@ from lagline.operators.cleaning import repeated_rows, without_nan
 from lagline.operators.ordering import in_slice
 from lagline.operators.profiling import edge_means
 from lagline.operators.quantiles import BOX_COLUMNS, SUMMARY_COLUMNS, describe_columns, rounded
+from lagline.plans import job
 from lagline.plans.temperatures.samples import MONTHLY, TARGET, read_months
 from lagline.schemas import TEMPERATURE_MEASURES
 from lagline.session import materialize, output_folder
@@ -21,6 +22,7 @@ DECADE_MONTHS = 120
 SLICES = {"head": (None, 1000), "tail": (-1000, None), "middle": (2000, 3000)}
 
 
+@job
 def temperature_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every zone's missing values, spread and quartiles per measure.
 
@@ -35,6 +37,7 @@ def temperature_quality_report(spark: SparkSession, data_dir: str, output_dir: s
     return summary
 
 
+@job
 def temperature_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how each zone has warmed: the mean temperature of its first and of its last ten years.
 
@@ -52,17 +55,20 @@ def temperature_trend_report(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+@job
 def repeated_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that repeat all measures of an earlier row of their zone, whatever their date."""
     rows = without_nan(read_table(spark, data_dir, "temperatures"))
     return repeated_rows(rows, MONTHLY, TEMPERATURE_MEASURES).select("zone_id", "dt", "copy_no", "first_dt", TARGET)
 
 
+@job
 def temperature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quartiles, whiskers and outlier counts behind each zone's box plots."""
     return _described(read_distinct(spark, data_dir, "temperatures")).select("zone_id", "measure", *BOX_COLUMNS)
 
 
+@job
 def temperature_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the data behind line charts as one long table. Null readings stay, so that charts show gaps."""
     months = read_months(spark, data_dir, TEMPERATURE_MEASURES)
@@ -70,6 +76,7 @@ def temperature_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("zone_id", "dt", "measure", "pos", "reading")
 
 
+@job
 def temperature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the head, the tail and a middle stretch of each zone's average temperatures, by position."""
     return _slices(read_months(spark, data_dir, [TARGET]), list(SLICES))

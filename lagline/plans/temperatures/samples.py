@@ -12,6 +12,7 @@ from lagline.operators.ordering import Series, with_positions
 from lagline.operators.scaling import bound_names, scaled, unscaled, with_bounds
 from lagline.operators.splits import batch_number
 from lagline.operators.windows import sliding_windows
+from lagline.plans import job
 from lagline.schemas import LAND_MEASURES
 from lagline.sources.tables import read_distinct
 
@@ -48,12 +49,14 @@ def model_step() -> Column:
     return F.array(scaled_target(), *LAND_MEASURES[1:])
 
 
+@job
 def temperature_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the ocean columns and incomplete months, and scale each zone's target to -1..1."""
     months = with_bounds(complete_months(spark, data_dir), MONTHLY, [TARGET])
     return months.select("zone_id", "dt", "pos", scaled_target().alias("target_scaled"), *LAND_MEASURES)
 
 
+@job
 def multivariate_windows(
     spark: SparkSession, data_dir: str, steps: int = WINDOW_MONTHS, batch_size: int = 12, drop_last: bool = False
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from lagline.functions.times import Grain
 from lagline.models.networks import Network
 from lagline.models.scoring import newest_network, predict
 from lagline.operators.ordering import tail_rows
+from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HOURLY, WINDOW_HOURS
 from lagline.session import materialize, output_folder, small_table, spread
 from lagline.sources.tables import read_stream, read_table
@@ -30,6 +31,7 @@ _LATEST = f"latest array<struct<hour_start: timestamp_ntz, {COUNT}: double>>"
 _FORECAST = "series_id bigint, n_rows bigint, target_hour timestamp_ntz, predicted double"
 
 
+@job
 def stream_lag_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = WINDOW_HOURS
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def stream_lag_windows(
     return spark.read.schema(samples.schema).parquet(f"{folder}/samples")
 
 
+@job
 def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every series' forecast of its next hour current in ``forecasts``, with the newest stored LSTM.
 

@@ -9,6 +9,7 @@ from lagline.functions.times import Grain, week_number
 from lagline.operators.cleaning import without_nan
 from lagline.operators.joins import join_on
 from lagline.operators.resample import bucket_rollup
+from lagline.plans import job
 from lagline.plans.incidents.files import FIELDS
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, ROW_KEYS
@@ -19,6 +20,7 @@ from lagline.sources.versioned import VersionedTable
 from lagline.streaming.runner import catch_up
 
 
+@job
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest incident CSV lines as they arrive, and tell per city what came, what was rejected and what is stored.
 
@@ -50,6 +52,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``hourly_incidents``, the counts and means per city and hour, current over repeated and late reports."""
     folder = output_folder(spark, output_dir, "stream_hourly_rollup")

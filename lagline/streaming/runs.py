@@ -10,6 +10,7 @@ from lagline.functions.times import week_number
 from lagline.operators.metrics import regression_metrics
 from lagline.operators.ordering import Total, with_totals
 from lagline.operators.splits import VALIDATION
+from lagline.plans import job
 from lagline.plans.runs.forecasts import HOUR_KEYS, as_actuals, latest_forecasts
 from lagline.plans.runs.history import EPOCH_KEYS, EPOCHS, LOSS_TOLERANCE, diverged, phase_mean
 from lagline.schemas import ROW_KEYS
@@ -25,6 +26,7 @@ _STATUS = (
 )
 
 
+@job
 def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current ``forecasts`` up to date from the log. An older one never replaces a newer one."""
     folder = output_folder(spark, output_dir, "stream_forecast_upsert")
@@ -38,6 +40,7 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return forecasts.read()
 
 
+@job
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each run's daily error in ``errors`` while both forecasts and actual counts are still arriving.
 
@@ -64,6 +67,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     return errors.read()
 
 
+@job
 def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch trainings from their batch log: each fold's progress, best epoch and divergence, in ``status``."""
     folder = output_folder(spark, output_dir, "stream_training_monitor")

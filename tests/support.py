@@ -66,13 +66,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _close(got, wanted, tolerance), f"got {got}, expected {wanted}"
 
 
-def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> None:
+def assert_matches_sql(df: DataFrame, data_dir, sql: str, tolerance: float = 1e-9) -> None:
     """Equal column names, types and rows."""
     actual, expected = df.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got} != {wanted}"
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, tolerance)
 
 
 def frame(result):
