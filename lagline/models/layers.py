@@ -49,10 +49,8 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
     steps, inputs, n = x.shape
     units = len(layer.u)
     kept = steps if layer.grad else 1
-    # Stored gates are ordered i, f, g, o. Here the three logistic ones come first, and are halved
-    # because logistic(z) = (1 + tanh(z / 2)) / 2, so that one tanh call serves all four.
-    order = np.arange(4 * units).reshape(4, units)[[0, 1, 3, 2]].ravel()
-    weights = np.concatenate([layer.w, layer.u, layer.b[None]]).take(order, axis=1)
+    weights = _swap_last_gates(np.concatenate([layer.w, layer.u, layer.b[None]]))
+    # logistic(z) = (1 + tanh(z / 2)) / 2, so with halved weights one tanh call serves all four gates.
     half, one = np.array(0.5, x.dtype), np.array(1, x.dtype)
     halved = weights.T.copy()
     halved[: 3 * units] *= half
@@ -93,7 +91,7 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
             dcell *= f
             dweights += fed[t].dot(flat.T)
             dh = np.dot(weights[:-1], flat, dfed[t])[inputs:]
-        dweights = dweights.take(order, axis=1)
+        dweights = _swap_last_gates(dweights)
         layer.grad.w[:] += dweights[:inputs]
         layer.grad.u[:] += dweights[inputs:-1]
         layer.grad.b[:] += dweights[-1]
@@ -102,6 +100,11 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
     return hidden, backward
 
 
+def _swap_last_gates(weights: np.ndarray) -> np.ndarray:
+    """From the stored order i, f, g, o to one with the three logistic gates side by side, and back."""
+    return weights.reshape(len(weights), 4, -1).take((0, 1, 3, 2), axis=1).reshape(weights.shape)
+
+
 def both_ways(ahead: Layer, back: Layer, final: bool, x: np.ndarray) -> Traced:
     """Two LSTMs that read in opposite directions, joined per step.
 

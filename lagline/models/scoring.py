@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lagline.models.networks import SLAB, Network, forward
 from lagline.models.shard import Learner, unpack_steps
-from lagline.models.training import new_model_id, within_broadcast_limit
+from lagline.models.training import new_model_id
+from lagline.operators.joins import BROADCAST_BYTES, within_broadcast_limit
 from lagline.schemas import RUN_SETTINGS, TABLES
 from lagline.session import small_table
 
@@ -32,21 +33,25 @@ def model_row(spark: SparkSession, learner: Learner) -> DataFrame:
 
 def load_networks(models: DataFrame) -> Iterator[dict[int, Network]]:
     """The networks of a model table by ``model_id``, in groups that are each small enough to broadcast."""
-    sizes = sorted(models.selectExpr("model_id", _WEIGHT_BYTES).collect())
-    for group in within_broadcast_limit([size for _, size in sizes]):
-        chosen = models.where(F.col("model_id").between(sizes[group[0]][0], sizes[group[-1]][0]))
-        table = chosen.select("model_id", "family", "obs", "layers").toArrow()
-        yield {
-            model_id.as_py(): Network.from_arrow(family.as_py(), obs.as_py(), layers)
-            for model_id, family, obs, layers in zip(*table.columns)
-        }
+    sizes = sorted(models.selectExpr("model_id", f"{_WEIGHT_BYTES} AS size").collect())
+    for group in within_broadcast_limit(sizes, lambda model: model.size):
+        yield _fetch(models.where(F.col("model_id").between(group[0].model_id, group[-1].model_id)))
 
 
 def newest_network(models: DataFrame, **wanted: object) -> dict[int, Network]:
     """The network with the highest ``model_id`` among those with the wanted column values, if there is one."""
     for name, value in wanted.items():
         models = models.where(F.col(name) == value)
-    return next(load_networks(models.orderBy(F.desc("model_id")).limit(1)), {})
+    return _fetch(models.orderBy(F.desc("model_id")).limit(1))
+
+
+def _fetch(models: DataFrame) -> dict[int, Network]:
+    checked = f"if({_WEIGHT_BYTES} <= {BROADCAST_BYTES}, layers, raise_error('a network is too large to broadcast'))"
+    table = models.selectExpr("model_id", "family", "obs", f"{checked} AS layers").toArrow()
+    return {
+        model_id.as_py(): Network.from_arrow(family.as_py(), obs.as_py(), layers)
+        for model_id, family, obs, layers in zip(*table.columns)
+    }
 
 
 def predict(segments: DataFrame, networks: Mapping[int, Network], horizon: int = 1) -> DataFrame:

@@ -28,8 +28,8 @@ class Settings:
         outputs: Values per sample: one forecast, or one score per class.
         min_gain: From the fifth epoch on, stop once the last two together have lowered the training loss
             by less than this share. Zero turns the rule off.
-        enough_steps: From the second epoch on, stop once the weights have had this many successive
-            updates, so that more data needs fewer passes. Zero turns the rule off.
+        enough_steps: Start no further epoch once the weights have had this many successive updates, so
+            that more data needs fewer passes. Zero turns the rule off.
     """
 
     family: str
@@ -74,7 +74,7 @@ class Settings:
         """Whether training is over, given its loss per epoch and its updates so far. Epochs are always whole."""
         if len(losses) >= self.epochs:
             return True
-        if self.enough_steps and len(losses) >= 2 and steps >= self.enough_steps:
+        if self.enough_steps and steps >= self.enough_steps:
             return True
         return self.min_gain > 0 and len(losses) >= 5 and min(losses[-2:]) >= (1 - self.min_gain) * min(losses[:-2])
 
@@ -91,7 +91,7 @@ STACKED_LSTM = Settings(
     batch_size=1000,
     learning_rate=0.008,
     min_gain=0.1,
-    enough_steps=90,
+    enough_steps=80,
 )
 BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100)
 CNN_LSTM = replace(STACKED_LSTM, family="cnn_lstm_model")

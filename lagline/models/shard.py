@@ -1,4 +1,4 @@
-"""What one task does with its shard of the samples: an epoch of mini-batch Adam, or a measurement."""
+"""What one task does with its shard of the samples: a pass of mini-batch Adam, or a measurement."""
 
 from __future__ import annotations
 
@@ -75,8 +75,9 @@ class Learner:
         """The current weights in double precision, for scoring and storing."""
         return as_network(self.settings, self.n_features, self.state[0].astype(np.float64))
 
-    def after_epoch(self, state: np.ndarray, steps: int, score: Score) -> Learner:
-        return replace(self, state=state.astype(np.float32), steps=steps, losses=(*self.losses, score.loss))
+    def after_epoch(self, batches: Score) -> Learner:
+        """The learner with one more epoch on its record."""
+        return replace(self, losses=(*self.losses, batches.loss))
 
 
 def unpack_steps(x: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +109,7 @@ class Shard:
         return Score(len(chosen), *sums.tolist())
 
     def train(self, learner: Learner, role: int, shard_no: int = 0) -> tuple[Learner, Score]:
-        """One epoch on the samples of one role. Its randomness depends only on seed, epoch and shard."""
+        """One pass over the samples of one role. Its randomness depends only on seed, epoch and shard."""
         settings = learner.settings
         rng = np.random.Generator(np.random.SFC64([settings.seed, learner.fold, learner.epoch, shard_no]))
         weights, mean, square = state = learner.state.copy()
@@ -142,8 +143,7 @@ class Shard:
             square += (1 - BETA_2) * (gradient * gradient - square)
             rate = settings.learning_rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
             weights -= rate * mean / (np.sqrt(square) + EPSILON)
-        score = Score(len(chosen), loss_sum, miss_sum)
-        return learner.after_epoch(state, step, score), score
+        return replace(learner, state=state, steps=step), Score(len(chosen), loss_sum, miss_sum)
 
 
 def _cut(indexes: np.ndarray, size: int) -> list[np.ndarray]:

@@ -1,8 +1,10 @@
 """Training on a cluster: one network over all series, or one network per series.
 
-Pooled training deals segments into shards of bounded size. In each epoch every shard runs mini-batch
-Adam from the same weights, and the results are averaged by sample count (McMahan et al. 2017). An
-epoch is one Spark job however many learners share it, so folds and search candidates cost no further
+Pooled training deals segments into shards of bounded size, and the shards into waves. All shards of a
+wave run mini-batch Adam from the same weights, and the results are averaged by sample count (McMahan et
+al. 2017). An epoch runs the waves in turn, so that a large input converges within one pass.
+
+A wave is one Spark job however many learners share it, so folds and search candidates cost no further
 passes over the data. Shards are materialized and tasks are deterministic, so a lost executor costs only
 its running tasks and never changes the result.
 """
@@ -12,7 +14,8 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Hashable, Iterator, Mapping, Sequence
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +28,16 @@ from pyspark.sql.types import StructType
 
 from lagline.models.settings import Settings
 from lagline.models.shard import Learner, Score, Shard
-from lagline.operators.joins import BROADCAST_BYTES
+from lagline.operators.joins import within_broadcast_limit
 from lagline.operators.splits import ROLES, TRAIN, VALIDATION
 from lagline.schemas import LAYERS
-from lagline.session import materialize, spread, task_count
+from lagline.session import materialize, materialize_by, spread, task_count
 
 # Shards come in multiples of this, whatever the cluster, so that results do not depend on its size.
 SHARD_MULTIPLE = 8
 MAX_SHARD_SAMPLES = 100_000
+# Inputs grow by more waves of this size at first, and then by wider ones.
+WAVE_SAMPLES, MAX_WAVES = 350_000, 16
 # Segments this short mix many series into every shard, and make shards of nearly equal size.
 TRAINING_SEGMENT = 48
 
@@ -40,6 +45,21 @@ _FAN_IN = 16
 _SUMS = "learner int, shard bigint, sums binary"
 
 
+class Shards(NamedTuple):
+    """Training segments, as tables that each have one partition per shard and ``width`` partitions."""
+
+    waves: list[DataFrame]
+    width: int
+
+    def where(self, condition: str) -> Shards:
+        """The same shards with only some of their segments."""
+        return Shards([wave.where(condition) for wave in self.waves], self.width)
+
+    def segments(self) -> DataFrame:
+        """All segments as one table."""
+        return reduce(DataFrame.union, self.waves)
+
+
 class Epoch(NamedTuple):
     """A learner after an epoch, its score over that epoch's ``batches``, and its ``scores`` by role since."""
 
@@ -60,90 +80,90 @@ def role_codes(*roles: Column) -> Column:
     return F.array(*codes).cast("array<tinyint>")
 
 
-def deal_shards(segments: DataFrame, identity: Sequence[str], n_samples: int, least_samples: int) -> DataFrame:
-    """Deal segments into shards, one per partition, by a hash of the columns that identify them.
+def deal_shards(segments: DataFrame, identity: Sequence[str], n_samples: int, least_samples: int) -> Shards:
+    """Deal segments into waves and shards by a hash of the columns that identify them.
 
     Within a shard, segments are in the order of ``identity``. Small inputs get fewer shards, so that
     each has about ``least_samples``, but never a single one.
     """
-    count = SHARD_MULTIPLE * math.ceil(n_samples / (SHARD_MULTIPLE * MAX_SHARD_SAMPLES))
-    count = max(2, min(count, math.ceil(n_samples / min(least_samples, MAX_SHARD_SAMPLES))))
-    dealt = segments.withColumn("shard", F.pmod(F.xxhash64(*identity), count).cast("int"))
-    return materialize(dealt.repartitionById(count, "shard").sortWithinPartitions(*identity))
-
-
-def fit(shards: DataFrame, learners: Mapping[Hashable, Learner], measure: Sequence[str] = ()) -> Iterator[Epoch]:
+    n_waves = min(max(math.ceil(n_samples / WAVE_SAMPLES), 1), MAX_WAVES)
+    width = SHARD_MULTIPLE * math.ceil(n_samples / (n_waves * SHARD_MULTIPLE * MAX_SHARD_SAMPLES))
+    width = max(2, min(width, math.ceil(n_samples / min(least_samples, MAX_SHARD_SAMPLES))))
+    dealt = segments.withColumn("shard", F.pmod(F.xxhash64(*identity), n_waves * width).cast("int"))
+    waves = [dealt]
+    if n_waves > 1:
+        staged = materialize_by(dealt.withColumn("wave", F.expr(f"shard div {width}")), "wave")
+        waves = [staged.where(f"wave = {number}").drop("wave") for number in range(n_waves)]
+    placed = (wave.repartitionById(width, F.col("shard") % width).sortWithinPartitions(*identity) for wave in waves)
+    return Shards([materialize(wave) for wave in placed], width)
+
+
+def fit(shards: Shards, learners: Mapping[Hashable, Learner], measure: Sequence[str] = ()) -> Iterator[Epoch]:
     """Train learners side by side until each is finished, reporting every epoch.
 
     The first report of a learner is its state before any training here. The roles in ``measure`` are
     scored for each report, in the same pass that trains the next epoch. A learner without training
     samples is reported once. To stop training, stop iterating.
     """
+    roles = [ROLES.index(role) for role in measure]
     current = [Epoch(name, learner, Score(), {}) for name, learner in learners.items()]
     while current:
         if not measure:
             yield from current
             current = [epoch for epoch in current if not epoch.learner.finished]
         following = []
-        for epoch, sums in zip(current, _run_pass(shards, [epoch.learner for epoch in current], measure)):
-            head = len(Score._fields) * (len(measure) + 1)
-            batches, *scores = (Score(*row) for row in sums[:head].reshape(len(measure) + 1, -1).tolist())
-            if measure:
-                yield epoch._replace(scores=dict(zip(measure, scores)))
-            if batches.n:
-                steps, state = math.ceil(sums[head] / batches.n), sums[head + 1 :].reshape(3, -1) / batches.n
-                following.append(Epoch(epoch.name, epoch.learner.after_epoch(state, steps, batches), batches, {}))
+        for group in within_broadcast_limit(current, lambda epoch: 2 * epoch.learner.state.nbytes):
+            results = _run_epoch(shards, [epoch.learner for epoch in group], roles)
+            for epoch, (trained, (batches, *scores)) in zip(group, results):
+                if measure:
+                    yield epoch._replace(scores=dict(zip(measure, scores)))
+                if batches.n:
+                    following.append(Epoch(epoch.name, trained.after_epoch(batches), batches, {}))
         current = following
 
 
-def within_broadcast_limit(sizes: Sequence[int]) -> list[range]:
-    """Group consecutive items so that each group's bytes fit one broadcast."""
-    groups, start, total = [], 0, 0
-    for index, size in enumerate(sizes):
-        if size > BROADCAST_BYTES:
-            raise ValueError(f"a network of {size} bytes exceeds the limit of {BROADCAST_BYTES}")
-        if total + size > BROADCAST_BYTES:
-            groups.append(range(start, index))
-            start, total = index, 0
-        total += size
-    return [*groups, range(start, len(sizes))] if sizes else []
-
-
-def _run_pass(shards: DataFrame, learners: Sequence[Learner], measure: Sequence[str]) -> list[np.ndarray]:
-    """Per learner, the vectors of :func:`_run_shard` added over all shards, through a tree of bounded fan-in."""
-    totals = []
-    for group in within_broadcast_limit([learner.state.nbytes for learner in learners]):
-        shared = shards.sparkSession.sparkContext.broadcast(cloudpickle.dumps([learners[i] for i in group]))
-        run_shard = partial(_run_shard, shared, [ROLES.index(role) for role in measure])
-        sums = shards.select("shard", "x", "samples").mapInArrow(run_shard, _SUMS)
-        remaining = shards.rdd.getNumPartitions()
-        while remaining > _FAN_IN:
-            sums = sums.groupBy("learner", F.expr(f"shard div {_FAN_IN}")).applyInArrow(_add_shards, _SUMS)
-            remaining = math.ceil(remaining / _FAN_IN)
-        rows = sorted(sums.collect())
+def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> list[tuple[Learner, list[Score]]]:
+    """Per learner: itself after one pass, with its training score and the scores by role of its old weights."""
+    head = len(Score._fields) * (1 + len(roles))
+    moving, scores = list(learners), np.zeros((len(learners), head))
+    for wave in shards.waves:
+        shared = wave.sparkSession.sparkContext.broadcast(cloudpickle.dumps((learners, moving)))
+        sums = wave.select("shard", "x", "samples").mapInArrow(partial(_run_shard, shared, roles), _SUMS)
+        for number, total in _added_up(sums, shards.width).items():
+            scores[number] += total[:head]
+            if n_trained := total[0]:
+                steps, state = total[head] / n_trained, (total[head + 1 :] / n_trained).astype(np.float32)
+                moving[number] = replace(moving[number], steps=math.ceil(steps), state=state.reshape(3, -1))
         shared.destroy()
-        for number in range(len(group)):
-            parts = [np.frombuffer(row.sums) for row in rows if row.learner == number]
-            totals.append(sum(parts) if parts else np.zeros(len(Score._fields) * (len(measure) + 1)))
-    return totals
+    by_role = scores.reshape(len(learners), 1 + len(roles), -1).tolist()
+    return [(learner, [Score(*row) for row in rows]) for learner, rows in zip(moving, by_role)]
 
 
-def _run_shard(
-    learners: Broadcast, roles: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _run_shard(learners: Broadcast, roles: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per learner: its training score, its score per role, then its new step count and state times samples."""
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
     shard, shard_no = Shard(pa.Table.from_batches(batches)), batches[0]["shard"][0].as_py()
-    for number, learner in enumerate(cloudpickle.loads(learners.value)):
-        parts = [Score(), *(shard.measure(learner, role) for role in roles)]
-        if not learner.finished:
-            learner, parts[0] = shard.train(learner, ROLES.index(TRAIN), shard_no)
-            parts.append(np.append(float(learner.steps), learner.state) * parts[0].n)
+    for number, (measured, moving) in enumerate(zip(*cloudpickle.loads(learners.value))):
+        parts = [Score(), *(shard.measure(measured, role) for role in roles)]
+        if not measured.finished:
+            moved, parts[0] = shard.train(moving, ROLES.index(TRAIN), shard_no)
+            parts.append(np.append(float(moved.steps), moved.state) * parts[0].n)
         yield _sums_row(number, shard_no, np.concatenate(parts, dtype=np.float64))
 
 
+def _added_up(sums: DataFrame, n_shards: int) -> dict[int, np.ndarray]:
+    """Each learner's vectors added over all shards, in a fixed order, through a tree of bounded fan-in."""
+    while n_shards > _FAN_IN:
+        sums = sums.groupBy("learner", F.expr(f"shard div {_FAN_IN}")).applyInArrow(_add_shards, _SUMS)
+        n_shards = math.ceil(n_shards / _FAN_IN)
+    totals = {}
+    for row in sorted(sums.collect()):
+        totals[row.learner] = totals.get(row.learner, 0) + np.frombuffer(row.sums)
+    return totals
+
+
 def _add_shards(group: pa.Table) -> pa.Table:
     rows = group.sort_by("shard").to_pylist()
     total = sum(np.frombuffer(row["sums"]) for row in rows)
@@ -157,8 +177,8 @@ def _sums_row(learner: int, shard: int, sums: np.ndarray) -> pa.RecordBatch:
 def fit_per_series(segments: DataFrame, keys: Sequence[str], settings: Settings, n_features: int) -> DataFrame:
     """Train a fresh network on each series alone. A series goes to one task, so its length must be bounded.
 
-    One row per series: the keys, ``n_train``, ``n_validation``, ``n_weights``, the ``epochs`` run,
-    ``val_rmse`` in scaled units, the ``layers``, and a unique ``model_id`` above those of earlier runs.
+    One row per series with training samples: the keys, ``n_train``, ``n_validation``, ``n_weights``, the
+    ``epochs`` run, ``val_rmse`` in scaled units, the ``layers``, and a new and unique ``model_id``.
     """
     results = f"n_train bigint, n_validation bigint, n_weights int, epochs int, val_rmse double, layers {LAYERS}"
     schema = StructType([*segments.select(*keys).schema, *StructType.fromDDL(results)])
@@ -166,9 +186,11 @@ def fit_per_series(segments: DataFrame, keys: Sequence[str], settings: Settings,
 
     def fit_series(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
         shard, learner = Shard(series.sort_by("segment_no")), Learner.fresh(settings, n_features)
-        learner, trained = shard.train(learner, ROLES.index(TRAIN))
-        while trained.n and not learner.finished:
+        while not learner.finished:
             learner, trained = shard.train(learner, ROLES.index(TRAIN))
+            if not trained.n:
+                return arrow_schema.empty_table()
+            learner = learner.after_epoch(trained)
         checked = shard.measure(learner, ROLES.index(VALIDATION))
         counts = trained.n, checked.n, learner.state.shape[1], learner.epoch
         row = *(part.as_py() for part in key), *counts, checked.rmse, learner.network().stored_layers()

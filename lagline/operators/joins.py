@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from lagline.session import materialize
+from lagline.session import materialize_counting
+
+T = TypeVar("T")
 
 BROADCAST_BYTES = 32 << 20
 HEAVY_GROUPS = 10_000
@@ -28,8 +31,8 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The size of a table's values, counted from its rows rather than estimated from its plan."""
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """A materialized table with its bytes, counted from its rows rather than estimated from its plan."""
     sizes = ["8L"]
     for field in df.schema:
         if not isinstance(field.dataType, AtomicType):
@@ -38,7 +41,22 @@ def measured_bytes(df: DataFrame) -> int:
             sizes.append(f"16 + coalesce(octet_length(`{field.name}`), 0)")
         else:
             sizes.append("8")
-    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return materialize_counting(df, F.expr(" + ".join(sizes)))
+
+
+def within_broadcast_limit(items: Iterable[T], size_of: Callable[[T], int]) -> list[list[T]]:
+    """Group consecutive items so that each group's bytes fit one broadcast."""
+    groups, room = [], 0
+    for item in items:
+        size = size_of(item)
+        if size > BROADCAST_BYTES:
+            raise ValueError(f"{size} bytes cannot be broadcast; the limit is {BROADCAST_BYTES}")
+        if size > room or not groups:
+            groups.append([])
+            room = BROADCAST_BYTES
+        groups[-1].append(item)
+        room -= size
+    return groups
 
 
 def attach_stats(
@@ -53,13 +71,13 @@ def attach_stats(
     if not keys:
         packed = stats.select(F.struct(*stats.columns)).scalar()
         return rows.withColumn("_stats", packed).select(*rows.columns, "_stats.*")
-    stats = materialize(stats)
-    if measured_bytes(stats) <= broadcast_bytes:
+    stats, size = measured(stats)
+    if size <= broadcast_bytes:
         return join_on(rows, F.broadcast(stats), keys)
 
     heaviest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HEAVY_GROUPS).select(*keys)
-    heavy = materialize(join_on(stats, heaviest, keys, "semi"))
-    if measured_bytes(heavy) <= BROADCAST_BYTES:
+    heavy, size = measured(join_on(stats, heaviest, keys, "semi"))
+    if size <= BROADCAST_BYTES:
         heavy = F.broadcast(heavy)
     light_rows = join_on(rows, heavy, keys, "anti")
     return join_on(rows, heavy, keys).unionByName(join_on(light_rows, stats, keys))

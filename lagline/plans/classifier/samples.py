@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.arrays import flatten_rescale
+from lagline.functions import arrays
 from lagline.models.settings import PERCEPTRON
 from lagline.operators.splits import TEST, TRAIN, among_lowest, batch_number, random_key, shuffled_positions
 from lagline.plans import job
@@ -28,14 +28,14 @@ def held_out_size(n: int, percent: int = TEST_PERCENT) -> int:
 
 def image_segments(images: DataFrame, *labels: Column | str) -> DataFrame:
     """Each image as a segment of one sample, whose window is one step of 64 features."""
-    x = F.array(flatten_rescale("pixels", BRIGHTEST_PIXEL, "double"))
+    x = F.array(arrays.flatten_rescale("pixels", BRIGHTEST_PIXEL, "double"))
     return images.withColumns({"x": x, "samples": F.array(F.struct(*labels))}).drop("pixels")
 
 
 @job
-def flatten_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each image into a flat single-precision vector between 0 and 1."""
-    features = flatten_rescale("pixels", BRIGHTEST_PIXEL).alias("features")
+    features = arrays.flatten_rescale("pixels", BRIGHTEST_PIXEL).alias("features")
     return read_table(spark, data_dir, "labeled_grids").select("sample_id", features, "class_label")
 
 

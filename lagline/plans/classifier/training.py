@@ -12,15 +12,15 @@ from lagline.models.checkpoints import CHECKPOINT_EVERY
 from lagline.models.scoring import model_row
 from lagline.models.settings import PERCEPTRON, Settings
 from lagline.models.shard import Learner
-from lagline.models.training import Epoch, deal_shards, fit, role_codes
+from lagline.models.training import Epoch, Shards, deal_shards, fit, role_codes
 from lagline.operators.metrics import classification_scores
 from lagline.operators.splits import TEST, TRAIN, VALIDATION, among_lowest, random_key
 from lagline.plans import job
 from lagline.plans.classifier.samples import SPLIT_SEED, held_out_size, image_segments, labelled_images
 from lagline.plans.classifier.scoring import classify
-from lagline.session import materialize, output_folder, small_table
+from lagline.session import materialize, materialize_counting, output_folder, small_table
 from lagline.sources.model_store import ModelStore
-from lagline.sources.tables import write_table
+from lagline.sources.tables import write_tables
 
 N_PIXELS = 64
 MAX_VALIDATION_SAMPLES = 5000
@@ -40,9 +40,8 @@ def train_classifier(
     """
     folder = output_folder(spark, output_dir, "train_classifier")
     images = labelled_images(spark, data_dir)
-    ids = materialize(images.select("sample_id"))
-    n, key = ids.count(), random_key("sample_id", SPLIT_SEED)
-    n_test = held_out_size(n)
+    ids, n = materialize_counting(images.select("sample_id"), F.lit(1))
+    key, n_test = random_key("sample_id", SPLIT_SEED), held_out_size(n)
     held_out = among_lowest(ids, key, n_test + _validation_size(n - n_test))
     shards = _shards(images, F.when(among_lowest(ids, key, n_test), TEST).when(held_out, VALIDATION), n)
 
@@ -53,11 +52,11 @@ def train_classifier(
         if epoch and epoch % CHECKPOINT_EVERY == 0 and loss is not None and loss < best_loss:
             store.save(model_row(spark, report.learner))
             best_loss = loss
-    write_table(_history(spark, reports), folder, "history")
 
-    classified = classify(shards, {0: reports[-1].learner.network()})
+    classified = classify(shards.segments(), {0: reports[-1].learner.network()})
     classified = materialize(classified.select("sample_id", "split", "class_label", "predicted_class", "probabilities"))
-    write_table(classified.where(F.col("split") == TEST).agg(*classification_scores()), folder, "test_scores")
+    test_scores = classified.where(F.col("split") == TEST).agg(*classification_scores())
+    write_tables(spark, folder, history=_history(spark, reports), test_scores=test_scores)
     return classified
 
 
@@ -65,8 +64,7 @@ def train_classifier(
 def classifier_epoch_history(spark: SparkSession, data_dir: str, settings: Settings = PERCEPTRON) -> DataFrame:
     """Train the perceptron, giving loss and accuracy after each epoch. The highest sample ids validate."""
     images = labelled_images(spark, data_dir)
-    ids = materialize(images.select("sample_id"))
-    n = ids.count()
+    ids, n = materialize_counting(images.select("sample_id"), F.lit(1))
     trains = among_lowest(ids, F.col("sample_id"), n - _validation_size(n))
     return _history(spark, _fit(_shards(images, F.when(~trains, VALIDATION), n), settings))
 
@@ -75,14 +73,14 @@ def _validation_size(n: int) -> int:
     return min(MAX_VALIDATION_SAMPLES, n // 10)
 
 
-def _shards(images: DataFrame, held_out_as: Column, n: int) -> DataFrame:
+def _shards(images: DataFrame, held_out_as: Column, n: int) -> Shards:
     """Shards of all images. Those that ``held_out_as`` gives no role train."""
     split = images.withColumn("split", held_out_as.otherwise(TRAIN))
     packed = image_segments(split, F.col("class_label").alias("y"), role_codes(F.col("split")).alias("roles"))
     return deal_shards(packed, ["sample_id"], n, _LEAST_SHARD_SAMPLES)
 
 
-def _fit(shards: DataFrame, settings: Settings) -> Iterator[Epoch]:
+def _fit(shards: Shards, settings: Settings) -> Iterator[Epoch]:
     return fit(shards, {settings.run_name: Learner.fresh(settings, N_PIXELS)}, measure=[VALIDATION])
 
 

@@ -15,7 +15,7 @@ from lagline.operators.splits import TEST, TRAIN, append_series, holdout_split,
 from lagline.operators.windows import sliding_windows
 from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES, TABLES
-from lagline.session import materialize, output_folder
+from lagline.session import concurrently, materialize, output_folder
 from lagline.sources.csv_files import csv_scan, csv_sink
 from lagline.sources.tables import read_table, write_table
 
@@ -49,10 +49,12 @@ def with_training_bounds(
 
 def write_sets(rows: DataFrame, key: str, folder: str) -> list[str]:
     """Write or replace the CSV folders ``training_set`` and ``test_set``, and return their paths."""
-    return [
-        csv_sink(rows.where(F.col("split") == split).drop("split"), folder, name, [key, "hour_start"], Grain.HOUR)
-        for split, name in ((TRAIN, "training_set"), (TEST, "test_set"))
-    ]
+
+    def write(split: str, name: str) -> str:
+        chosen = rows.where(F.col("split") == split).drop("split")
+        return csv_sink(chosen, folder, name, [key, "hour_start"], Grain.HOUR)
+
+    return concurrently(rows.sparkSession, lambda: write(TRAIN, "training_set"), lambda: write(TEST, "test_set"))
 
 
 @job

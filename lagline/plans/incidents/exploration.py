@@ -13,7 +13,7 @@ from lagline.operators.profiling import category_shares
 from lagline.plans import job
 from lagline.plans.incidents.quality import recover_roads
 from lagline.schemas import INCIDENT_MEASURES, ROW_KEYS
-from lagline.session import materialize, output_folder, small_table
+from lagline.session import concurrently, materialize, output_folder, small_table
 from lagline.sources.tables import read_distinct, write_table
 
 # The delay magnitudes that the feed defines, in reporting order.
@@ -91,22 +91,34 @@ def incident_exploration_report(spark: SparkSession, data_dir: str, output_dir:
 
     counts = quantiles.measure_counts(reports, [], INCIDENT_MEASURES)
     overall = materialize(quantiles.quantiles(counts, ["measure"]))
+    roads = recover_roads(reports).where("road_source = 'recovered'")
+    roads = roads.select(*ROW_KEYS["incidents"], "to_road", "affected_roads")
+    summary, *_ = concurrently(
+        spark,
+        lambda: materialize(_summary(counts, overall)),
+        lambda: write_table(_boxes_by_magnitude(reports, overall), folder, "magnitude_boxes"),
+        lambda: write_table(_shares(reports, []), folder, "magnitude_shares"),
+        lambda: write_table(roads, folder, "recovered_roads"),
+    )
+    write_table(quantiles.rounded(summary), folder, "summary")
+    return summary
+
+
+def _summary(counts: DataFrame, overall: DataFrame) -> DataFrame:
+    """The statistics of ``all`` values and of the ``inliers``, given value counts and their quartiles by measure."""
     placed = attach_stats(counts, overall, ["measure"])
     inliers = placed.where(F.col("measure").isin(LENGTH, DELAY) & quantiles.within_fences(F.col("value")))
     inliers = quantiles.with_quartiles(inliers.select(*counts.columns), ["measure"])
     scoped = placed.withColumn("scope", F.lit("all")).unionByName(inliers.withColumn("scope", F.lit("inliers")))
-    statistics = ("n", "mean", "std", "min_value", "max_value", *quantiles.BOX_COLUMNS[1:])
-    described = quantiles.describe(scoped, ["measure", "scope"]).select("measure", "scope", *statistics)
-    due = [(measure, "all") for measure in INCIDENT_MEASURES] + [(LENGTH, "inliers"), (DELAY, "inliers")]
-    summary = small_table(spark, due, "measure string, scope string").join(described, ["measure", "scope"], "left")
-    summary = materialize(summary.fillna(0, ["n", "n_outliers"]))
 
-    roads = recover_roads(reports).where("road_source = 'recovered'")
-    write_table(quantiles.rounded(summary), folder, "summary")
-    write_table(_shares(reports, []), folder, "magnitude_shares")
-    write_table(_boxes_by_magnitude(reports, overall), folder, "magnitude_boxes")
-    write_table(roads.select(*ROW_KEYS["incidents"], "to_road", "affected_roads"), folder, "recovered_roads")
-    return summary
+    keys = ["measure", "scope"]
+    due = [(measure, "all") for measure in INCIDENT_MEASURES] + [(LENGTH, "inliers"), (DELAY, "inliers")]
+    return (
+        small_table(counts.sparkSession, due, "measure string, scope string")
+        .join(quantiles.describe(scoped, keys), keys, "left")
+        .select(*keys, "n", "mean", "std", "min_value", "max_value", *quantiles.BOX_COLUMNS[1:])
+        .fillna(0, ["n", "n_outliers"])
+    )
 
 
 def _shares(reports: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagline.functions.times import Grain, monday_of, week_number
 from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES
-from lagline.session import output_folder
+from lagline.session import materialize_by, output_folder
 from lagline.sources.tables import read_distinct
 from lagline.sources.versioned import VersionedTable
 
@@ -52,9 +52,7 @@ def _hours_by_load(reports: DataFrame) -> DataFrame:
 
 def _apply_loads(table: VersionedTable, hours: DataFrame) -> None:
     """Roll all pending loads up in one pass over the reports, then merge them into the table in order."""
-    staging = output_folder(table.spark, None, "pending_loads")
-    hours.hint("rebalance", "load").write.partitionBy("load").parquet(staging)
-    staged = table.spark.read.schema(hours.schema).parquet(staging)
+    staged = materialize_by(hours.hint("rebalance", "load"), "load")
     touched = staged.groupBy("load").agg(F.collect_set(table.partition))
 
     merged = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]

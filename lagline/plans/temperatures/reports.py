@@ -15,7 +15,7 @@ from lagline.plans import job
 from lagline.plans.temperatures.samples import MONTHLY, TARGET, read_months
 from lagline.schemas import TEMPERATURE_MEASURES
 from lagline.session import materialize, output_folder
-from lagline.sources.tables import read_distinct, read_table, write_table
+from lagline.sources.tables import read_distinct, read_table, write_tables
 
 DECADE_MONTHS = 120
 # The stretches of a zone that are charted, as start and stop positions.
@@ -31,9 +31,8 @@ def temperature_quality_report(spark: SparkSession, data_dir: str, output_dir: s
     folder = output_folder(spark, output_dir, "temperature_quality_report")
     described = materialize(_described(read_distinct(spark, data_dir, "temperatures")))
     summary = described.select("zone_id", "measure", "n_rows", "n_missing", *SUMMARY_COLUMNS)
-    write_table(rounded(summary), folder, "summary")
-    write_table(repeated_temperature_rows(spark, data_dir), folder, "repeated_rows")
-    write_table(described.select("zone_id", "measure", *BOX_COLUMNS), folder, "box_stats")
+    boxes, repeats = described.select("zone_id", "measure", *BOX_COLUMNS), repeated_temperature_rows(spark, data_dir)
+    write_tables(spark, folder, summary=rounded(summary), repeated_rows=repeats, box_stats=boxes)
     return summary
 
 
@@ -45,8 +44,9 @@ def temperature_trend_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir, "temperature_trend_report")
     months = materialize(read_months(spark, data_dir, TEMPERATURE_MEASURES))
-    write_table(_described(months).select("zone_id", "measure", "n_missing", *BOX_COLUMNS), folder, "box_stats")
-    write_table(_slices(months, ["head", "tail"]).orderBy("zone_id", "slice_name", "pos"), folder, "trend_lines")
+    boxes = _described(months).select("zone_id", "measure", "n_missing", *BOX_COLUMNS)
+    lines = _slices(months, ["head", "tail"]).orderBy("zone_id", "slice_name", "pos")
+    write_tables(spark, folder, box_stats=boxes, trend_lines=lines)
     return months.groupBy("zone_id").agg(
         F.count("*").alias("n_rows"),
         F.min("dt").alias("first_dt"),

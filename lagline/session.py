@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,6 +63,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counting(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Materialize ``df``, and add up a whole ``amount`` over its rows."""
+    stored = materialize(df)
+    return stored, stored.agg(F.sum(amount)).first()[0] or 0
+
+
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder, so that each value of ``column`` can be read on its own."""
+    folder = output_folder(df.sparkSession, None, f"by-{column}")
+    df.write.partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at the same time, so that the small stages of one leave no executors idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have on this cluster."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

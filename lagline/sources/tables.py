@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lagline.operators.cleaning import without_nan
 from lagline.schemas import ROW_KEYS, TABLES
+from lagline.session import concurrently
 
 # A stream takes in a backlog of files in batches of about this size.
 BYTES_PER_BATCH = 64 << 30
@@ -39,3 +41,8 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    """Write or replace several independent tables at the same time."""
+    concurrently(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))

@@ -56,7 +56,7 @@ STATED = {
     reports.temperature_slices: temperature_sql.TEMPERATURE_SLICES,
     months.temperature_model_input: temperature_sql.TEMPERATURE_MODEL_INPUT,
     months.multivariate_windows: temperature_sql.MULTIVARIATE_WINDOWS,
-    images.flatten_images: image_sql.FLATTEN_RESCALE,
+    images.flatten_rescale: image_sql.FLATTEN_RESCALE,
     forecasts.align_forecasts: run_sql.ALIGN_FORECASTS,
     forecasts.forecast_errors: run_sql.FORECAST_ERRORS,
     forecasts.forecast_skill: run_sql.FORECAST_SKILL,

@@ -107,7 +107,7 @@ def test_statistics_reach_every_row_with_or_without_a_broadcast(skewed, monkeypa
 
 def test_measured_size_counts_long_texts_and_arrays(spark):
     wide = spark.range(10).selectExpr("repeat('é', 1000) AS text", "sequence(1L, 1000L) AS numbers")
-    assert joins.measured_bytes(wide.select("text")) > 20_000 and joins.measured_bytes(wide.select("numbers")) > 80_000
+    assert joins.measured(wide.select("text"))[1] > 20_000 and joins.measured(wide.select("numbers"))[1] > 80_000
 
 
 @pytest.mark.parametrize("series", [STRATEGIES["ranges"], STRATEGIES["bounded"]])

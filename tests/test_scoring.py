@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lagline.models import training
 from lagline.models.networks import HOURLY_FAMILIES
+from lagline.operators import joins
 from lagline.plans.classifier import scoring as images
 from lagline.plans.hourly import scoring as hourly
 from lagline.plans.incidents.sql import REGULAR_HOURLY_SERIES
@@ -65,7 +65,7 @@ def test_all_stored_hourly_models_are_ranked(spark, data_dir):
 
 
 def test_models_that_exceed_one_broadcast_are_scored_in_groups(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(training, "BROADCAST_BYTES", 6000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 6000)
     assert_same_rows(hourly.compare_saved_models(spark, awkward_dir), ranked_models(awkward_dir))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -39,21 +40,28 @@ def fold_sizes(data_dir):
             yield zone, fold, 9 * known // 10, known - 9 * known // 10 - 1, n // 4
 
 
-def test_an_epoch_is_the_weighted_mean_of_its_shards(spark, awkward_dir, monkeypatch):
+def test_each_wave_is_the_weighted_mean_of_its_shards(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(training, "_FAN_IN", 2)
+    monkeypatch.setattr(training, "WAVE_SAMPLES", 1000)
     packed = monthly.validation_segments(complete_months(spark, awkward_dir), 12)
-    shards = training.deal_shards(packed, ["segment_no", "zone_id"], n_samples=2000, least_samples=300)
+    shards = training.deal_shards(packed, ["segment_no", "zone_id"], n_samples=2000, least_samples=400)
     start = Learner.fresh(TEMPERATURE_CNN.for_exactly(1), 6)
     before, after = training.fit(shards, {"only": start}, measure=["validation"])
-
-    local = [Shard(shards.where(F.col("shard") == number).toArrow()) for number in range(7)]
-    trained, scores = zip(*(shard.train(start, 0, number) for number, shard in enumerate(local)))
-    sizes = [score.n for score in scores]
-    expected = np.average([learner.state for learner in trained], axis=0, weights=sizes)
-    np.testing.assert_allclose(after.learner.state, expected, rtol=1e-5, atol=1e-9)
-    assert (before.learner.epoch, after.learner.epoch, after.batches.n) == (0, 1, sum(sizes))
-    measured = np.sum([shard.measure(after.learner, 1) for shard in local], axis=0)
-    np.testing.assert_allclose(after.scores["validation"], measured, rtol=1e-6)
+    assert (len(shards.waves), shards.width, before.learner.epoch, after.learner.epoch) == (2, 5, 0, 1)
+
+    local = [Shard(shards.segments().where(F.col("shard") == number).toArrow()) for number in range(10)]
+    expected = start
+    for wave in (range(5), range(5, 10)):
+        trained, scores = zip(*(local[number].train(expected, 0, number) for number in wave))
+        mean = partial(np.average, axis=0, weights=[score.n for score in scores])
+        state, steps = mean([learner.state for learner in trained]), mean([learner.steps for learner in trained])
+        expected = replace(expected, state=state.astype(np.float32), steps=math.ceil(steps))
+    np.testing.assert_allclose(after.learner.state, expected.state, rtol=1e-5, atol=1e-9)
+
+    whole = Shard(packed.toArrow())
+    assert after.batches.n == whole.measure(start, 0).n
+    for report in (before, after):
+        np.testing.assert_allclose(report.scores["validation"], whole.measure(report.learner, 1), rtol=1e-6)
 
 
 @pytest.mark.parametrize(
