@@ -32,8 +32,13 @@ def model_row(spark: SparkSession, learner: Learner) -> DataFrame:
 
 
 def load_networks(models: DataFrame) -> Iterator[dict[int, Network]]:
-    """The networks of a model table by ``model_id``, in groups that are each small enough to broadcast."""
+    """The networks of a model table by ``model_id``, in groups that are each small enough to broadcast.
+
+    An empty table gives one empty group, so that results built from it still have their columns.
+    """
     sizes = sorted(models.selectExpr("model_id", f"{_WEIGHT_BYTES} AS size").collect())
+    if not sizes:
+        yield {}
     for group in within_broadcast_limit(sizes, lambda model: model.size):
         yield _fetch(models.where(F.col("model_id").between(group[0].model_id, group[-1].model_id)))
 
@@ -85,6 +90,12 @@ def predict_with_own_layers(segments: DataFrame, family: str, obs: int) -> DataF
     return _per_sample(segments, outputs).drop("layers")
 
 
+def by_step(scored: DataFrame) -> DataFrame:
+    """One row per forecast of :func:`predict`, with its ``steps_ahead`` from 1 and its scaled ``output``."""
+    steps = scored.select("*", F.posexplode("outputs").alias("steps_ahead", "output"))
+    return steps.withColumn("steps_ahead", F.col("steps_ahead") + 1).drop("outputs")
+
+
 def _per_sample(segments: DataFrame, outputs: Column) -> DataFrame:
     constants = [name for name in segments.columns if name not in ("segment_no", "x", "samples")]
     paired = segments.withColumn("outputs", outputs).select(*constants, F.inline(F.arrays_zip("samples", "outputs")))

@@ -105,7 +105,7 @@ class Shard:
         sums = np.zeros(2)
         for slab in _cut(chosen, SLAB):
             outputs = forward(stages, network.windows(steps, self.newest[slab]))
-            sums += _judge(learner.settings.loss, outputs, self.labels[slab])[1:]
+            sums += _loss_and_slope(learner.settings.loss, outputs, self.labels[slab])[1:]
         return Score(len(chosen), *sums.tolist())
 
     def train(self, learner: Learner, role: int, shard_no: int = 0) -> tuple[Learner, Score]:
@@ -130,7 +130,7 @@ class Shard:
                 x = network.windows(steps, self.newest[slab])
                 for number, stage in enumerate(stages):
                     x, tape[number] = stage(x)
-                dx, loss, misses = _judge(settings.loss, x, self.labels[slab])
+                dx, loss, misses = _loss_and_slope(settings.loss, x, self.labels[slab])
                 for backward in reversed(tape):
                     dx = backward(dx)
                 batch_loss, miss_sum = batch_loss + loss, miss_sum + misses
@@ -150,7 +150,7 @@ def _cut(indexes: np.ndarray, size: int) -> list[np.ndarray]:
     return [indexes[start : start + size] for start in range(0, len(indexes), size)]
 
 
-def _judge(loss: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
+def _loss_and_slope(loss: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
     """The gradient of the summed loss, that sum, and the absolute errors or wrong classes summed."""
     if loss != "cross_entropy":
         errors = outputs[0] - labels

@@ -1,4 +1,4 @@
-"""Aggregates that judge forecasts, classifications and training runs."""
+"""Aggregates that evaluate forecasts, classifications and training runs."""
 
 from __future__ import annotations
 

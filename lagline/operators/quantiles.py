@@ -99,32 +99,42 @@ def describe_columns(df: DataFrame, series: Series, measures: Sequence[str]) ->
 
     Series of bounded length are sorted whole, which takes one aggregation instead of two passes.
     """
+    if series.bounded:
+        return _describe_sorted(df, series.keys, measures)
     keys = [*series.keys, "measure"]
-    if not series.bounded:
-        return describe(with_quartiles(measure_counts(df, series.keys, measures), keys), keys)
+    return describe(with_quartiles(measure_counts(df, series.keys, measures), keys), keys)
 
-    def quantile(share: float) -> Column:
+
+def _describe_sorted(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    def quantile(share: float) -> str:
         below, above = (f"get(sorted, int({side}({share}D * (n - 1))))" for side in ("floor", "ceil"))
-        return F.expr(f"{below} + ({share}D * (n - 1)) % 1 * ({above} - {below})")
+        return f"{below} + ({share}D * (n - 1)) % 1 * ({above} - {below})"
 
-    columns = ", ".join(
-        f"""struct('{name}' AS measure, count(`{name}`) AS n, avg(`{name}`) AS mean, std(`{name}`) AS std,
-                   sort_array(collect_list(double(`{name}`))) AS sorted)"""
-        for name in measures
+    def per_measure(aggregate: str) -> Column:
+        return F.expr("array(" + ", ".join(aggregate.format(f"double(`{name}`)") for name in measures) + ")")
+
+    grouped = df.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        per_measure("struct(avg({0}) AS mean, stddev_samp({0}) AS std)").alias("moments"),
+        per_measure("sort_array(collect_list({0}))").alias("columns"),
     )
-    grouped = df.groupBy(*series.keys).agg(F.expr(f"array({columns}) AS _columns"), F.expr("count(*) AS n_rows"))
+    low, high = fences()
     return (
-        grouped.select(*series.keys, "n_rows", F.inline_outer("_columns"))
-        .withColumns({name: quantile(share) for name, share in QUARTILES.items()})
-        .withColumn("inliers", F.filter("sorted", lambda value: within_fences(value)))
+        grouped.select(*keys, "n_rows", "moments", F.posexplode_outer("columns").alias("number", "sorted"))
+        .selectExpr("*", "bigint(size(sorted)) AS n")
+        .selectExpr("*", *(f"{quantile(share)} AS {name}" for name, share in QUARTILES.items()))
+        .withColumn("measure", F.lit(list(measures))[F.col("number")])
+        .withColumn("fence", F.struct((low - FENCE_TOLERANCE).alias("low"), (high + FENCE_TOLERANCE).alias("high")))
+        .withColumn("inliers", F.expr("filter(sorted, v -> v >= fence.low AND v <= fence.high)"))
         .selectExpr(
             *keys,
+            "measure",
             "n",
-            "mean",
+            "moments[number].mean AS mean",
             "array_min(sorted) AS min_value",
             "array_max(sorted) AS max_value",
             *QUARTILES,
-            "std",
+            "moments[number].std AS std",
             "array_min(inliers) AS whisker_low",
             "array_max(inliers) AS whisker_high",
             "n - size(inliers) AS n_outliers",

@@ -76,6 +76,20 @@ def segments(
     )
 
 
+def final_segments(
+    df: DataFrame, keys: Sequence[str], step: Column, steps: int, *, time: str, constants: Sequence[str] = ()
+) -> DataFrame:
+    """Per positioned series of at least ``steps`` rows, a segment whose one sample lies just beyond its end.
+
+    The sample's only label is the series' last ``time``.
+    """
+    latest = df.where(f"length >= {steps} AND pos >= length - {steps}")
+    return spread(latest, *keys).groupBy(*keys, *constants).agg(
+        F.sort_array(F.collect_list(F.struct("pos", step.alias("step"))))["step"].alias("x"),
+        F.array(F.struct(F.max(time).alias(time))).alias("samples"),
+    )
+
+
 def sliding_windows(
     df: DataFrame,
     keys: Sequence[str],

@@ -38,6 +38,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoped.rollup("scope").agg(*classification_scores()).fillna({"scope": "all"})
 
 
+@job
+def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labelled images by their label and the class that the stored perceptron gives them."""
+    classified = _classify_stored(spark, data_dir, labelled_images(spark, data_dir))
+    return classified.groupBy("class_label", "predicted_class").agg(F.count("*").alias("n"))
+
+
 def _classify_stored(spark: SparkSession, data_dir: str, images: DataFrame) -> DataFrame:
     networks = newest_network(read_table(spark, data_dir, "saved_models"), family="mlp")
     return classify(image_segments(images, F.col("class_label").alias("y")), networks)

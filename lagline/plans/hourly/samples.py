@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lagline.functions.arrays import subsequences
 from lagline.functions.times import Grain
 from lagline.operators.ordering import Series, with_positions
-from lagline.operators.scaling import scaled, scaler_table, with_bounds
+from lagline.operators.resample import calendar, calendar_join, time_bounds
+from lagline.operators.scaling import minmax_apply, minmax_fit, scaled, scaler_table, with_bounds
 from lagline.operators.splits import TEST, TRAIN, append_series, holdout_split, with_folds
 from lagline.operators.windows import sliding_windows
 from lagline.plans import job
@@ -69,6 +70,15 @@ def series_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
+def filled_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every series on its own hourly calendar. Lost hours get zeros and are marked ``was_missing``."""
+    hours = read_table(spark, data_dir, "hourly_counts")
+    due = calendar(time_bounds(hours, HOURLY.keys, "hour_start", Grain.HOUR), Grain.HOUR, "hour_start")
+    fill = dict.fromkeys((COUNT, *INCIDENT_MEASURES), 0.0) | {"was_missing": True}
+    return calendar_join(due, hours.withColumn("was_missing", F.lit(False)), fill)
+
+
 @job
 def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale counts and lengths by each series' training hours. Writes the fitted ``scalers``."""
@@ -82,6 +92,20 @@ def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows.select("series_id", "hour_start", "split", *results)
 
 
+@job
+def scaler_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each series' held-out counts leave the range 0..1 of the scaler fitted on its training hours."""
+    rows = split_hours(read_hours(spark, data_dir, COUNT))
+    scalers = minmax_fit(rows.where(F.col("split") == TRAIN), HOURLY.keys, [COUNT])
+    held_out = minmax_apply(rows.where(F.col("split") == TEST), scalers, HOURLY.keys, COUNT)
+    return held_out.groupBy("series_id").agg(
+        F.count_if(F.col(COUNT) < 0).alias("n_below"),
+        F.count_if(F.col(COUNT) > 1).alias("n_above"),
+        F.min(COUNT).alias("scaled_min"),
+        F.max(COUNT).alias("scaled_max"),
+    )
+
+
 @job
 def lag_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -> DataFrame:
     """Turn each training series into scaled samples: past counts ``x`` and the count ``y`` that follows."""

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain
 from lagline.models.networks import HOURLY_FAMILIES, Network
-from lagline.models.scoring import load_networks, newest_network, predict
+from lagline.models.scoring import by_step, load_networks, newest_network, predict
 from lagline.models.settings import STACKED_LSTM, Settings
 from lagline.operators.metrics import rank_by_rmse, regression_metrics
-from lagline.operators.ordering import Series
+from lagline.operators.ordering import Series, with_positions
 from lagline.operators.resample import regular_series
-from lagline.operators.scaling import bound_names, scaled, unscaled
-from lagline.operators.windows import segments
+from lagline.operators.scaling import bound_names, scaled, unscaled, with_bounds
+from lagline.operators.windows import final_segments, segments
 from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, LENGTH, read_hours, with_training_bounds
 from lagline.plans.incidents.series import HOURLY_NAMES
@@ -91,9 +91,10 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every stored hourly model on the same held-out hours, and rank them for each series."""
     models = read_table(spark, data_dir, "saved_models").where(F.col("family").isin(*HOURLY_FAMILIES))
     rows = with_training_bounds(read_hours(spark, data_dir, COUNT, LENGTH), [COUNT, LENGTH], 1)
-    scores = [_errors_by_model(rows, networks) for networks in load_networks(models)] or [_errors_by_model(rows, {})]
-    ranked = rank_by_rmse(reduce(DataFrame.union, scores), HOURLY.keys, "model_rank")
-    return ranked.select("series_id", "model_id", "family", "rmse", "mae", "model_rank")
+    forecasts = reduce(DataFrame.union, (forecast_held_out(rows, group) for group in load_networks(models)))
+    ranked = rank_by_rmse(regression_metrics(forecasts, ["series_id", "model_id"]), HOURLY.keys, "model_rank")
+    named = ranked.join(models.select("model_id", "family"), "model_id")
+    return named.select("series_id", "model_id", "family", "rmse", "mae", "model_rank")
 
 
 @job
@@ -106,14 +107,28 @@ def incidents_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_held_out(rows, networks, HOURLY_BY_CITY).drop("model_id")
 
 
+@job
+def recursive_hourly_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 24, family: str = "lstm_model"
+) -> DataFrame:
+    """Forecast the day after each series' last hour with a stored model, feeding each forecast back in.
+
+    Nothing is held out, so series are scaled by all their rows.
+    """
+    networks = newest_network(read_table(spark, data_dir, "saved_models"), family=family)
+    features, obs = features_of([family]), max((network.obs for network in networks.values()), default=1)
+    rows = with_bounds(with_positions(read_hours(spark, data_dir, *features), HOURLY), HOURLY, features)
+    step = F.array(*map(scaled, features))
+    windows = final_segments(rows, HOURLY.keys, step, obs, time="hour_start", constants=bound_names(COUNT))
+    return by_step(predict(windows, networks, horizon)).select(
+        "series_id",
+        "steps_ahead",
+        F.timestamp_add("HOUR", "steps_ahead", "hour_start").alias("target_hour"),
+        unscaled(F.col("output"), COUNT).alias("predicted"),
+    )
+
+
 def _replay(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
     networks = newest_network(read_table(spark, data_dir, "saved_models"), **wanted)
     features = features_of([wanted["family"]])
     return forecast_held_out(with_training_bounds(read_hours(spark, data_dir, *features), features, 1), networks)
-
-
-def _errors_by_model(rows: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    families = F.lit([network.family for network in networks.values()]).cast("array<string>")
-    family = F.map_from_arrays(F.lit(list(networks)).cast("array<bigint>"), families)[F.col("model_id")]
-    errors = regression_metrics(forecast_held_out(rows, networks), ["series_id", "model_id"])
-    return errors.withColumn("family", family)

@@ -65,3 +65,16 @@ COUNT_HISTOGRAM = f"""
     SELECT series_id, transform, bin_no, bin_low, bin_high,
         count(*) FILTER (v >= bin_low - 1e-9 AND (v < bin_high - 1e-9 OR bin_no = 9)) AS n_hours
     FROM bins JOIN transformed USING (series_id, transform) GROUP BY ALL"""
+
+FILLED_HOURLY_COUNTS = """
+    SELECT series_id, hour_start, coalesce(n_incidents, 0) AS n_incidents,
+        coalesce(length_in_meters, 0) AS length_in_meters, coalesce(delay_in_seconds, 0) AS delay_in_seconds,
+        coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude, h.n_incidents IS NULL AS was_missing
+    FROM (SELECT series_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+          FROM hourly_counts GROUP BY series_id)
+    LEFT JOIN hourly_counts h USING (series_id, hour_start)"""
+
+SCALER_DRIFT_REPORT = f"""
+    SELECT series_id, count(*) FILTER (count_scaled < 0) AS n_below, count(*) FILTER (count_scaled > 1) AS n_above,
+        min(count_scaled) AS scaled_min, max(count_scaled) AS scaled_max
+    FROM {_SCALED} WHERE split = 'test' GROUP BY series_id"""

@@ -1,4 +1,8 @@
-"""From CSV exports of incident reports to typed tables and hourly training sets."""
+"""From CSV exports of incident reports to typed tables and hourly training sets.
+
+The jobs read the lines of the exports from the table ``incident_lines``. With ``csv_files`` they read
+the CSV files in ``data_dir`` instead, and take a file's name up to its first dot as its city.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from lagline.plans.hourly.samples import HELD_OUT_HOURS, write_sets
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, INCIDENT_TEXTS
 from lagline.session import materialize, output_folder
-from lagline.sources.csv_lines import accepted, infer_types, load_lines
+from lagline.sources.csv_lines import accepted, infer_types, load_lines, read_lines
 from lagline.sources.tables import read_table, write_table
 
 FIELDS = ("incident_date", *INCIDENT_TEXTS, *INCIDENT_MEASURES)
@@ -25,21 +29,23 @@ LAST_HOUR_OF_FEED = "2019-12-31 23:00:00"
 
 
 @job
-def incident_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incident_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: bool = False
+) -> DataFrame:
     """Load incident CSV lines against their schema, giving each line's status and typed values.
 
     Writes the well-formed rows to ``reports``, and the others unchanged, with a reason, to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "incident_csv_load")
-    parsed = load_lines(read_table(spark, data_dir, "incident_lines"), INCIDENT_CSV, folder)
+    parsed = load_lines(_lines(spark, data_dir, csv_files), INCIDENT_CSV, folder)
     write_table(accepted(parsed), folder, "reports")
     return parsed.drop("raw_line")
 
 
 @job
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, data_dir: str, csv_files: bool = False) -> DataFrame:
     """Infer the column types of each incident file, to find files that would load differently without a schema."""
-    return infer_types(read_table(spark, data_dir, "incident_lines"), FIELDS)
+    return infer_types(_lines(spark, data_dir, csv_files), FIELDS)
 
 
 @job
@@ -49,6 +55,7 @@ def incident_etl(
     output_dir: str | None = None,
     first_hour: str | None = None,
     last_hour: str = LAST_HOUR_OF_FEED,
+    csv_files: bool = False,
 ) -> DataFrame:
     """Turn incident CSV lines into gap-free hourly series per city, split into training and test hours.
 
@@ -56,7 +63,7 @@ def incident_etl(
     ``last_hour``. Writes or replaces the CSV folders ``training_set`` and ``test_set``, and ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "incident_etl")
-    lines = accepted(load_lines(read_table(spark, data_dir, "incident_lines"), INCIDENT_CSV, folder))
+    lines = accepted(load_lines(_lines(spark, data_dir, csv_files), INCIDENT_CSV, folder))
 
     last = Grain.HOUR.number(F.lit(last_hour).cast("timestamp_ntz"))
     first = day_number(F.min("earliest")) * 24 + FIRST_HOUR_OF_FEED
@@ -71,3 +78,10 @@ def incident_etl(
     series = materialize(hourly.withColumn("split", split).withColumnsRenamed(HOURLY_NAMES))
     write_sets(series, "city_name", folder)
     return series
+
+
+def _lines(spark: SparkSession, data_dir: str, csv_files: bool) -> DataFrame:
+    if not csv_files:
+        return read_table(spark, data_dir, "incident_lines")
+    city = F.substring_index("file_name", ".", 1).alias("city_name")
+    return read_lines(spark, data_dir).select("file_id", "line_no", city, "raw_line")

@@ -32,9 +32,8 @@ def hourly_series_upsert(
     path = f"{output_folder(spark, output_dir, 'hourly_series_upsert')}/hourly_incidents"
     table = VersionedTable(spark, path, _hours_by_load(reports).drop("load").schema, week_number("hour_start"))
 
-    applied = table.version()
-    if applied is not None:
-        reports = reports.where(F.col("received_at") >= monday_of(F.lit(applied + 1)).cast("timestamp_ntz"))
+    if table.version is not None:
+        reports = reports.where(F.col("received_at") >= monday_of(F.lit(table.version + 1)).cast("timestamp_ntz"))
     if until is not None:
         reports = reports.where(F.col("received_at") < monday_of(week_number(F.lit(until))).cast("timestamp_ntz"))
     _apply_loads(table, _hours_by_load(reports))
@@ -58,5 +57,5 @@ def _apply_loads(table: VersionedTable, hours: DataFrame) -> None:
     merged = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
     merged += [F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load")]
     for load, weeks in sorted(touched.collect()):
-        changes = staged.where(f"load = {load}").drop("load")
-        table.merge(changes, lambda rows: rows.groupBy(*KEYS).agg(*merged), load, weeks)
+        both = table.read(weeks).unionByName(staged.where(f"load = {load}").drop("load"))
+        table.replace(both.groupBy(*KEYS).agg(*merged), weeks, load)

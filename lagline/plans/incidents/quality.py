@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagline.operators.cleaning import count_copies, impute_from_pattern, without_nan
+from lagline.operators.ordering import Series, head_rows, tail_rows
 from lagline.operators.profiling import missing_by_category, table_profile
 from lagline.operators.resample import time_coverage
 from lagline.plans import job
@@ -21,6 +23,15 @@ def recover_roads(reports: DataFrame) -> DataFrame:
     return impute_from_pattern(reports, "affected_roads", "to_road", ROAD_CODE, origin="road_source")
 
 
+@job
+def incident_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """Show each city's earliest (``head``) and latest (``tail``) reports, for a first look at a feed."""
+    reports = read_distinct(spark, data_dir, "incidents")
+    by_city = Series(("city_name",), ("incident_date", "incident_id"))
+    head = head_rows(reports, by_city, rows).withColumn("edge", F.lit("head"))
+    return head.union(tail_rows(reports, by_city, rows).withColumn("edge", F.lit("tail")))
+
+
 @job
 def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of every report, with ``n_copies`` telling how often it came."""

@@ -8,6 +8,7 @@ from lagline.plans.sql import (
     WITHIN_FENCES,
     described,
     each,
+    profiled,
     split_lines,
     unpivoted,
     without_nan,
@@ -62,13 +63,12 @@ INCIDENT_ETL = f"""
 
 DEDUPE_INCIDENTS = f"SELECT *, count(*) AS n_copies FROM {_ROWS} GROUP BY ALL"
 
-INCIDENT_QUALITY_REPORT = f"WITH copies AS ({DEDUPE_INCIDENTS}) " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, '{kind}' AS data_type, (SELECT count(*) FROM incidents) AS n_rows,
-        (SELECT count({name}) FROM {_ROWS}) AS n_non_null,
-        coalesce(sum(n_copies) FILTER (n_copies > 1 AND {name} IS NOT NULL), 0)::BIGINT AS n_in_duplicates,
-        count(*) AS n_distinct_rows, count(*) - count({name}) AS n_missing, n_missing > 0 AS has_nulls
-    FROM copies"""
-    for name, kind in _TYPES.items()
+INCIDENT_QUALITY_REPORT = profiled(_ROWS, _TYPES)
+
+INCIDENT_PREVIEW = " UNION ALL ".join(
+    f"""SELECT *, '{edge}' AS edge FROM {_REPORTS}
+    QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY incident_date {way}, incident_id {way}) <= 5"""
+    for edge, way in (("head", "ASC"), ("tail", "DESC"))
 )
 
 RECOVER_AFFECTED_ROADS = f"""

@@ -1,4 +1,4 @@
-"""Judging logged forecasts against the actual hourly counts."""
+"""Evaluating logged forecasts against the actual hourly counts."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ independently of the Spark plans. The tests compare the two.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from lagline.schemas import INCIDENT_MEASURES, INCIDENT_TEXTS, TEMPERATURE_MEASURES
 
@@ -43,6 +43,18 @@ def described(values: str, keys: str) -> str:
         GROUP BY {keys})"""
 
 
+def profiled(rows: str, types: Mapping[str, str]) -> str:
+    """Per column, its type and its filled, duplicated and missing values."""
+    return f"WITH copies AS (SELECT *, count(*) AS n_copies FROM {rows} GROUP BY ALL) " + " UNION ALL ".join(
+        f"""SELECT '{name}' AS column_name, '{kind}' AS data_type, (SELECT count(*) FROM {rows}) AS n_rows,
+            (SELECT count({name}) FROM {rows}) AS n_non_null,
+            coalesce(sum(n_copies) FILTER (n_copies > 1 AND {name} IS NOT NULL), 0)::BIGINT AS n_in_duplicates,
+            count(*) AS n_distinct_rows, count(*) - count({name}) AS n_missing, n_missing > 0 AS has_nulls
+        FROM copies"""
+        for name, kind in types.items()
+    )
+
+
 def split_lines(table: str, n_fields: int) -> str:
     """The data lines that have ``n_fields`` fields, with these unquoted in the list ``f``."""
     return f"""(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lagline.operators.ordering import Series, top_rows, with_positions
 from lagline.plans import job
 from lagline.schemas import TEMPERATURE_CSV, TEMPERATURE_MEASURES
-from lagline.session import output_folder
-from lagline.sources.csv_lines import accepted, load_lines
+from lagline.session import materialize, output_folder
+from lagline.sources.csv_lines import accepted, load_lines, read_lines
 from lagline.sources.tables import read_distinct, read_table
 from lagline.sources.versioned import VersionedTable
 
@@ -19,10 +19,19 @@ YEARS_PER_PARTITION = 20
 
 
 @job
-def temperature_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the well-formed temperature lines, numbered in time order per file. Writes a ``quarantine``."""
+def temperature_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: bool = False
+) -> DataFrame:
+    """Load the well-formed temperature lines, numbered in time order per file. Writes a ``quarantine``.
+
+    With ``csv_files``, ``data_dir`` holds the CSV files themselves, and each file is a zone of its own.
+    """
     folder = output_folder(spark, output_dir, "temperature_csv_load")
-    rows = with_positions(_revisions(spark, data_dir, folder), LINES_BY_FILE)
+    if csv_files:
+        lines = read_lines(spark, data_dir).withColumn("zone_id", F.col("file_id"))
+    else:
+        lines = read_table(spark, data_dir, "temperature_lines")
+    rows = with_positions(accepted(load_lines(lines, TEMPERATURE_CSV, folder)), LINES_BY_FILE)
     return rows.select("file_id", "line_no", *MONTH_KEYS, "pos", *TEMPERATURE_MEASURES)
 
 
@@ -34,22 +43,22 @@ def temperature_revision_merge(spark: SparkSession, data_dir: str, output_dir: s
     of times. Malformed lines go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "temperature_revision_merge")
-    revisions = _revisions(spark, data_dir, folder).withColumn("in_original", F.lit(False))
+    lines = load_lines(read_table(spark, data_dir, "temperature_lines"), TEMPERATURE_CSV, folder)
+    revisions = accepted(lines).withColumn("in_original", F.lit(False))
     era = F.expr(f"int(floor(year(dt) / {YEARS_PER_PARTITION}))")
     table = VersionedTable(spark, f"{folder}/temperatures", revisions.schema, era)
 
     original = read_distinct(spark, data_dir, "temperatures").withColumn("in_original", F.lit(True))
     table.append(original.unionByName(revisions.limit(0), allowMissingColumns=True), version=0)
-    table.merge(_latest(revisions), _revised, table.version() + 1)
+
+    candidates = materialize(_latest(revisions))
+    contested = table.read(table.partitions_of(candidates)).join(candidates, list(MONTH_KEYS), "semi")
+    table.upsert(materialize(_revised(contested.unionByName(candidates))), MONTH_KEYS, table.version + 1)
 
     change_type = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_original THEN 'updated' ELSE 'inserted' END"
     return table.read().selectExpr(*MONTH_KEYS, *TEMPERATURE_MEASURES, f"{change_type} AS change_type", "file_id")
 
 
-def _revisions(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return accepted(load_lines(read_table(spark, data_dir, "temperature_lines"), TEMPERATURE_CSV, folder))
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     return top_rows(rows, MONTH_KEYS, [F.desc(name) for name in ("published_on", "file_id", "line_no")])
 

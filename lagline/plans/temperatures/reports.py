@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.cleaning import repeated_rows, without_nan
-from lagline.operators.ordering import in_slice
-from lagline.operators.profiling import edge_means
+from lagline.operators.cleaning import count_copies, repeated_rows, without_nan
+from lagline.operators.ordering import Series, in_slice
+from lagline.operators.profiling import edge_means, table_profile
 from lagline.operators.quantiles import BOX_COLUMNS, SUMMARY_COLUMNS, describe_columns, rounded
+from lagline.operators.stationarity import adf_test
 from lagline.plans import job
-from lagline.plans.temperatures.samples import MONTHLY, TARGET, read_months
+from lagline.plans.temperatures.samples import MONTHLY, TARGET, complete_months, read_months
 from lagline.schemas import TEMPERATURE_MEASURES
-from lagline.session import materialize, output_folder
-from lagline.sources.tables import read_distinct, read_table, write_tables
+from lagline.session import concurrently, materialize, output_folder
+from lagline.sources.tables import read_distinct, read_table, write_table, write_tables
 
 DECADE_MONTHS = 120
 # The stretches of a zone that are charted, as start and stop positions.
@@ -29,10 +30,14 @@ def temperature_quality_report(spark: SparkSession, data_dir: str, output_dir: s
     Also writes ``summary`` (rounded to 2 decimals), ``repeated_rows`` and ``box_stats``.
     """
     folder = output_folder(spark, output_dir, "temperature_quality_report")
-    described = materialize(_described(read_distinct(spark, data_dir, "temperatures")))
+    described, _ = concurrently(
+        spark,
+        lambda: materialize(_described(read_distinct(spark, data_dir, "temperatures"))),
+        lambda: write_table(repeated_temperature_rows(spark, data_dir), folder, "repeated_rows"),
+    )
     summary = described.select("zone_id", "measure", "n_rows", "n_missing", *SUMMARY_COLUMNS)
-    boxes, repeats = described.select("zone_id", "measure", *BOX_COLUMNS), repeated_temperature_rows(spark, data_dir)
-    write_tables(spark, folder, summary=rounded(summary), repeated_rows=repeats, box_stats=boxes)
+    boxes = described.select("zone_id", "measure", *BOX_COLUMNS)
+    write_tables(spark, folder, summary=rounded(summary), box_stats=boxes)
     return summary
 
 
@@ -82,6 +87,27 @@ def temperature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _slices(read_months(spark, data_dir, [TARGET]), list(SLICES))
 
 
+@job
+def temperature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the raw table: its type, and its filled, duplicated and missing values."""
+    return table_profile(count_copies(without_nan(read_table(spark, data_dir, "temperatures"))))
+
+
+@job
+def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each measure over all zones together, with exact quartiles and box statistics."""
+    whole_table = Series((), ("zone_id", "dt"))
+    described = describe_columns(read_distinct(spark, data_dir, "temperatures"), whole_table, TEMPERATURE_MEASURES)
+    return described.select("measure", "n", "n_missing", *SUMMARY_COLUMNS, "whisker_low", "whisker_high", "n_outliers")
+
+
+@job
+def temperature_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the augmented Dickey-Fuller test on the average temperatures that each zone's forecasters learn from."""
+    months = materialize(complete_months(spark, data_dir).select("zone_id", "pos", "length", TARGET))
+    return adf_test(months, MONTHLY.keys, TARGET)
+
+
 def _described(months: DataFrame) -> DataFrame:
     described = describe_columns(months, MONTHLY, TEMPERATURE_MEASURES)
     return described.withColumn("n_rows", F.expr("n + n_missing"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lagline.functions.numbers import SIGNED_RANGE
 from lagline.operators.ordering import Series, with_positions
 from lagline.operators.scaling import bound_names, scaled, unscaled, with_bounds
-from lagline.operators.splits import batch_number
+from lagline.operators.splits import batch_number, validation_split
 from lagline.operators.windows import sliding_windows
 from lagline.plans import job
 from lagline.schemas import LAND_MEASURES
@@ -70,3 +70,10 @@ def multivariate_windows(
     windows = sliding_windows(months, MONTHLY.keys, model_step(), steps, labels=["dt", "y"])
     batch_no = batch_number(F.col("pos") - steps, batch_size).alias("batch_no")
     return windows.select("zone_id", "dt", "pos", batch_no, "x", "y")
+
+
+@job
+def temperature_validation_split(spark: SparkSession, data_dir: str, percent: int = 10, gap: int = 1) -> DataFrame:
+    """Mark each zone's complete months as ``train``, then a ``gap``, then the last tenth as ``validation``."""
+    split = F.coalesce(validation_split(F.col("pos"), F.col("length"), percent, gap), F.lit("gap"))
+    return complete_months(spark, data_dir).select("zone_id", "dt", "pos", split.alias("split"))

@@ -1,6 +1,6 @@
 """What the temperature jobs return, as DuckDB SQL."""
 
-from lagline.plans.sql import WELL_FORMED_TEMPERATURE_LINES, described, each, unpivoted, without_nan
+from lagline.plans.sql import WELL_FORMED_TEMPERATURE_LINES, described, each, profiled, unpivoted, without_nan
 from lagline.schemas import LAND_MEASURES, TEMPERATURE_MEASURES
 
 _MEASURES = ", ".join(TEMPERATURE_MEASURES)
@@ -64,3 +64,16 @@ MULTIVARIATE_WINDOWS = f"""
             PARTITION BY zone_id ORDER BY pos ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS x,
         target_scaled AS y
     FROM ({TEMPERATURE_MODEL_INPUT}) QUALIFY pos >= 12"""
+
+TEMPERATURE_VALIDATION_SPLIT = f"""
+    SELECT zone_id, dt, pos, CASE WHEN pos < cut THEN 'train' WHEN pos = cut THEN 'gap' ELSE 'validation' END AS split
+    FROM (SELECT *, 9 * count(*) OVER (PARTITION BY zone_id) // 10 AS cut FROM ({TEMPERATURE_MODEL_INPUT}))"""
+
+TEMPERATURE_TABLE_PROFILE = profiled(
+    _ROWS, {"zone_id": "bigint", "dt": "date"} | dict.fromkeys(TEMPERATURE_MEASURES, "double")
+)
+
+TEMPERATURE_SUMMARY = f"""
+    SELECT measure, n, n_rows - n AS n_missing, mean, std, min_value, q1, median, q3, max_value,
+        whisker_low, whisker_high, n_outliers
+    FROM {described(unpivoted(_MONTHS, "zone_id", TEMPERATURE_MEASURES), "measure")}"""

@@ -96,6 +96,12 @@ def spread(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *columns)
 
 
+def widen(scan: DataFrame, *columns: str) -> DataFrame:
+    """Spread a scan that has too few splits to keep half the cores busy. A large one is left as it is."""
+    few_splits = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *columns) if few_splits else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held by the application, such as a loss history, as a table."""
     struct = StructType.fromDDL(schema)

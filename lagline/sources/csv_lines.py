@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagline.operators.ordering import Series, with_positions
-from lagline.session import materialize
+from lagline.session import materialize, widen
 from lagline.sources.tables import write_table
 
 OK = "ok"
@@ -38,7 +38,7 @@ def _spelled(column: str, pattern: str) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``file_name``, ``file_id``, ``line_no`` from 1, and ``raw_line``."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS arrival",
@@ -51,8 +51,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_fields(line: Column, count: int) -> Column:
     """A line's fields without their enclosing quotes, or null unless it has exactly ``count`` of them."""
-    splits = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    return F.when(splits, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1))
+    comma = F.lit(",")
+    fits = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    with_quotes = F.when(fits, F.regexp_extract_all(F.concat(line, comma), F.lit(_FIELD_CONTENT), 1))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, comma))
+    return F.when(line.contains('"'), with_quotes).when(commas == count - 1, F.split(line, ","))
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
@@ -100,7 +103,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame, schema: str, folder: str) -> DataFrame:
     """Parse lines once, set the malformed ones aside in ``<folder>/quarantine``, and return them all."""
-    parsed = parse_lines(lines, schema)
+    parsed = parse_lines(widen(lines, "file_id", "line_no"), schema)
     parsed = materialize(parsed.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line"))))
     write_table(rejected(parsed), folder, "quarantine")
     return parsed
@@ -117,7 +120,8 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
                         WHEN every(text = '' OR {_spelled("text", _PLAIN_DECIMAL)}) THEN 'double'
                         ELSE 'string' END AS inferred_type"""
     return (
-        lines.where("line_no > 1")
+        widen(lines, "file_id", "line_no")
+        .where("line_no > 1")
         .select("file_id", F.posexplode(fields).alias("column_name", "text"))
         .groupBy("file_id", "column_name")
         .agg(F.expr(inferred), F.expr("count_if(text != '') AS n_values"), F.expr("count_if(text = '') AS n_empty"))

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from lagline.operators.joins import join_on
 from lagline.sources.files import list_names, publish_text, read_text
 
+# Every task may write a file to each of this many partitions. Beyond that, rows are regrouped first.
+_FEW_PARTITIONS = 4
+
 
 class VersionedTable:
     """Partitioned Parquet folders, and per version a small file that lists the current ones.
@@ -21,23 +24,29 @@ class VersionedTable:
     that stops half-way therefore leaves the table as it was, and a version that is applied again is
     skipped. Versions must increase, and a table has one writer at a time. Nothing is ever deleted.
 
-    Args:
+    Attributes:
         schema: The columns of a row.
         partition: A non-null integer that a row keeps for life, such as its week or a hash bucket.
+        version: The last version applied, or None for a table that has never been written.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         self.partition = F.lit(0) if partition is None else partition
+        self.version, listing = _latest_listing(spark, path)
+        self._folders = {int(number): folders for number, folders in listing.get("folders", {}).items()}
 
-    def version(self) -> int | None:
-        """The last version applied, or None for a table that has never been written."""
-        return max((int(name) for name in list_names(self.spark, f"{self.path}/versions")), default=None)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """A table that some job has written, for reading."""
+        version, listing = _latest_listing(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        return cls(spark, path, StructType.fromJson(listing["schema"]))
 
     def has(self, version: int) -> bool:
         """Whether a version, or a later one, has been applied."""
-        current = self.version()
-        return current is not None and version <= current
+        return self.version is not None and version <= self.version
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong to."""
@@ -45,52 +54,32 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        listed = self._listed()
-        wanted = listed if partitions is None else partitions
-        folders = [f"{self.path}/{folder}" for number in wanted for folder in listed.get(number, ())]
+        wanted = self._folders if partitions is None else partitions
+        folders = [f"{self.path}/{folder}" for number in wanted for folder in self._folders.get(number, ())]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows."""
-        self.replace(rows, (), version)
+        self._commit(self._placed(rows), (), version)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int], version: int) -> None:
-        """Empty the given partitions and add ``rows``, as one change."""
-        if self.has(version):
-            return
-        folder = f"data/{version}-{uuid.uuid4().hex}"
-        placed = rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        emptied = set(partitions)
-        listed = {number: folders for number, folders in self._listed().items() if number not in emptied}
-        for name in list_names(self.spark, f"{self.path}/{folder}"):
-            listed.setdefault(int(name.removeprefix("part=")), []).append(f"{folder}/{name}")
-        publish_text(self.spark, f"{self.path}/versions", str(version), json.dumps(listed))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int,
-        partitions: Sequence[int] | None = None,
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[int], version: int) -> None:
+        """Make ``rows`` the whole content of the given partitions."""
+        self._commit(self._placed(rows, regroup=len(partitions) > _FEW_PARTITIONS), partitions, version)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
         """Rewrite the partitions of ``changes`` as ``combine`` of their stored and their new rows together."""
-        if self.has(version):
-            return
-        partitions = self.partitions_of(changes) if partitions is None else partitions
+        partitions = self.partitions_of(changes)
         self.replace(combine(self.read(partitions).unionByName(changes)), partitions, version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Add rows, in place of any stored rows with the same keys."""
-        if self.has(version):
-            return
         partitions = self.partitions_of(changes)
         kept = join_on(self.read(partitions), changes.select(*keys), keys, "anti")
-        self.replace(kept.unionByName(changes), partitions, version)
+        self._commit(self._placed(kept, regroup=False).union(self._placed(changes)), partitions, version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to remove."""
-        used = {folder for folders in self._listed().values() for folder in folders}
+        used = {folder for folders in self._folders.values() for folder in folders}
         return [
             f"{self.path}/data/{change}/{name}"
             for change in list_names(self.spark, f"{self.path}/data")
@@ -99,9 +88,24 @@ class VersionedTable:
             if f"data/{change}/{name}" not in used
         ]
 
-    def _listed(self) -> dict[int, list[str]]:
-        version = self.version()
-        if version is None:
-            return {}
-        listed = json.loads(read_text(self.spark, f"{self.path}/versions/{version}"))
-        return {int(number): folders for number, folders in listed.items()}
+    def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        placed = rows.select(*self.schema.names, self.partition.alias("part"))
+        return placed.hint("rebalance", "part") if regroup else placed
+
+    def _commit(self, placed: DataFrame, emptied: Iterable[int], version: int) -> None:
+        if self.has(version):
+            return
+        change = f"data/{version}-{uuid.uuid4().hex}"
+        placed.write.partitionBy("part").parquet(f"{self.path}/{change}")
+        folders = {number: self._folders[number] for number in self._folders.keys() - emptied}
+        for name in list_names(self.spark, f"{self.path}/{change}"):
+            number = int(name.removeprefix("part="))
+            folders[number] = [*folders.get(number, ()), f"{change}/{name}"]
+        listing = {"schema": self.schema.jsonValue(), "folders": folders}
+        publish_text(self.spark, f"{self.path}/versions", str(version), json.dumps(listing))
+        self.version, self._folders = version, folders
+
+
+def _latest_listing(spark: SparkSession, path: str) -> tuple[int | None, dict]:
+    version = max((int(name) for name in list_names(spark, f"{path}/versions")), default=None)
+    return version, {} if version is None else json.loads(read_text(spark, f"{path}/versions/{version}"))

@@ -111,7 +111,7 @@ def _complete_windows(
     was_open, is_open = (np.convolve(np.isnan(known), np.ones(steps + 1), "valid") > 0 for known in (before, counts))
     starts = np.flatnonzero(was_open & ~is_open).astype(np.int32)
     if len(starts):
-        yield pd.DataFrame({"series_id": [series_id], "first_hour": [first_hour], "counts": [counts], "starts": [starts]})
+        yield pd.DataFrame([{"series_id": series_id, "first_hour": first_hour, "counts": counts, "starts": starts}])
 
 
 def _summarised(stored: DataFrame, batch: DataFrame, obs: int) -> DataFrame:

@@ -12,7 +12,8 @@ from tests.support import write_tables
 def spark():
     # A zone with daylight saving shows up any step that lets times without a zone pass through one.
     config = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Europe/Lisbon"}
-    session = build_session("local[*]", config)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

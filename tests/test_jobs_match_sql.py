@@ -22,6 +22,7 @@ STATED = {
     incident_files.incident_csv_load: incident_sql.INCIDENT_CSV_LOAD,
     incident_files.infer_csv_types: incident_sql.INFER_CSV_TYPES,
     incident_files.incident_etl: incident_sql.INCIDENT_ETL,
+    quality.incident_preview: incident_sql.INCIDENT_PREVIEW,
     quality.dedupe_incidents: incident_sql.DEDUPE_INCIDENTS,
     quality.incident_quality_report: incident_sql.INCIDENT_QUALITY_REPORT,
     quality.recover_affected_roads: incident_sql.RECOVER_AFFECTED_ROADS,
@@ -40,6 +41,8 @@ STATED = {
     loads.hourly_series_upsert: incident_sql.HOURLY_SERIES_UPSERT,
     hourly.series_csv_export: hourly_sql.SERIES_CSV_EXPORT,
     hourly.minmax_scale_series: hourly_sql.MINMAX_SCALE_SERIES,
+    hourly.filled_hourly_counts: hourly_sql.FILLED_HOURLY_COUNTS,
+    hourly.scaler_drift_report: hourly_sql.SCALER_DRIFT_REPORT,
     hourly.lag_windows: hourly_sql.LAG_WINDOWS,
     hourly.subsequence_windows: hourly_sql.SUBSEQUENCE_WINDOWS,
     hourly.holdout_windows: hourly_sql.HOLDOUT_WINDOWS,
@@ -54,6 +57,9 @@ STATED = {
     reports.temperature_box_stats: temperature_sql.TEMPERATURE_BOX_STATS,
     reports.temperature_traces: temperature_sql.TEMPERATURE_TRACES,
     reports.temperature_slices: temperature_sql.TEMPERATURE_SLICES,
+    reports.temperature_table_profile: temperature_sql.TEMPERATURE_TABLE_PROFILE,
+    reports.temperature_summary: temperature_sql.TEMPERATURE_SUMMARY,
+    months.temperature_validation_split: temperature_sql.TEMPERATURE_VALIDATION_SPLIT,
     months.temperature_model_input: temperature_sql.TEMPERATURE_MODEL_INPUT,
     months.multivariate_windows: temperature_sql.MULTIVARIATE_WINDOWS,
     images.flatten_rescale: image_sql.FLATTEN_RESCALE,

@@ -65,8 +65,10 @@ def test_gradients_match_finite_differences(settings, n_features, n_weights):
     for backward in reversed(tape):
         slope = backward(slope)
 
-    nudges = np.eye(len(weights)) * 1e-6
-    changes = [forward(stages(weights + nudge), windows) - forward(stages(weights - nudge), windows) for nudge in nudges]
+    changes = [
+        forward(stages(weights + nudge), windows) - forward(stages(weights - nudge), windows)
+        for nudge in np.eye(len(weights)) * 1e-6
+    ]
     assert np.count_nonzero(gradient) > len(gradient) / 3
     np.testing.assert_allclose(gradient, [np.sum(change * emphasis) / 2e-6 for change in changes], atol=1e-7)
 

@@ -63,11 +63,11 @@ def test_positions_and_running_totals(skewed, series):
     v = F.col("v")
     totals = {"a": Total("sum", v, SO_FAR), "b": Total("min", v, EARLIER), "c": Total("max", v)}
     result = ordering.with_totals(ordering.with_positions(skewed, series), series, **totals).drop("v")
-    expected = [
-        (row.key, row.t, pos, len(rows), *map(plain, (rows.v[: pos + 1].sum(min_count=1), rows.v[:pos].min(), rows.v.max())))
-        for rows in groups(skewed)
-        for pos, row in enumerate(rows.itertuples())
-    ]
+    expected = []
+    for rows in groups(skewed):
+        for pos, row in enumerate(rows.itertuples()):
+            running = rows.v[: pos + 1].sum(min_count=1), rows.v[:pos].min(), rows.v.max()
+            expected.append((row.key, row.t, pos, len(rows), *map(plain, running)))
     assert_same_rows(result, expected)
 
 

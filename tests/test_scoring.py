@@ -1,5 +1,6 @@
 """Jobs that apply stored models, against step-by-step versions on one machine."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -89,6 +90,32 @@ def test_backtests_forecast_from_every_late_origin(spark, data_dir):
     assert_same_rows(monthly.backtest_multistep(spark, data_dir), five_steps)
 
 
+def test_stored_temperature_models_are_compared_by_horizon(spark, awkward_dir):
+    months = plain.complete_months(awkward_dir)[1]
+    actual, expected = months.land_average_temperature.to_numpy(), []
+    for model in plain.stored_models(awkward_dir, obs=12):
+        forecasts = plain.monthly_forecasts(months, model["family"], model["layers"], range(1850, len(months)), 5)
+        for step in range(5):
+            errors = forecasts[: len(forecasts) - step, step] - actual[1850 + step :]
+            scores = len(errors), plain.rmse(errors) ** 2, plain.rmse(errors), np.abs(errors).mean()
+            expected.append((model["model_id"], model["family"], step + 1, *scores))
+    assert_same_rows(monthly.compare_temperature_models(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(("family", "n_features"), [("lstm_model", 1), ("multi_lstm_model", 2)])
+def test_recursive_forecasts_continue_each_hourly_series(spark, awkward_dir, family, n_features):
+    model, expected = plain.stored_models(awkward_dir, family=family)[-1], []
+    for series_id, rows in plain.table(awkward_dir, "hourly_counts").sort_values("hour_start").groupby("series_id"):
+        values = rows[["n_incidents", "length_in_meters"][:n_features]].to_numpy()
+        low, width = values.min(axis=0), [span or 1 for span in np.ptp(values, axis=0)]
+        steps = ((values - low) / width).tolist()
+        for ahead in range(1, 25 if len(rows) >= model["obs"] else 0):
+            steps.append([plain.outputs(family, model["layers"], [steps[-model["obs"] :]]).item(), *steps[-1][1:]])
+            hour = rows.hour_start.max() + ahead * awkward.HOUR
+            expected.append((series_id, ahead, hour, steps[-1][0] * width[0] + low[0]))
+    assert_same_rows(hourly.recursive_hourly_forecast(spark, awkward_dir, family=family), expected)
+
+
 def test_recursive_forecasts_continue_each_zone(spark, data_dir):
     layers = plain.stored_models(data_dir, family="temperature_cnn")[-1]["layers"]
     expected = [
@@ -113,7 +140,7 @@ def test_each_zone_is_scored_with_its_own_newest_model(spark, data_dir):
     assert_same_rows(monthly.score_zone_models(spark, data_dir), expected)
 
 
-def test_images_are_classified_and_judged(spark, data_dir):
+def test_images_are_classified_and_evaluated(spark, data_dir):
     samples = run_sql(data_dir, "FROM labeled_grids WHERE pixels IS NOT NULL").to_pydict()
     layers = plain.stored_models(data_dir, family="mlp")[-1]["layers"]
     scores = plain.outputs("mlp", layers, np.reshape(samples["pixels"], (-1, 1, 64)) / 255)
@@ -121,14 +148,16 @@ def test_images_are_classified_and_judged(spark, data_dir):
     rows = list(zip(samples["sample_id"], samples["class_label"], scores.argmax(axis=1), probabilities.tolist()))
     assert_same_rows(images.classify_saved(spark, data_dir), rows)
 
-    judged = pd.DataFrame(
+    scored = pd.DataFrame(
         (scope, label == chosen, -np.log(max(shares[label], 1e-7)))
         for _, label, chosen, shares in rows
         if label is not None
         for scope in (str(label), "all")
     )
-    expected = [(scope, len(g), int(g[1].sum()), g[1].mean(), g[2].mean()) for scope, g in judged.groupby(0)]
+    expected = [(scope, len(g), int(g[1].sum()), g[1].mean(), g[2].mean()) for scope, g in scored.groupby(0)]
     assert_same_rows(images.classification_metrics(spark, data_dir), expected)
+    confusion = Counter((label, chosen) for _, label, chosen, _ in rows if label is not None)
+    assert_same_rows(images.classifier_confusion(spark, data_dir), [(*pair, n) for pair, n in confusion.items()])
 
 
 def test_equal_images_get_exactly_equal_results(spark, given_dir, tmp_path):
@@ -145,7 +174,9 @@ def test_equal_images_get_exactly_equal_results(spark, given_dir, tmp_path):
         hourly.score_saved_run,
         hourly.compare_saved_models,
         hourly.incidents_to_forecast,
+        hourly.recursive_hourly_forecast,
         monthly.backtest_multistep,
+        monthly.compare_temperature_models,
         monthly.recursive_temperature_forecast,
         monthly.score_zone_models,
         images.classify_saved,

@@ -6,6 +6,7 @@ from lagline.operators import stationarity
 from lagline.operators.ordering import Series, with_positions
 from lagline.plans.hourly.stationarity import stationarity_report
 from lagline.plans.incidents.series import long_series_adf
+from lagline.plans.temperatures.reports import temperature_stationarity
 from tests import plain
 from tests.support import assert_same_rows, frame
 
@@ -13,8 +14,8 @@ FITTED = ["n", "used_lag", "n_obs", "adf_stat"]
 
 
 def positioned(spark, series: dict):
-    rows = pd.concat(pd.DataFrame({"key": key, "t": range(len(y)), "y": np.array(y, float)}) for key, y in series.items())
-    return with_positions(spark.createDataFrame(rows), Series(("key",), ("t",), chunk="t div 100"))
+    parts = [pd.DataFrame({"key": key, "t": range(len(y)), "y": np.array(y, float)}) for key, y in series.items()]
+    return with_positions(spark.createDataFrame(pd.concat(parts)), Series(("key",), ("t",), chunk="t div 100"))
 
 
 @pytest.mark.parametrize("tables", ["given_dir", "awkward_dir", "empty_dir"])
@@ -39,6 +40,12 @@ def test_one_long_series_matches_least_squares(spark, request, tables):
     assert_same_rows(long_series_adf(spark, data_dir).select(*FITTED), [plain.dickey_fuller(delays)])
 
 
+def test_zones_match_least_squares(spark, awkward_dir):
+    zones = plain.complete_months(awkward_dir).items()
+    expected = [(zone, *plain.dickey_fuller(months.land_average_temperature)) for zone, months in zones]
+    assert_same_rows(temperature_stationarity(spark, awkward_dir).select("zone_id", *FITTED), expected)
+
+
 @pytest.mark.parametrize("max_lag", [None, 0, 3])
 def test_the_result_does_not_depend_on_where_segments_end(spark, monkeypatch, max_lag):
     monkeypatch.setattr(stationarity, "_SEGMENT_ROWS", 7)
@@ -52,12 +59,14 @@ def test_the_result_does_not_depend_on_where_segments_end(spark, monkeypatch, ma
 
 def test_noise_is_stationary_and_a_walk_is_not_at_any_level(spark):
     noise = np.random.default_rng(0).normal(size=501)
-    series = {"noise": noise, "walk": noise.cumsum(), "high walk": noise.cumsum() + 1e8, "growth": 1.02 ** np.arange(501) + noise}
+    walk = noise.cumsum()
+    series = {"noise": noise, "walk": walk, "high walk": walk + 1e8, "growth": 1.02 ** np.arange(501) + noise}
     tested = frame(stationarity.adf_test(positioned(spark, series), ["key"], "y", max_lag=0)).set_index("key")
     assert tested.stationary.to_dict() == {"noise": True, "walk": False, "high walk": False, "growth": False}
     assert (tested.p_value["noise"], tested.p_value["growth"]) == (0, 1)
     assert tested.adf_stat["high walk"] == pytest.approx(tested.adf_stat["walk"], rel=1e-6)
-    assert tested.loc["walk", ["crit_1", "crit_5", "crit_10"]].tolist() == pytest.approx([-3.44, -2.87, -2.57], abs=0.005)
+    critical = tested.loc["walk", ["crit_1", "crit_5", "crit_10"]].tolist()
+    assert critical == pytest.approx([-3.44, -2.87, -2.57], abs=0.005)
 
 
 @pytest.mark.parametrize(("statistic", "p_value"), [(-3.43035, 0.01), (-2.86154, 0.05), (-2.56677, 0.1), (-0.44, 0.9)])

@@ -86,6 +86,22 @@ def test_hourly_families_learn_and_forecast_with_the_stored_model(spark, given_d
     assert saved == ["000000-epoch-0000", "000001-epoch-0005", "latest"]
 
 
+def test_csv_files_become_a_stored_model_and_its_forecasts(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    hours = pd.date_range("2019-12-25 19:00", "2019-12-31 23:00", freq="h")
+    for city in ("São Tomé", "A+B"):
+        lines = [f"{hour},,,,,,{number},1,2,3" for hour in hours for number in range(hour.hour % 4 + 1)]
+        (exports / f"{city}.2019.csv").write_text("\n".join(["header", *lines]))
+    forecasts = hourly.city_lstm_forecast(spark, str(exports), str(tmp_path), SMALL_LSTM, csv_files=True)
+
+    counts = pd.DataFrame({"hour_start": hours, "n_incidents": hours.hour % 4 + 1})
+    counts = pd.concat(counts.assign(city=city) for city in ("São Tomé", "A+B"))
+    (model,) = ModelStore(spark, f"{tmp_path}/store").load().toArrow().to_pylist()
+    expected = [row[:2] + row[3:] for row in plain.held_out_forecasts(counts, model, "city")]
+    assert_same_rows(forecasts.drop("run_name"), expected)
+
+
 def test_held_out_hours_never_affect_training(spark, tmp_path):
     rows = awkward.tables()["hourly_counts"]
     changed = [(*row[:2], 999.0, *row[3:]) if row[1] > awkward.LAST_HOUR - 50 * awkward.HOUR else row for row in rows]
@@ -103,7 +119,8 @@ def test_a_resumed_run_repeats_its_lost_epochs_exactly(spark, given_dir, tmp_pat
     assert list(log.index[log.checkpointed]) == [(1, 5), (2, 10)]
     assert (log.loss[1, 6], log.loss[1, 7]) == (log.loss[2, 6], log.loss[2, 7])
     assert log.loss[2, 10] < log.loss[1, 1]
-    assert set(log.n_samples) == {(plain.table(given_dir, "hourly_counts").series_id.value_counts() - 130).clip(0).sum()}
+    lengths = plain.table(given_dir, "hourly_counts").series_id.value_counts()
+    assert set(log.n_samples) == {(lengths - 130).clip(0).sum()}
     assert ModelStore(spark, f"{tmp_path}/store").load(CNN_LSTM.run_name).count() == 1
 
 
@@ -164,7 +181,10 @@ def test_cross_validated_networks_beat_the_training_mean(spark, given_dir):
     scores = frame(monthly.cross_validate_forecasters(spark, given_dir)).query("fold == 2")
     targets = {zone: rows.land_average_temperature for zone, rows in plain.complete_months(given_dir).items()}
     for _, zones in scores.groupby("family"):
-        errors = [targets[z.zone_id][-z.n_test :] - targets[z.zone_id][12 : 12 + z.n_train].mean() for z in zones.itertuples()]
+        errors = [
+            targets[zone.zone_id][-zone.n_test :] - targets[zone.zone_id][12 : 12 + zone.n_train].mean()
+            for zone in zones.itertuples()
+        ]
         assert np.average(zones.rmse**2, weights=zones.n_test) ** 0.5 < 0.5 * plain.rmse(pd.concat(errors))
 
 
@@ -202,7 +222,7 @@ def test_zone_models_are_independent_and_can_be_scored_again(spark, tmp_path):
     assert monthly.per_zone_forecasters(spark, alone).first().val_rmse == results.val_rmse[2]
 
 
-def test_random_search_judges_six_settings_on_the_same_months(spark, given_dir):
+def test_random_search_scores_six_settings_on_the_same_months(spark, given_dir):
     trials = frame(search.random_settings_search(spark, given_dir)).sort_values("trial_rank")
     changes = [rows.land_average_temperature.diff()[24:] for rows in plain.complete_months(given_dir).values()]
     validated = pd.concat(zone[9 * len(zone) // 10 + 1 :] for zone in changes)
