@@ -75,6 +75,12 @@ class Learner:
         """The current weights in double precision, for scoring and storing."""
         return as_network(self.settings, self.n_features, self.state[0].astype(np.float64))
 
+    def warm_started(self, fold: int) -> Learner:
+        """A learner that starts another fold from these weights, with a new optimizer and no epochs yet."""
+        state = self.state.copy()
+        state[1:] = 0
+        return Learner(self.settings, self.n_features, state, fold)
+
     def after_epoch(self, batches: Score) -> Learner:
         """The learner with one more epoch on its record."""
         return replace(self, losses=(*self.losses, batches.loss))

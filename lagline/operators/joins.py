@@ -59,9 +59,7 @@ def within_broadcast_limit(items: Iterable[T], size_of: Callable[[T], int]) -> l
     return groups
 
 
-def attach_stats(
-    rows: DataFrame, stats: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def attach_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's one row in ``stats``. Groups without one are dropped.
 
     Whole-table statistics become a scalar subquery. Others are broadcast if their measured size allows.
@@ -72,7 +70,7 @@ def attach_stats(
         packed = stats.select(F.struct(*stats.columns)).scalar()
         return rows.withColumn("_stats", packed).select(*rows.columns, "_stats.*")
     stats, size = measured(stats)
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(stats), keys)
 
     heaviest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HEAVY_GROUPS).select(*keys)

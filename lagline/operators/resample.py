@@ -59,7 +59,7 @@ def filled_means(measures: Sequence[str], fill: float | None = 0.0) -> list[Colu
 def bucket_rollup(
     events: DataFrame, keys: Sequence[str], time: str, grain: Grain, measures: Sequence[str]
 ) -> DataFrame:
-    """Per series and ``bucket`` that has events, their number ``n`` and mean measures. Works on streams."""
+    """Per series and ``bucket`` that has events, their number ``n`` and mean measures."""
     buckets = events.groupBy(*keys, grain.floor(time).alias("bucket"))
     return buckets.agg(F.count("*").alias("n"), *filled_means(measures))
 

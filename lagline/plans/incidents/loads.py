@@ -1,8 +1,11 @@
-"""A stored hourly incident table, kept current from weekly loads."""
+"""A stored hourly incident table, kept current from weekly loads.
+
+The table keeps sums and counts rather than means, so that a late report can be added to its hour.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain, monday_of, week_number
@@ -10,18 +13,37 @@ from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES
 from lagline.session import materialize_by, output_folder
 from lagline.sources.tables import read_distinct
-from lagline.sources.versioned import VersionedTable
+from lagline.sources.versioned import VersionedTable, by_week
+
+HOUR_KEYS = ("city_name", "hour_start")
+
+_TOTALS = {"n_incidents": "count(*)"} | {
+    f"{how}_{measure}": f"{how}({measure})" for measure in INCIDENT_MEASURES for how in ("sum", "count")
+}
+
+
+def hour_totals(reports: DataFrame, *more_keys: Column) -> DataFrame:
+    """The sums and counts of reports per city and hour."""
+    hours = reports.groupBy(*more_keys, "city_name", Grain.HOUR.floor("incident_date").alias("hour_start"))
+    return hours.agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()))
+
 
-KEYS = ("city_name", "hour_start")
-# The table keeps sums and counts rather than means, so that a late report can be added to its hour.
-_TOTALS = ("n_incidents", *(f"{how}_{measure}" for measure in INCIDENT_MEASURES for how in ("sum", "count")))
+def added_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """Several rows of :func:`hour_totals` for one city and hour, added up."""
+    return totals.groupBy(*HOUR_KEYS).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS), *more)
+
+
+def as_means(totals: DataFrame, *more: str) -> DataFrame:
+    """The count and the mean measures of each hour of :func:`hour_totals`; a mean of no values is 0."""
+    means = (f"coalesce(try_divide(sum_{name}, count_{name}), 0) AS {name}" for name in INCIDENT_MEASURES)
+    return totals.selectExpr(*HOUR_KEYS, "n_incidents", *means, *more)
 
 
 @job
 def hourly_series_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, until: str | None = None
 ) -> DataFrame:
-    """Load reports week by week of their arrival into ``hourly_incidents``, and return that table.
+    """Load reports week by week of their arrival into ``hourly_incidents``, and return its counts and means.
 
     A late report corrects its earlier hour. Each load is one version of the table, so loads already
     applied are neither read nor applied again, and a stopped job goes on with the first unfinished one.
@@ -30,32 +52,26 @@ def hourly_series_upsert(
     """
     reports = read_distinct(spark, data_dir, "incidents", "city_name", "received_at", *INCIDENT_MEASURES)
     path = f"{output_folder(spark, output_dir, 'hourly_series_upsert')}/hourly_incidents"
-    table = VersionedTable(spark, path, _hours_by_load(reports).drop("load").schema, week_number("hour_start"))
+    table = VersionedTable(spark, path, _totals_by_load(reports).drop("load").schema, by_week("hour_start"))
 
     if table.version is not None:
         reports = reports.where(F.col("received_at") >= monday_of(F.lit(table.version + 1)).cast("timestamp_ntz"))
     if until is not None:
         reports = reports.where(F.col("received_at") < monday_of(week_number(F.lit(until))).cast("timestamp_ntz"))
-    _apply_loads(table, _hours_by_load(reports))
-
-    means = (f"coalesce(try_divide(sum_{name}, count_{name}), 0) AS {name}" for name in INCIDENT_MEASURES)
-    return table.read().selectExpr(*KEYS, "n_incidents", *means, "first_load", "last_load")
+    _apply_loads(table, _totals_by_load(reports))
+    return as_means(table.read(), "first_load", "last_load")
 
 
-def _hours_by_load(reports: DataFrame) -> DataFrame:
-    totals = (F.expr(f"{how}({name}) AS {how}_{name}") for name in INCIDENT_MEASURES for how in ("sum", "count"))
-    load, hour = week_number("received_at").alias("load"), Grain.HOUR.floor("incident_date").alias("hour_start")
-    hours = reports.groupBy(load, "city_name", hour).agg(F.count("*").alias("n_incidents"), *totals)
-    return hours.withColumns(dict.fromkeys(("first_load", "last_load"), monday_of(F.col("load"))))
+def _totals_by_load(reports: DataFrame) -> DataFrame:
+    totals = hour_totals(reports, week_number("received_at").alias("load"))
+    return totals.withColumns(dict.fromkeys(("first_load", "last_load"), monday_of(F.col("load"))))
 
 
-def _apply_loads(table: VersionedTable, hours: DataFrame) -> None:
+def _apply_loads(table: VersionedTable, totals: DataFrame) -> None:
     """Roll all pending loads up in one pass over the reports, then merge them into the table in order."""
-    staged = materialize_by(hours.hint("rebalance", "load"), "load")
-    touched = staged.groupBy("load").agg(F.collect_set(table.partition))
-
-    merged = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
-    merged += [F.expr("min(first_load) AS first_load"), F.expr("max(last_load) AS last_load")]
+    staged = materialize_by(totals.hint("rebalance", "load"), "load")
+    touched = staged.groupBy("load").agg(F.collect_set(F.expr(table.partition)))
+    span = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
     for load, weeks in sorted(touched.collect()):
         both = table.read(weeks).unionByName(staged.where(f"load = {load}").drop("load"))
-        table.replace(both.groupBy(*KEYS).agg(*merged), weeks, load)
+        table.replace(added_totals(both, *span), weeks, load)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.numbers import nan_to_null
+from lagline.functions.times import Grain
 from lagline.operators.joins import attach_stats
 from lagline.operators.metrics import rank_by_rmse, regression_metrics, rmse
 from lagline.operators.ordering import tail_rows
@@ -36,7 +37,9 @@ def as_actuals(hours: DataFrame) -> DataFrame:
 def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each run's nearest forecasts beside the actual counts, with the held-out hours it did not forecast."""
     forecasts, hours = _read(spark, data_dir)
-    due = forecasts.select("run_id", "series_id").distinct().join(_held_out(hours).drop("actual"), "series_id")
+    held_out = _held_out(hours).groupBy("series_id").agg(F.collect_list("target_hour").alias("target_hour"))
+    pairs = forecasts.select("run_id", "series_id").distinct()
+    due = attach_stats(pairs, held_out, ["series_id"]).withColumn("target_hour", F.explode("target_hour"))
     nearest = (
         forecasts.unionByName(due, allowMissingColumns=True)
         .groupBy("run_id", *HOUR_KEYS)
@@ -59,11 +62,15 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each run beats repeating the previous hour, and the same hour of the day before."""
     forecasts, hours = _read(spark, data_dir)
-    actuals = as_actuals(hours)
-    paired = _one_step(forecasts).join(actuals, HOUR_KEYS)
-    for name, lag in (("last_hour", 1), ("last_day", 24)):
-        shifted = f"target_hour + INTERVAL {lag} HOURS AS target_hour"
-        paired = paired.join(actuals.selectExpr("series_id", shifted, f"actual AS {name}"), HOUR_KEYS)
+    lags = {"actual": 0, "last_hour": 1, "last_day": 24}
+    known = (
+        hours.withColumn("lag", F.explode(F.lit(list(lags.values()))))
+        .groupBy("series_id", (Grain.HOUR.number("hour_start") + F.col("lag")).alias("hour"))
+        .agg(*(F.expr(f"max(if(lag = {lag}, {COUNT}, NULL)) AS {name}") for name, lag in lags.items()))
+        .dropna()
+        .withColumn("target_hour", Grain.HOUR.start(F.col("hour")))
+    )
+    paired = _one_step(forecasts).join(known, HOUR_KEYS)
     errors = paired.groupBy("run_id").agg(
         F.count("*").alias("n"),
         rmse(F.expr("predicted - actual")).alias("rmse"),

@@ -24,26 +24,16 @@ EPOCHS = Series(("run_id", "fold"), ("epoch_no",), chunk="shiftright(epoch_no, 1
 LOSS_TOLERANCE = 1e-12
 
 
-def phase_mean(column: str, phase: str) -> Column:
-    """An aggregate: the mean of a batch figure over one phase, weighted by batch size, skipping null and NaN."""
-    return weighted_mean(F.when(F.col("phase") == phase, nan_to_null(column)), F.col("n_samples"))
-
-
-def diverged() -> Column:
-    """An aggregate: whether any batch has a NaN loss."""
-    return F.bool_or(F.isnan("loss"))
-
-
 @job
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the training and validation errors of every run, fold and epoch, and whether it diverged."""
     errors = []
     for prefix, phase in (("train", TRAIN), ("val", VALIDATION)):
-        loss = phase_mean("loss", phase)
-        named = {"loss": loss, "mae": phase_mean("mae", phase), "rmse": F.sqrt(loss)}
+        loss = _phase_mean("loss", phase)
+        named = {"loss": loss, "mae": _phase_mean("mae", phase), "rmse": F.sqrt(loss)}
         errors += [error.alias(f"{prefix}_{name}") for name, error in named.items()]
     batches = read_table(spark, data_dir, "training_log").distinct()
-    return batches.groupBy(*EPOCH_KEYS).agg(*errors, diverged().alias("diverged"))
+    return batches.groupBy(*EPOCH_KEYS).agg(*errors, F.bool_or(F.isnan("loss")).alias("diverged"))
 
 
 @job
@@ -59,7 +49,7 @@ def running_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_checkpoints(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY) -> DataFrame:
     """List every fifth epoch, and mark those whose validation loss beats all such epochs before it."""
     batches = read_distinct(spark, data_dir, "training_log", "n_samples", "loss").where(f"epoch_no % {every} = 0")
-    epochs = batches.groupBy(*EPOCH_KEYS).agg(phase_mean("loss", VALIDATION).alias("val_loss"))
+    epochs = batches.groupBy(*EPOCH_KEYS).agg(_phase_mean("loss", VALIDATION).alias("val_loss"))
     compared = with_totals(epochs, EPOCHS, best=Total("min", F.col("val_loss"), EARLIER))
     is_best = f"val_loss IS NOT NULL AND (best IS NULL OR best - val_loss > {LOSS_TOLERANCE}D)"
     return compared.selectExpr(*EPOCH_KEYS, "val_loss", f"{is_best} AS is_best")
@@ -96,3 +86,8 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
         "bigint(size(weights)) AS n_weights",
         "aggregate(weights, 0D, (total, weight) -> total + abs(weight)) AS abs_sum",
     )
+
+
+def _phase_mean(column: str, phase: str) -> Column:
+    """The mean of a batch figure over one phase, weighted by batch size, skipping null and NaN."""
+    return weighted_mean(F.when(F.col("phase") == phase, nan_to_null(column)), F.col("n_samples"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagline.operators.ordering import Series, top_rows, with_positions
 from lagline.plans import job
 from lagline.schemas import TEMPERATURE_CSV, TEMPERATURE_MEASURES
-from lagline.session import materialize, output_folder
+from lagline.session import output_folder
 from lagline.sources.csv_lines import accepted, load_lines, read_lines
 from lagline.sources.tables import read_distinct, read_table
 from lagline.sources.versioned import VersionedTable
@@ -45,15 +45,12 @@ def temperature_revision_merge(spark: SparkSession, data_dir: str, output_dir: s
     folder = output_folder(spark, output_dir, "temperature_revision_merge")
     lines = load_lines(read_table(spark, data_dir, "temperature_lines"), TEMPERATURE_CSV, folder)
     revisions = accepted(lines).withColumn("in_original", F.lit(False))
-    era = F.expr(f"int(floor(year(dt) / {YEARS_PER_PARTITION}))")
+    era = f"int(floor(year(dt) / {YEARS_PER_PARTITION}))"
     table = VersionedTable(spark, f"{folder}/temperatures", revisions.schema, era)
 
     original = read_distinct(spark, data_dir, "temperatures").withColumn("in_original", F.lit(True))
     table.append(original.unionByName(revisions.limit(0), allowMissingColumns=True), version=0)
-
-    candidates = materialize(_latest(revisions))
-    contested = table.read(table.partitions_of(candidates)).join(candidates, list(MONTH_KEYS), "semi")
-    table.upsert(materialize(_revised(contested.unionByName(candidates))), MONTH_KEYS, table.version + 1)
+    table.upsert(_latest(revisions), MONTH_KEYS, table.version + 1, combine=_revised)
 
     change_type = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_original THEN 'updated' ELSE 'inserted' END"
     return table.read().selectExpr(*MONTH_KEYS, *TEMPERATURE_MEASURES, f"{change_type} AS change_type", "file_id")

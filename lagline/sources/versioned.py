@@ -6,15 +6,27 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagline.operators.joins import join_on
+from lagline.session import materialize, task_count
 from lagline.sources.files import list_names, publish_text, read_text
 
 # Every task may write a file to each of this many partitions. Beyond that, rows are regrouped first.
 _FEW_PARTITIONS = 4
+_MAX_BUCKETS = 1024
+
+
+def by_week(time: str) -> str:
+    """Partitions of one calendar week each, Monday to Sunday."""
+    return f"int(floor((unix_date(to_date(`{time}`)) + 3) / 7))"
+
+
+def by_hash(spark: SparkSession, key: str) -> str:
+    """Partitions for rows without a time: hash buckets, about one per task of this cluster."""
+    return f"int(pmod(xxhash64(`{key}`), {min(task_count(spark), _MAX_BUCKETS)}))"
 
 
 class VersionedTable:
@@ -25,24 +37,20 @@ class VersionedTable:
     skipped. Versions must increase, and a table has one writer at a time. Nothing is ever deleted.
 
     Attributes:
-        schema: The columns of a row.
-        partition: A non-null integer that a row keeps for life, such as its week or a hash bucket.
+        schema: The columns of a row. An existing table keeps its own, so readers need only the path.
+        partition: SQL for a non-null integer that a row keeps for life. An existing table keeps its own.
         version: The last version applied, or None for a table that has never been written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.partition = F.lit(0) if partition is None else partition
-        self.version, listing = _latest_listing(spark, path)
-        self._folders = {int(number): folders for number, folders in listing.get("folders", {}).items()}
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """A table that some job has written, for reading."""
-        version, listing = _latest_listing(spark, path)
-        if version is None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, partition: str = "0"):
+        self.spark, self.path, self.schema, self.partition, self._folders = spark, path, schema, partition, {}
+        self.version = max(map(int, list_names(spark, f"{path}/versions")), default=None)
+        if self.version is not None:
+            listing = json.loads(read_text(spark, f"{path}/versions/{self.version}"))
+            self.schema, self.partition = StructType.fromJson(listing["schema"]), listing["partition"]
+            self._folders = {int(number): folders for number, folders in listing["folders"].items()}
+        elif schema is None:
             raise FileNotFoundError(f"there is no table at {path}")
-        return cls(spark, path, StructType.fromJson(listing["schema"]))
 
     def has(self, version: int) -> bool:
         """Whether a version, or a later one, has been applied."""
@@ -50,7 +58,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong to."""
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+        return sorted(row[0] for row in rows.selectExpr(self.partition).distinct().collect())
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -66,16 +74,26 @@ class VersionedTable:
         """Make ``rows`` the whole content of the given partitions."""
         self._commit(self._placed(rows, regroup=len(partitions) > _FEW_PARTITIONS), partitions, version)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
-        """Rewrite the partitions of ``changes`` as ``combine`` of their stored and their new rows together."""
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        version: int,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> list[int]:
+        """Add rows with unique keys. Each replaces the stored row of its key, unless ``combine`` merges them.
+
+        ``combine`` gets the new rows together with the stored rows of the same keys, and returns one per key.
+        The result is the partitions that the rows belong to.
+        """
+        changes = materialize(changes)
         partitions = self.partitions_of(changes)
-        self.replace(combine(self.read(partitions).unionByName(changes)), partitions, version)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Add rows, in place of any stored rows with the same keys."""
-        partitions = self.partitions_of(changes)
-        kept = join_on(self.read(partitions), changes.select(*keys), keys, "anti")
-        self._commit(self._placed(kept, regroup=False).union(self._placed(changes)), partitions, version)
+        stored, changed_keys = self.read(partitions), changes.select(*keys)
+        if combine:
+            changes = combine(join_on(stored, changed_keys, keys, "semi").unionByName(changes))
+        kept = self._placed(join_on(stored, changed_keys, keys, "anti"), regroup=False)
+        self._commit(kept.union(self._placed(changes)), partitions, version)
+        return partitions
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to remove."""
@@ -89,7 +107,7 @@ class VersionedTable:
         ]
 
     def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        placed = rows.select(*self.schema.names, self.partition.alias("part"))
+        placed = rows.select(*self.schema.names, F.expr(self.partition).alias("part"))
         return placed.hint("rebalance", "part") if regroup else placed
 
     def _commit(self, placed: DataFrame, emptied: Iterable[int], version: int) -> None:
@@ -101,11 +119,6 @@ class VersionedTable:
         for name in list_names(self.spark, f"{self.path}/{change}"):
             number = int(name.removeprefix("part="))
             folders[number] = [*folders.get(number, ()), f"{change}/{name}"]
-        listing = {"schema": self.schema.jsonValue(), "folders": folders}
+        listing = {"schema": self.schema.jsonValue(), "partition": self.partition, "folders": folders}
         publish_text(self.spark, f"{self.path}/versions", str(version), json.dumps(listing))
         self.version, self._folders = version, folders
-
-
-def _latest_listing(spark: SparkSession, path: str) -> tuple[int | None, dict]:
-    version = max((int(name) for name in list_names(spark, f"{path}/versions")), default=None)
-    return version, {} if version is None else json.loads(read_text(spark, f"{path}/versions/{version}"))

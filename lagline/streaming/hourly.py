@@ -19,10 +19,10 @@ from lagline.models.scoring import newest_network, predict
 from lagline.operators.ordering import tail_rows
 from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HOURLY, WINDOW_HOURS
-from lagline.session import materialize, output_folder, small_table, spread
+from lagline.session import output_folder, small_table, spread
 from lagline.sources.tables import read_stream, read_table
-from lagline.sources.versioned import VersionedTable
-from lagline.streaming.runner import catch_up, hash_partition
+from lagline.sources.versioned import VersionedTable, by_hash
+from lagline.streaming.runner import catch_up
 
 BLOCK_HOURS = 1024
 
@@ -80,7 +80,7 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: st
     # Summaries hold one window each, so a model with another window length starts from the beginning.
     folder = f"{folder}/obs_{obs}"
     summaries, forecasts = (
-        VersionedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), hash_partition("series_id"))
+        VersionedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), by_hash(spark, "series_id"))
         for name, schema in (("summaries", f"{_SUMMARY}, {_LATEST}"), ("forecasts", _FORECAST))
     )
 
@@ -89,7 +89,7 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: st
         summaries.replace(_summarised(summaries.read(touched), batch, obs), touched, version)
         changed = summaries.read(touched).join(batch.select("series_id").distinct(), "series_id", "semi")
         ready = changed.where(f"n_rows >= {obs}")
-        forecasts.upsert(materialize(_next_hour(ready, networks)), HOURLY.keys, version)
+        forecasts.upsert(_next_hour(ready, networks), HOURLY.keys, version)
 
     hours = read_stream(spark, data_dir, "hourly_counts").select("series_id", "hour_start", COUNT)
     catch_up(spark, hours.writeStream.foreachBatch(store), folder)
@@ -103,10 +103,13 @@ def _complete_windows(
     series_id, block = key
     first_hour = block * BLOCK_HOURS - steps
     before = np.frombuffer(state.get[0]) if state.exists else np.full(steps + BLOCK_HOURS, np.nan)
+    if not len(before):
+        return
     counts = before.copy()
     for rows in arrivals:
         counts[rows["hour"].to_numpy() - first_hour] = rows[COUNT].to_numpy()
-    state.update((counts.tobytes(),))
+    # A full block has no window left to give, so only the fact that it is done is remembered.
+    state.update((counts.tobytes() if np.isnan(counts).any() else b"",))
 
     was_open, is_open = (np.convolve(np.isnan(known), np.ones(steps + 1), "valid") > 0 for known in (before, counts))
     starts = np.flatnonzero(was_open & ~is_open).astype(np.int32)

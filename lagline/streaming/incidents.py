@@ -1,22 +1,25 @@
-"""Streams of incident reports."""
+"""Streams of incident reports.
+
+A copy can arrive any time after its original, so streaming deduplication would keep every key in its
+state for ever, and would send all copies of a report to one task. Here a batch merges its own copies
+before the shuffle, and is then compared with the stored reports of only the weeks that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.times import Grain, week_number
 from lagline.operators.cleaning import without_nan
 from lagline.operators.joins import join_on
-from lagline.operators.resample import bucket_rollup
 from lagline.plans import job
 from lagline.plans.incidents.files import FIELDS
-from lagline.plans.incidents.series import HOURLY_NAMES
+from lagline.plans.incidents.loads import HOUR_KEYS, added_totals, as_means, hour_totals
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, ROW_KEYS
 from lagline.session import materialize, output_folder
 from lagline.sources.csv_lines import OK, accepted, parse_lines, rejected
 from lagline.sources.tables import read_stream
-from lagline.sources.versioned import VersionedTable
+from lagline.sources.versioned import VersionedTable, by_week
 from lagline.streaming.runner import catch_up
 
 
@@ -25,12 +28,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Ingest incident CSV lines as they arrive, and tell per city what came, what was rejected and what is stored.
 
     Appends each report once to ``reports``, bad lines to ``quarantine``, and line counts to ``tallies``.
-    The stored reports are the memory of what has been seen: a batch is compared with the weeks it touches,
-    so no state grows with the feed.
     """
     folder = output_folder(spark, output_dir, "stream_csv_ingest")
     lines = parse_lines(read_stream(spark, data_dir, "incident_lines"), INCIDENT_CSV)
-    reports = VersionedTable(spark, f"{folder}/reports", _reports(lines).schema, week_number("incident_date"))
+    reports = VersionedTable(spark, f"{folder}/reports", _reports(lines).schema, by_week("incident_date"))
     quarantine = VersionedTable(spark, f"{folder}/quarantine", rejected(lines).schema)
     tallies = VersionedTable(spark, f"{folder}/tallies", _tallies(lines).schema)
 
@@ -54,19 +55,24 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep ``hourly_incidents``, the counts and means per city and hour, current over repeated and late reports."""
+    """Keep the counts and means per city and hour current over a feed with repeated and late reports.
+
+    ``hourly_incidents`` holds each hour's totals, and ``seen`` the keys of the reports counted in them.
+    """
     folder = output_folder(spark, output_dir, "stream_hourly_rollup")
     key = list(ROW_KEYS["incidents"])
     feed = without_nan(read_stream(spark, data_dir, "incidents").select(*key, "city_name", *INCIDENT_MEASURES))
-    hours = bucket_rollup(feed.dropDuplicates(key), ["city_name"], "incident_date", Grain.HOUR, INCIDENT_MEASURES)
-    hours = hours.withColumnsRenamed(HOURLY_NAMES)
-    table = VersionedTable(spark, f"{folder}/hourly_incidents", hours.schema, week_number("hour_start"))
+    seen = VersionedTable(spark, f"{folder}/seen", feed.select(*key).schema, by_week("incident_date"))
+    hours = VersionedTable(spark, f"{folder}/hourly_incidents", hour_totals(feed).schema, by_week("hour_start"))
 
-    def store(changed: DataFrame, version: int) -> None:
-        table.upsert(materialize(changed), ["city_name", "hour_start"], version)
+    def store(batch: DataFrame, version: int) -> None:
+        fresh = materialize(batch.distinct().join(seen.read(seen.partitions_of(batch)), key, "anti"))
+        # Reports are marked as seen last, so that a batch replayed after a stop finds the same ones fresh.
+        hours.upsert(hour_totals(fresh), HOUR_KEYS, version, combine=added_totals)
+        seen.append(fresh, version)
 
-    catch_up(spark, hours.writeStream.outputMode("update").foreachBatch(store), folder)
-    return table.read()
+    catch_up(spark, feed.writeStream.foreachBatch(store), folder)
+    return as_means(hours.read())
 
 
 def _reports(lines: DataFrame) -> DataFrame:

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lagline.functions.times import week_number
 from lagline.operators.metrics import regression_metrics
 from lagline.operators.ordering import Total, with_totals
 from lagline.operators.splits import VALIDATION
 from lagline.plans import job
-from lagline.plans.runs.forecasts import HOUR_KEYS, as_actuals, latest_forecasts
-from lagline.plans.runs.history import EPOCH_KEYS, EPOCHS, LOSS_TOLERANCE, diverged, phase_mean
-from lagline.schemas import ROW_KEYS
-from lagline.session import materialize, output_folder
+from lagline.plans.runs.forecasts import FORECAST_KEYS, HOUR_KEYS, as_actuals, latest_forecasts
+from lagline.plans.runs.history import EPOCH_KEYS, EPOCHS, LOSS_TOLERANCE
+from lagline.session import output_folder
 from lagline.sources.tables import read_stream
-from lagline.sources.versioned import VersionedTable
-from lagline.streaming.runner import catch_up, hash_partition
+from lagline.sources.versioned import VersionedTable, by_hash, by_week
+from lagline.streaming.runner import catch_up
 
 _DAILY_ERRORS = "run_id bigint, target_day date, n_pairs bigint, rmse double, mae double"
 _STATUS = (
@@ -31,10 +29,10 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the current ``forecasts`` up to date from the log. An older one never replaces a newer one."""
     folder = output_folder(spark, output_dir, "stream_forecast_upsert")
     log = read_stream(spark, data_dir, "forecast_log")
-    forecasts = VersionedTable(spark, f"{folder}/forecasts", log.schema, week_number("target_hour"))
+    forecasts = VersionedTable(spark, f"{folder}/forecasts", log.schema, by_week("target_hour"))
 
     def store(batch: DataFrame, version: int) -> None:
-        forecasts.merge(batch, latest_forecasts, version)
+        forecasts.upsert(latest_forecasts(batch), FORECAST_KEYS, version, combine=latest_forecasts)
 
     catch_up(spark, log.writeStream.foreachBatch(store), folder)
     return forecasts.read()
@@ -51,8 +49,8 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     log = read_stream(spark, data_dir, "forecast_log")
     counts = as_actuals(read_stream(spark, data_dir, "hourly_counts"))
     both = log.unionByName(counts, allowMissingColumns=True)
-    arrivals = VersionedTable(spark, f"{folder}/arrivals", both.schema, week_number("target_hour"))
-    errors = VersionedTable(spark, f"{folder}/errors", StructType.fromDDL(_DAILY_ERRORS), week_number("target_day"))
+    arrivals = VersionedTable(spark, f"{folder}/arrivals", both.schema, by_week("target_hour"))
+    errors = VersionedTable(spark, f"{folder}/errors", StructType.fromDDL(_DAILY_ERRORS), by_week("target_day"))
 
     def store(batch: DataFrame, version: int) -> None:
         arrivals.append(batch, version)
@@ -69,26 +67,41 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch trainings from their batch log: each fold's progress, best epoch and divergence, in ``status``."""
+    """Watch trainings from their batch log: each fold's progress, best epoch and divergence, in ``status``.
+
+    The stream's state is the set of distinct batches per stretch of an epoch. Sets are bounded and merge
+    before the shuffle, so neither a long epoch nor a flood of copies falls to one task.
+    """
     folder = output_folder(spark, output_dir, "stream_training_monitor")
-    batches = read_stream(spark, data_dir, "training_log").dropDuplicates(list(ROW_KEYS["training_log"]))
-    by_epoch = batches.groupBy(*EPOCH_KEYS).agg(
-        F.count("*").alias("n_batches"), phase_mean("loss", VALIDATION).alias("val_loss"), diverged().alias("diverged")
+    keys = [*EPOCH_KEYS, "phase", "stretch"]
+    log = read_stream(spark, data_dir, "training_log").withColumn("stretch", F.shiftright("batch_no", 10))
+    sets = log.groupBy(*keys).agg(F.expr("collect_set(struct(batch_no, n_samples, loss)) AS batches"))
+    totals = sets.withColumn("scored", F.expr("filter(batches, b -> b.loss IS NOT NULL AND NOT isnan(b.loss))"))
+    totals = totals.selectExpr(
+        *keys,
+        "size(batches) AS n_batches",
+        "exists(batches, b -> isnan(b.loss)) AS diverged",
+        "aggregate(scored, 0D, (total, b) -> total + b.loss * b.n_samples) AS loss_sum",
+        "aggregate(scored, 0L, (total, b) -> total + b.n_samples) AS n_scored",
     )
-    epochs = VersionedTable(spark, f"{folder}/epochs", by_epoch.schema, hash_partition("run_id"))
-    status = VersionedTable(spark, f"{folder}/status", StructType.fromDDL(_STATUS), hash_partition("run_id"))
+    stretches = VersionedTable(spark, f"{folder}/stretches", totals.schema, by_hash(spark, "run_id"))
+    status = VersionedTable(spark, f"{folder}/status", StructType.fromDDL(_STATUS), stretches.partition)
 
     def store(changed: DataFrame, version: int) -> None:
-        changed = materialize(changed)
-        epochs.upsert(changed, EPOCH_KEYS, version)
-        touched = epochs.partitions_of(changed)
-        status.replace(_status(epochs.read(touched)), touched, version)
+        touched = stretches.upsert(changed, keys, version)
+        status.replace(_status(stretches.read(touched)), touched, version)
 
-    catch_up(spark, by_epoch.writeStream.outputMode("update").foreachBatch(store), folder)
+    catch_up(spark, totals.writeStream.outputMode("update").foreachBatch(store), folder)
     return status.read()
 
 
-def _status(epochs: DataFrame) -> DataFrame:
+def _status(stretches: DataFrame) -> DataFrame:
+    validating = f"FILTER (WHERE phase = '{VALIDATION}')"
+    epochs = stretches.groupBy(*EPOCH_KEYS).agg(
+        F.sum("n_batches").alias("n_batches"),
+        F.bool_or("diverged").alias("diverged"),
+        F.expr(f"try_divide(sum(loss_sum) {validating}, sum(n_scored) {validating}) AS val_loss"),
+    )
     compared = with_totals(epochs, EPOCHS, best_val_loss=Total("min", F.col("val_loss")))
     return compared.groupBy(*EPOCHS.keys, "best_val_loss").agg(
         F.sum("n_batches").alias("n_batches"),

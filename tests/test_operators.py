@@ -97,12 +97,13 @@ def test_rows_are_taken_by_position(skewed, operator, arguments, kept):
     assert sorted(frame(operator(skewed, Series((), ("t",)), *arguments)).t) == sorted(frame(skewed).t)[kept]
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 100, 0])
 def test_statistics_reach_every_row_with_or_without_a_broadcast(skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     monkeypatch.setattr(joins, "HEAVY_GROUPS", 2)
     stats = skewed.where("NOT key <=> 'a'").groupBy("key").agg(F.max("t").alias("last"))
     expected = [(t, rows.t.max()) for rows in groups(skewed) if rows.key.iloc[0] != "a" for t in rows.t]
-    assert_same_rows(joins.attach_stats(skewed, stats, ["key"], limit).select("t", "last"), expected)
+    assert_same_rows(joins.attach_stats(skewed, stats, ["key"]).select("t", "last"), expected)
 
 
 def test_measured_size_counts_long_texts_and_arrays(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lagline.models import training
 from lagline.models.checkpoints import Checkpoints
-from lagline.models.settings import CNN_LSTM, STACKED_LSTM, TEMPERATURE_CNN
+from lagline.models.settings import CNN_LSTM, STACKED_LSTM, TEMPERATURE_CNN, TEMPERATURE_LSTM
 from lagline.models.shard import Learner, Shard
 from lagline.plans.classifier import training as images
 from lagline.plans.hourly import training as hourly
@@ -189,7 +189,8 @@ def test_cross_validated_networks_beat_the_training_mean(spark, given_dir):
 
 
 def test_a_warm_start_carries_its_progress_into_later_folds(spark, given_dir):
-    curves = frame(monthly.cross_validate_warm_start(spark, given_dir))
+    curves = frame(monthly.cross_validate_warm_start(spark, given_dir, replace(TEMPERATURE_LSTM, enough_steps=150)))
+    assert (curves.groupby("fold").epoch_no.max() >= 2).all()
     starts = curves.query("epoch_no == 0").set_index("fold")
     assert all(list(epochs) == list(range(len(epochs))) for _, epochs in curves.groupby("fold").epoch_no)
     assert starts.train_rmse[[1, 2]].max() < starts.train_rmse[0] / 2
