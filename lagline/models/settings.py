@@ -26,6 +26,9 @@ class Settings:
         kernel_size: Steps that one filter of ``temperature_cnn`` covers.
         filters: Filters of ``cnn_lstm_model``.
         outputs: Values per sample: one forecast, or one score per class.
+        warm_up_steps: The learning rate rises to its full value over this many updates.
+        covariate_size: The typical size of the features after the first. Their weights are trained in
+            units of it, since inputs of very different sizes learn slowly. A stored network reads them raw.
         min_gain: From the fifth epoch on, stop once the last two together have lowered the training loss
             by less than this share. Zero turns the rule off.
         enough_steps: Start no further epoch once the weights have had this many successive updates, so
@@ -47,6 +50,8 @@ class Settings:
     outputs: int = 1
     loss: str = "mse"
     learning_rate: float = 0.001
+    warm_up_steps: int = 1
+    covariate_size: float = 1.0
     shuffle: bool = True
     seed: int = 0
     min_gain: float = 0.0
@@ -80,7 +85,7 @@ class Settings:
 
 
 # Shards train side by side, so an epoch takes fewer successive steps than on one machine. Where
-# batches are large and steps few, a higher learning rate makes up for that (Goyal et al. 2017).
+# batches are large and steps few, a higher learning rate with a warm-up makes up for that (Goyal et al. 2017).
 STACKED_LSTM = Settings(
     "lstm_model",
     obs=80,
@@ -89,11 +94,13 @@ STACKED_LSTM = Settings(
     amnesia=0.2,
     epochs=10,
     batch_size=1000,
-    learning_rate=0.008,
+    learning_rate=0.012,
+    warm_up_steps=10,
     min_gain=0.1,
     enough_steps=80,
 )
-BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100)
+# Reading both ways, a network reaches the same loss in half the steps.
+BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100, enough_steps=40)
 CNN_LSTM = replace(STACKED_LSTM, family="cnn_lstm_model")
 COVARIATE_LSTM = replace(STACKED_LSTM, family="multi_lstm_model")
 
@@ -104,9 +111,10 @@ TEMPERATURE_LSTM = Settings(
     epochs=25,
     batch_size=12,
     loss="rmse",
+    covariate_size=20.0,
     shuffle=False,
     min_gain=0.1,
-    enough_steps=4000,
+    enough_steps=2000,
 )
 TEMPERATURE_CNN = replace(TEMPERATURE_LSTM, family="temperature_cnn", neurons=16, f_activation="relu")
 

@@ -71,9 +71,17 @@ class Learner:
     def finished(self) -> bool:
         return self.settings.stops_after(self.losses, self.steps)
 
+    @property
+    def feature_sizes(self) -> np.ndarray:
+        """What each feature is divided by while training."""
+        return np.array([1] + [self.settings.covariate_size] * (self.n_features - 1), np.float32)
+
     def network(self) -> Network:
-        """The current weights in double precision, for scoring and storing."""
-        return as_network(self.settings, self.n_features, self.state[0].astype(np.float64))
+        """The current weights in double precision and for raw features, to score with or store."""
+        network = as_network(self.settings, self.n_features, self.state[0].astype(np.float64))
+        first = network.layers[0].w
+        first /= np.resize(self.feature_sizes, len(first))[:, None]
+        return network
 
     def warm_started(self, fold: int) -> Learner:
         """A learner that starts another fold from these weights, with a new optimizer and no epochs yet."""
@@ -106,7 +114,8 @@ class Shard:
     def measure(self, learner: Learner, role: int) -> Score:
         """A learner's score on the samples of one role, without dropout."""
         network = as_network(learner.settings, learner.n_features, learner.state[0])
-        stages, steps = network.stages(learner.n_features), network.inputs(self.steps)
+        stages = network.stages(learner.n_features)
+        steps = network.inputs(self.steps / learner.feature_sizes)
         chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
         sums = np.zeros(2)
         for slab in _cut(chosen, SLAB):
@@ -121,7 +130,8 @@ class Shard:
         weights, mean, square = state = learner.state.copy()
         gradient = np.zeros_like(weights)
         network = as_network(settings, learner.n_features, weights, gradient)
-        stages, steps = network.stages(learner.n_features, settings.amnesia, rng), network.inputs(self.steps)
+        stages = network.stages(learner.n_features, settings.amnesia, rng)
+        steps = network.inputs(self.steps / learner.feature_sizes)
         chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
         if settings.shuffle:
             rng.shuffle(chosen)
@@ -147,7 +157,8 @@ class Shard:
             step += 1
             mean += (1 - BETA_1) * (gradient - mean)
             square += (1 - BETA_2) * (gradient * gradient - square)
-            rate = settings.learning_rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
+            rate = settings.learning_rate * min(step / settings.warm_up_steps, 1)
+            rate *= (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
             weights -= rate * mean / (np.sqrt(square) + EPSILON)
         return replace(learner, state=state, steps=step), Score(len(chosen), loss_sum, miss_sum)
 
