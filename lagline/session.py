@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lagline-")
     if context.getCheckpointDir() is None:
@@ -84,8 +84,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have on this cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a wide stage should have: the shuffle partitions, and at least one per core.
+
+    On a single machine, Spark's default of 200 partitions counts only if it was asked for.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or (1 if _on_one_machine(spark) else 200)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def spread(df: DataFrame, *columns: str | Column) -> DataFrame:
@@ -107,3 +111,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

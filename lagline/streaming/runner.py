@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from lagline.session import task_count
+
+# State without a watermark only grows, so it is kept off the heap and only its changes are uploaded.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the progress kept in ``<folder>/progress``.
 
-    State without a watermark only grows, so unless the session says otherwise it is kept off the heap.
+    A stream copies the session's settings when it starts, so defaults for it are set only for that moment.
     """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    defaults = _STATE_STORE | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
