@@ -35,7 +35,7 @@ from lagline.session import materialize, materialize_by, spread, task_count
 
 # Shards come in multiples of this, whatever the cluster, so that results do not depend on its size.
 SHARD_MULTIPLE = 8
-MAX_SHARD_SAMPLES = 100_000
+MAX_SHARD_SAMPLES = 50_000
 # Inputs grow by more waves of this size at first, and then by wider ones.
 WAVE_SAMPLES, MAX_WAVES = 350_000, 16
 # Segments this short mix many series into every shard, and make shards of nearly equal size.
@@ -61,7 +61,7 @@ class Shards(NamedTuple):
 
 
 class Epoch(NamedTuple):
-    """A learner after an epoch, its score over that epoch's ``batches``, and its ``scores`` by role since."""
+    """A learner after an epoch, with its score over that epoch's ``batches`` and its new ``scores`` by role."""
 
     name: Hashable
     learner: Learner

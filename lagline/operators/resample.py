@@ -51,17 +51,12 @@ def calendar_join(calendar_rows: DataFrame, facts: DataFrame, fill: float | dict
     return joined.fillna(fill, [name for name in facts.columns if name not in calendar_rows.columns])
 
 
-def filled_means(measures: Sequence[str], fill: float | None = 0.0) -> list[Column]:
-    """The mean of each measure's non-null values, or ``fill`` without any."""
-    return [F.coalesce(F.avg(measure), F.lit(fill)).alias(measure) for measure in measures]
-
-
 def bucket_rollup(
     events: DataFrame, keys: Sequence[str], time: str, grain: Grain, measures: Sequence[str]
 ) -> DataFrame:
-    """Per series and ``bucket`` that has events, their number ``n`` and mean measures."""
+    """Per series and ``bucket`` that has events, their number ``n`` and the mean of each measure."""
     buckets = events.groupBy(*keys, grain.floor(time).alias("bucket"))
-    return buckets.agg(F.count("*").alias("n"), *filled_means(measures))
+    return buckets.agg(F.count("*").alias("n"), *_means(measures))
 
 
 def regular_series(
@@ -71,11 +66,12 @@ def regular_series(
     grain: Grain,
     measures: Sequence[str],
     bounds: DataFrame | None = None,
-    fill: float | None = 0.0,
+    fill: float | dict = 0,
 ) -> DataFrame:
     """Like :func:`bucket_rollup`, but with a row for every bucket of the calendar and for no other.
 
     ``bounds`` is shaped like :func:`time_bounds`; by default all series share the table's whole span.
+    A mean of no values becomes ``fill``, which is one number or a number per measure.
     The calendar enters the rollup as blank rows, which fills the gaps without a join or a second shuffle.
     """
     if bounds is None:
@@ -86,9 +82,10 @@ def regular_series(
     return (
         bucketed.unionByName(blanks, allowMissingColumns=True)
         .groupBy(*keys, "bucket")
-        .agg(F.expr("count_if(NOT _blank) AS n"), F.expr("any(_blank) AS _due"), *filled_means(measures, fill))
+        .agg(F.expr("count_if(NOT _blank) AS n"), F.expr("any(_blank) AS _due"), *_means(measures))
         .where("_due")
         .select(*keys, grain.start(F.col("bucket")).alias("bucket"), "n", *measures)
+        .fillna(fill if isinstance(fill, dict) else dict.fromkeys(measures, fill))
     )
 
 
@@ -102,3 +99,7 @@ def time_coverage(events: DataFrame, keys: Sequence[str], time: str) -> DataFram
         F.count("*").alias("n_active_hours"),
         F.expr("24L * (datediff(max(_day), min(_day)) + 1) - count(*)").alias("n_empty_hours"),
     )
+
+
+def _means(measures: Sequence[str]) -> list[Column]:
+    return [F.avg(measure).alias(measure) for measure in measures]

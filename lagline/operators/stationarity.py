@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from numpy.polynomial.polynomial import polyval
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.numbers import finite_or_null
 from lagline.operators.joins import attach_stats, join_on
 from lagline.operators.windows import segments
 
@@ -44,18 +45,21 @@ def half_moments(positioned: DataFrame, keys: Sequence[str], column: str) -> Dat
     return sized.groupBy(*keys, "n", "cut").agg(*moments)
 
 
-def adf_test(positioned: DataFrame, keys: Sequence[str], column: str, max_lag: int | None = None) -> DataFrame:
-    """The augmented Dickey-Fuller test of every series, with the lag chosen by AIC.
+def adf_test(
+    positioned: DataFrame, keys: Sequence[str], column: str, max_lag: int | None = None, autolag: bool = True
+) -> DataFrame:
+    """The augmented Dickey-Fuller test of every series, at the lag with the least AIC or else at ``max_lag``.
 
-    ``positioned`` has ``pos`` and ``length``, and a value at every position below ``length``; rows
-    beyond it are ignored. Results other than ``n`` are null for a series that is too short, or whose
-    regression is singular or exact.
+    ``positioned`` has ``pos`` and ``length``; rows from position ``length`` on are ignored. Results other
+    than ``n`` are null for a series that is too short or lacks a value, or whose regression is singular
+    or exact.
 
     The regression is never laid out as rows. Each segment gives a few sums per lag, Spark adds them up,
     and one small system is solved per series, so the work per value grows with the lag and not its square.
     """
-    value = F.when(F.expr("pos < length"), F.col(column))
-    overall = positioned.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("_mean"))
+    counted = F.expr("pos < length")
+    value, n = F.when(counted, finite_or_null(F.col(column))), F.count_if(counted)
+    overall = positioned.groupBy(*keys).agg(n.alias("n"), F.when(F.count(value) == n, F.avg(value)).alias("_mean"))
     usable = positioned.where(f"pos < length AND length >= {MIN_ADF_LENGTH}").withColumn("_lags", _lags(max_lag))
     packed = segments(
         usable, keys, value, F.col("_lags") + 1, labels=[column], constants=["_lags", "length"], size=_SEGMENT_ROWS
@@ -69,14 +73,14 @@ def adf_test(positioned: DataFrame, keys: Sequence[str], column: str, max_lag: i
     )
     totals = (
         attach_stats(packed, overall.drop("n"), keys)
+        .where("_mean IS NOT NULL")
         .select(*keys, "_lags", F.posexplode(sums).alias("_slot", "_sum"))
         .groupBy(*keys, "_lags", "_slot")
         .agg(F.sum("_sum").alias("_sum"))
         .groupBy(*keys, "_lags")
         .agg(F.expr("sort_array(collect_list(struct(_slot, _sum)))._sum AS _sums"))
     )
-    solve = F.arrow_udf(_solve_series, "struct<used_lag: int, adf_stat: double, p_value: double>")
-    fits = totals.select(*keys, solve("_sums", "_lags").alias("_fit"))
+    fits = totals.select(*keys, _solver(autolag)("_sums", "_lags").alias("_fit"))
     tested = join_on(overall, fits, keys, "left") if keys else attach_stats(overall, fits, [])
     return tested.selectExpr(*keys, "n", "_fit.*", "n - 1 - _fit.used_lag AS n_obs").selectExpr(
         *keys,
@@ -119,12 +123,15 @@ def _sum_segments(values: pa.Array, mean: pa.Array, lags: pa.Array, first: pa.Ar
     return pa.array(results, pa.list_(pa.float64()))
 
 
-def _solve_series(sums: pa.Array, lags: pa.Array) -> pa.Array:
-    fits = [_fit(row.values.to_numpy().reshape(5, -1), lag) for row, lag in zip(sums, lags.to_pylist())]
-    return pa.array(fits, _FIT_TYPE)
+def _solver(autolag: bool) -> Callable[..., Column]:
+    def solve(sums: pa.Array, lags: pa.Array) -> pa.Array:
+        series = zip(sums, lags.to_pylist())
+        return pa.array([_fit(row.values.to_numpy().reshape(5, -1), lag, autolag) for row, lag in series], _FIT_TYPE)
 
+    return F.arrow_udf(solve, "struct<used_lag: int, adf_stat: double, p_value: double>")
 
-def _fit(sums: np.ndarray, lags: int) -> tuple[int, float, float] | None:
+
+def _fit(sums: np.ndarray, lags: int, autolag: bool) -> tuple[int, float, float] | None:
     """Choose the lag, refit on all rows usable with it, and return it with the statistic and p-value."""
     head, tail = sums[3:, : lags + 1]
     entering, leaving = np.diff(head)[::-1], np.diff(tail)[::-1]
@@ -145,9 +152,10 @@ def _fit(sums: np.ndarray, lags: int) -> tuple[int, float, float] | None:
     if np.any(factor.diagonal() ** 2 <= _RANK_TOLERANCE * squares):
         return None
 
-    rows = products[0, 0]
+    # The factor's last row holds what each further lag explains, so it gives every candidate's residuals.
     residuals = np.cumsum(factor[-1, :1:-1] ** 2)[::-1]
-    used = int(np.argmin(rows * np.log(residuals / residuals[0]) + 2 * np.arange(lags + 1)))
+    aic = products[0, 0] * np.log(residuals / residuals[0]) + 2 * np.arange(lags + 1)
+    used = int(np.argmin(aic)) if autolag else lags
 
     products = products[: used + 3, : used + 3]
     for skipped in range(lags - used):

@@ -49,14 +49,14 @@ def approx_city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def length_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the reports whose length lies within their own city's interquartile fences."""
-    reports = read_distinct(spark, data_dir, "incidents", "city_name", LENGTH)
+    reports = materialize(read_distinct(spark, data_dir, "incidents", "city_name", LENGTH))
     return quantiles.iqr_filter(reports, ["city_name"], LENGTH)
 
 
 @job
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all delays with estimated whole-table fences, and count what each city would lose and keep."""
-    reports = read_distinct(spark, data_dir, "incidents", "city_name", DELAY)
+    reports = materialize(read_distinct(spark, data_dir, "incidents", "city_name", DELAY).select("city_name", DELAY))
     # Sketches depend on the order in which they merge, so the estimate is fixed before it is used.
     estimate = materialize(quantiles.approx_quartiles(reports, [], [DELAY]).select("q1", "q3"))
     delay, (low, high) = F.col(DELAY), quantiles.fences()

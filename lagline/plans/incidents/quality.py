@@ -11,7 +11,7 @@ from lagline.operators.profiling import missing_by_category, table_profile
 from lagline.operators.resample import time_coverage
 from lagline.plans import job
 from lagline.schemas import ROW_KEYS
-from lagline.session import materialize
+from lagline.session import concurrently, materialize
 from lagline.sources.tables import read_distinct, read_table
 
 # A national road's code, such as N612.
@@ -45,11 +45,15 @@ def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails if a report is still there twice once identical rows are removed, because the other jobs tell
     reports apart by id and time alone.
     """
-    copies = materialize(dedupe_incidents(spark, data_dir))
-    remaining = copies.groupBy(*ROW_KEYS["incidents"]).count().where("count > 1").count()
+    profile, n_reports = concurrently(
+        spark,
+        lambda: materialize(table_profile(dedupe_incidents(spark, data_dir))),
+        read_distinct(spark, data_dir, "incidents", *ROW_KEYS["incidents"]).count,
+    )
+    remaining = profile.first().n_distinct_rows - n_reports
     if remaining:
-        raise ValueError(f"{remaining} reports still appear more than once after removing identical rows")
-    return table_profile(copies)
+        raise ValueError(f"reports still appear more than once without identical rows; {remaining} rows are surplus")
+    return profile
 
 
 @job

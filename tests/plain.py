@@ -92,10 +92,10 @@ def monthly_forecasts(months, family, layers, origins, horizon=1, bounds=None) -
     return (np.array(forecasts).T + 1) / 2 * (high - low or 1) + low
 
 
-def dickey_fuller(y, max_lag=None) -> tuple:
+def dickey_fuller(y, max_lag=None, autolag=True) -> tuple:
     """The length, lag, rows and statistic of the augmented test, from one least-squares fit per lag."""
     y, n = np.asarray(y, float), len(y)
-    if n < 20:
+    if n < 20 or not np.isfinite(y).all():
         return n, None, None, None
     most = min(math.ceil(12 * (n / 100) ** 0.25) if max_lag is None else max_lag, n // 2 - 2)
     changes = np.diff(y)
@@ -109,7 +109,8 @@ def dickey_fuller(y, max_lag=None) -> tuple:
     _, _, rank, squares = regress(most, most)
     if rank < most + 2 or squares <= 1e-16 * max(1, changes @ changes):
         return n, None, None, None
-    lag = min(range(most + 1), key=lambda lag: (n - 1 - most) * math.log(regress(lag, most)[3]) + 2 * lag)
+    tried = range(most + 1) if autolag else [most]
+    lag = min(tried, key=lambda lag: (n - 1 - most) * math.log(regress(lag, most)[3]) + 2 * lag)
     x, beta, _, squares = regress(lag, lag)
     variance = squares / (len(x) - lag - 2) * np.sum(np.linalg.pinv(x)[0] ** 2)
     return n, lag, len(x), float(beta[0] / math.sqrt(variance))

@@ -1,6 +1,7 @@
 """Writing test tables, running SQL over them, and comparing results."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lagline.schemas import TABLES
+from lagline.session import concurrently
 
 
 def write_tables(folder, **tables) -> str:
@@ -75,6 +77,19 @@ def assert_matches_sql(df: DataFrame, data_dir, sql: str, tolerance: float = 1e-
     assert_same_rows(actual, expected, tolerance)
 
 
+def check_each(spark, check, cases) -> None:
+    """Check all cases at the same time. Jobs on small tables mostly wait, so this takes little longer than one."""
+
+    def named(case):
+        try:
+            check(case)
+        except Exception as failure:
+            failure.add_note(f"case: {case}")
+            raise
+
+    concurrently(spark, *(partial(named, case) for case in cases))
+
+
 def frame(result):
     """A DataFrame, or the Parquet table at a path, in pandas."""
     return (result.toArrow() if isinstance(result, DataFrame) else pq.read_table(result)).to_pandas()

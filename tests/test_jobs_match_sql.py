@@ -16,7 +16,7 @@ from lagline.plans.temperatures import files as temperature_files
 from lagline.plans.temperatures import reports
 from lagline.plans.temperatures import samples as months
 from lagline.plans.temperatures import sql as temperature_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_each
 
 STATED = {
     incident_files.incident_csv_load: incident_sql.INCIDENT_CSV_LOAD,
@@ -76,8 +76,9 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["given_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, STATED[job])
+@pytest.mark.parametrize("job", STATED)
+def test_job_matches_its_sql(spark, job, given_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATED[job])
+
+    check_each(spark, check, [given_dir, awkward_dir, empty_dir])

@@ -96,7 +96,7 @@ def test_an_epoch_is_textbook_adam_on_the_stated_loss(loss):
         weights = weights - 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
 
     trained, score = shard_of(windows, labels).train(start, role=0)
-    assert (trained.steps, trained.epoch, score.n) == (3, 1, 700)
+    assert (trained.steps, trained.after_epoch(score).epoch, score.n) == (3, 1, 700)
     np.testing.assert_allclose(trained.state[0], weights, atol=1e-6)
 
 
@@ -105,8 +105,8 @@ def test_training_stops_on_epochs_steps_or_a_plateau():
     falling = [1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]
     assert not settings.stops_after(falling[:7], steps=49)
     assert settings.stops_after(falling, steps=49)
-    assert not settings.stops_after(falling[:1], steps=500)
-    assert settings.stops_after(falling[:2], steps=50)
+    assert not settings.stops_after([], steps=0)
+    assert settings.stops_after(falling[:1], steps=50)
     assert not settings.stops_after([1.0] * 4, steps=4)
     assert settings.stops_after([1.0, 0.8, 0.5, 0.49, 0.46], steps=5)
     assert not settings.for_exactly(8).stops_after([1.0] * 7, steps=500)

@@ -148,6 +148,7 @@ def test_events_become_a_gap_free_series(spark):
     arguments = cleaning.count_copies(events), [], "ts", Grain.HOUR
     expected = [(datetime(2020, 1, 1, hour), *values) for hour, values in enumerate([(2, 3.0), (0, 0.0), (1, 9.0)])]
     assert_same_rows(resample.regular_series(*arguments, ["v"]), expected)
+    assert sorted(frame(resample.regular_series(*arguments, ["v"], fill={"v": -1})).v) == [-1, 3, 9]
 
     calendar = resample.calendar(resample.time_bounds(*arguments), Grain.HOUR, "bucket")
     assert_same_rows(resample.calendar_join(calendar, resample.bucket_rollup(*arguments, ["v"])), expected)

@@ -14,7 +14,7 @@ from lagline.plans.hourly import scoring as hourly
 from lagline.plans.incidents.sql import REGULAR_HOURLY_SERIES
 from lagline.plans.temperatures import scoring as monthly
 from tests import awkward, plain
-from tests.support import assert_same_rows, frame, run_sql, write_tables
+from tests.support import assert_same_rows, check_each, frame, run_sql, write_tables
 
 
 @pytest.fixture(params=["given_dir", "awkward_dir"])
@@ -167,7 +167,6 @@ def test_equal_images_get_exactly_equal_results(spark, given_dir, tmp_path):
     assert frame(images.classify_saved(spark, data_dir)).probabilities.map(tuple).nunique() == 1
 
 
-@pytest.mark.parametrize("tables", ["dir_without_models", "empty_dir"])
 @pytest.mark.parametrize(
     "job",
     [
@@ -183,5 +182,5 @@ def test_equal_images_get_exactly_equal_results(spark, given_dir, tmp_path):
         images.classification_metrics,
     ],
 )
-def test_without_a_model_there_are_no_rows(spark, request, job, tables):
-    assert job(spark, request.getfixturevalue(tables)).collect() == []
+def test_without_a_model_there_are_no_rows(spark, job, dir_without_models, empty_dir):
+    check_each(spark, lambda data_dir: assert_same_rows(job(spark, data_dir), []), [dir_without_models, empty_dir])

@@ -46,14 +46,15 @@ def test_zones_match_least_squares(spark, awkward_dir):
     assert_same_rows(temperature_stationarity(spark, awkward_dir).select("zone_id", *FITTED), expected)
 
 
-@pytest.mark.parametrize("max_lag", [None, 0, 3])
-def test_the_result_does_not_depend_on_where_segments_end(spark, monkeypatch, max_lag):
+@pytest.mark.parametrize("lags", [(None, True), (0, True), (3, True), (3, False)])
+def test_the_result_does_not_depend_on_where_segments_end(spark, monkeypatch, lags):
     monkeypatch.setattr(stationarity, "_SEGMENT_ROWS", 7)
     rng = np.random.default_rng(5)
     series = {n: rng.normal(size=n).cumsum() for n in (19, 20, 21, 100, 101, 333)}
     series |= {1000 + n: rng.poisson(0.04, 60) for n in range(60)}
-    tested = stationarity.adf_test(positioned(spark, series), ["key"], "y", max_lag)
-    expected = [(key, *plain.dickey_fuller(y, max_lag)) for key, y in series.items()]
+    series |= {2000: [*series[100], np.nan], 2001: [-np.inf, *series[100]]}
+    tested = stationarity.adf_test(positioned(spark, series), ["key"], "y", *lags)
+    expected = [(key, *plain.dickey_fuller(y, *lags)) for key, y in series.items()]
     assert_same_rows(tested.select("key", *FITTED), expected, tolerance=1e-7)
 
 

@@ -75,19 +75,22 @@ def test_a_stream_survives_disorder_stops_and_replays(spark, tmp_path, monkeypat
 
     deliver(0)
     assert_current(job, job(spark, data_dir, str(output)), data_dir)
-    for third, published in ((1, False), (2, True)):
-        deliver(third)
-        if job is hourly.stream_lag_windows:
-            # This job writes through Spark's file sink. Losing a batch's commit makes Spark replay it.
-            job(spark, data_dir, str(output))
-            for commit in (output / "progress" / "commits").glob(f"*{third}*"):
-                commit.unlink()
-            continue
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            stop_at_publication(patch, 1, published)
-            job(spark, data_dir, str(output))
-        assert_current(job, job(spark, data_dir, str(output)), data_dir)
+
+    monkeypatch.setattr("lagline.sources.tables.BYTES_PER_BATCH", 1)
+    deliver(1)
+    deliver(2)
+    if job is hourly.stream_lag_windows:
+        # This job writes through Spark's file sink. Losing a batch's commit makes Spark replay it.
+        job(spark, data_dir, str(output))
+        for commit in (output / "progress" / "commits").glob("*2*"):
+            commit.unlink()
+    else:
+        for published in (False, True):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+                stop_at_publication(patch, 1, published)
+                job(spark, data_dir, str(output))
     assert_current(job, job(spark, data_dir, str(output)), data_dir)
+    assert len(list(output.glob("**/progress/commits/[0-9]"))) == 3
 
 
 def test_a_forecast_replaced_by_null_leaves_no_trace(spark, tmp_path):

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -124,6 +125,22 @@ def test_a_resumed_run_repeats_its_lost_epochs_exactly(spark, given_dir, tmp_pat
     assert ModelStore(spark, f"{tmp_path}/store").load(CNN_LSTM.run_name).count() == 1
 
 
+def test_a_stopped_run_ends_like_an_unbroken_one_and_an_empty_run_replaces_nothing(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch
+):
+    settings, folder = SMALL_LSTM.for_exactly(6), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ModelStore, "save_scalers", Mock(side_effect=InterruptedError))
+        hourly.stacked_lstm_forecast(spark, awkward_dir, folder, settings)
+    continued = hourly.continue_training(spark, awkward_dir, folder, settings)
+    assert list(frame(tmp_path / "history").epoch_no) == [6]
+    assert_same_rows(continued, hourly.stacked_lstm_forecast(spark, awkward_dir, settings=settings), tolerance=0)
+
+    stored = ModelStore(spark, f"{folder}/store").load().collect()
+    assert hourly.stacked_lstm_forecast(spark, empty_dir, folder, settings).collect() == []
+    assert ModelStore(spark, f"{folder}/store").load().collect() == stored
+
+
 def test_only_complete_checkpoints_with_the_same_settings_are_resumed(spark, tmp_path):
     checkpoints = Checkpoints(spark, str(tmp_path))
     assert checkpoints.latest(SMALL_LSTM) is None
