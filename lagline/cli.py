@@ -35,8 +35,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, field, value)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif default is None:
+        parser.add_argument(flag)
     else:
-        parser.add_argument(flag, type=str if default is None else type(default), default=default, help="%(default)s")
+        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

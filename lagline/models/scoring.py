@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from lagline.models.shard import Learner, unpack_steps
 from lagline.models.training import new_model_id
 from lagline.operators.joins import BROADCAST_BYTES, within_broadcast_limit
 from lagline.schemas import RUN_SETTINGS, TABLES
-from lagline.session import small_table
+from lagline.session import materialize, small_table
 
 _OUTPUTS = "array<array<double>>"
 _LANES = 16
@@ -31,16 +32,18 @@ def model_row(spark: SparkSession, learner: Learner) -> DataFrame:
     return small_table(spark, [(new_model_id(), *named, learner.network().stored_layers())], TABLES["saved_models"])
 
 
-def load_networks(models: DataFrame) -> Iterator[dict[int, Network]]:
-    """The networks of a model table by ``model_id``, in groups that are each small enough to broadcast.
+def with_every_network(models: DataFrame, evaluate: Callable[[dict[int, Network]], DataFrame]) -> DataFrame:
+    """The results of ``evaluate`` for all networks of a model table, given to it by ``model_id``.
 
-    An empty table gives one empty group, so that results built from it still have their columns.
+    Networks are taken in groups that fit one broadcast. Each group's result is materialized before the
+    next group is loaded, so the table can be of any size.
     """
     sizes = sorted(models.selectExpr("model_id", f"{_WEIGHT_BYTES} AS size").collect())
-    if not sizes:
-        yield {}
+    results = []
     for group in within_broadcast_limit(sizes, lambda model: model.size):
-        yield _fetch(models.where(F.col("model_id").between(group[0].model_id, group[-1].model_id)))
+        chosen = models.where(F.col("model_id").between(group[0].model_id, group[-1].model_id))
+        results.append(materialize(evaluate(_fetch(chosen))))
+    return reduce(DataFrame.union, results) if results else evaluate({})
 
 
 def newest_network(models: DataFrame, **wanted: object) -> dict[int, Network]:

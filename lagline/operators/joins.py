@@ -63,8 +63,8 @@ def attach_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> Data
     """Give every row the columns of its group's one row in ``stats``. Groups without one are dropped.
 
     Whole-table statistics become a scalar subquery. Others are broadcast if their measured size allows.
-    Beyond that only the heaviest groups' statistics are broadcast, so no key that is shuffled holds
-    more than one in ``HEAVY_GROUPS`` of the rows.
+    Beyond that, only those of groups with more than one in ``HEAVY_GROUPS`` of the rows are broadcast.
+    There are fewer than ``HEAVY_GROUPS`` such groups, and the keys that are left to shuffle are all light.
     """
     if not keys:
         packed = stats.select(F.struct(*stats.columns)).scalar()
@@ -73,7 +73,8 @@ def attach_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> Data
     if size <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(stats), keys)
 
-    heaviest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HEAVY_GROUPS).select(*keys)
+    sizes = rows.groupBy(*keys).count()
+    heaviest = sizes.where(F.col("count") * HEAVY_GROUPS > sizes.select(F.sum("count")).scalar()).select(*keys)
     heavy, size = measured(join_on(stats, heaviest, keys, "semi"))
     if size <= BROADCAST_BYTES:
         heavy = F.broadcast(heavy)

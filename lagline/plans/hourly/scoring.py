@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain
 from lagline.models.networks import HOURLY_FAMILIES, Network
-from lagline.models.scoring import by_step, load_networks, newest_network, predict
+from lagline.models.scoring import by_step, newest_network, predict, with_every_network
 from lagline.models.settings import STACKED_LSTM, Settings
 from lagline.operators.metrics import rank_by_rmse, regression_metrics
 from lagline.operators.ordering import Series, with_positions
@@ -23,6 +22,7 @@ from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, LENGTH,
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import RUN_SETTINGS
 from lagline.session import materialize
+from lagline.sources.model_store import ModelStore
 from lagline.sources.tables import read_distinct, read_table
 
 REPLAYED_RUN = replace(STACKED_LSTM, obs=60, middle_layers=4, neurons=50, epochs=2)
@@ -63,9 +63,14 @@ def forecast_held_out(rows: DataFrame, networks: Mapping[int, Network], series:
 
 
 @job
-def score_saved_run(spark: SparkSession, data_dir: str, settings: Settings = REPLAYED_RUN) -> DataFrame:
-    """Find the newest stored model with a family and eight settings, and replay it on every series."""
-    return _replay(spark, data_dir, **{name: getattr(settings, name) for name in ("family", *RUN_SETTINGS)})
+def score_saved_run(
+    spark: SparkSession, data_dir: str, settings: Settings = REPLAYED_RUN, store_dir: str | None = None
+) -> DataFrame:
+    """Find the newest stored model with a family and eight settings, and replay it on every series.
+
+    Models come from the table ``saved_models``, or with ``store_dir`` from the store of a training job.
+    """
+    return _replay(spark, data_dir, store_dir, **{name: getattr(settings, name) for name in ("family", *RUN_SETTINGS)})
 
 
 @job
@@ -87,12 +92,16 @@ def score_saved_covariate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every stored hourly model on the same held-out hours, and rank them for each series."""
-    models = read_table(spark, data_dir, "saved_models").where(F.col("family").isin(*HOURLY_FAMILIES))
+def compare_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replay every stored hourly model on the same held-out hours, and rank them for each series.
+
+    Models come from the table ``saved_models``, or with ``store_dir`` from the store of a training job.
+    """
+    models = _stored_models(spark, data_dir, store_dir).where(F.col("family").isin(*HOURLY_FAMILIES))
     rows = with_training_bounds(read_hours(spark, data_dir, COUNT, LENGTH), [COUNT, LENGTH], 1)
-    forecasts = reduce(DataFrame.union, (forecast_held_out(rows, group) for group in load_networks(models)))
-    ranked = rank_by_rmse(regression_metrics(forecasts, ["series_id", "model_id"]), HOURLY.keys, "model_rank")
+    by = ["series_id", "model_id"]
+    errors = with_every_network(models, lambda networks: regression_metrics(forecast_held_out(rows, networks), by))
+    ranked = rank_by_rmse(errors, HOURLY.keys, "model_rank")
     named = ranked.join(models.select("model_id", "family"), "model_id")
     return named.select("series_id", "model_id", "family", "rmse", "mae", "model_rank")
 
@@ -128,7 +137,11 @@ def recursive_hourly_forecast(
     )
 
 
-def _replay(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    networks = newest_network(read_table(spark, data_dir, "saved_models"), **wanted)
+def _stored_models(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return ModelStore(spark, store_dir).load() if store_dir else read_table(spark, data_dir, "saved_models")
+
+
+def _replay(spark: SparkSession, data_dir: str, store_dir: str | None = None, **wanted: object) -> DataFrame:
+    networks = newest_network(_stored_models(spark, data_dir, store_dir), **wanted)
     features = features_of([wanted["family"]])
     return forecast_held_out(with_training_bounds(read_hours(spark, data_dir, *features), features, 1), networks)

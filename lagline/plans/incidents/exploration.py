@@ -41,7 +41,7 @@ def city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_city_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the same quartiles from sketches, without sorting the values."""
+    """Estimate the quartiles of every measure in every city from sketches, without sorting the values."""
     reports = read_distinct(spark, data_dir, "incidents", "city_name", *INCIDENT_MEASURES)
     return quantiles.approx_quartiles(reports, ["city_name"], INCIDENT_MEASURES)
 
@@ -80,7 +80,7 @@ def box_stats_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def incident_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise the four measures, and lengths and delays once more without their outliers.
+    """Summarise the four incident measures, and lengths and delays once more without their outliers.
 
     Also writes ``summary`` (rounded to 2 decimals), ``magnitude_shares``, ``magnitude_boxes`` and
     ``recovered_roads``.

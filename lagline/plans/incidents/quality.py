@@ -40,7 +40,7 @@ def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw table: its type, and its filled, duplicated and missing values.
+    """Profile every column of the raw incidents: its type, and its filled, duplicated and missing values.
 
     Fails if a report is still there twice once identical rows are removed, because the other jobs tell
     reports apart by id and time alone.

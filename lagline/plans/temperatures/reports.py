@@ -89,7 +89,7 @@ def temperature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def temperature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw table: its type, and its filled, duplicated and missing values."""
+    """Profile every column of the raw temperatures: its type, and its filled, duplicated and missing values."""
     return table_profile(count_copies(without_nan(read_table(spark, data_dir, "temperatures"))))
 
 

@@ -47,8 +47,8 @@ class ModelStore:
 
     def save_scalers(self, name: str, scalers: DataFrame) -> None:
         """Store the scaler table that belongs to a model."""
-        write_table(scalers, f"{self.path}/scalers", quote(name))
+        write_table(scalers, f"{self.path}/scalers", quote(name, safe=""))
 
     def load_scalers(self, name: str) -> DataFrame:
         """The scaler table that belongs to a model."""
-        return self.spark.read.parquet(f"{self.path}/scalers/{quote(name)}")
+        return self.spark.read.parquet(f"{self.path}/scalers/{quote(name, safe='')}")

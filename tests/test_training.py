@@ -16,6 +16,7 @@ from lagline.models.settings import CNN_LSTM, STACKED_LSTM, TEMPERATURE_CNN, TEM
 from lagline.models.shard import Learner, Shard
 from lagline.plans.classifier import training as images
 from lagline.plans.hourly import training as hourly
+from lagline.plans.hourly.scoring import score_saved_run
 from lagline.plans.temperatures import search
 from lagline.plans.temperatures import training as monthly
 from lagline.plans.temperatures.samples import complete_months
@@ -83,6 +84,7 @@ def test_hourly_families_learn_and_forecast_with_the_stored_model(spark, given_d
     (model,) = ModelStore(spark, f"{tmp_path}/store").load(settings.run_name).toArrow().to_pylist()
     expected = plain.held_out_forecasts(plain.table(given_dir, "hourly_counts"), model)
     assert_same_rows(forecasts.drop_columns("run_name"), [row[:2] + row[3:] for row in expected])
+    assert_same_rows(score_saved_run(spark, given_dir, settings, store_dir=f"{tmp_path}/store"), expected)
     saved = sorted(path.name for path in (tmp_path / "checkpoints" / settings.run_name).iterdir())
     assert saved == ["000000-epoch-0000", "000001-epoch-0005", "latest"]
 
