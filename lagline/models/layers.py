@@ -157,6 +157,11 @@ def runs(width: int, x: np.ndarray) -> Traced:
     return np.ndarray((steps - width + 1, width * features, n), x.dtype, x, strides=x.strides), lambda dy: dy
 
 
+def paired_halves(x: np.ndarray) -> Traced:
+    """The input without the last step of each half, if that has no partner. It passes no gradient on."""
+    return x[np.arange(len(x)).reshape(2, -1)[:, : len(x) // 4 * 2].ravel()], lambda dy: dy
+
+
 def max_of_step_pairs(x: np.ndarray) -> Traced:
     def backward(dy):
         dx = np.empty_like(x)

@@ -73,7 +73,7 @@ class Network(NamedTuple):
                 runs = partial(ops.runs, len(self.layers[0].w) // n_features)
                 return [runs, first, ops.relu, ops.mean_of_filter_pairs, flatten, second, output]
             case "cnn_lstm_model":
-                front = [first, ops.max_of_step_pairs, ops.relu, partial(ops.regroup, (2, -1))]
+                front = [ops.paired_halves, first, ops.max_of_step_pairs, ops.relu, partial(ops.regroup, (2, -1))]
             case "bi_lstm_model":
                 pairs = zip(self.layers[:-1:2], self.layers[1::2])
                 recurrent = [partial(ops.both_ways, ahead, back, back is self.layers[-2]) for ahead, back in pairs]
@@ -118,9 +118,9 @@ def layout(settings: Settings, n_features: int) -> list[tuple[str, int, int, int
         case "bi_lstm_model":
             return recurrent([1, *(2 * n for n in middle), 2 * units], ("lstm", "lstm_back")) + affine(2 * units)
         case "cnn_lstm_model":
-            if settings.obs % 4:
-                raise ValueError("cnn_lstm_model pools pairs of steps in two halves, so obs must divide by 4")
-            pooled = settings.filters * settings.obs // 4
+            if settings.obs % 2 or settings.obs < 4:
+                raise ValueError("cnn_lstm_model pools pairs of steps in two halves; obs must be even and at least 4")
+            pooled = settings.filters * (settings.obs // 4)
             return [("conv", 1, 0, settings.filters), *recurrent([pooled, *middle]), *affine(units)]
         case "temperature_lstm":
             return recurrent([n_features]) + affine(units, units)

@@ -56,8 +56,8 @@ def outputs(family: str, layers: list[dict], windows) -> np.ndarray:
         return _affine(layers[-1], np.hstack([forwards[-1], backwards[0]])).clip(0)
     if family == "cnn_lstm_model":
         filtered = [_affine(layers[0], step).clip(0) for step in steps]
-        pooled = [np.maximum(*pair) for pair in zip(filtered[::2], filtered[1::2])]
-        steps, layers = [np.hstack(pooled[: len(pooled) // 2]), np.hstack(pooled[len(pooled) // 2 :])], layers[1:]
+        halves, layers = (filtered[: len(steps) // 2], filtered[len(steps) // 2 :]), layers[1:]
+        steps = [np.hstack([np.maximum(*pair) for pair in zip(half[::2], half[1::2])]) for half in halves]
     for layer in layers[:-1]:
         steps = _states(layer, steps)
     return _affine(layers[-1], steps[-1]).clip(0)

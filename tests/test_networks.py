@@ -15,6 +15,7 @@ FAMILIES = [
     (presets.STACKED_LSTM, 1, 11_621),
     (presets.BIDIRECTIONAL_LSTM, 1, 32_841),
     (presets.CNN_LSTM, 1, 110_789),
+    (replace(presets.CNN_LSTM, obs=50), 1, 69_829),
     (presets.COVARIATE_LSTM, 2, 11_701),
     (presets.TEMPERATURE_LSTM, 6, 22_401),
     (presets.TEMPERATURE_CNN, 6, 1553),
@@ -118,7 +119,7 @@ def test_run_names_spell_the_dropout_rate_as_a_plain_decimal():
     assert "_am_0.0_" in replace(presets.STACKED_LSTM, amnesia=0).run_name
 
 
-@pytest.mark.parametrize("change", [{"obs": 6}, {"optm": "lbfgs"}, {"family": "gru"}, {"amnesia": 1.0}, {"epochs": 0}])
+@pytest.mark.parametrize("change", [{"obs": 7}, {"optm": "lbfgs"}, {"family": "gru"}, {"amnesia": 1.0}, {"epochs": 0}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         Learner.fresh(replace(presets.CNN_LSTM, **change), 1)
