@@ -15,11 +15,12 @@ from lagline.operators.ordering import top_rows
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
-# Character classes. Lower-case and caseless letters with white space are the bulk of prose. Then come
-# capitals, digits and sentence punctuation, and the last class is whatever remains.
+# Character classes. The bulk of prose is white space, and lower-case or caseless letters with digits. Then
+# come capitals and sentence punctuation, and the last class is whatever remains.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_BULK = rf"[a-z\x20\x09-\x0D{_SMALL_LETTERS}]++"
-_MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]""")
+_SPACE = r"[\x20\x09-\x0D]"
+_BULK = rf"[a-z\x20\x09-\x0D{_SMALL_LETTERS}\p{{N}}]++"
+_MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]""")
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.25
+    max_char_distance: float = 0.15
     max_word_distance: float = 0.2
     min_chars: int = 100
     min_words_to_compare: int = 30
@@ -61,9 +62,8 @@ def language_references(
     """
     texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text"))
     texts = texts.where("lang != '' AND text != ''")
-    classed = _computed(texts, "parts", chars=F.length("text"), rest=F.regexp_replace("text", _BULK, ""))
-    chars = F.col("parts.chars")
-    medians = [F.median(F.floor(count * 1000 / chars)) for count in _char_histogram(chars, F.col("parts.rest"))]
+    classed, parts = _computed(texts, "parts", **_char_parts(F.col("text"))), F.col("parts")
+    medians = [F.median(F.floor(count * 1000 / parts["chars"])) for count in _char_histogram(parts)]
     by_chars = classed.groupBy("lang").agg(F.array(*medians).alias("medians"))
 
     counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
@@ -112,17 +112,17 @@ def judge_quality(
     text, reference, got = text_of(text_column), F.col(usual), F.col(work)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    rows = _computed(rows, work, words=_words(text), lines=lines, chars=F.length(text), rest=F.regexp_replace(text, _BULK, ""))
+    rows = _computed(rows, work, words=_words(text), lines=lines, **_char_parts(text))
     longest = F.array_max(F.transform(reference["common_words"], F.octet_length))
     rows = _computed(
         rows,
         work,
         n_words=F.size(got["words"]).cast("bigint"),
-        word_chars=F.length(F.array_join(got["words"], "")).cast("bigint"),
+        word_chars=got["word_chars"],
         n_symbols=_count_of(_SYMBOL, got["rest"]),
         n_dup_lines=(F.size(got["lines"]) - F.size(F.array_distinct(got["lines"]))).cast("bigint"),
         chars=got["chars"],
-        classes=F.array(*_char_histogram(got["chars"], got["rest"])),
+        classes=F.array(*_char_histogram(got)),
         windows=_windows(got["words"]),
         short_words=_let(longest, lambda limit: F.filter(got["words"], lambda word: F.octet_length(word) <= limit)),
     )
@@ -176,10 +176,16 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return F.array_append(counts.cast("array<double>"), total - _total(counts))
 
 
-def _char_histogram(chars: Column, rest: Column) -> list[Column]:
-    """The characters per class of a text of ``chars`` characters, of which ``rest`` are not in the bulk."""
-    marked = [_count_of(pattern, rest) for pattern in _MARKED_CLASSES]
-    return [(chars - F.length(rest)).cast("bigint"), *marked, F.length(rest) - sum(marked)]
+def _char_parts(text: Column) -> dict[str, Column]:
+    """A text's length with and without white space, and the few characters that are not in its bulk."""
+    lengths = {"chars": F.length(text), "word_chars": F.length(F.regexp_replace(text, _SPACE, ""))}
+    return {name: length.cast("bigint") for name, length in lengths.items()} | {"rest": F.regexp_replace(text, _BULK, "")}
+
+
+def _char_histogram(parts: Column) -> list[Column]:
+    """The characters per class, from the fields of :func:`_char_parts`."""
+    rest, marked = F.length(parts["rest"]), [_count_of(pattern, parts["rest"]) for pattern in _MARKED_CLASSES]
+    return [parts["chars"] - parts["word_chars"], parts["word_chars"] - rest, *marked, rest - sum(marked)]
 
 
 def _distance(counts: Column, total: Column, shares: Column) -> Column:
