@@ -113,10 +113,10 @@ class PieceTokenizer:
         return pa.array([array("I", self._library.encode(text.as_py())).tobytes() for text in texts], pa.binary())
 
     def spans(self, text: str) -> Spans:
-        pieces = list(self._library.encode(text, out_type="immutable_proto").pieces)
-        ids = [piece.id for piece in pieces]
+        encoded = self._library.encode(text, return_type="offset_mapping")
+        ids = encoded["ids"]
         starts = np.flatnonzero(self._opens_word[ids[1:]] & ~self._is_space[ids[:-1]]) + 1
-        return Spans(ids, [(piece.begin, piece.end) for piece in pieces], [0, *starts.tolist(), len(ids)])
+        return Spans(ids, encoded["offsets"], [0, *starts.tolist(), len(ids)])
 
 
 Tokenizer = JsonTokenizer | PieceTokenizer
