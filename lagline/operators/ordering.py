@@ -161,23 +161,29 @@ def slice_rows(df: DataFrame, series: Series, start: int | None = None, stop: in
     return with_positions(df, series).where(in_slice(start, stop)).select(*df.columns)
 
 
-def head_rows(df: DataFrame, series: Series, n: int) -> DataFrame:
-    """The first ``n`` rows of every series."""
+def head_rows(df: DataFrame, series: Series, n: int, distinct: bool = False) -> DataFrame:
+    """The first ``n`` rows of every series. With ``distinct``, the table may hold copies, which count once."""
     if n > _PARTIAL_TOP_K:
-        return slice_rows(df, series, stop=n)
-    return top_rows(df, series.keys, [F.asc(column) for column in series.order], n)
+        return slice_rows(df.distinct() if distinct else df, series, stop=n)
+    return top_rows(df, series.keys, [F.asc(column) for column in series.order], n, distinct)
 
 
-def tail_rows(df: DataFrame, series: Series, n: int) -> DataFrame:
-    """The last ``n`` rows of every series."""
+def tail_rows(df: DataFrame, series: Series, n: int, distinct: bool = False) -> DataFrame:
+    """The last ``n`` rows of every series. With ``distinct``, the table may hold copies, which count once."""
     if n > _PARTIAL_TOP_K:
-        return slice_rows(df, series, start=-n)
-    return top_rows(df, series.keys, [F.desc(column) for column in series.order], n)
+        return slice_rows(df.distinct() if distinct else df, series, start=-n)
+    return top_rows(df, series.keys, [F.desc(column) for column in series.order], n, distinct)
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
-    """A small top-k per group. Each input task passes on only its own ``n`` best rows of a group."""
-    if not keys:
+def top_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1, distinct: bool = False
+) -> DataFrame:
+    """A small top-k per group. Each input task passes on only its own ``n`` best rows of a group.
+
+    With ``distinct``, copies share a place, and are removed only from the rows that have been chosen.
+    """
+    if not keys and not distinct:
         return df.orderBy(*order).limit(n)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    place = (F.dense_rank() if distinct else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
+    chosen = df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    return chosen.distinct() if distinct else chosen

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain
 from lagline.operators.joins import attach_stats, join_on
-from lagline.session import spread
+from lagline.session import materialize, spread
 
 _RUN_LENGTH = 4096
 
@@ -56,7 +56,7 @@ def bucket_rollup(
 ) -> DataFrame:
     """Per series and ``bucket`` that has events, their number ``n`` and the mean of each measure."""
     buckets = events.groupBy(*keys, grain.floor(time).alias("bucket"))
-    return buckets.agg(F.count("*").alias("n"), *_means(measures))
+    return buckets.agg(F.count("*").alias("n"), *(F.avg(measure).alias(measure) for measure in measures))
 
 
 def regular_series(
@@ -67,26 +67,21 @@ def regular_series(
     measures: Sequence[str],
     bounds: DataFrame | None = None,
     fill: float | dict = 0,
+    own_spans: bool = False,
 ) -> DataFrame:
     """Like :func:`bucket_rollup`, but with a row for every bucket of the calendar and for no other.
 
-    ``bounds`` is shaped like :func:`time_bounds`; by default all series share the table's whole span.
-    A mean of no values becomes ``fill``, which is one number or a number per measure.
-    The calendar enters the rollup as blank rows, which fills the gaps without a join or a second shuffle.
+    ``bounds`` is shaped like :func:`time_bounds`. By default all series share the whole table's span, or with
+    ``own_spans`` each has its own. A mean of no values becomes ``fill``, one number or a number per measure.
+    The events are scanned once: the calendar is taken from their rollup, and then joined with it.
     """
+    rollup = bucket_rollup(events, keys, time, grain, measures)
     if bounds is None:
-        bounds = time_bounds(events, keys, time, grain)
-        bounds = shared_bounds(bounds) if keys else bounds
-    blanks = expand_spans(bounds, "bucket").withColumn("_blank", F.lit(True))
-    bucketed = events.select(*keys, grain.number(time).alias("bucket"), *measures, F.lit(False).alias("_blank"))
-    return (
-        bucketed.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(*keys, "bucket")
-        .agg(F.expr("count_if(NOT _blank) AS n"), F.expr("any(_blank) AS _due"), *_means(measures))
-        .where("_due")
-        .select(*keys, grain.start(F.col("bucket")).alias("bucket"), "n", *measures)
-        .fillna(fill if isinstance(fill, dict) else dict.fromkeys(measures, fill))
-    )
+        rollup = materialize(rollup)
+        bounds = time_bounds(rollup, keys, "bucket", grain)
+        bounds = shared_bounds(bounds) if keys and not own_spans else bounds
+    fills = fill if isinstance(fill, dict) else dict.fromkeys(measures, fill)
+    return calendar_join(calendar(bounds, grain, "bucket"), rollup, fills | {"n": 0}).select(*rollup.columns)
 
 
 def time_coverage(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -99,7 +94,3 @@ def time_coverage(events: DataFrame, keys: Sequence[str], time: str) -> DataFram
         F.count("*").alias("n_active_hours"),
         F.expr("24L * (datediff(max(_day), min(_day)) + 1) - count(*)").alias("n_empty_hours"),
     )
-
-
-def _means(measures: Sequence[str]) -> list[Column]:
-    return [F.avg(measure).alias(measure) for measure in measures]

@@ -106,7 +106,8 @@ def incident_exploration_report(spark: SparkSession, data_dir: str, output_dir:
 
 def _summary(counts: DataFrame, overall: DataFrame) -> DataFrame:
     """The statistics of ``all`` values and of the ``inliers``, given value counts and their quartiles by measure."""
-    placed = attach_stats(counts, overall, ["measure"])
+    # There is one row of quartiles for each of the four measures, so their size need not be measured.
+    placed = counts.join(F.broadcast(overall), "measure")
     inliers = placed.where(F.col("measure").isin(LENGTH, DELAY) & quantiles.within_fences(F.col("value")))
     inliers = quantiles.with_quartiles(inliers.select(*counts.columns), ["measure"])
     scoped = placed.withColumn("scope", F.lit("all")).unionByName(inliers.withColumn("scope", F.lit("inliers")))

@@ -26,10 +26,10 @@ def recover_roads(reports: DataFrame) -> DataFrame:
 @job
 def incident_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show each city's earliest (``head``) and latest (``tail``) reports, for a first look at a feed."""
-    reports = read_distinct(spark, data_dir, "incidents")
+    reports = without_nan(read_table(spark, data_dir, "incidents"))
     by_city = Series(("city_name",), ("incident_date", "incident_id"))
-    head = head_rows(reports, by_city, rows).withColumn("edge", F.lit("head"))
-    return head.union(tail_rows(reports, by_city, rows).withColumn("edge", F.lit("tail")))
+    head = head_rows(reports, by_city, rows, distinct=True).withColumn("edge", F.lit("head"))
+    return head.union(tail_rows(reports, by_city, rows, distinct=True).withColumn("edge", F.lit("tail")))
 
 
 @job

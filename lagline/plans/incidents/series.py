@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagline.functions.numbers import finite_or_null
 from lagline.functions.times import Grain
 from lagline.operators.ordering import Series, with_positions
-from lagline.operators.resample import regular_series, time_bounds
+from lagline.operators.resample import regular_series
 from lagline.operators.stationarity import adf_test
 from lagline.operators.windows import sliding_windows
 from lagline.plans import job
@@ -36,9 +36,9 @@ def event_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the whole ``events`` table into one gap-free hourly series of counts and mean values."""
     events = read_table(spark, data_dir, "events").where("ts IS NOT NULL")
     events = events.select("ts", finite_or_null(F.col("value")).alias("mean_value"))
-    bounds = time_bounds(events, [], "ts", Grain.HOUR)
-    pos = Grain.HOUR.number("bucket") - bounds.select("first").scalar()
-    return regular_series(events, [], "ts", Grain.HOUR, ["mean_value"], bounds).select(
+    hours = regular_series(events, [], "ts", Grain.HOUR, ["mean_value"])
+    pos = Grain.HOUR.number("bucket") - hours.select(Grain.HOUR.number(F.min("bucket"))).scalar()
+    return hours.select(
         F.col("bucket").alias("hour_start"), pos.cast("long").alias("pos"), F.col("n").alias("n_events"), "mean_value"
     )
 
@@ -49,8 +49,7 @@ def road_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     keys, measures = ["city_name", "road"], ["length_in_meters", "delay_in_seconds"]
     reports = read_distinct(spark, data_dir, "incidents", "city_name", "to_road", "affected_roads", *measures)
     on_roads = recover_roads(reports).withColumnRenamed("affected_roads", "road").where("road != ''")
-    bounds = time_bounds(on_roads, keys, "incident_date", Grain.DAY)
-    series = regular_series(on_roads, keys, "incident_date", Grain.DAY, measures, bounds)
+    series = regular_series(on_roads, keys, "incident_date", Grain.DAY, measures, own_spans=True)
     return series.withColumnsRenamed({"bucket": "report_day", "n": "n_incidents"})
 
 
