@@ -1,7 +1,8 @@
 """From CSV exports of incident reports to typed tables and hourly training sets.
 
 The jobs read the lines of the exports from the table ``incident_lines``. With ``csv_files`` they read
-the CSV files in ``data_dir`` instead, and take a file's name up to its first dot as its city.
+the CSV files in ``data_dir`` instead, and take a file's name up to its first dot as its city. A file
+whose header names other fields, or another order, is quarantined whole.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from lagline.plans.hourly.samples import HELD_OUT_HOURS, write_sets
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, INCIDENT_TEXTS
 from lagline.session import materialize, output_folder
-from lagline.sources.csv_lines import accepted, infer_types, load_lines, read_lines
+from lagline.sources.csv_lines import accepted, infer_types, load_lines, read_lines, with_header_check
 from lagline.sources.tables import read_table, write_table
 
 FIELDS = ("incident_date", *INCIDENT_TEXTS, *INCIDENT_MEASURES)
+# The columns of the training and test sets.
+CITY_HOURS = "city_name string, hour_start timestamp_ntz, n_incidents bigint, " + ", ".join(
+    f"{measure} double" for measure in INCIDENT_MEASURES
+)
 
 # The exports begin on the evening of their first day and are complete to the end of 2019.
 FIRST_HOUR_OF_FEED = 19
@@ -84,4 +89,4 @@ def _lines(spark: SparkSession, data_dir: str, csv_files: bool) -> DataFrame:
     if not csv_files:
         return read_table(spark, data_dir, "incident_lines")
     city = F.substring_index("file_name", ".", 1).alias("city_name")
-    return read_lines(spark, data_dir).select("file_id", "line_no", city, "raw_line")
+    return with_header_check(read_lines(spark, data_dir).select("file_id", "line_no", city, "raw_line"), FIELDS)

@@ -12,22 +12,32 @@ from lagline.operators.cleaning import without_nan
 from lagline.operators.ordering import Series
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The reader puts its null value in place of an empty field. With this one, a quoted empty text is not null too.
+_NO_VALUE = "\ufffe"
 
 
 def _options(grain: Grain | None) -> dict:
     return _DIALECT | ({"timestampNTZFormat": grain.value} if grain else {})
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None, grain: Grain | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: str | None = None, grain: Grain | None = None, **options: object
+) -> DataFrame:
     """Read CSV files, failing on any line that does not fit. NaN becomes null.
 
-    Without a ``schema`` the types are inferred, which costs a pass. With a ``grain``, times are spelled
-    as its buckets are.
+    Without a ``schema`` the types are inferred, which costs a pass; with one, every header must name its
+    columns in order. With a ``grain``, times are spelled as its buckets are. ``options`` go to Spark's
+    reader: ``multiLine=True`` allows line breaks within quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**_options(grain), mode="FAILFAST")
+    reader = spark.read.options(**_options(grain), mode="FAILFAST", enforceSchema=False, **options)
     return without_nan(reader.csv(path, schema, inferSchema=schema is None))
 
 
+def read_back(spark: SparkSession, path: str, schema: str, grain: Grain | None = None) -> DataFrame:
+    """Read exactly what :func:`csv_sink` wrote: texts keep their line breaks, and empty ones differ from null."""
+    return csv_scan(spark, path, schema, grain, multiLine=True, lineSep="\n", nullValue=_NO_VALUE)
+
+
 def series_scan(spark: SparkSession, path: str, schema: str | None = None) -> tuple[DataFrame, Series]:
     """Read CSV files whose first column dates the rows, as one series ordered by that column."""
     table = csv_scan(spark, path, schema)

@@ -8,12 +8,14 @@ grammar with regular expressions instead.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lagline.operators.joins import attach_stats
 from lagline.operators.ordering import Series, with_positions
 from lagline.session import materialize, widen
 from lagline.sources.tables import write_table
@@ -49,6 +51,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "file_id", "int(pos + 1) AS line_no", "raw_line")
 
 
+def with_header_check(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``header_fits``: whether the line's file begins with these names in order, in any case and punctuation."""
+    expected = re.sub("[^a-z0-9,]", "", ",".join(names).lower())
+    fits = F.regexp_replace(F.lower("raw_line"), "[^a-z0-9,]", "") == expected
+    lines = materialize(lines)
+    return attach_stats(lines, lines.where("line_no = 1").select("file_id", fits.alias("header_fits")), ["file_id"])
+
+
 def split_fields(line: Column, count: int) -> Column:
     """A line's fields without their enclosing quotes, or null unless it has exactly ``count`` of them."""
     comma = F.lit(",")
@@ -62,7 +72,8 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add ``status`` and the typed fields of ``schema`` to every line after a file's header.
 
     The status is the first that applies of ``bad_fields``, ``bad_time`` (missing or not a real time),
-    ``bad_number`` (neither empty nor a plain decimal) and ``ok``. Only ``ok`` lines have values.
+    ``bad_number`` (neither empty nor a plain decimal) and ``ok``. Only ``ok`` lines have values. After
+    :func:`with_header_check`, all lines of a file with another header are ``bad_header``.
     """
     kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     texts = [f"""nullif(replace(_fields[{i}], '""', '"'), '') AS `{name}`""" for i, name in enumerate(kinds)]
@@ -74,7 +85,8 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
             numbers.append(f"(`{name}` IS NULL OR {_spelled(name, _PLAIN_DECIMAL)})")
         elif kind != "string":
             raise ValueError(f"field {name} has the type {kind}; only text, times and doubles can be parsed")
-    status = f"""CASE WHEN _fields IS NULL THEN 'bad_fields'
+    status = f"""CASE WHEN NOT {"header_fits" if "header_fits" in lines.columns else "true"} THEN 'bad_header'
+                      WHEN _fields IS NULL THEN 'bad_fields'
                       WHEN NOT ({" AND ".join(times)}) THEN 'bad_time'
                       WHEN NOT ({" AND ".join(numbers)}) THEN 'bad_number'
                       ELSE '{OK}' END AS status"""
@@ -86,7 +98,7 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
         .withColumn("_fields", fields)
         .selectExpr("*", *texts)
         .selectExpr("*", status)
-        .selectExpr(*lines.columns, "status", *values)
+        .selectExpr(*lines.drop("header_fits").columns, "status", *values)
     )
 
 
@@ -113,8 +125,11 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file and field, the type that its values would be given, and how many are filled and empty.
 
     A field is ``bigint`` if it always holds a whole number, else ``double`` if all its filled values are
-    plain decimals, else ``string``. Lines with another number of fields are left out.
+    plain decimals, else ``string``. Lines with another number of fields are left out, and so are files that
+    failed :func:`with_header_check`.
     """
+    if "header_fits" in lines.columns:
+        lines = lines.where("header_fits")
     fields = split_fields(F.col("raw_line"), len(names))
     inferred = f"""CASE WHEN every({_spelled("text", _WHOLE_NUMBER)}) THEN 'bigint'
                         WHEN every(text = '' OR {_spelled("text", _PLAIN_DECIMAL)}) THEN 'double'
