@@ -5,32 +5,32 @@ The table keeps sums and counts rather than means, so that a late report can be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.times import Grain, monday_of, week_number
+from lagline.operators.cleaning import count_copies, without_nan
 from lagline.plans import job
-from lagline.schemas import INCIDENT_MEASURES
+from lagline.schemas import INCIDENT_MEASURES, ROW_KEYS
 from lagline.session import materialize_by, output_folder
-from lagline.sources.tables import read_distinct
-from lagline.sources.versioned import VersionedTable, by_week
+from lagline.sources.tables import read_table
+from lagline.sources.versioned import VersionedTable
 
 HOUR_KEYS = ("city_name", "hour_start")
 
 _TOTALS = {"n_incidents": "count(*)"} | {
     f"{how}_{measure}": f"{how}({measure})" for measure in INCIDENT_MEASURES for how in ("sum", "count")
 }
+# How several rows of totals for one city and hour are added up.
+ADDED_TOTALS = {name: f"sum({name})" for name in _TOTALS}
 
 
-def hour_totals(reports: DataFrame, *more_keys: Column) -> DataFrame:
+def hour_totals(reports: DataFrame, more_keys: Sequence[str] = (), *more: Column) -> DataFrame:
     """The sums and counts of reports per city and hour."""
     hours = reports.groupBy(*more_keys, "city_name", Grain.HOUR.floor("incident_date").alias("hour_start"))
-    return hours.agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()))
-
-
-def added_totals(totals: DataFrame, *more: Column) -> DataFrame:
-    """Several rows of :func:`hour_totals` for one city and hour, added up."""
-    return totals.groupBy(*HOUR_KEYS).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS), *more)
+    return hours.agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()), *more)
 
 
 def as_means(totals: DataFrame, *more: str) -> DataFrame:
@@ -45,33 +45,35 @@ def hourly_series_upsert(
 ) -> DataFrame:
     """Load reports week by week of their arrival into ``hourly_incidents``, and return its counts and means.
 
-    A late report corrects its earlier hour. Each load is one version of the table, so loads already
-    applied are neither read nor applied again, and a stopped job goes on with the first unfinished one.
-    A week is loaded once, so while reports still arrive pass today's date as ``until``: only the weeks
-    that ended before that day are loaded.
+    A late report corrects its earlier hour. Each load is one version of the table and keeps its totals apart.
+    A week is loaded only if it has more rows than the table has seen of it, which one column tells. So a
+    stopped job goes on with the first unfinished load, and a week that was still open replaces its own totals.
+    With ``until``, only the weeks that ended before that day are loaded.
     """
-    reports = read_distinct(spark, data_dir, "incidents", "city_name", "received_at", *INCIDENT_MEASURES)
+    rows = read_table(spark, data_dir, "incidents")
+    if until is not None:
+        rows = rows.where(F.col("received_at") < _start_of(week_number(F.lit(until))))
+    rows = rows.withColumn("load", week_number("received_at"))
     path = f"{output_folder(spark, output_dir, 'hourly_series_upsert')}/hourly_incidents"
-    table = VersionedTable(spark, path, _totals_by_load(reports).drop("load").schema, by_week("hour_start"))
+    table = VersionedTable(spark, path, _totals_by_load(rows).schema, ("load", *HOUR_KEYS))
 
-    if table.version is not None:
-        reports = reports.where(F.col("received_at") >= monday_of(F.lit(table.version + 1)).cast("timestamp_ntz"))
-    if until is not None:
-        reports = reports.where(F.col("received_at") < monday_of(week_number(F.lit(until))).cast("timestamp_ntz"))
-    _apply_loads(table, _totals_by_load(reports))
-    return as_means(table.read(), "first_load", "last_load")
+    seen = dict(table.read().groupBy("load").sum("n_rows").collect())
+    due = sorted(load for load, n_rows in rows.groupBy("load").count().collect() if n_rows > seen.get(load, 0))
+    if due:
+        pending = rows.where((F.col("received_at") >= _start_of(F.lit(due[0]))) & F.col("load").isin(due))
+        staged = materialize_by(_totals_by_load(pending).hint("rebalance", "load"), "load")
+        for load in due:
+            table.append(staged.where(F.col("load") == load), table.next_version)
+
+    totals = (F.expr(f"{total} AS {name}") for name, total in ADDED_TOTALS.items())
+    span = monday_of(F.min("load")).alias("first_load"), monday_of(F.max("load")).alias("last_load")
+    return as_means(table.read().groupBy(*HOUR_KEYS).agg(*totals, *span), "first_load", "last_load")
 
 
-def _totals_by_load(reports: DataFrame) -> DataFrame:
-    totals = hour_totals(reports, week_number("received_at").alias("load"))
-    return totals.withColumns(dict.fromkeys(("first_load", "last_load"), monday_of(F.col("load"))))
+def _start_of(week: Column) -> Column:
+    return monday_of(week).cast("timestamp_ntz")
 
 
-def _apply_loads(table: VersionedTable, totals: DataFrame) -> None:
-    """Roll all pending loads up in one pass over the reports, then merge them into the table in order."""
-    staged = materialize_by(totals.hint("rebalance", "load"), "load")
-    touched = staged.groupBy("load").agg(F.collect_set(F.expr(table.partition)))
-    span = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-    for load, weeks in sorted(touched.collect()):
-        both = table.read(weeks).unionByName(staged.where(f"load = {load}").drop("load"))
-        table.replace(added_totals(both, *span), weeks, load)
+def _totals_by_load(rows: DataFrame) -> DataFrame:
+    reports = count_copies(without_nan(rows.select("load", *ROW_KEYS["incidents"], "city_name", *INCIDENT_MEASURES)))
+    return hour_totals(reports, ["load"], F.sum("n_copies").alias("n_rows"))

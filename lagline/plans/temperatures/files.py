@@ -9,13 +9,14 @@ from lagline.operators.ordering import Series, top_rows, with_positions
 from lagline.plans import job
 from lagline.schemas import TEMPERATURE_CSV, TEMPERATURE_MEASURES
 from lagline.session import output_folder
-from lagline.sources.csv_lines import accepted, load_lines, read_lines
+from lagline.sources.csv_lines import accepted, load_lines, read_lines, with_header_check
 from lagline.sources.tables import read_distinct, read_table
 from lagline.sources.versioned import VersionedTable
 
 LINES_BY_FILE = Series(("file_id",), ("dt", "line_no"), null_keys=False)
 MONTH_KEYS = ("zone_id", "dt")
-YEARS_PER_PARTITION = 20
+# Of several revisions of a month, the highest in these columns wins.
+PRECEDENCE = ("published_on", "file_id", "line_no")
 
 
 @job
@@ -24,11 +25,13 @@ def temperature_csv_load(
 ) -> DataFrame:
     """Load the well-formed temperature lines, numbered in time order per file. Writes a ``quarantine``.
 
-    With ``csv_files``, ``data_dir`` holds the CSV files themselves, and each file is a zone of its own.
+    With ``csv_files``, ``data_dir`` holds the CSV files themselves, and each file is a zone of its own. A file
+    whose header names other fields, or another order, is quarantined whole.
     """
     folder = output_folder(spark, output_dir, "temperature_csv_load")
     if csv_files:
-        lines = read_lines(spark, data_dir).withColumn("zone_id", F.col("file_id"))
+        lines = with_header_check(read_lines(spark, data_dir), ["dt", *TEMPERATURE_MEASURES])
+        lines = lines.withColumn("zone_id", F.col("file_id"))
     else:
         lines = read_table(spark, data_dir, "temperature_lines")
     rows = with_positions(accepted(load_lines(lines, TEMPERATURE_CSV, folder)), LINES_BY_FILE)
@@ -40,27 +43,22 @@ def temperature_revision_merge(spark: SparkSession, data_dir: str, output_dir: s
     """Merge revised and new months into a stored copy of ``temperatures``; the latest publication wins.
 
     The stored rows remember where they came from, so files can be merged in any order and any number
-    of times. Malformed lines go to ``quarantine``.
+    of times, and months that ``temperatures`` gains later are copied in too. Malformed lines go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "temperature_revision_merge")
     lines = load_lines(read_table(spark, data_dir, "temperature_lines"), TEMPERATURE_CSV, folder)
     revisions = accepted(lines).withColumn("in_original", F.lit(False))
-    era = f"int(floor(year(dt) / {YEARS_PER_PARTITION}))"
-    table = VersionedTable(spark, f"{folder}/temperatures", revisions.schema, era)
+    origin = f"struct({', '.join(PRECEDENCE)})"
+    merge = {name: f"max_by({name}, {origin})" for name in (*PRECEDENCE, *TEMPERATURE_MEASURES)}
+    table = VersionedTable(
+        spark, f"{folder}/temperatures", revisions.schema, MONTH_KEYS, merge | {"in_original": "max(in_original)"}
+    )
 
     original = read_distinct(spark, data_dir, "temperatures").withColumn("in_original", F.lit(True))
-    table.append(original.unionByName(revisions.limit(0), allowMissingColumns=True), version=0)
-    table.upsert(_latest(revisions), MONTH_KEYS, table.version + 1, combine=_revised)
+    unseen = original.join(table.read().where("in_original"), list(MONTH_KEYS), "anti")
+    table.append(unseen.unionByName(revisions.limit(0), allowMissingColumns=True), table.next_version)
+    winners = top_rows(revisions, MONTH_KEYS, list(map(F.desc, PRECEDENCE)))
+    table.append(winners.join(table.read(), [*MONTH_KEYS, *PRECEDENCE], "anti"), table.next_version)
 
     change_type = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_original THEN 'updated' ELSE 'inserted' END"
     return table.read().selectExpr(*MONTH_KEYS, *TEMPERATURE_MEASURES, f"{change_type} AS change_type", "file_id")
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return top_rows(rows, MONTH_KEYS, [F.desc(name) for name in ("published_on", "file_id", "line_no")])
-
-
-def _revised(rows: DataFrame) -> DataFrame:
-    """Choose between a month's stored row and its best revision. These are at most two rows."""
-    in_original = F.expr(f"max(in_original) OVER (PARTITION BY {', '.join(MONTH_KEYS)})")
-    return _latest(rows.withColumn("in_original", in_original))

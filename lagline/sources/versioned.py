@@ -1,124 +1,90 @@
-"""A Parquet table that loads and streams can change one batch at a time, exactly once."""
+"""A Parquet table that loads and streams add to one batch at a time, exactly once."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagline.operators.joins import join_on
-from lagline.session import materialize, task_count
 from lagline.sources.files import list_names, publish_text, read_text
 
-# Every task may write a file to each of this many partitions. Beyond that, rows are regrouped first.
-_FEW_PARTITIONS = 4
-_MAX_BUCKETS = 1024
-
-
-def by_week(time: str) -> str:
-    """Partitions of one calendar week each, Monday to Sunday."""
-    return f"int(floor((unix_date(to_date(`{time}`)) + 3) / 7))"
-
-
-def by_hash(spark: SparkSession, key: str) -> str:
-    """Partitions for rows without a time: hash buckets, about one per task of this cluster."""
-    return f"int(pmod(xxhash64(`{key}`), {min(task_count(spark), _MAX_BUCKETS)}))"
+# This many changes of one tier are compacted into one of the next.
+COMPACTED_TOGETHER = 8
 
 
 class VersionedTable:
-    """Partitioned Parquet folders, and per version a small file that lists the current ones.
+    """One Parquet folder per change, and per version a small file that lists the current ones.
+
+    A batch writes only its own rows and then publishes the new list, so a job that stops half-way leaves the
+    table as it was, and a version that is applied again is skipped. Rows of one key are merged when they are
+    read or compacted, and a row is rewritten a logarithmic number of times. Versions must increase, and a table
+    has one writer at a time. Nothing is deleted; folders that the latest list omits are left to retention.
 
-    A change writes the partitions it touches to a new folder and then publishes the new list. A job
-    that stops half-way therefore leaves the table as it was, and a version that is applied again is
-    skipped. Versions must increase, and a table has one writer at a time. Nothing is ever deleted.
+    An existing table keeps its own definition, so readers need only the path.
 
-    Attributes:
-        schema: The columns of a row. An existing table keeps its own, so readers need only the path.
-        partition: SQL for a non-null integer that a row keeps for life. An existing table keeps its own.
-        version: The last version applied, or None for a table that has never been written.
+    Args:
+        schema: The columns of a row.
+        keys: The columns that identify a row, and are unique within a batch. Without any, rows just add up.
+        merge: SQL aggregates that merge a column's values. In other columns the latest ``_version`` wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, partition: str = "0"):
-        self.spark, self.path, self.schema, self.partition, self._folders = spark, path, schema, partition, {}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        keys: Sequence[str] = (),
+        merge: Mapping[str, str] | None = None,
+    ):
+        self.spark, self.path = spark, path
         self.version = max(map(int, list_names(spark, f"{path}/versions")), default=None)
         if self.version is not None:
-            listing = json.loads(read_text(spark, f"{path}/versions/{self.version}"))
-            self.schema, self.partition = StructType.fromJson(listing["schema"]), listing["partition"]
-            self._folders = {int(number): folders for number, folders in listing["folders"].items()}
-        elif schema is None:
+            self._listing = json.loads(read_text(spark, f"{path}/versions/{self.version}"))
+        elif schema is not None:
+            self._listing = {"schema": schema.jsonValue(), "keys": list(keys), "merge": dict(merge or {}), "tiers": []}
+        else:
             raise FileNotFoundError(f"there is no table at {path}")
+        self.schema = StructType.fromJson(self._listing["schema"])
 
-    def has(self, version: int) -> bool:
-        """Whether a version, or a later one, has been applied."""
-        return self.version is not None and version <= self.version
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that these rows belong to."""
-        return sorted(row[0] for row in rows.selectExpr(self.partition).distinct().collect())
+    @property
+    def next_version(self) -> int:
+        return 0 if self.version is None else self.version + 1
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        wanted = self._folders if partitions is None else partitions
-        folders = [f"{self.path}/{folder}" for number in wanted for folder in self._folders.get(number, ())]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
+        return self._merged([change for tier in self._listing["tiers"] for change in tier], matching).drop("_version")
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows."""
-        self._commit(self._placed(rows), (), version)
-
-    def replace(self, rows: DataFrame, partitions: Sequence[int], version: int) -> None:
-        """Make ``rows`` the whole content of the given partitions."""
-        self._commit(self._placed(rows, regroup=len(partitions) > _FEW_PARTITIONS), partitions, version)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        version: int,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> list[int]:
-        """Add rows with unique keys. Each replaces the stored row of its key, unless ``combine`` merges them.
-
-        ``combine`` gets the new rows together with the stored rows of the same keys, and returns one per key.
-        The result is the partitions that the rows belong to.
-        """
-        changes = materialize(changes)
-        partitions = self.partitions_of(changes)
-        stored, changed_keys = self.read(partitions), changes.select(*keys)
-        if combine:
-            changes = combine(join_on(stored, changed_keys, keys, "semi").unionByName(changes))
-        kept = self._placed(join_on(stored, changed_keys, keys, "anti"), regroup=False)
-        self._commit(kept.union(self._placed(changes)), partitions, version)
-        return partitions
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the current version no longer uses, for a retention job to remove."""
-        used = {folder for folders in self._folders.values() for folder in folders}
-        return [
-            f"{self.path}/data/{change}/{name}"
-            for change in list_names(self.spark, f"{self.path}/data")
-            if self.has(int(change.rsplit("-", 1)[0]))
-            for name in list_names(self.spark, f"{self.path}/data/{change}")
-            if f"data/{change}/{name}" not in used
-        ]
-
-    def _placed(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        placed = rows.select(*self.schema.names, F.expr(self.partition).alias("part"))
-        return placed.hint("rebalance", "part") if regroup else placed
-
-    def _commit(self, placed: DataFrame, emptied: Iterable[int], version: int) -> None:
-        if self.has(version):
+        """Add a batch, unless this version or a later one has been applied."""
+        if version < self.next_version:
             return
-        change = f"data/{version}-{uuid.uuid4().hex}"
-        placed.write.partitionBy("part").parquet(f"{self.path}/{change}")
-        folders = {number: self._folders[number] for number in self._folders.keys() - emptied}
-        for name in list_names(self.spark, f"{self.path}/{change}"):
-            number = int(name.removeprefix("part="))
-            folders[number] = [*folders.get(number, ()), f"{change}/{name}"]
-        listing = {"schema": self.schema.jsonValue(), "partition": self.partition, "folders": folders}
+        tiers = [*map(list, self._listing["tiers"]), []]
+        tiers[0].append(self._write(rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"))))
+        for tier, higher in zip(tiers, tiers[1:]):
+            if len(tier) == COMPACTED_TOGETHER:
+                higher.append(self._write(self._merged(tier)))
+                tier.clear()
+        listing = self._listing | {"tiers": tiers if tiers[-1] else tiers[:-1]}
         publish_text(self.spark, f"{self.path}/versions", str(version), json.dumps(listing))
-        self.version, self._folders = version, folders
+        self.version, self._listing = version, listing
+
+    def _write(self, rows: DataFrame) -> str:
+        change = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{change}")
+        return change
+
+    def _merged(self, changes: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("_version", "long"))
+        rows, keys = reader.parquet(*(f"{self.path}/{change}" for change in changes)), self._listing["keys"]
+        if matching is not None:
+            rows = join_on(rows, matching.distinct(), matching.columns, "semi")
+        if not keys or len(changes) < 2:
+            return rows
+        rules = {name: f"max_by(`{name}`, _version)" for name in rows.drop(*keys).columns} | self._listing["merge"]
+        merged = rows.groupBy(*keys).agg(*(F.expr(rule).alias(name) for name, rule in rules.items()))
+        return merged.select(*rows.columns)

@@ -21,7 +21,7 @@ from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HOURLY, WINDOW_HOURS
 from lagline.session import output_folder, small_table, spread
 from lagline.sources.tables import read_stream, read_table
-from lagline.sources.versioned import VersionedTable, by_hash
+from lagline.sources.versioned import VersionedTable
 from lagline.streaming.runner import catch_up
 
 BLOCK_HOURS = 1024
@@ -70,30 +70,35 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output_dir: st
     """Keep every series' forecast of its next hour current in ``forecasts``, with the newest stored LSTM.
 
     ``summaries`` holds all that is needed of a series: its size, its extremes and its latest window. A batch
-    is reduced to the same before it is shuffled, so one busy series does not hold up a task.
+    is reduced to the same before it is shuffled, so one busy series does not hold up a task. When a newer
+    model has been stored, all series are scored again from their summaries.
     """
     folder = output_folder(spark, output_dir, "stream_next_hour_forecast")
     networks = newest_network(read_table(spark, data_dir, "saved_models"), family="lstm_model")
     if not networks:
         return small_table(spark, [], _FORECAST)
-    (obs,) = (network.obs for network in networks.values())
+    ((model_id, network),) = networks.items()
     # Summaries hold one window each, so a model with another window length starts from the beginning.
-    folder = f"{folder}/obs_{obs}"
+    folder = f"{folder}/obs_{network.obs}"
     summaries, forecasts = (
-        VersionedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), by_hash(spark, "series_id"))
-        for name, schema in (("summaries", f"{_SUMMARY}, {_LATEST}"), ("forecasts", _FORECAST))
+        VersionedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), HOURLY.keys)
+        for name, schema in (("summaries", f"{_SUMMARY}, {_LATEST}"), ("forecasts", f"{_FORECAST}, model_id bigint"))
     )
 
+    def rescore(series: DataFrame) -> None:
+        ready = summaries.read(series.select("series_id")).where(F.col("n_rows") >= network.obs)
+        forecasts.append(_next_hour(ready, networks), forecasts.next_version)
+
     def store(batch: DataFrame, version: int) -> None:
-        touched = summaries.partitions_of(batch)
-        summaries.replace(_summarised(summaries.read(touched), batch, obs), touched, version)
-        changed = summaries.read(touched).join(batch.select("series_id").distinct(), "series_id", "semi")
-        ready = changed.where(f"n_rows >= {obs}")
-        forecasts.upsert(_next_hour(ready, networks), HOURLY.keys, version)
+        summaries.append(_summarised(summaries.read(batch.select("series_id")), batch, network.obs), version)
+        rescore(batch)
 
     hours = read_stream(spark, data_dir, "hourly_counts").select("series_id", "hour_start", COUNT)
     catch_up(spark, hours.writeStream.foreachBatch(store), folder)
-    return forecasts.read()
+    stale = forecasts.read().where(F.col("model_id") != model_id)
+    if not stale.isEmpty():
+        rescore(stale)
+    return forecasts.read().drop("model_id")
 
 
 def _complete_windows(
@@ -137,4 +142,4 @@ def _next_hour(summaries: DataFrame, networks: Mapping[int, Network]) -> DataFra
     samples = F.expr("array(struct(element_at(latest, -1).hour_start + INTERVAL 1 HOUR AS target_hour))")
     windows = spread(summaries, "series_id").withColumns({"x": x, "samples": samples}).drop("latest")
     predicted = minmax_unscale(F.col("outputs")[0], *bounds).alias("predicted")
-    return predict(windows, networks).select("series_id", "n_rows", "target_hour", predicted)
+    return predict(windows, networks).select("series_id", "n_rows", "target_hour", predicted, "model_id")

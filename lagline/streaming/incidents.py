@@ -1,8 +1,7 @@
 """Streams of incident reports.
 
-A copy can arrive any time after its original, so streaming deduplication would keep every key in its
-state for ever, and would send all copies of a report to one task. Here a batch merges its own copies
-before the shuffle, and is then compared with the stored reports of only the weeks that it touches.
+A copy can arrive any time after its original, so the state store remembers every report. A batch therefore
+never reads the stored tables, and costs only what it holds.
 """
 
 from __future__ import annotations
@@ -11,38 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.cleaning import without_nan
-from lagline.operators.joins import join_on
 from lagline.plans import job
 from lagline.plans.incidents.files import FIELDS
-from lagline.plans.incidents.loads import HOUR_KEYS, added_totals, as_means, hour_totals
+from lagline.plans.incidents.loads import ADDED_TOTALS, HOUR_KEYS, as_means, hour_totals
 from lagline.schemas import INCIDENT_CSV, INCIDENT_MEASURES, ROW_KEYS
 from lagline.session import materialize, output_folder
 from lagline.sources.csv_lines import OK, accepted, parse_lines, rejected
 from lagline.sources.tables import read_stream
-from lagline.sources.versioned import VersionedTable, by_week
-from lagline.streaming.runner import catch_up
+from lagline.sources.versioned import VersionedTable
+from lagline.streaming.runner import appending_to, catch_up
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, every distinct row once, in the batch that brings its first copy.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle.
+    A batch's timestamp is part of its stored progress, so a replayed batch finds the same rows new.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 @job
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest incident CSV lines as they arrive, and tell per city what came, what was rejected and what is stored.
 
-    Appends each report once to ``reports``, bad lines to ``quarantine``, and line counts to ``tallies``.
+    One stream appends each report once to ``reports``. Another, which needs no state, appends bad lines to
+    ``quarantine`` and line counts to ``tallies``.
     """
     folder = output_folder(spark, output_dir, "stream_csv_ingest")
     lines = parse_lines(read_stream(spark, data_dir, "incident_lines"), INCIDENT_CSV)
-    reports = VersionedTable(spark, f"{folder}/reports", _reports(lines).schema, by_week("incident_date"))
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", rejected(lines).schema)
-    tallies = VersionedTable(spark, f"{folder}/tallies", _tallies(lines).schema)
+    fresh = first_arrivals(accepted(lines).select("city_name", *FIELDS))
+    reports = VersionedTable(spark, f"{folder}/reports", fresh.schema)
+    catch_up(spark, appending_to(reports, fresh), folder)
+
+    verdicts = lines.drop(*FIELDS).withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line")))
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", rejected(verdicts).schema)
+    tallies = VersionedTable(spark, f"{folder}/tallies", _tallies(verdicts).schema)
 
     def store(batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
-        known = reports.read(reports.partitions_of(accepted(batch)))
-        reports.append(join_on(_reports(batch), known, known.columns, "anti"), version)
         quarantine.append(rejected(batch), version)
         tallies.append(_tallies(batch), version)
 
-    catch_up(spark, lines.writeStream.foreachBatch(store), folder)
+    catch_up(spark, verdicts.writeStream.foreachBatch(store), tallies.path)
     both = tallies.read().unionByName(reports.read().select("city_name", "incident_date"), allowMissingColumns=True)
     return both.groupBy("city_name").agg(
         F.sum("n_lines").alias("n_lines"),
@@ -57,28 +69,15 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_hourly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the counts and means per city and hour current over a feed with repeated and late reports.
 
-    ``hourly_incidents`` holds each hour's totals, and ``seen`` the keys of the reports counted in them.
+    Each batch adds the totals of its new reports to ``hourly_incidents``.
     """
     folder = output_folder(spark, output_dir, "stream_hourly_rollup")
-    key = list(ROW_KEYS["incidents"])
-    feed = without_nan(read_stream(spark, data_dir, "incidents").select(*key, "city_name", *INCIDENT_MEASURES))
-    seen = VersionedTable(spark, f"{folder}/seen", feed.select(*key).schema, by_week("incident_date"))
-    hours = VersionedTable(spark, f"{folder}/hourly_incidents", hour_totals(feed).schema, by_week("hour_start"))
-
-    def store(batch: DataFrame, version: int) -> None:
-        fresh = materialize(batch.distinct().join(seen.read(seen.partitions_of(batch)), key, "anti"))
-        # Reports are marked as seen last, so that a batch replayed after a stop finds the same ones fresh.
-        hours.upsert(hour_totals(fresh), HOUR_KEYS, version, combine=added_totals)
-        seen.append(fresh, version)
-
-    catch_up(spark, feed.writeStream.foreachBatch(store), folder)
+    feed = read_stream(spark, data_dir, "incidents").select(*ROW_KEYS["incidents"], "city_name", *INCIDENT_MEASURES)
+    hours = VersionedTable(spark, f"{folder}/hourly_incidents", hour_totals(feed).schema, HOUR_KEYS, ADDED_TOTALS)
+    catch_up(spark, appending_to(hours, first_arrivals(without_nan(feed)), hour_totals), folder)
     return as_means(hours.read())
 
 
-def _reports(lines: DataFrame) -> DataFrame:
-    return accepted(lines).select("city_name", *FIELDS).distinct()
-
-
 def _tallies(lines: DataFrame) -> DataFrame:
     counts = F.count("*").alias("n_lines"), F.count_if(F.col("status") != OK).alias("n_rejected")
     return lines.groupBy("city_name").agg(*counts)

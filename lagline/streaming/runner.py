@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lagline.session import task_count
+from lagline.sources.versioned import VersionedTable
 
 # State without a watermark only grows, so it is kept off the heap and only its changes are uploaded.
 _STATE_STORE = {
@@ -16,6 +19,20 @@ _STATE_STORE = {
 }
 
 
+def appending_to(
+    table: VersionedTable, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataStreamWriter:
+    """A writer that appends what each batch of a stream has changed to a table."""
+
+    def store(batch: DataFrame, version: int) -> None:
+        if version < table.next_version:
+            # A replayed batch has been stored already, but must still run to bring the stream's state up to date.
+            batch.write.format("noop").mode("append").save()
+        table.append(prepare(batch), version)
+
+    return stream.writeStream.outputMode("update").foreachBatch(store)
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the progress kept in ``<folder>/progress``.
 

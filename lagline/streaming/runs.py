@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lagline.operators.metrics import regression_metrics
+from lagline.functions.numbers import nan_to_null
 from lagline.operators.ordering import Total, with_totals
 from lagline.operators.splits import VALIDATION
 from lagline.plans import job
 from lagline.plans.runs.forecasts import FORECAST_KEYS, HOUR_KEYS, as_actuals, latest_forecasts
 from lagline.plans.runs.history import EPOCH_KEYS, EPOCHS, LOSS_TOLERANCE
-from lagline.session import output_folder
+from lagline.session import materialize, output_folder
 from lagline.sources.tables import read_stream
-from lagline.sources.versioned import VersionedTable, by_hash, by_week
-from lagline.streaming.runner import catch_up
+from lagline.sources.versioned import VersionedTable
+from lagline.streaming.runner import appending_to, catch_up
 
-_DAILY_ERRORS = "run_id bigint, target_day date, n_pairs bigint, rmse double, mae double"
 _STATUS = (
     "run_id bigint, fold int, n_batches bigint, last_epoch int, best_epoch int, best_val_loss double, "
     "diverged boolean"
@@ -29,40 +28,49 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep the current ``forecasts`` up to date from the log. An older one never replaces a newer one."""
     folder = output_folder(spark, output_dir, "stream_forecast_upsert")
     log = read_stream(spark, data_dir, "forecast_log")
-    forecasts = VersionedTable(spark, f"{folder}/forecasts", log.schema, by_week("target_hour"))
-
-    def store(batch: DataFrame, version: int) -> None:
-        forecasts.upsert(latest_forecasts(batch), FORECAST_KEYS, version, combine=latest_forecasts)
-
-    catch_up(spark, log.writeStream.foreachBatch(store), folder)
+    latest = {"predicted": "max_by(predicted, logged_at)", "logged_at": "max(logged_at)"}
+    forecasts = VersionedTable(spark, f"{folder}/forecasts", log.schema, FORECAST_KEYS, latest)
+    catch_up(spark, appending_to(forecasts, log, latest_forecasts), folder)
     return forecasts.read()
 
 
 @job
-def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each run's daily error in ``errors`` while both forecasts and actual counts are still arriving.
-
-    A stream-stream join cannot take back a forecast that is later replaced. So both sides are stored, and
-    the errors of every week that a batch touches are computed afresh from them.
+def stream_forecast_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lanes: int = 4
+) -> DataFrame:
+    """Track each run's daily error while both forecasts and actual counts are still arriving.
+
+    One stream joins the two as they come, and appends the error of every logged forecast to ``pairs``. Many
+    runs may forecast one hour, so they are split over ``lanes``, a number that must not change on a restart.
+    A second stream keeps the pairs of each run, series and day in its state, where a later forecast replaces
+    an earlier one, and stores the sums of only the days that change in ``errors``.
     """
     folder = output_folder(spark, output_dir, "stream_forecast_errors")
-    log = read_stream(spark, data_dir, "forecast_log")
+    log = read_stream(spark, data_dir, "forecast_log").withColumn("lane", F.pmod(F.hash("run_id"), lanes))
     counts = as_actuals(read_stream(spark, data_dir, "hourly_counts"))
-    both = log.unionByName(counts, allowMissingColumns=True)
-    arrivals = VersionedTable(spark, f"{folder}/arrivals", both.schema, by_week("target_hour"))
-    errors = VersionedTable(spark, f"{folder}/errors", StructType.fromDDL(_DAILY_ERRORS), by_week("target_day"))
-
-    def store(batch: DataFrame, version: int) -> None:
-        arrivals.append(batch, version)
-        weeks = arrivals.partitions_of(batch)
-        known = arrivals.read(weeks)
-        forecasts = latest_forecasts(known.where("run_id IS NOT NULL")).where("predicted IS NOT NULL")
-        pairs = forecasts.join(known.where("run_id IS NULL").select(*counts.columns), HOUR_KEYS)
-        daily = regression_metrics(pairs.withColumn("target_day", F.to_date("target_hour")), ["run_id", "target_day"])
-        errors.replace(daily, weeks, version)
-
-    catch_up(spark, both.writeStream.foreachBatch(store), folder)
-    return errors.read()
+    pairs = log.join(counts.withColumn("lane", F.explode(F.lit(list(range(lanes))))), [*HOUR_KEYS, "lane"])
+    pairs = pairs.select(*FORECAST_KEYS, "logged_at", nan_to_null(F.expr("predicted - actual")).alias("error"))
+    catch_up(spark, pairs.writeStream.format("parquet").option("path", f"{folder}/pairs"), folder)
+
+    keys = "run_id", "series_id", "target_day"
+    logged = spark.readStream.schema(pairs.schema).parquet(f"{folder}/pairs")
+    days = logged.withColumn("target_day", F.to_date("target_hour")).groupBy(*keys)
+    pair = F.struct(F.struct("target_hour", "steps_ahead").alias("target"), "logged_at", "error")
+    days = days.agg(F.sort_array(F.collect_set(pair)).alias("log"))
+    current = "filter(log, (pair, at) -> pair.error IS NOT NULL AND NOT pair.target <=> get(log, at + 1).target).error"
+    sums = days.withColumn("current", F.expr(current)).selectExpr(
+        *keys,
+        "size(current) AS n_pairs",
+        "aggregate(current, 0D, (total, error) -> total + error * error) AS squared",
+        "aggregate(current, 0D, (total, error) -> total + abs(error)) AS absolute",
+    )
+    errors = VersionedTable(spark, f"{folder}/errors", sums.schema, keys)
+    catch_up(spark, appending_to(errors, sums), errors.path)
+    return errors.read().where("n_pairs > 0").groupBy("run_id", "target_day").agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        F.sqrt(F.sum("squared") / F.sum("n_pairs")).alias("rmse"),
+        (F.sum("absolute") / F.sum("n_pairs")).alias("mae"),
+    )
 
 
 @job
@@ -84,12 +92,13 @@ def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str
         "aggregate(scored, 0D, (total, b) -> total + b.loss * b.n_samples) AS loss_sum",
         "aggregate(scored, 0L, (total, b) -> total + b.n_samples) AS n_scored",
     )
-    stretches = VersionedTable(spark, f"{folder}/stretches", totals.schema, by_hash(spark, "run_id"))
-    status = VersionedTable(spark, f"{folder}/status", StructType.fromDDL(_STATUS), stretches.partition)
+    stretches = VersionedTable(spark, f"{folder}/stretches", totals.schema, keys)
+    status = VersionedTable(spark, f"{folder}/status", StructType.fromDDL(_STATUS), EPOCHS.keys)
 
     def store(changed: DataFrame, version: int) -> None:
-        touched = stretches.upsert(changed, keys, version)
-        status.replace(_status(stretches.read(touched)), touched, version)
+        changed = materialize(changed)
+        stretches.append(changed, version)
+        status.append(_status(stretches.read(changed.select(*EPOCHS.keys))), version)
 
     catch_up(spark, totals.writeStream.outputMode("update").foreachBatch(store), folder)
     return status.read()

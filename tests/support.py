@@ -28,6 +28,8 @@ def write_tables(folder, **tables) -> str:
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and DuckDB would conclude from them that a column has none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             location = Path(data_dir) / f"{name}.parquet"
             if location.exists():

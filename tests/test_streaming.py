@@ -1,8 +1,9 @@
 """Streams and loads give the batch answer however their input arrives, and whenever they are stopped."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -90,7 +91,30 @@ def test_a_stream_survives_disorder_stops_and_replays(spark, tmp_path, monkeypat
                 stop_at_publication(patch, 1, published)
                 job(spark, data_dir, str(output))
     assert_current(job, job(spark, data_dir, str(output)), data_dir)
-    assert len(list(output.glob("**/progress/commits/[0-9]"))) == 3
+    assert max(len(list(commits.glob("[0-9]"))) for commits in output.glob("**/progress/commits")) == 3
+
+
+@pytest.mark.parametrize("job", [incidents.stream_hourly_rollup, runs.stream_forecast_upsert])
+def test_a_batch_writes_only_its_own_rows_however_large_its_week_has_grown(spark, tmp_path, monkeypatch, job):
+    hour, report = awkward.LAST_HOUR, awkward.tables()["incidents"][0]
+    for first in range(0, 200, 10):
+        ids = range(first, first + 10)
+        log, reports = [(n, 1, hour, 1, 1.0, hour) for n in ids], [(n, f"city {n}", *report[2:]) for n in ids]
+        data_dir = write_tables(tmp_path / "input", forecast_log=log, incidents=reports)
+    monkeypatch.setattr("lagline.sources.tables.BYTES_PER_BATCH", 1)
+    assert_current(job, job(spark, data_dir, f"{tmp_path}/output"), data_dir)
+    written = [pq.read_table(change).num_rows for change in tmp_path.glob("output/*/data/*")]
+    assert sorted(written) == [10] * 20 + [10 * versioned.COMPACTED_TOGETHER] * 2
+
+
+def test_a_newer_model_replaces_the_forecasts_of_series_without_new_rows(spark, tmp_path):
+    tables, output, job = awkward.tables(), str(tmp_path / "output"), hourly.stream_next_hour_forecast
+    older, newer, *_ = sorted(tables["saved_models"], key=lambda model: model[0])
+    data_dir = write_tables(tmp_path, hourly_counts=tables["hourly_counts"], saved_models=[older])
+    before = sorted(job(spark, data_dir, output).collect())
+    after = job(spark, write_tables(tmp_path, saved_models=[newer]), output)
+    assert_current(job, after, data_dir)
+    assert sorted(after.collect()) != before
 
 
 def test_a_forecast_replaced_by_null_leaves_no_trace(spark, tmp_path):
@@ -117,6 +141,22 @@ def test_weekly_loads_go_on_after_a_stop_and_are_never_applied_twice(spark, awkw
     assert len(list(versions.glob("[0-9]*"))) == len(weeks)
 
 
+def test_a_week_delivered_in_parts_loses_no_report(spark, tmp_path):
+    reports, output = awkward.tables()["incidents"], str(tmp_path / "output")
+    until_wednesday = [report for report in reports if report[3] < datetime(2019, 4, 3, 12)]
+    for part in (until_wednesday, reports[::2], reports[1::2]):
+        data_dir = write_tables(tmp_path, incidents=part)
+        assert_matches_sql(hourly_series_upsert(spark, data_dir, output), data_dir, HOURLY_SERIES_UPSERT)
+
+
+def test_months_added_after_a_merge_are_taken_in(spark, tmp_path):
+    tables, output = awkward.tables(), str(tmp_path / "output")
+    data_dir = write_tables(tmp_path, temperature_lines=tables["temperature_lines"])
+    for half in (0, 1):
+        write_tables(data_dir, temperatures=tables["temperatures"][half::2])
+        assert_matches_sql(temperature_revision_merge(spark, data_dir, output), data_dir, TEMPERATURE_REVISION_MERGE)
+
+
 def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, tmp_path):
     tables, output = awkward.tables(), str(tmp_path / "output")
     for name, file_ids in (("newest", (1, 3)), ("older", (0, 2)), ("again", (0, 1, 2, 3))):
