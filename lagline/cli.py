@@ -35,6 +35,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, field, value)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif isinstance(default, tuple):
+        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     elif default is None:
         parser.add_argument(flag)
     else:

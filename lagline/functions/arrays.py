@@ -19,11 +19,6 @@ def subsequences(window: Column | str, length: int, pieces: int) -> Column:
     return F.array(*(F.slice(window, start + 1, width) for start in range(0, length, width)))
 
 
-def slide_window(window: Column, step: Column) -> Column:
-    """Drop a window's oldest step and append a new one."""
-    return F.slice(F.array_append(window, step), 2, F.size(window))
-
-
 def softmax(scores: Column) -> Column:
     """Probabilities from scores. The largest score is subtracted first, so nothing overflows."""
 

@@ -16,6 +16,7 @@ from lagline.models.networks import SLAB, Network, forward
 from lagline.models.shard import Learner, unpack_steps
 from lagline.models.training import new_model_id
 from lagline.operators.joins import BROADCAST_BYTES, within_broadcast_limit
+from lagline.operators.splits import ROLES
 from lagline.schemas import RUN_SETTINGS, TABLES
 from lagline.session import materialize, small_table
 
@@ -67,7 +68,7 @@ def predict(segments: DataFrame, networks: Mapping[int, Network], horizon: int =
 
     Segments that have a ``model_id`` go to that network only. With a ``horizon``, ``outputs`` holds that
     many successive forecasts: after each, the window drops its oldest step and gains a copy of its
-    newest, with the forecast as its first feature.
+    newest, with the forecast as its first feature. A network with that many outputs gives them at once.
     """
     if "model_id" not in segments.columns:
         segments = segments.withColumn("model_id", F.explode(F.lit(list(networks)).cast("array<bigint>")))
@@ -79,6 +80,13 @@ def predict(segments: DataFrame, networks: Mapping[int, Network], horizon: int =
     return _per_sample(segments, F.arrow_udf(apply_shared, _OUTPUTS)("model_id", "x", F.size("samples")))
 
 
+def predict_role(segments: DataFrame, networks: Mapping[int, Network], role: str, fold: Column) -> DataFrame:
+    """Like :func:`predict` for those samples of training segments that have a role in a fold."""
+    code = ROLES.index(role)
+    scored = predict(segments.where(F.exists("samples.roles", lambda roles: roles[fold] == code)), networks)
+    return scored.where(F.col("roles")[fold] == code)
+
+
 def predict_with_own_layers(segments: DataFrame, family: str, obs: int) -> DataFrame:
     """Like :func:`predict` for segments that each carry the ``layers`` of their own network.
 
@@ -128,7 +136,7 @@ def _outputs(network: Network, steps: np.ndarray, newest: np.ndarray, horizon: i
     for start in range(0, len(padded), SLAB):
         windows = network.windows(steps, padded[start : start + SLAB])
         forecasts = [forward(stages, windows)]
-        while len(forecasts) < horizon:
+        while sum(map(len, forecasts)) < horizon:
             windows = np.concatenate([windows[1:], windows[-1:]])
             windows[-1, 0] = forecasts[-1][0]
             forecasts.append(forward(stages, windows))

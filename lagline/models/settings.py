@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -21,18 +20,17 @@ class Settings:
         middle_layers: LSTM layers of an hourly family beyond its fewest.
         neurons: Units per LSTM layer, filters of ``temperature_cnn``, or the first layer of ``mlp``.
         amnesia: The dropout rate after each LSTM layer.
-        epochs: The most passes over the data.
+        epochs: Passes over the data. All of them are run, and each covers every training sample.
         batch_size: Samples per weight update, within each shard.
         kernel_size: Steps that one filter of ``temperature_cnn`` covers.
         filters: Filters of ``cnn_lstm_model``.
-        outputs: Values per sample: one forecast, or one score per class.
+        outputs: Values per sample: one forecast for each step ahead, or one score per class.
         warm_up_steps: The learning rate rises to its full value over this many updates.
         covariate_size: The typical size of the features after the first. Their weights are trained in
             units of it, since inputs of very different sizes learn slowly. A stored network reads them raw.
-        min_gain: From the fifth epoch on, stop once the last two together have lowered the training loss
-            by less than this share. Zero turns the rule off.
-        enough_steps: Start no further epoch once the weights have had this many successive updates, so
-            that more data needs fewer passes. Zero turns the rule off.
+        shard_samples: About the most samples that one task trains on before the weights are averaged.
+        shards_per_wave: The most shards that train side by side from the same weights. More of them use more
+            cores; fewer give an epoch more waves, and so more successive updates.
     """
 
     family: str
@@ -54,12 +52,12 @@ class Settings:
     covariate_size: float = 1.0
     shuffle: bool = True
     seed: int = 0
-    min_gain: float = 0.0
-    enough_steps: int = 0
+    shard_samples: int = 25_000
+    shards_per_wave: int = 4096
 
     def __post_init__(self):
-        if min(self.obs, self.neurons, self.epochs, self.batch_size) < 1:
-            raise ValueError("obs, neurons, epochs and batch_size must be at least 1")
+        if min(self.obs, self.neurons, self.epochs, self.batch_size, self.shard_samples, self.shards_per_wave) < 1:
+            raise ValueError("obs, neurons, epochs, batch_size, shard_samples and shards_per_wave must be at least 1")
         if not 0 <= self.amnesia < 1:
             raise ValueError("amnesia is a dropout rate, from 0 up to but excluding 1")
         if self.loss not in LOSSES:
@@ -71,18 +69,6 @@ class Settings:
         amnesia = np.format_float_positional(float(self.amnesia), trim="0")
         return RUN_NAME_FORMAT.format_map(asdict(self) | {"amnesia": amnesia})
 
-    def for_exactly(self, epochs: int) -> Settings:
-        """The same settings with a fixed number of epochs and no early stop."""
-        return replace(self, epochs=epochs, min_gain=0.0, enough_steps=0)
-
-    def stops_after(self, losses: Sequence[float], steps: int) -> bool:
-        """Whether training is over, given its loss per epoch and its updates so far. Epochs are always whole."""
-        if len(losses) >= self.epochs:
-            return True
-        if self.enough_steps and steps >= self.enough_steps:
-            return True
-        return self.min_gain > 0 and len(losses) >= 5 and min(losses[-2:]) >= (1 - self.min_gain) * min(losses[:-2])
-
 
 # Shards train side by side, so an epoch takes fewer successive steps than on one machine. Where
 # batches are large and steps few, a higher learning rate with a warm-up makes up for that (Goyal et al. 2017).
@@ -96,11 +82,8 @@ STACKED_LSTM = Settings(
     batch_size=1000,
     learning_rate=0.012,
     warm_up_steps=10,
-    min_gain=0.1,
-    enough_steps=80,
 )
-# Reading both ways, a network reaches the same loss in half the steps.
-BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100, enough_steps=40)
+BIDIRECTIONAL_LSTM = replace(STACKED_LSTM, family="bi_lstm_model", epochs=100)
 CNN_LSTM = replace(STACKED_LSTM, family="cnn_lstm_model")
 COVARIATE_LSTM = replace(STACKED_LSTM, family="multi_lstm_model")
 
@@ -113,8 +96,6 @@ TEMPERATURE_LSTM = Settings(
     loss="rmse",
     covariate_size=20.0,
     shuffle=False,
-    min_gain=0.1,
-    enough_steps=2000,
 )
 TEMPERATURE_CNN = replace(TEMPERATURE_LSTM, family="temperature_cnn", neurons=16, f_activation="relu")
 

@@ -48,7 +48,7 @@ class Learner:
         state: Three rows: the weights, and Adam's running means of the gradient and of its square.
         fold: Which of a sample's roles applies to this learner.
         steps: The weight updates so far.
-        losses: The training loss of every epoch so far.
+        history: The training score of every epoch so far.
     """
 
     settings: Settings
@@ -56,7 +56,7 @@ class Learner:
     state: np.ndarray
     fold: int = 0
     steps: int = 0
-    losses: tuple[float, ...] = ()
+    history: tuple[Score, ...] = ()
 
     @classmethod
     def fresh(cls, settings: Settings, n_features: int, fold: int = 0) -> Learner:
@@ -65,11 +65,11 @@ class Learner:
 
     @property
     def epoch(self) -> int:
-        return len(self.losses)
+        return len(self.history)
 
     @property
     def finished(self) -> bool:
-        return self.settings.stops_after(self.losses, self.steps)
+        return self.epoch >= self.settings.epochs
 
     @property
     def feature_sizes(self) -> np.ndarray:
@@ -91,7 +91,7 @@ class Learner:
 
     def after_epoch(self, batches: Score) -> Learner:
         """The learner with one more epoch on its record."""
-        return replace(self, losses=(*self.losses, batches.loss))
+        return replace(self, history=(*self.history, batches))
 
 
 def unpack_steps(x: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,20 +102,25 @@ def unpack_steps(x: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Shard:
-    """Segments whose samples have a label ``y`` and one role code per fold in ``roles``."""
+    """Segments whose samples have one label or several in ``y``, and one role code per fold in ``roles``.
+
+    A learner reads as many leading features as it has, and as many leading labels as it has outputs.
+    """
 
     def __init__(self, segments: pa.Table):
         samples = segments["samples"].combine_chunks()
         steps, self.newest = unpack_steps(segments["x"].combine_chunks(), samples.value_lengths().to_numpy())
         self.steps = steps.astype(np.float32)
-        self.labels = samples.flatten().field("y").to_numpy().astype(np.float32)
+        labels = samples.flatten().field("y")
+        labels = labels.flatten() if pa.types.is_list(labels.type) else labels
+        self.labels = labels.to_numpy().astype(np.float32).reshape(len(self.newest), -1)
         self.roles = samples.flatten().field("roles").flatten().to_numpy().reshape(len(self.labels), -1)
 
     def measure(self, learner: Learner, role: int) -> Score:
         """A learner's score on the samples of one role, without dropout."""
         network = as_network(learner.settings, learner.n_features, learner.state[0])
         stages = network.stages(learner.n_features)
-        steps = network.inputs(self.steps / learner.feature_sizes)
+        steps = network.inputs(self.steps[:, : learner.n_features] / learner.feature_sizes)
         chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
         sums = np.zeros(2)
         for slab in _cut(chosen, SLAB):
@@ -131,7 +136,7 @@ class Shard:
         gradient = np.zeros_like(weights)
         network = as_network(settings, learner.n_features, weights, gradient)
         stages = network.stages(learner.n_features, settings.amnesia, rng)
-        steps = network.inputs(self.steps / learner.feature_sizes)
+        steps = network.inputs(self.steps[:, : learner.n_features] / learner.feature_sizes)
         chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
         if settings.shuffle:
             rng.shuffle(chosen)
@@ -170,9 +175,10 @@ def _cut(indexes: np.ndarray, size: int) -> list[np.ndarray]:
 def _loss_and_slope(loss: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
     """The gradient of the summed loss, that sum, and the absolute errors or wrong classes summed."""
     if loss != "cross_entropy":
-        errors = outputs[0] - labels
-        return 2 * errors[None], float(errors @ errors), float(np.add.reduce(np.abs(errors)))
-    right = labels.astype(np.intp), np.arange(len(labels))
+        errors, share = outputs - labels.T[: len(outputs)], 1 / len(outputs)
+        flat = errors.ravel()
+        return 2 * share * errors, share * float(flat @ flat), share * float(np.add.reduce(np.abs(flat)))
+    right = labels[:, 0].astype(np.intp), np.arange(len(labels))
     shifted = outputs - outputs.max(axis=0)
     shifted -= np.log(np.exp(shifted).sum(axis=0))
     slope = np.exp(shifted)

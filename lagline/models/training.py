@@ -2,10 +2,11 @@
 
 Pooled training deals segments into shards of bounded size, and the shards into waves. All shards of a
 wave run mini-batch Adam from the same weights, and the results are averaged by sample count (McMahan et
-al. 2017). An epoch runs the waves in turn, so that a large input converges within one pass.
+al. 2017). An epoch runs all waves in turn. The numbers of shards and waves follow from the data and the
+settings alone, so results do not depend on the cluster.
 
 A wave is one Spark job however many learners share it, so folds and search candidates cost no further
-passes over the data. Shards are materialized and tasks are deterministic, so a lost executor costs only
+passes over the data. Shards are stored once and tasks are deterministic, so a lost executor costs only
 its running tasks and never changes the result.
 """
 
@@ -15,7 +16,8 @@ import math
 import time
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,33 +33,31 @@ from lagline.models.shard import Learner, Score, Shard
 from lagline.operators.joins import within_broadcast_limit
 from lagline.operators.splits import ROLES, TRAIN, VALIDATION
 from lagline.schemas import LAYERS
-from lagline.session import materialize, materialize_by, spread, task_count
+from lagline.session import materialize_by, spread, task_count
 
-# Shards come in multiples of this, whatever the cluster, so that results do not depend on its size.
+# Shards come in multiples of this, so that they fill the cores of usual machines evenly.
 SHARD_MULTIPLE = 8
-MAX_SHARD_SAMPLES = 50_000
-# Inputs grow by more waves of this size at first, and then by wider ones.
-WAVE_SAMPLES, MAX_WAVES = 350_000, 16
-# Segments this short mix many series into every shard, and make shards of nearly equal size.
-TRAINING_SEGMENT = 48
+# Segments are long beside their overlap, yet short enough to mix many series into every shard.
+TRAINING_SEGMENT = 192
 
 _FAN_IN = 16
 _SUMS = "learner int, shard bigint, sums binary"
 
 
 class Shards(NamedTuple):
-    """Training segments, as tables that each have one partition per shard and ``width`` partitions."""
+    """Stored training segments: a folder for each of ``waves``, with a file for each of its ``width`` shards."""
 
-    waves: list[DataFrame]
+    stored: DataFrame
+    waves: int
     width: int
 
     def where(self, condition: str) -> Shards:
         """The same shards with only some of their segments."""
-        return Shards([wave.where(condition) for wave in self.waves], self.width)
+        return self._replace(stored=self.stored.where(condition))
 
     def segments(self) -> DataFrame:
         """All segments as one table."""
-        return reduce(DataFrame.union, self.waves)
+        return self.stored.drop("wave")
 
 
 class Epoch(NamedTuple):
@@ -80,22 +80,22 @@ def role_codes(*roles: Column) -> Column:
     return F.array(*codes).cast("array<tinyint>")
 
 
-def deal_shards(segments: DataFrame, identity: Sequence[str], n_samples: int, least_samples: int) -> Shards:
-    """Deal segments into waves and shards by a hash of the columns that identify them.
+def deal_shards(
+    segments: DataFrame, keys: Sequence[str], n_samples: int, settings: Settings, least_samples: int
+) -> Shards:
+    """Deal each series' segments round the shards, from one that a hash of its ``keys`` picks, and store them.
 
-    Within a shard, segments are in the order of ``identity``. Small inputs get fewer shards, so that
-    each has about ``least_samples``, but never a single one.
+    Within a shard, segments are in the order of ``segment_no`` and ``keys``. A small input is not cut into
+    shards of fewer than about ``least_samples``, except that there are always two.
     """
-    n_waves = min(max(math.ceil(n_samples / WAVE_SAMPLES), 1), MAX_WAVES)
-    width = SHARD_MULTIPLE * math.ceil(n_samples / (n_waves * SHARD_MULTIPLE * MAX_SHARD_SAMPLES))
-    width = max(2, min(width, math.ceil(n_samples / min(least_samples, MAX_SHARD_SAMPLES))))
-    dealt = segments.withColumn("shard", F.pmod(F.xxhash64(*identity), n_waves * width).cast("int"))
-    waves = [dealt]
-    if n_waves > 1:
-        staged = materialize_by(dealt.withColumn("wave", F.expr(f"shard div {width}")), "wave")
-        waves = [staged.where(f"wave = {number}").drop("wave") for number in range(n_waves)]
-    placed = (wave.repartitionById(width, F.col("shard") % width).sortWithinPartitions(*identity) for wave in waves)
-    return Shards([materialize(wave) for wave in placed], width)
+    n_shards = SHARD_MULTIPLE * math.ceil(n_samples / (SHARD_MULTIPLE * settings.shard_samples))
+    n_shards = max(2, min(n_shards, math.ceil(n_samples / min(least_samples, settings.shard_samples))))
+    waves = math.ceil(n_shards / settings.shards_per_wave)
+    width = math.ceil(n_shards / waves)
+    shard = (F.pmod(F.xxhash64(*keys), n_shards) + F.col("segment_no")) % n_shards
+    dealt = segments.withColumn("shard", shard.cast("int")).withColumn("wave", F.expr(f"shard div {width}"))
+    placed = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("wave", "segment_no", *keys)
+    return Shards(materialize_by(placed, "wave"), waves, width)
 
 
 def fit(shards: Shards, learners: Mapping[Hashable, Learner], measure: Sequence[str] = ()) -> Iterator[Epoch]:
@@ -126,7 +126,8 @@ def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> lis
     """Per learner: itself after one pass, with its training score and the scores by role of its old weights."""
     head = len(Score._fields) * (1 + len(roles))
     moving, scores = list(learners), np.zeros((len(learners), head))
-    for wave in shards.waves:
+    for wave_no in range(shards.waves):
+        wave = shards.stored.where(f"wave = {wave_no}")
         shared = wave.sparkSession.sparkContext.broadcast(cloudpickle.dumps((learners, moving)))
         sums = wave.select("shard", "x", "samples").mapInArrow(partial(_run_shard, shared, roles), _SUMS)
         for number, total in _added_up(sums, shards.width).items():
@@ -140,17 +141,23 @@ def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> lis
 
 
 def _run_shard(learners: Broadcast, roles: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per learner: its training score, its score per role, then its new step count and state times samples."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    shard, shard_no = Shard(pa.Table.from_batches(batches)), batches[0]["shard"][0].as_py()
-    for number, (measured, moving) in enumerate(zip(*cloudpickle.loads(learners.value))):
-        parts = [Score(), *(shard.measure(measured, role) for role in roles)]
-        if not measured.finished:
-            moved, parts[0] = shard.train(moving, ROLES.index(TRAIN), shard_no)
-            parts.append(np.append(float(moved.steps), moved.state) * parts[0].n)
-        yield _sums_row(number, shard_no, np.concatenate(parts, dtype=np.float64))
+    """Per shard and learner: its training score, its score per role, then its step count and state times samples."""
+    pairs = list(zip(*cloudpickle.loads(learners.value)))
+    for shard_no, pieces in groupby(_cut_at_shards(batches), lambda piece: piece["shard"][0].as_py()):
+        shard = Shard(pa.Table.from_batches(pieces))
+        for number, (measured, moving) in enumerate(pairs):
+            parts = [Score(), *(shard.measure(measured, role) for role in roles)]
+            if not measured.finished:
+                moved, parts[0] = shard.train(moving, ROLES.index(TRAIN), shard_no)
+                parts.append(np.append(float(moved.steps), moved.state) * parts[0].n)
+            yield _sums_row(number, shard_no, np.concatenate(parts, dtype=np.float64))
+
+
+def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where there are more shards than cores, a task reads the files of several one after the other."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(changes.tolist()))
 
 
 def _added_up(sums: DataFrame, n_shards: int) -> dict[int, np.ndarray]:

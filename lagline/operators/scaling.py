@@ -7,7 +7,7 @@ target range ``lo`` to ``hi``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def bound_names(*columns: str) -> list[str]:
     return [f"{column}_{how}" for column in columns for how in ("min", "max")]
 
 
+def bound_aggregates(*columns: str) -> list[Column]:
+    """The aggregates that fit these columns' scalers, under the names of :func:`bound_names`."""
+    return [F.expr(f"{how}(`{column}`) AS `{column}_{how}`") for column in columns for how in ("min", "max")]
+
+
 def with_bounds(df: DataFrame, series: Series, columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
     """Fit scalers on the rows where ``fit_on`` holds, and put them beside all rows of each series."""
     totals = {}
@@ -54,27 +59,15 @@ def scaler_table(df: DataFrame, keys: Sequence[str], columns: Sequence[str], to:
 
 def minmax_fit(df: DataFrame, keys: Sequence[str], columns: Sequence[str], to: tuple = UNIT_RANGE) -> DataFrame:
     """A scaler table fitted on all rows of ``df``."""
-    bounds = [F.expr(f"{how}(`{column}`) AS `{column}_{how}`") for column in columns for how in ("min", "max")]
-    return scaler_table(df.groupBy(*keys).agg(*bounds), keys, columns, to)
+    return scaler_table(df.groupBy(*keys).agg(*bound_aggregates(*columns)), keys, columns, to)
 
 
 def minmax_apply(df: DataFrame, scalers: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Scale ``column`` of new rows by a scaler table. Series without a scaler are dropped."""
-    return _converted(df, scalers, keys, column, column, minmax_scale)
-
-
-def minmax_invert(df: DataFrame, scalers: DataFrame, keys: Sequence[str], column: str, like: str) -> DataFrame:
-    """Return the scaled ``column`` to the units of the column ``like``, by a scaler table."""
-    return _converted(df, scalers, keys, column, like, minmax_unscale)
-
-
-def _converted(
-    df: DataFrame, scalers: DataFrame, keys: Sequence[str], column: str, like: str, convert: Callable
-) -> DataFrame:
-    chosen = scalers.where(F.col("column_name") == like).selectExpr(
+    chosen = scalers.where(F.col("column_name") == column).selectExpr(
         *keys, "data_min AS _min", "data_max AS _max", "lo AS _lo", "hi AS _hi"
     )
-    value = convert(F.col(column), F.col("_min"), F.col("_max"), (F.col("_lo"), F.col("_hi")))
+    value = minmax_scale(F.col(column), F.col("_min"), F.col("_max"), (F.col("_lo"), F.col("_hi")))
     return attach_stats(df, chosen, keys).withColumn(column, value).select(*df.columns)
 
 

@@ -43,7 +43,7 @@ def train_classifier(
     ids, n = materialize_counting(images.select("sample_id"), F.lit(1))
     key, n_test = random_key("sample_id", SPLIT_SEED), held_out_size(n)
     held_out = among_lowest(ids, key, n_test + _validation_size(n - n_test))
-    shards = _shards(images, F.when(among_lowest(ids, key, n_test), TEST).when(held_out, VALIDATION), n)
+    shards = _shards(images, F.when(among_lowest(ids, key, n_test), TEST).when(held_out, VALIDATION), n, settings)
 
     store, best_loss, reports = ModelStore(spark, f"{folder}/store"), math.inf, []
     for report in _fit(shards, settings):
@@ -66,18 +66,18 @@ def classifier_epoch_history(spark: SparkSession, data_dir: str, settings: Setti
     images = labelled_images(spark, data_dir)
     ids, n = materialize_counting(images.select("sample_id"), F.lit(1))
     trains = among_lowest(ids, F.col("sample_id"), n - _validation_size(n))
-    return _history(spark, _fit(_shards(images, F.when(~trains, VALIDATION), n), settings))
+    return _history(spark, _fit(_shards(images, F.when(~trains, VALIDATION), n, settings), settings))
 
 
 def _validation_size(n: int) -> int:
     return min(MAX_VALIDATION_SAMPLES, n // 10)
 
 
-def _shards(images: DataFrame, held_out_as: Column, n: int) -> Shards:
+def _shards(images: DataFrame, held_out_as: Column, n: int, settings: Settings) -> Shards:
     """Shards of all images. Those that ``held_out_as`` gives no role train."""
     split = images.withColumn("split", held_out_as.otherwise(TRAIN))
     packed = image_segments(split, F.col("class_label").alias("y"), role_codes(F.col("split")).alias("roles"))
-    return deal_shards(packed, ["sample_id"], n, _LEAST_SHARD_SAMPLES)
+    return deal_shards(packed.withColumn("segment_no", F.lit(0)), ["sample_id"], n, settings, _LEAST_SHARD_SAMPLES)
 
 
 def _fit(shards: Shards, settings: Settings) -> Iterator[Epoch]:

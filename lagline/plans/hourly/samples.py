@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.arrays import subsequences
 from lagline.functions.times import Grain
-from lagline.operators.ordering import Series, with_positions
+from lagline.operators.joins import attach_stats, join_on
+from lagline.operators.ordering import Series, Total, tail_rows, with_positions, with_totals
 from lagline.operators.resample import calendar, calendar_join, time_bounds
-from lagline.operators.scaling import minmax_apply, minmax_fit, scaled, scaler_table, with_bounds
+from lagline.operators.scaling import bound_aggregates, minmax_apply, minmax_fit, scaled, scaler_table, with_bounds
 from lagline.operators.splits import TEST, TRAIN, append_series, holdout_split, with_folds
 from lagline.operators.windows import sliding_windows
 from lagline.plans import job
 from lagline.schemas import INCIDENT_MEASURES, TABLES
 from lagline.session import concurrently, materialize, output_folder
-from lagline.sources.csv_files import csv_scan, csv_sink
+from lagline.sources.csv_files import csv_sink, read_back
 from lagline.sources.tables import read_table, write_table
 
 HELD_OUT_HOURS = 50
@@ -40,12 +42,45 @@ def split_hours(hours: DataFrame, series: Series = HOURLY) -> DataFrame:
     return with_positions(hours, series).withColumn("split", holdout_split(HELD_OUT_HOURS))
 
 
-def with_training_bounds(
-    hours: DataFrame, columns: Sequence[str], least_training_rows: int, series: Series = HOURLY
-) -> DataFrame:
-    """Split the series that are long enough, and put scalers fitted on their training rows beside all rows."""
-    fitted = with_bounds(split_hours(hours, series), series, columns, fit_on=F.col("split") == TRAIN)
-    return fitted.where(f"length >= {HELD_OUT_HOURS + least_training_rows}")
+def recent_hours(hours: DataFrame, lookback: int, series: Series = HOURLY) -> DataFrame:
+    """Each series' held-out hours and up to ``lookback`` before them, picked before the shuffle.
+
+    ``pos`` counts from the first of these rows, and the held-out ones begin at ``first_test``.
+    """
+    recent = split_hours(tail_rows(hours, series, lookback + HELD_OUT_HOURS), replace(series, bounded=True))
+    return recent.withColumn("first_test", F.col("length") - HELD_OUT_HOURS)
+
+
+@dataclass(frozen=True)
+class HourlySets:
+    """Hourly series divided for a forecaster: all ``training`` hours, and the rows of :func:`recent_hours`."""
+
+    training: DataFrame
+    recent: DataFrame
+    series: Series
+
+    @classmethod
+    def hold_out(cls, hours: DataFrame, lookback: int, series: Series = HOURLY) -> HourlySets:
+        """Hold out each series' last hours. The training hours are found by a filter, and are not sorted."""
+        recent = materialize(recent_hours(hours, lookback, series))
+        cuts = recent.where(F.col("split") == TEST).groupBy(*series.keys).agg(F.min("hour_start").alias("cut"))
+        return cls(attach_stats(hours, cuts, series.keys).where("hour_start < cut").drop("cut"), recent, series)
+
+    @classmethod
+    def given(cls, training: DataFrame, test: DataFrame, lookback: int, series: Series = HOURLY) -> HourlySets:
+        """Sets that are already apart. The test hours follow the training hours, and there may be any number."""
+        recent = with_positions(append_series(materialize(tail_rows(training, series, lookback)), test), series)
+        first_test = Total("sum", F.when(F.col("split") == TRAIN, 1))
+        return cls(training, with_totals(materialize(recent), series, first_test=first_test), series)
+
+    def fitted(self, columns: Sequence[str]) -> DataFrame:
+        """Per series with training hours, their number ``n_train``, their ``mean_count`` and the columns' scalers."""
+        sizes = F.count("*").alias("n_train"), F.avg(COUNT).alias("mean_count")
+        return self.training.groupBy(*self.series.keys).agg(*sizes, *bound_aggregates(*columns))
+
+    def recent_with(self, fitted: DataFrame) -> DataFrame:
+        """The recent rows beside their series' row of ``fitted``."""
+        return join_on(self.recent, fitted, self.series.keys, null_keys=self.series.null_keys)
 
 
 def write_sets(rows: DataFrame, key: str, folder: str) -> list[str]:
@@ -64,7 +99,7 @@ def series_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "series_csv_export")
     rows = materialize(split_hours(read_table(spark, data_dir, "hourly_counts")).drop("pos", "length"))
     paths = write_sets(rows, "series_id", folder)
-    both = append_series(*(csv_scan(spark, path, TABLES["hourly_counts"], Grain.HOUR) for path in paths))
+    both = append_series(*(read_back(spark, path, TABLES["hourly_counts"], Grain.HOUR) for path in paths))
     return with_positions(both, HOURLY).selectExpr(
         "series_id", "hour_start", "pos", "split", f"bigint({COUNT}) AS {COUNT}", *INCIDENT_MEASURES
     )
@@ -83,7 +118,8 @@ def filled_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale counts and lengths by each series' training hours. Writes the fitted ``scalers``."""
     folder = output_folder(spark, output_dir, "minmax_scale_series")
-    rows = materialize(with_training_bounds(read_hours(spark, data_dir, COUNT, LENGTH), [COUNT, LENGTH], 1))
+    rows = split_hours(read_hours(spark, data_dir, COUNT, LENGTH)).where(f"length > {HELD_OUT_HOURS}")
+    rows = with_bounds(materialize(rows), HOURLY, [COUNT, LENGTH], fit_on=F.col("split") == TRAIN)
     write_table(scaler_table(rows, HOURLY.keys, [COUNT, LENGTH]), folder, "scalers")
     results = []
     for name, column in (("count", COUNT), ("length", LENGTH)):
@@ -95,9 +131,9 @@ def minmax_scale_series(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def scaler_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each series' held-out counts leave the range 0..1 of the scaler fitted on its training hours."""
-    rows = split_hours(read_hours(spark, data_dir, COUNT))
-    scalers = minmax_fit(rows.where(F.col("split") == TRAIN), HOURLY.keys, [COUNT])
-    held_out = minmax_apply(rows.where(F.col("split") == TEST), scalers, HOURLY.keys, COUNT)
+    sets = HourlySets.hold_out(read_hours(spark, data_dir, COUNT), 0)
+    scalers = minmax_fit(sets.training, HOURLY.keys, [COUNT])
+    held_out = minmax_apply(sets.recent.where(F.col("split") == TEST), scalers, HOURLY.keys, COUNT)
     return held_out.groupBy("series_id").agg(
         F.count_if(F.col(COUNT) < 0).alias("n_below"),
         F.count_if(F.col(COUNT) > 1).alias("n_above"),
@@ -109,8 +145,8 @@ def scaler_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def lag_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -> DataFrame:
     """Turn each training series into scaled samples: past counts ``x`` and the count ``y`` that follows."""
-    rows = with_training_bounds(read_hours(spark, data_dir, COUNT), [COUNT], steps)
-    training = rows.where(F.col("split") == TRAIN).withColumn("y", scaled(COUNT))
+    rows = split_hours(read_hours(spark, data_dir, COUNT)).where(F.col("split") == TRAIN).drop("split", "length")
+    training = with_bounds(materialize(rows), HOURLY, [COUNT]).withColumn("y", scaled(COUNT))
     windows = sliding_windows(training, HOURLY.keys, F.col("y"), steps, labels=["hour_start", "y"])
     return windows.select("series_id", "hour_start", "pos", "x", "y")
 
@@ -126,8 +162,8 @@ def subsequence_windows(
 @job
 def holdout_windows(spark: SparkSession, data_dir: str, steps: int = WINDOW_HOURS) -> DataFrame:
     """Build the model input of every held-out hour, reaching back into the end of the training rows."""
-    rows = with_training_bounds(read_hours(spark, data_dir, COUNT), [COUNT], steps)
-    start = F.col("length") - HELD_OUT_HOURS
+    sets, start = HourlySets.hold_out(read_hours(spark, data_dir, COUNT), steps), F.col("first_test")
+    rows = sets.recent_with(sets.fitted([COUNT])).where(start >= steps)
     rows = rows.withColumns({"test_pos": (F.col("pos") - start).cast("int"), "actual": F.col(COUNT)})
     labels = ["hour_start", "test_pos", "actual"]
     windows = sliding_windows(rows, HOURLY.keys, scaled(COUNT), steps, start=start, labels=labels)

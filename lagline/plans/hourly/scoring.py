@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from lagline.models.networks import HOURLY_FAMILIES, Network
 from lagline.models.scoring import by_step, newest_network, predict, with_every_network
 from lagline.models.settings import STACKED_LSTM, Settings
 from lagline.operators.metrics import rank_by_rmse, regression_metrics
-from lagline.operators.ordering import Series, with_positions
+from lagline.operators.ordering import Series, tail_rows, with_positions
 from lagline.operators.resample import regular_series
-from lagline.operators.scaling import bound_names, scaled, unscaled, with_bounds
+from lagline.operators.scaling import bound_aggregates, bound_names, scaled, unscaled, with_stored_bounds
 from lagline.operators.windows import final_segments, segments
 from lagline.plans import job
-from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, LENGTH, read_hours, with_training_bounds
+from lagline.plans.hourly.samples import COUNT, HOURLY, LENGTH, HourlySets, read_hours, recent_hours
 from lagline.plans.incidents.series import HOURLY_NAMES
 from lagline.schemas import RUN_SETTINGS
 from lagline.session import materialize
@@ -37,19 +38,19 @@ def features_of(families: Iterable[str]) -> list[str]:
 def forecast_held_out(rows: DataFrame, networks: Mapping[int, Network], series: Series = HOURLY) -> DataFrame:
     """One-step forecasts of every test hour by every network that has enough training rows for a window.
 
-    ``rows`` are split and have scalers beside them. Windows hold actual values, never earlier forecasts.
+    ``rows`` are recent hours with scalers beside them. Windows hold actual values, never earlier forecasts.
     """
     features = features_of(network.family for network in networks.values())
     obs = {model_id: network.obs for model_id, network in networks.items()}
-    n_train = F.col("length") - HELD_OUT_HOURS
+    n_train = F.col("first_test")
     packed = segments(
         rows,
         series.keys,
         F.array(*map(scaled, features)),
-        F.least(n_train, F.lit(max(obs.values(), default=1))),
+        F.least(n_train, F.lit(_longest_window(networks))),
         start=n_train,
         labels=["hour_start", COUNT],
-        constants=["length", *bound_names(COUNT)],
+        constants=["first_test", *bound_names(COUNT)],
     )
     listed = ", ".join(f"({model_id}L, {steps})" for model_id, steps in obs.items())
     by_model = packed.selectExpr("*", f"inline(cast(array({listed}) AS array<struct<model_id: bigint, obs: int>>))")
@@ -62,15 +63,24 @@ def forecast_held_out(rows: DataFrame, networks: Mapping[int, Network], series:
     )
 
 
+def forecast_from_store(recent: DataFrame, store: ModelStore, name: str, series: Series = HOURLY) -> DataFrame:
+    """Like :func:`forecast_held_out`, with the model and the scalers that are stored under a run name."""
+    return _with_own_scalers(recent, newest_network(store.load(name)), store, name, series)
+
+
 @job
 def score_saved_run(
     spark: SparkSession, data_dir: str, settings: Settings = REPLAYED_RUN, store_dir: str | None = None
 ) -> DataFrame:
     """Find the newest stored model with a family and eight settings, and replay it on every series.
 
-    Models come from the table ``saved_models``, or with ``store_dir`` from the store of a training job.
+    A model of the table ``saved_models`` has no scalers, so they are fitted on each series' training hours.
+    With ``store_dir``, the model and its scalers come from the store of a training job.
     """
-    return _replay(spark, data_dir, store_dir, **{name: getattr(settings, name) for name in ("family", *RUN_SETTINGS)})
+    if store_dir:
+        recent = recent_hours(read_hours(spark, data_dir, *features_of([settings.family])), settings.obs)
+        return forecast_from_store(recent, ModelStore(spark, store_dir), settings.run_name)
+    return _replay(spark, data_dir, **{name: getattr(settings, name) for name in ("family", *RUN_SETTINGS)})
 
 
 @job
@@ -95,12 +105,24 @@ def score_saved_covariate(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replay every stored hourly model on the same held-out hours, and rank them for each series.
 
-    Models come from the table ``saved_models``, or with ``store_dir`` from the store of a training job.
+    Models come from the table ``saved_models``, or with ``store_dir`` from the store of a training job, where
+    each has its own scalers.
     """
-    models = _stored_models(spark, data_dir, store_dir).where(F.col("family").isin(*HOURLY_FAMILIES))
-    rows = with_training_bounds(read_hours(spark, data_dir, COUNT, LENGTH), [COUNT, LENGTH], 1)
+    store = ModelStore(spark, store_dir) if store_dir else None
+    models = store.load() if store else read_table(spark, data_dir, "saved_models")
+    models = models.where(F.col("family").isin(*HOURLY_FAMILIES))
+    hours, lookback = read_hours(spark, data_dir, COUNT, LENGTH), models.agg(F.max("obs")).first()[0] or 1
+    sets = HourlySets.hold_out(hours, lookback)
+
+    def forecasts(networks: Mapping[int, Network]) -> DataFrame:
+        if not (store and networks):
+            return forecast_held_out(sets.recent_with(sets.fitted([COUNT, LENGTH])), networks)
+        names = models.where(F.col("model_id").isin(*networks)).select("model_id", "run_name").collect()
+        each = (_with_own_scalers(sets.recent, {number: networks[number]}, store, name) for number, name in names)
+        return reduce(DataFrame.union, each)
+
     by = ["series_id", "model_id"]
-    errors = with_every_network(models, lambda networks: regression_metrics(forecast_held_out(rows, networks), by))
+    errors = with_every_network(models, lambda networks: regression_metrics(forecasts(networks), by))
     ranked = rank_by_rmse(errors, HOURLY.keys, "model_rank")
     named = ranked.join(models.select("model_id", "family"), "model_id")
     return named.select("series_id", "model_id", "family", "rmse", "mae", "model_rank")
@@ -112,8 +134,8 @@ def incidents_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = newest_network(read_table(spark, data_dir, "saved_models"), family="lstm_model")
     reports = read_distinct(spark, data_dir, "incidents", "city_name")
     hours = regular_series(reports, ["city_name"], "incident_date", Grain.HOUR, []).withColumnsRenamed(HOURLY_NAMES)
-    rows = with_training_bounds(materialize(hours), [COUNT], 1, HOURLY_BY_CITY)
-    return forecast_held_out(rows, networks, HOURLY_BY_CITY).drop("model_id")
+    sets = HourlySets.hold_out(materialize(hours), _longest_window(networks), HOURLY_BY_CITY)
+    return forecast_held_out(sets.recent_with(sets.fitted([COUNT])), networks, HOURLY_BY_CITY).drop("model_id")
 
 
 @job
@@ -125,8 +147,10 @@ def recursive_hourly_forecast(
     Nothing is held out, so series are scaled by all their rows.
     """
     networks = newest_network(read_table(spark, data_dir, "saved_models"), family=family)
-    features, obs = features_of([family]), max((network.obs for network in networks.values()), default=1)
-    rows = with_bounds(with_positions(read_hours(spark, data_dir, *features), HOURLY), HOURLY, features)
+    features, obs = features_of([family]), _longest_window(networks)
+    hours = read_hours(spark, data_dir, *features)
+    latest = with_positions(tail_rows(hours, HOURLY, obs), replace(HOURLY, bounded=True))
+    rows = latest.join(hours.groupBy("series_id").agg(*bound_aggregates(*features)), "series_id")
     step = F.array(*map(scaled, features))
     windows = final_segments(rows, HOURLY.keys, step, obs, time="hour_start", constants=bound_names(COUNT))
     return by_step(predict(windows, networks, horizon)).select(
@@ -137,11 +161,23 @@ def recursive_hourly_forecast(
     )
 
 
-def _stored_models(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
-    return ModelStore(spark, store_dir).load() if store_dir else read_table(spark, data_dir, "saved_models")
+def _longest_window(networks: Mapping[int, Network]) -> int:
+    return max((network.obs for network in networks.values()), default=1)
+
+
+def _with_own_scalers(
+    recent: DataFrame, networks: Mapping[int, Network], store: ModelStore, name: str, series: Series = HOURLY
+) -> DataFrame:
+    features = features_of(network.family for network in networks.values())
+    if networks:
+        rows = with_stored_bounds(recent, store.load_scalers(name), series.keys, features)
+    else:
+        rows = recent.limit(0).withColumns(dict.fromkeys(bound_names(COUNT), F.lit(0.0)))
+    return forecast_held_out(rows, networks, series)
 
 
-def _replay(spark: SparkSession, data_dir: str, store_dir: str | None = None, **wanted: object) -> DataFrame:
-    networks = newest_network(_stored_models(spark, data_dir, store_dir), **wanted)
+def _replay(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
+    networks = newest_network(read_table(spark, data_dir, "saved_models"), **wanted)
     features = features_of([wanted["family"]])
-    return forecast_held_out(with_training_bounds(read_hours(spark, data_dir, *features), features, 1), networks)
+    sets = HourlySets.hold_out(read_hours(spark, data_dir, *features), _longest_window(networks))
+    return forecast_held_out(sets.recent_with(sets.fitted(features)), networks)

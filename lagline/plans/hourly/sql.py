@@ -78,3 +78,8 @@ SCALER_DRIFT_REPORT = f"""
     SELECT series_id, count(*) FILTER (count_scaled < 0) AS n_below, count(*) FILTER (count_scaled > 1) AS n_above,
         min(count_scaled) AS scaled_min, max(count_scaled) AS scaled_max
     FROM {_SCALED} WHERE split = 'test' GROUP BY series_id"""
+
+HOURLY_TRACES = f"""
+    SELECT series_id, hour_start, unnest(['raw', 'log2']) AS transform, pos,
+        unnest([n_incidents, log2(n_incidents + 1)]) AS reading
+    FROM {SPLIT_HOURS} WHERE split = 'train'"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,18 @@ from lagline.sources.tables import write_table
 BY_TRANSFORM = replace(HOURLY, keys=("series_id", "transform"))
 
 
+def unit_root_tests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The augmented Dickey-Fuller test of each positioned series of counts, raw and as log2(count + 1)."""
+    return adf_test(_transformed(rows), [*keys, "transform"], "y")
+
+
+@job
+def hourly_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the data behind line charts of each training series, raw and as log2(count + 1)."""
+    readings = _transformed(_training_series(spark, data_dir).where("pos < length"))
+    return readings.selectExpr("series_id", "hour_start", "transform", "pos", "y AS reading")
+
+
 @job
 def split_half_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each training series for drift by comparing the mean and variance of its two halves."""
@@ -28,7 +41,7 @@ def split_half_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def count_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Give histograms of each training series' hourly counts, raw and as log2(count + 1)."""
-    return _histograms(_training_series(spark, data_dir), bins)
+    return _histograms(materialize(_training_series(spark, data_dir)), bins)
 
 
 @job
@@ -41,7 +54,7 @@ def stationarity_report(spark: SparkSession, data_dir: str, output_dir: str | No
     rows = materialize(_training_series(spark, data_dir))
     write_table(_halves(rows), folder, "half_moments")
     write_table(_histograms(rows, 10), folder, "histograms")
-    return adf_test(_transformed(rows), BY_TRANSFORM.keys, "y")
+    return unit_root_tests(rows, HOURLY.keys)
 
 
 def _training_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +64,7 @@ def _training_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transformed(rows: DataFrame) -> DataFrame:
-    count = F.col(COUNT)
+    count = F.col(COUNT).cast("double")
     transforms = F.stack(F.lit(2), F.lit("raw"), count, F.lit("log2"), log2_transform(count, offset=1))
     return rows.select("*", transforms.alias("transform", "y"))
 

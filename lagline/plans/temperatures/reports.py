@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lagline.operators.cleaning import count_copies, repeated_rows, without_nan
 from lagline.operators.ordering import Series, in_slice
@@ -16,6 +17,7 @@ from lagline.plans import job
 from lagline.plans.temperatures.samples import MONTHLY, TARGET, complete_months, read_months
 from lagline.schemas import TEMPERATURE_MEASURES
 from lagline.session import concurrently, materialize, output_folder
+from lagline.sources.csv_files import series_scan
 from lagline.sources.tables import read_distinct, read_table, write_table, write_tables
 
 DECADE_MONTHS = 120
@@ -60,6 +62,29 @@ def temperature_trend_report(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+@job
+def temperature_seasonality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell whether each zone's seasons have weakened as it warmed: the trends of its yearly mean and swing.
+
+    Only years with an average for all twelve months count. Their ``level`` and ``swing`` are written as ``years``.
+    """
+    months = read_distinct(spark, data_dir, "temperatures", TARGET)
+    complete = F.count(TARGET) == 12
+    years = months.groupBy("zone_id", F.year("dt").alias("year")).agg(
+        F.when(complete, F.avg(TARGET)).alias("level"), F.when(complete, F.max(TARGET) - F.min(TARGET)).alias("swing")
+    )
+    years = materialize(years)
+    write_table(years.dropna(), output_folder(spark, output_dir, "temperature_seasonality_report"), "years")
+    counted = F.when(F.col("level").isNotNull(), F.col("year"))
+    return years.groupBy("zone_id").agg(
+        F.count("level").alias("n_years"),
+        F.min(counted).alias("first_year"),
+        F.max(counted).alias("last_year"),
+        F.avg("swing").alias("mean_swing"),
+        *((10 * F.regr_slope(name, "year")).alias(f"{name}_per_decade") for name in ("level", "swing")),
+    )
+
+
 @job
 def repeated_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that repeat all measures of an earlier row of their zone, whatever their date."""
@@ -108,6 +133,15 @@ def temperature_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return adf_test(months, MONTHLY.keys, TARGET)
 
 
+@job
+def series_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every numeric column of the CSV files in ``data_dir``, whose first column dates the rows."""
+    table, series = series_scan(spark, data_dir)
+    measures = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    readings = table.withColumns({name: F.col(name).cast("double") for name in measures})
+    return describe_columns(readings, series, measures).select("measure", "n", "n_missing", *SUMMARY_COLUMNS)
+
+
 def _described(months: DataFrame) -> DataFrame:
     described = describe_columns(months, MONTHLY, TEMPERATURE_MEASURES)
     return described.withColumn("n_rows", F.expr("n + n_missing"))

@@ -77,3 +77,13 @@ TEMPERATURE_SUMMARY = f"""
     SELECT measure, n, n_rows - n AS n_missing, mean, std, min_value, q1, median, q3, max_value,
         whisker_low, whisker_high, n_outliers
     FROM {described(unpivoted(_MONTHS, "zone_id", TEMPERATURE_MEASURES), "measure")}"""
+
+TEMPERATURE_SEASONALITY_REPORT = f"""
+    WITH years AS (
+        SELECT zone_id, year(dt)::INT AS year, avg(land_average_temperature) AS level,
+            max(land_average_temperature) - min(land_average_temperature) AS swing
+        FROM {_MONTHS} GROUP BY ALL HAVING count(land_average_temperature) = 12)
+    SELECT zone_id, count(year) AS n_years, min(year) AS first_year, max(year) AS last_year, avg(swing) AS mean_swing,
+        if(count(year) > 1, 10 * regr_slope(level, year), NULL) AS level_per_decade,
+        if(count(year) > 1, 10 * regr_slope(swing, year), NULL) AS swing_per_decade
+    FROM (SELECT DISTINCT zone_id FROM temperatures) LEFT JOIN years USING (zone_id) GROUP BY zone_id"""

@@ -19,7 +19,7 @@ _STORED = f"{TABLES['saved_models']}, settings string"
 
 
 class ModelStore:
-    """Models under ``<path>/models`` and their scalers under ``<path>/scalers``, found by run name."""
+    """The folders ``models``, ``scalers`` and ``history`` under a path, with what belongs to each run name."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -45,6 +45,10 @@ class ModelStore:
         stored = stored.select(*_COLUMNS, F.concat_ws("/", "family", "settings").alias("run_name"))
         return stored if name is None else stored.where(F.col("run_name") == name)
 
+    def newest_run(self, family: str) -> str | None:
+        """The name of the family's model with the highest ``model_id``, if it has any."""
+        return self.load().where(F.col("family") == family).agg(F.max_by("run_name", "model_id")).first()[0]
+
     def save_scalers(self, name: str, scalers: DataFrame) -> None:
         """Store the scaler table that belongs to a model."""
         write_table(scalers, f"{self.path}/scalers", quote(name, safe=""))
@@ -52,3 +56,11 @@ class ModelStore:
     def load_scalers(self, name: str) -> DataFrame:
         """The scaler table that belongs to a model."""
         return self.spark.read.parquet(f"{self.path}/scalers/{quote(name, safe='')}")
+
+    def save_history(self, name: str, history: DataFrame) -> None:
+        """Store the record of the epochs that made a model."""
+        write_table(history, f"{self.path}/history", quote(name, safe=""))
+
+    def load_history(self, name: str) -> DataFrame:
+        """The record of the epochs that made a model."""
+        return self.spark.read.parquet(f"{self.path}/history/{quote(name, safe='')}")

@@ -63,7 +63,6 @@ def test_decimals_are_spelled_without_exponents(applied):
 
 
 def test_window_expressions(applied):
-    assert applied(lambda x: arrays.slide_window(x, F.lit(9)), "array<int>", [[1, 2, 3]]) == [[2, 3, 9]]
     assert applied(lambda x: arrays.subsequences(x, 4, 2), "array<int>", [[1, 2, 3, 4]]) == [[[1, 2], [3, 4]]]
     with pytest.raises(ValueError, match="equal pieces"):
         arrays.subsequences("x", 5, 2)

@@ -48,11 +48,13 @@ STATED = {
     hourly.holdout_windows: hourly_sql.HOLDOUT_WINDOWS,
     hourly.expanding_folds: hourly_sql.EXPANDING_FOLDS,
     stationarity.split_half_moments: hourly_sql.SPLIT_HALF_MOMENTS,
+    stationarity.hourly_traces: hourly_sql.HOURLY_TRACES,
     stationarity.count_histogram: hourly_sql.COUNT_HISTOGRAM,
     temperature_files.temperature_csv_load: temperature_sql.TEMPERATURE_CSV_LOAD,
     temperature_files.temperature_revision_merge: temperature_sql.TEMPERATURE_REVISION_MERGE,
     reports.temperature_quality_report: temperature_sql.TEMPERATURE_QUALITY_REPORT,
     reports.temperature_trend_report: temperature_sql.TEMPERATURE_TREND_REPORT,
+    reports.temperature_seasonality_report: temperature_sql.TEMPERATURE_SEASONALITY_REPORT,
     reports.repeated_temperature_rows: temperature_sql.REPEATED_TEMPERATURE_ROWS,
     reports.temperature_box_stats: temperature_sql.TEMPERATURE_BOX_STATS,
     reports.temperature_traces: temperature_sql.TEMPERATURE_TRACES,

@@ -8,7 +8,7 @@ import pytest
 
 from lagline.models import settings as presets
 from lagline.models.networks import as_network, forward, initial_weights
-from lagline.models.shard import Learner, Shard
+from lagline.models.shard import Learner, Score, Shard
 from tests import plain
 
 FAMILIES = [
@@ -101,16 +101,12 @@ def test_an_epoch_is_textbook_adam_on_the_stated_loss(loss):
     np.testing.assert_allclose(trained.state[0], weights, atol=1e-6)
 
 
-def test_training_stops_on_epochs_steps_or_a_plateau():
-    settings = replace(presets.STACKED_LSTM, epochs=8, min_gain=0.1, enough_steps=50)
-    falling = [1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]
-    assert not settings.stops_after(falling[:7], steps=49)
-    assert settings.stops_after(falling, steps=49)
-    assert not settings.stops_after([], steps=0)
-    assert settings.stops_after(falling[:1], steps=50)
-    assert not settings.stops_after([1.0] * 4, steps=4)
-    assert settings.stops_after([1.0, 0.8, 0.5, 0.49, 0.46], steps=5)
-    assert not settings.for_exactly(8).stops_after([1.0] * 7, steps=500)
+def test_training_ends_after_its_epochs_whatever_its_loss_and_steps():
+    learner = replace(Learner.fresh(presets.CNN_LSTM, 1), steps=10**9)
+    for _ in range(10):
+        assert not learner.finished
+        learner = learner.after_epoch(Score(1, 1.0, 1.0))
+    assert learner.finished
 
 
 def test_run_names_spell_the_dropout_rate_as_a_plain_decimal():

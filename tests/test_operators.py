@@ -167,7 +167,8 @@ def test_stored_scalers_scale_new_rows_and_undo_that(spark):
     new = [(None, 25.0), ("flat", 4.0), ("flat", 6.0)]
     scaled = scaling.minmax_apply(small_table(spark, [*new, ("unknown", 1.0)], schema), scalers, ["key"], "v")
     assert_same_rows(scaled, [(None, 2.0), ("flat", -1.0), ("flat", 3.0)])
-    assert_same_rows(scaling.minmax_invert(scaled, scalers, ["key"], "v", like="v"), new)
+    beside = scaling.with_stored_bounds(scaled, scalers, ["key"], ["v"])
+    assert_same_rows(beside.select("key", scaling.unscaled(F.col("v"), "v", SIGNED_RANGE)), new)
 
 
 @few_examples

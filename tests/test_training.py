@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from lagline.models import training
 from lagline.models.checkpoints import Checkpoints
 from lagline.models.settings import CNN_LSTM, STACKED_LSTM, TEMPERATURE_CNN, TEMPERATURE_LSTM
-from lagline.models.shard import Learner, Shard
+from lagline.models.shard import Learner, Score, Shard
 from lagline.plans.classifier import training as images
 from lagline.plans.hourly import training as hourly
-from lagline.plans.hourly.scoring import score_saved_run
+from lagline.plans.hourly import validation
+from lagline.plans.hourly.scoring import compare_saved_models, score_saved_run
+from lagline.plans.incidents.files import FIELDS
+from lagline.plans.incidents.sql import INCIDENT_ETL
 from lagline.plans.temperatures import search
 from lagline.plans.temperatures import training as monthly
 from lagline.plans.temperatures.samples import complete_months
-from lagline.plans.temperatures.scoring import score_zone_models
+from lagline.plans.temperatures.scoring import backtest_saved_cnn, recursive_temperature_forecast, score_zone_models
 from lagline.sources.model_store import ModelStore
 from tests import awkward, plain
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, frame, run_sql, write_tables
 
-SMALL_LSTM = replace(STACKED_LSTM, obs=8, middle_layers=0, neurons=4, batch_size=100).for_exactly(2)
+SMALL_LSTM = replace(STACKED_LSTM, obs=8, middle_layers=0, neurons=4, batch_size=100, epochs=2)
 
 
 def training_mean_rmse(data_dir):
@@ -44,12 +47,12 @@ def fold_sizes(data_dir):
 
 def test_each_wave_is_the_weighted_mean_of_its_shards(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(training, "_FAN_IN", 2)
-    monkeypatch.setattr(training, "WAVE_SAMPLES", 1000)
-    packed = monthly.validation_segments(complete_months(spark, awkward_dir), 12)
-    shards = training.deal_shards(packed, ["segment_no", "zone_id"], n_samples=2000, least_samples=400)
-    start = Learner.fresh(TEMPERATURE_CNN.for_exactly(1), 6)
+    settings = replace(TEMPERATURE_CNN, epochs=1, shard_samples=200, shards_per_wave=5)
+    packed = monthly.validation_shards(complete_months(spark, awkward_dir), TEMPERATURE_CNN).segments()
+    shards = training.deal_shards(packed, ["zone_id"], 2000, settings, least_samples=200)
+    start = Learner.fresh(settings, 6)
     before, after = training.fit(shards, {"only": start}, measure=["validation"])
-    assert (len(shards.waves), shards.width, before.learner.epoch, after.learner.epoch) == (2, 5, 0, 1)
+    assert (shards.waves, shards.width, before.learner.epoch, after.learner.epoch) == (2, 5, 0, 1)
 
     local = [Shard(shards.segments().where(F.col("shard") == number).toArrow()) for number in range(10)]
     expected = start
@@ -76,7 +79,7 @@ def test_each_wave_is_the_weighted_mean_of_its_shards(spark, awkward_dir, monkey
     ],
 )
 def test_hourly_families_learn_and_forecast_with_the_stored_model(spark, given_dir, tmp_path, job):
-    settings = replace(job.__defaults__[-1], obs=24, middle_layers=0, batch_size=50).for_exactly(5)
+    settings = replace(job.__defaults__[-1], obs=24, middle_layers=0, batch_size=50, epochs=5)
     forecasts = job(spark, given_dir, str(tmp_path), settings).toArrow()
     assert set(forecasts["run_name"].to_pylist()) == {settings.run_name}
     assert plain.rmse(np.subtract(forecasts["predicted"], forecasts["actual"])) < 0.8 * training_mean_rmse(given_dir)
@@ -89,13 +92,59 @@ def test_hourly_families_learn_and_forecast_with_the_stored_model(spark, given_d
     assert saved == ["000000-epoch-0000", "000001-epoch-0005", "latest"]
 
 
+def test_ten_times_the_data_gets_the_same_epochs_and_more_tasks(spark, tmp_path, monkeypatch):
+    rows, settings = awkward.tables()["hourly_counts"], replace(SMALL_LSTM, epochs=10, shard_samples=1000)
+    started, run_shard, tasks, histories = spark.sparkContext.accumulator(0), training._run_shard, [], []
+    monkeypatch.setattr(training, "_run_shard", lambda *arguments: started.add(1) or run_shard(*arguments))
+    # Files are dealt to tasks as they would be on a cluster of this many cores.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1000")
+    try:
+        for copies in (1, 10):
+            copied = [(row[0] + 1000 * copy, *row[1:]) for row in rows for copy in range(copies)]
+            folder, started.value = write_tables(tmp_path / str(copies), hourly_counts=copied), 0
+            hourly.stacked_lstm_forecast(spark, folder, folder, settings)
+            tasks.append(started.value / 10)
+            histories.append(frame(f"{folder}/store/history").sort_values("epoch_no"))
+            saved = (tmp_path / str(copies) / "checkpoints" / settings.run_name).glob("*epoch*")
+            assert sorted(int(path.name[-4:]) for path in saved) == [0, 5, 10]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert list(histories[0].epoch_no) == list(histories[1].epoch_no) == list(range(1, 11))
+    assert list(10 * histories[0].n_samples) == list(histories[1].n_samples)
+    assert tasks[0] <= 8 < tasks[1]
+
+
+def test_a_replay_on_shortened_history_uses_the_stored_scalers(spark, awkward_dir, tmp_path):
+    trained = hourly.stacked_lstm_forecast(spark, awkward_dir, str(tmp_path), SMALL_LSTM).drop("run_name")
+    recent = plain.table(awkward_dir, "hourly_counts").sort_values("hour_start").groupby("series_id").tail(58)
+    shortened = write_tables(tmp_path / "shortened", hourly_counts=recent.itertuples(index=False))
+    assert_same_rows(score_saved_run(spark, shortened, SMALL_LSTM, f"{tmp_path}/store").drop("model_id"), trained)
+    errors = trained.groupBy("series_id").agg(F.sqrt(F.avg((trained.predicted - trained.actual) ** 2)))
+    assert_same_rows(compare_saved_models(spark, shortened, f"{tmp_path}/store").select("series_id", "rmse"), errors)
+
+
+def test_a_model_is_trained_and_scored_from_the_written_sets(spark, data_root, empty_dir, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    forecasts = hourly.csv_sets_forecast(spark, data_dir, str(tmp_path), settings=SMALL_LSTM).toArrow()
+    hours = run_sql(data_dir, INCIDENT_ETL).to_pandas()
+    sizes = hours[hours.split == "train"].groupby("city_name").n_incidents.agg(["size", "min", "max"])
+    (model,) = ModelStore(spark, f"{tmp_path}/store").load().toArrow().to_pylist()
+    replayed = plain.held_out_forecasts(hours, model, "city_name")
+    expected = [(*row[:2], *sizes.loc[row[0]], 2, *row[3:]) for row in replayed]
+    assert_same_rows(forecasts, expected)
+    assert len(frame(tmp_path / "stationarity")) == 2 * len(sizes)
+
+    sets = f"{tmp_path}/training_set", f"{tmp_path}/test_set"
+    assert_same_rows(hourly.csv_sets_forecast(spark, empty_dir, None, *sets, SMALL_LSTM), forecasts, tolerance=0)
+
+
 def test_csv_files_become_a_stored_model_and_its_forecasts(spark, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
     hours = pd.date_range("2019-12-25 19:00", "2019-12-31 23:00", freq="h")
     for city in ("São Tomé", "A+B"):
         lines = [f"{hour},,,,,,{number},1,2,3" for hour in hours for number in range(hour.hour % 4 + 1)]
-        (exports / f"{city}.2019.csv").write_text("\n".join(["header", *lines]))
+        (exports / f"{city}.2019.csv").write_text("\n".join([",".join(FIELDS), *lines]))
     forecasts = hourly.city_lstm_forecast(spark, str(exports), str(tmp_path), SMALL_LSTM, csv_files=True)
 
     counts = pd.DataFrame({"hour_start": hours, "n_incidents": hours.hour % 4 + 1})
@@ -130,12 +179,12 @@ def test_a_resumed_run_repeats_its_lost_epochs_exactly(spark, given_dir, tmp_pat
 def test_a_stopped_run_ends_like_an_unbroken_one_and_an_empty_run_replaces_nothing(
     spark, awkward_dir, empty_dir, tmp_path, monkeypatch
 ):
-    settings, folder = SMALL_LSTM.for_exactly(6), str(tmp_path)
+    settings, folder = replace(SMALL_LSTM, epochs=6), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ModelStore, "save_scalers", Mock(side_effect=InterruptedError))
         hourly.stacked_lstm_forecast(spark, awkward_dir, folder, settings)
     continued = hourly.continue_training(spark, awkward_dir, folder, settings)
-    assert list(frame(tmp_path / "history").epoch_no) == [6]
+    assert sorted(frame(tmp_path / "store" / "history").epoch_no) == [1, 2, 3, 4, 5, 6]
     assert_same_rows(continued, hourly.stacked_lstm_forecast(spark, awkward_dir, settings=settings), tolerance=0)
 
     stored = ModelStore(spark, f"{folder}/store").load().collect()
@@ -146,11 +195,11 @@ def test_a_stopped_run_ends_like_an_unbroken_one_and_an_empty_run_replaces_nothi
 def test_only_complete_checkpoints_with_the_same_settings_are_resumed(spark, tmp_path):
     checkpoints = Checkpoints(spark, str(tmp_path))
     assert checkpoints.latest(SMALL_LSTM) is None
-    saved = replace(Learner.fresh(SMALL_LSTM, 1), steps=9, losses=(0.5,))
+    saved = replace(Learner.fresh(SMALL_LSTM, 1), steps=9, history=(Score(4, 2.0, 1.0),))
     checkpoints.save(saved)
     (tmp_path / "000001-epoch-0005").mkdir()
     loaded = checkpoints.latest(SMALL_LSTM)
-    assert (loaded.steps, loaded.losses) == (9, (0.5,)) and np.array_equal(loaded.state, saved.state)
+    assert (loaded.steps, loaded.history) == (9, saved.history) and np.array_equal(loaded.state, saved.state)
     with pytest.raises(ValueError, match="other settings"):
         checkpoints.latest(replace(SMALL_LSTM, learning_rate=0.5))
 
@@ -165,6 +214,85 @@ def test_families_are_ranked_on_the_same_hours(spark, awkward_dir, tmp_path):
     assert set(ranking.n_test) == {len(forecasts) // 4}
 
 
+@pytest.mark.slow
+def test_every_family_at_its_full_size_beats_the_training_mean_on_50000_windows(spark, data_root):
+    lengths = plain.table(f"{data_root}/sf0.1", "hourly_counts").series_id.value_counts()
+    ranking = frame(hourly.benchmark_families(spark, f"{data_root}/sf0.1"))
+    assert (lengths - 130).clip(0).sum() >= 50_000 and len(ranking) == 4
+    assert ranking.rmse.max() < 0.8 * training_mean_rmse(f"{data_root}/sf0.1")
+
+
+def test_hourly_folds_are_sized_and_scored_per_series(spark, awkward_dir, tmp_path):
+    scores = validation.cross_validate_hourly_families(spark, awkward_dir, str(tmp_path), SMALL_LSTM)
+    forecasts, expected = frame(tmp_path / "forecasts").sort_values("hour_start"), []
+    for series_id, rows in plain.table(awkward_dir, "hourly_counts").sort_values("hour_start").groupby("series_id"):
+        y = rows.n_incidents.values[8:-50]
+        for fold in range(3 * (len(y) >= 5)):
+            known = len(y) - (3 - fold) * (len(y) // 4)
+            cut, tested = 9 * known // 10, y[known:][: len(y) // 4]
+            for family, own in forecasts.query(f"series_id == {series_id} and fold == {fold}").groupby("family"):
+                misses, sizes = own.predicted - tested, (cut, known - cut - 1, len(tested))
+                errors = plain.rmse(tested - y[:cut].mean()), plain.rmse(misses), misses.abs().mean()
+                expected.append((family, series_id, fold, *sizes, 2, *errors))
+    assert_same_rows(scores, expected)
+    assert len(frame(tmp_path / "history").dropna()) == 4 * 3 * 2 and len(expected) >= 4 * 3 * 3
+
+
+def test_tuning_refits_and_tests_only_the_winner(spark, awkward_dir, tmp_path):
+    choices = {"windows": (4, 8), "depths": (0, 1), "widths": (2, 4), "trials": 3, "settings": SMALL_LSTM}
+    trials = validation.tune_hourly_forecaster(spark, awkward_dir, str(tmp_path), **choices)
+    trials = frame(trials).sort_values("val_rmse")
+    hours = plain.table(awkward_dir, "hourly_counts").sort_values("hour_start")
+    hours = hours.groupby("series_id").filter(lambda rows: len(rows) > 58)
+    targets = [(y.values[8:-50], 9 * (len(y) - 58) // 10) for _, y in hours.groupby("series_id").n_incidents]
+    misses = np.concatenate([y[cut + 1 :] - y[:cut].mean() for y, cut in targets if cut])
+    totals = sum(cut for _, cut in targets), len(misses), 50 * len(targets), 2, plain.rmse(misses)
+    shared = trials[["n_train", "n_validation", "n_test", "epochs_run", "baseline_rmse"]]
+    np.testing.assert_allclose(shared, [totals] * 3)
+    assert list(trials.trial_rank) == [1, 2, 3] and list(trials.test_rmse.isna()) == [False, True, True]
+
+    (model,), winner = ModelStore(spark, f"{tmp_path}/store").load().toArrow().to_pylist(), trials.iloc[0]
+    assert all(model[name] == winner[name] for name in ("family", "obs", "middle_layers", "neurons"))
+    errors = [predicted - actual for *_, actual, predicted in plain.held_out_forecasts(hours, model)]
+    assert winner.test_rmse == pytest.approx(plain.rmse(errors))
+    assert set(frame(tmp_path / "store" / "history").n_samples) == {sum(len(y) for y, _ in targets)}
+
+
+def test_the_outlook_follows_the_seasons_and_can_be_repeated_from_the_store(spark, given_dir, tmp_path):
+    outlook = monthly.temperature_refit_outlook(spark, given_dir, str(tmp_path))
+    zones, first = plain.complete_months(given_dir), frame(outlook).query("steps_ahead == 1")
+    assert set(first.n_train) == {sum(max(len(months) - 12, 0) for months in zones.values())}
+    assert set(first.epochs_run) == {25} and len(first) == 2 * sum(len(months) >= 12 for months in zones.values())
+    for _, rows in first.groupby("family"):
+        targets = [zones[zone].set_index("dt").land_average_temperature for zone in rows.zone_id]
+        usual = np.array([y[pd.DatetimeIndex(y.index).month == dt.month].mean() for y, dt in zip(targets, rows["dt"])])
+        assert plain.rmse(rows.predicted - usual) < 0.5 * plain.rmse([y.mean() for y in targets] - usual)
+        assert list(rows.data_max) == [y.max() for y in targets]
+
+    again = monthly.temperature_refit_outlook(spark, given_dir, horizon=2, store_dir=f"{tmp_path}/store")
+    assert_same_rows(again, outlook.where("steps_ahead <= 2"))
+    replayed = recursive_temperature_forecast(spark, given_dir, store_dir=f"{tmp_path}/store")
+    assert_same_rows(replayed, outlook.where("family = 'temperature_cnn'").select(*replayed.columns))
+
+
+def test_all_framings_share_their_origins_and_beat_repeating_the_last_month(spark, given_dir, tmp_path):
+    results = frame(monthly.compare_problem_framings(spark, given_dir, str(tmp_path)))
+    targets = [months.land_average_temperature.values for months in plain.complete_months(given_dir).values()]
+    assert len(results) == 20 and set(results.epochs_run) == {25} and len(frame(tmp_path / "history")) == 100
+    assert set(results.n_train) == {sum(max(min(len(y), 1850) - 16, 0) for y in targets)}
+    for row in results.itertuples():
+        changes = np.concatenate([y[1849 + row.steps_ahead :] - y[1849 : -row.steps_ahead] for y in targets])
+        assert (row.n_pairs, row.baseline_rmse) == (len(changes), pytest.approx(plain.rmse(changes)))
+    promised = results.query("steps_ahead == 1 or strategy == 'direct'")
+    assert (promised.rmse < 0.7 * promised.baseline_rmse).all()
+
+
+def test_a_stored_refit_repeats_its_backtest(spark, awkward_dir, tmp_path):
+    settings = replace(TEMPERATURE_CNN, epochs=1)
+    trained = monthly.temperature_cnn_forecast(spark, awkward_dir, str(tmp_path), settings=settings)
+    assert_same_rows(backtest_saved_cnn(spark, awkward_dir, store_dir=f"{tmp_path}/store"), trained)
+
+
 @pytest.mark.parametrize("job", [monthly.temperature_lstm_forecast, monthly.temperature_cnn_forecast])
 def test_temperature_forecasts_beat_repeating_the_last_month(spark, given_dir, tmp_path, job):
     months = pd.concat(plain.complete_months(given_dir), names=["zone", "pos"]).land_average_temperature
@@ -181,7 +309,7 @@ def test_backtested_months_never_affect_training(spark, tmp_path):
     changed = [(*row[:2], 500.0, *row[3:]) if row[1] == last else row for row in rows]
     first, second = (
         monthly.temperature_cnn_forecast(
-            spark, write_tables(tmp_path / name, temperatures=months), settings=TEMPERATURE_CNN.for_exactly(2)
+            spark, write_tables(tmp_path / name, temperatures=months), settings=replace(TEMPERATURE_CNN, epochs=2)
         ).drop("actual")
         for name, months in (("original", rows), ("changed", changed[::-1]))
     )
@@ -197,19 +325,20 @@ def test_cross_validation_covers_every_zone_and_fold(spark, awkward_dir, tmp_pat
 
 
 def test_cross_validated_networks_beat_the_training_mean(spark, given_dir):
-    scores = frame(monthly.cross_validate_forecasters(spark, given_dir)).query("fold == 2")
+    scores = frame(monthly.cross_validate_forecasters(spark, given_dir))
     targets = {zone: rows.land_average_temperature for zone, rows in plain.complete_months(given_dir).items()}
-    for _, zones in scores.groupby("family"):
+    for _, zones in scores.groupby(["family", "fold"]):
         errors = [
-            targets[zone.zone_id][-zone.n_test :] - targets[zone.zone_id][12 : 12 + zone.n_train].mean()
+            targets[zone.zone_id][-(3 - zone.fold) * zone.n_test :][: zone.n_test]
+            - targets[zone.zone_id][12 : 12 + zone.n_train].mean()
             for zone in zones.itertuples()
         ]
         assert np.average(zones.rmse**2, weights=zones.n_test) ** 0.5 < 0.5 * plain.rmse(pd.concat(errors))
 
 
 def test_a_warm_start_carries_its_progress_into_later_folds(spark, given_dir):
-    curves = frame(monthly.cross_validate_warm_start(spark, given_dir, replace(TEMPERATURE_LSTM, enough_steps=150)))
-    assert (curves.groupby("fold").epoch_no.max() >= 2).all()
+    curves = frame(monthly.cross_validate_warm_start(spark, given_dir, replace(TEMPERATURE_LSTM, epochs=4)))
+    assert (curves.groupby("fold").epoch_no.max() == 4).all()
     starts = curves.query("epoch_no == 0").set_index("fold")
     assert all(list(epochs) == list(range(len(epochs))) for _, epochs in curves.groupby("fold").epoch_no)
     assert starts.train_rmse[[1, 2]].max() < starts.train_rmse[0] / 2
@@ -254,7 +383,7 @@ def test_random_search_scores_six_settings_on_the_same_months(spark, given_dir):
 
 
 def test_evolution_keeps_its_best_and_breeds_new_candidates(spark, awkward_dir):
-    log = frame(search.genetic_settings_search(spark, awkward_dir))
+    log = frame(search.genetic_settings_search(spark, awkward_dir, settings=replace(TEMPERATURE_LSTM, epochs=3)))
     assert log.groupby("generation").size().to_dict() == {1: 6, 2: 6, 3: 6}
     assert log.groupby("generation").cv_rmse.min().is_monotonic_decreasing
     assert log.drop_duplicates(list(search.GENES)).born_in.value_counts().to_dict() == {1: 6, 2: 3, 3: 3}
@@ -297,6 +426,11 @@ def test_validation_images_never_change_the_weights(spark, tmp_path):
         hourly.stacked_lstm_forecast,
         hourly.resume_training,
         hourly.benchmark_families,
+        hourly.csv_sets_forecast,
+        validation.cross_validate_hourly_families,
+        validation.tune_hourly_forecaster,
+        monthly.temperature_refit_outlook,
+        monthly.compare_problem_framings,
         monthly.temperature_cnn_forecast,
         monthly.cross_validate_forecasters,
         monthly.per_zone_forecasters,
