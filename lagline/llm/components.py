@@ -11,103 +11,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.llm.frames import with_group_totals
-from lagline.llm.tasks import arrow_schema, batches_of, bounds_of, rows_in, run_bounds
-from lagline.session import materialize, output_folder, spread, task_count
+from lagline.llm.tasks import arrow_schema, batches_of, rows_in
+from lagline.operators import joins
+from lagline.session import output_folder, spread
 from lagline.sources.tables import write_table
 
 # Given the payloads of some items, a test of one of them, by position, against several others.
 Matcher = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
-_BLOCKS = "group bigint, items array<bigint>, whole boolean"
-_ROOTS = "group bigint, item bigint, weight bigint, root bigint, loose boolean"
+_TILE = "group", "block", "party"
+# No row that is looked up here is wider than this.
+_ROW_BYTES = 128
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``item`` that is linked with another the smallest item it can reach, as ``component``.
 
-    ``links`` has two columns of items. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until the links are stars, which takes about a logarithmic number of rounds. No task gathers the
-    neighbours of an item, and every round is written to the shared folder.
+    ``links`` has two columns of fixed-width items. In each round, every item takes its smallest neighbour as
+    its parent, links to parents skip to grandparents, and all others move to the parents of their ends (Liu and
+    Tarjan, 2019). The links never multiply, and are stars after about a logarithmic number of rounds. No task
+    gathers the neighbours of an item, and every round is written to the shared folder.
     """
     folder = output_folder(links.sparkSession, None, "components")
-    item, other, least = F.col("item"), F.col("other"), F.col("least")
-    edges = links.select(F.greatest(*links.columns).alias("item"), F.least(*links.columns).alias("other"))
+    item, other, parent = F.col("item"), F.col("other"), F.col("parent")
     for step in count():
-        edges = write_table(edges.where(item != other).distinct(), folder, f"step-{step}")
-        both_ways = edges.union(edges.select(other, item))
-        around = both_ways.groupBy(item).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
-        around = materialize(around)
-        if around.where((least < item) & (F.col("degree") > 1)).count() == 0:
-            return around.select(item, F.least(item, least).alias("component"))
-        large = with_group_totals(both_ways, "item", other, least=F.min(F.least(item, other)))
-        large = large.where(other > item).select(other.alias("item"), least.alias("other"))
-        small = with_group_totals(large, "item", other, least=F.min(other))
-        edges = small.select(F.when(other == least, item).otherwise(other).alias("item"), least.alias("other"))
-
-
-def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+        edges = links.select(F.greatest(*links.columns).alias("item"), F.least(*links.columns).alias("other"))
+        edges = write_table(edges.where(item != other), folder, f"links-{step}")
+        # In a star, an item that has a smaller neighbour has no other.
+        is_unsettled = (F.min(other) < item) & (F.min(other) != F.max(other))
+        around = edges.union(edges.select(other, item)).groupBy(item)
+        around = around.agg(F.least(item, F.min(other)).alias("parent"), is_unsettled.alias("unsettled"))
+        around = write_table(around, folder, f"parents-{step}")
+        n_items, n_unsettled = around.agg(F.count("*"), F.count_if("unsettled")).first()
+        if not n_unsettled:
+            return around.select(item, parent.alias("component"))
+        edges = _looked_up(edges, around.select(item, parent), n_items)
+        edges = _looked_up(edges, around.select(item.alias("other"), parent.alias("above")), n_items)
+        links = edges.select(F.when(other == parent, item).otherwise(parent).alias("below"), "above")
+
+
+def link_within_groups(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
     """Links ``(item, root)`` that connect exactly what all matching pairs within groups would connect.
 
-    ``members`` has ``group``, ``item`` and ``weight``, and ``payloads`` has ``item``, ``weight`` and ``payload``.
-    Groups are cut into blocks of about ``block_weight``, and a task holds two blocks at most. Each block is
-    first connected together with its group's smallest item. All members that reach this item are connected
-    with each other, so a group of copies costs linear work. Only the loose members, which do not reach it,
-    then meet the group's other blocks.
+    ``members`` has ``group``, ``item``, ``weight``, ``payload``, and ``is_anchor`` for one member of each group.
+    It is read several times. Groups are cut into blocks of about ``block_weight``, and a task holds two blocks
+    at most. Each block is first connected together with its group's anchor. All members that reach the anchor
+    are connected with each other, so a group of copies costs linear work. Only the loose members, which do not
+    reach it, then visit their group's blocks in parties.
     """
-    blocks = _cut(members, block_weight)
-    # Many small groups have the same members, and are connected once.
-    blocks = materialize(blocks.select(F.when(~F.col("whole"), F.col("group")).alias("group"), "items").distinct())
-    whole, parts = blocks.where("group IS NULL"), blocks.where("group IS NOT NULL")
-    first = F.col("items")[0]
-    anchored = with_group_totals(parts, "group", first, anchor=F.min(first))
-    anchored = anchored.select("group", F.array_union(F.array("anchor"), "items").alias("items"))
-    roots = materialize(_connect(whole.union(anchored), payloads, matcher))
-
-    loose = roots.where("loose").select("group", "item", "weight")
-    if loose.count():
-        visitors = _cut(loose, block_weight).select("group", F.col("items").alias("visitors"))
-        meetings = parts.join(visitors, "group").select("group", F.array_union("items", "visitors").alias("items"))
-        roots = roots.union(_connect(spread(meetings, "items"), payloads, matcher))
+    folder = output_folder(members.sparkSession, None, "links")
+
+    def lots(rows: DataFrame, last: str) -> tuple[DataFrame, int]:
+        """The number of each group's last block or party, and how many groups there are."""
+        sizes = rows.groupBy("group").agg(F.floor((F.sum("weight") - 1) / block_weight).alias(last))
+        return (stored := write_table(sizes, folder, last)), stored.count()
+
+    hosts = _looked_up(members, *lots(members, "last_block"))
+    hosts = hosts.withColumn("block", F.expr("pmod(xxhash64(item), last_block + 1)"))
+    own_blocks = F.explode(F.expr("if(is_anchor, sequence(0L, last_block), array(block))"))
+    roots = _connect(hosts.withColumn("block", own_blocks).withColumn("party", F.lit(0)), matcher)
+    roots = write_table(roots, folder, "roots")
+    loose = roots.where("payload IS NOT NULL").withColumn("is_anchor", F.lit(False))
+    if not loose.isEmpty():
+        parties = lots(loose, "last_party")
+        hosts = _looked_up(hosts, *parties).withColumn("party", F.explode(F.expr("sequence(0L, last_party)")))
+        visitors = _looked_up(loose, *parties).withColumn("party", F.expr("pmod(xxhash64(item), last_party + 1)"))
+        visitors = visitors.withColumn("block", F.explode(F.expr("sequence(0L, last_block)")))
+        roots = roots.union(_connect(hosts.unionByName(visitors.select(*hosts.columns)), matcher))
     return roots.where("item != root").select("item", "root")
 
 
-def _cut(members: DataFrame, block_weight: int) -> DataFrame:
-    """Sort members into even ranges and cut them into blocks. ``whole`` blocks are known to be a full group."""
-    schema = arrow_schema(_BLOCKS)
+def _looked_up(rows: DataFrame, facts: DataFrame, n_facts: int) -> DataFrame:
+    """Join on the first column of ``facts``: by broadcast if they are few enough, else with heavy keys kept apart."""
+    if n_facts * _ROW_BYTES <= joins.BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), facts.columns[0])
+    return joins.attach_stats(rows, facts, facts.columns[:1])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch["group"].to_numpy()
-            runs = run_bounds(groups)
-            before = bounds_of(batch["weight"].to_numpy())[:-1]
-            before -= np.repeat(before[runs[:-1]], np.diff(runs))
-            bounds = np.union1d(runs, run_bounds(before // block_weight))
-            # A group at either end of the batch may go on in another batch or task.
-            closed = np.isin(bounds, runs[1:-1])
-            whole = closed[:-1] & closed[1:]
-            blocks = pa.record_batch([groups[bounds[:-1]], pa.ListArray.from_arrays(bounds, batch["item"]), whole], schema)
-            yield blocks.filter(~whole | (np.diff(bounds) > 1))
 
-    ranges = members.repartitionByRange(task_count(members.sparkSession), "group", "item")
-    return ranges.sortWithinPartitions("group", "item").mapInArrow(cut, _BLOCKS)
-
-
-def _connect(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """For each item of each tile, the smallest item that it reaches by matches within the tile."""
-    schema = arrow_schema(_ROOTS)
+def _connect(seats: DataFrame, matcher: Matcher) -> DataFrame:
+    """For each item of each tile, the first item that it reaches by matches there. Loose items keep their payload."""
+    kinds = dict(seats.dtypes)
+    kept = "group", "last_block", "item", "weight", "payload"
+    ddl = ", ".join([*(f"`{name}` {kinds[name]}" for name in kept), f"root {kinds['item']}"])
+    schema = arrow_schema(ddl)
 
     def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (_, group), rows in groupby(rows_in(batches), itemgetter(0, 1)):
-            _, _, items, weights, contents = zip(*rows)
-            for item, weight, root in zip(items, weights, _flood(len(items), matcher(list(contents))).tolist()):
-                yield group, item, weight, items[root], group is not None and root > 0
-
-    seats = tiles.where(F.size("items") > 1).withColumn("tile", F.xxhash64("items"))
-    seats = seats.select("tile", "group", F.explode("items").alias("item")).join(payloads, "item")
-    seats = spread(seats.select("tile", "group", "item", "weight", "payload"), "tile", "group")
-    ordered = seats.sortWithinPartitions("tile", "group", "item")
-    return ordered.mapInArrow(lambda batches: batches_of(connected(batches), schema), _ROOTS)
+        for (group, _, _, last_block), rows in groupby(rows_in(batches), itemgetter(0, 1, 2, 3)):
+            items, weights, payloads = zip(*(row[4:] for row in rows))
+            for place, root in enumerate(_flood(len(items), matcher(list(payloads))).tolist()):
+                payload = payloads[place] if root and last_block else None
+                yield group, last_block, items[place], weights[place], payload, items[root]
+
+    ordered = spread(seats, *_TILE).sortWithinPartitions(*_TILE, F.desc("is_anchor"), "item").select(*_TILE, *kept[1:])
+    return ordered.mapInArrow(lambda batches: batches_of(connected(batches), schema), ddl)
 
 
 def _flood(size: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

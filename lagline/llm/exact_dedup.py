@@ -7,11 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagline.llm.frames import annotate, text_of, with_group_totals
-from lagline.session import materialize, spread, task_count
-
-_SAMPLE_ONE_IN = 32
-_FREQUENT_VALUES = 4096
+from lagline.llm.frames import annotate, frequent_keys, text_of, with_group_totals
+from lagline.session import materialize, spread
 
 
 def exact_duplicates(
@@ -73,8 +70,7 @@ def _named(parts: DataFrame) -> DataFrame:
     most, are named first and broadcast, and their rows are dealt out evenly. The sample affects no verdict.
     """
     lot = F.xxhash64("key", "place")
-    sampled = parts.where(F.pmod(lot, F.lit(_SAMPLE_ONE_IN)) == 0).groupBy("value").count().where("count > 2")
-    frequent = sampled.orderBy(F.desc("count"), "value").limit(min(_FREQUENT_VALUES, 16 * task_count(parts.sparkSession)))
+    frequent = frequent_keys(parts, "value", lot)
     frequent = materialize(frequent.select("value", (-1 - F.monotonically_increasing_id()).alias("name")))
 
     is_rare = F.col("name").isNull()

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lagline.session import task_count
 
+_SAMPLE_ONE_IN = 32
+_FREQUENT_KEYS = 4096
+
 
 def text_of(column: str) -> Column:
     """A text column with null as the empty text."""
@@ -50,11 +53,12 @@ def annotate(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
 
 def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], *read: str) -> DataFrame:
     """The rows that an operator marks as ``kept``, unchanged. It is shown only the columns that it reads."""
-    judged = judge(docs.select(*read, F.struct(*(docs[f"`{name}`"] for name in docs.drop(*read).columns)).alias("rest")))
-    return judged.where("kept").select(*read, "rest.*").select(*(f"`{name}`" for name in docs.columns))
+    return judge(docs.select(*read, F.struct("*").alias("row"))).where("kept").select("row.*")
 
 
-def without_repeats(rows: DataFrame, source: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeats(
+    rows: DataFrame, source: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One of each set of rows that are equal in id and text. If their ``source`` repeats no id, none are shuffled."""
     if source.groupBy(F.col(id_column).alias("id")).count().where("count > 1").count() == 0:
         return rows
@@ -77,3 +81,12 @@ def with_group_totals(rows: DataFrame, key: str, varying: str | Column, **totals
     named = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *named)
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
+def frequent_keys(rows: DataFrame, key: str, lot: Column, *totals: Column) -> DataFrame:
+    """The keys that are most frequent in a sample, a fixed number at most, with ``totals`` over their sampled rows.
+
+    ``lot`` is a hash that decides whether a row is sampled. This only serves to keep such keys out of a shuffle.
+    """
+    sampled = rows.where(F.pmod(lot, F.lit(_SAMPLE_ONE_IN)) == 0).groupBy(key).agg(F.count("*").alias("_n"), *totals)
+    return sampled.where("_n > 2").orderBy(F.desc("_n"), key).limit(_FREQUENT_KEYS).drop("_n")

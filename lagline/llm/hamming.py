@@ -8,10 +8,13 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagline.llm.components import connected_components, link_within_groups
+from lagline.llm.frames import frequent_keys
+from lagline.session import materialize, output_folder
+from lagline.sources.tables import write_table
 
 SYMBOL_BITS = 8
 CHUNK_SYMBOLS = 6
@@ -60,17 +63,37 @@ def hamming_clusters(signatures: DataFrame, index: HammingIndex, block_items: in
     Buckets have no cap; one of more than ``block_items`` is split over tasks. Items without a partner are
     left out. ``signatures`` is read several times.
     """
-    masks, radius = index.masks(), index.radius
-    chunks = signatures.select("item", F.posexplode("signature").alias("chunk", "symbols"))
-    probes = chunks.select("*", F.posexplode(F.lit(masks).cast("array<bigint>")).alias("choice", "mask"))
-    table = F.shiftleft((F.col("chunk") * len(masks) + F.col("choice")).cast("bigint"), _CHUNK_BITS)
-    bucket = table.bitwiseOR(F.col("symbols").bitwiseAND(F.col("mask")))
+    radius = index.radius
 
     def within_radius(rows: list[list[int]]) -> Callable[[int, np.ndarray], np.ndarray]:
         symbols = np.array(rows, np.int64).view(np.uint8)
         return lambda one, others: (symbols[others] != symbols[one]).sum(axis=1) <= radius
 
-    weight = F.lit(1).alias("weight")
-    members = probes.select(bucket.alias("group"), "item", weight)
-    payloads = signatures.select("item", weight, F.col("signature").alias("payload"))
-    return connected_components(link_within_groups(members, payloads, within_radius, block_items))
+    members = _shared_buckets(_entries(signatures, index)).join(signatures, "item")
+    members = members.selectExpr("group", "item", "1 AS weight", "signature AS payload", "item = group AS is_anchor")
+    members = write_table(members, output_folder(signatures.sparkSession, None, "hamming"), "members")
+    return connected_components(link_within_groups(members, within_radius, block_items))
+
+
+def _entries(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Every ``item`` in each of its buckets. A ``bucket`` is the number of a table above a masked chunk."""
+    masks = index.masks()
+    chunks = signatures.select("item", F.posexplode("signature").alias("chunk", "symbols"))
+    probes = chunks.select("*", F.posexplode(F.lit(masks).cast("array<bigint>")).alias("choice", "mask"))
+    table = F.shiftleft((F.col("chunk") * len(masks) + F.col("choice")).cast("bigint"), _CHUNK_BITS)
+    return probes.select("item", table.bitwiseOR(F.col("symbols").bitwiseAND(F.col("mask"))).alias("bucket"))
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The items of all buckets that have several, each bucket under one of its items as ``group``.
+
+    Similar signatures share most of their buckets. Those that get the same item are merged, so that their
+    signatures are compared once. The entries of a frequent bucket take its item from a broadcast, and are not
+    brought together.
+    """
+    frequent = materialize(frequent_keys(entries, "bucket", F.xxhash64("item"), F.min("item").alias("group")))
+    entries = entries.join(F.broadcast(frequent), "bucket", "left")
+    entries = entries.withColumn("bucket", F.expr("if(group IS NULL, bucket, xxhash64(item))"))
+    together = Window.partitionBy("bucket")
+    own = F.when(F.count("*").over(together) > 1, F.min("item").over(together))
+    return entries.select(F.coalesce("group", own).alias("group"), "item").where("group IS NOT NULL").distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.components import connected_components, link_within_groups
-from lagline.llm.frames import annotate, salt, text_of, with_group_totals
+from lagline.llm.frames import annotate, salt, text_of
 from lagline.llm.hamming import CHUNK_SYMBOLS, SYMBOL_BITS, HammingIndex, hamming_clusters
 from lagline.llm.tasks import Words, bounds_of, hash_columns, hash_words, portions, run_bounds, split_words, stretches
 from lagline.operators.joins import BROADCAST_BYTES, measured
@@ -62,15 +62,12 @@ def near_duplicates(
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     clusters = hamming_clusters(items.where("n_shingles > 0").select("item", "signature"), index, block_items)
 
-    candidates = _with_texts(items.join(clusters, "item"), rows)
     similar = partial(_jaccard_matcher, width=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
-    members = candidates.select("group", "item", "weight")
-    links = link_within_groups(members, candidates.drop("group"), similar, block_items * _BLOCK_BYTES_PER_ITEM)
-    linked = connected_components(links).join(candidates.select("item", "id"), "item")
-    linked = with_group_totals(linked, "component", "item", smallest=F.min("id")).select("item", "smallest")
+    candidates = _with_texts(items.join(clusters, "item"), rows)
+    linked = connected_components(link_within_groups(candidates, similar, block_items * _BLOCK_BYTES_PER_ITEM))
 
-    facts = items.join(linked, "item", "left").withColumn("salt", F.explode("salts"))
-    smallest = F.coalesce("smallest", "id").alias("component_id")
+    facts = items.join(linked.select("item.item", "component"), "item", "left").withColumn("salt", F.explode("salts"))
+    smallest = F.coalesce("component.id", "id").alias("component_id")
     facts = facts.select(F.struct("digest", "salt").alias("key"), "n_shingles", smallest)
     judged = annotate(docs, F.struct(digest.alias("digest"), salt(docs, doc_id).alias("salt")), facts)
     judged = judged.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id))
@@ -88,16 +85,26 @@ def index_for(threshold: float, miss_rate: float) -> HammingIndex:
     differs = (1 - threshold) * (1 - 2.0**-SYMBOL_BITS)
     for chunks in count(1):
         index = HammingIndex(chunks, errors=int(1.6 * CHUNK_SYMBOLS * differs))
-        too_far = range(index.radius + 1, index.symbols + 1)
-        if sum(comb(index.symbols, d) * differs**d * (1 - differs) ** (index.symbols - d) for d in too_far) <= miss_rate:
+        n = index.symbols
+        too_far = (comb(n, d) * differs**d * (1 - differs) ** (n - d) for d in range(index.radius + 1, n + 1))
+        if sum(too_far) <= miss_rate:
             return index
 
 
 def _with_texts(clustered: DataFrame, rows: DataFrame) -> DataFrame:
-    """The clustered items with one copy of their text. The join includes the id, so copies make no hot key."""
+    """The members of the clusters, each with one copy of its text and named so that they sort by id, nulls last.
+
+    The join includes the id, so copies make no hot key.
+    """
     key = F.struct("id", "digest").alias("key")
-    weight = F.greatest("bytes", F.lit(_BLOCK_BYTES_PER_ITEM)).alias("weight")
-    wanted, size = measured(clustered.select(key, F.col("component").alias("group"), "item", "id", weight))
+    wanted = clustered.select(
+        key,
+        F.col("component").alias("group"),
+        F.struct(F.isnull("id").alias("nameless"), "id", "item").alias("item"),
+        F.greatest("bytes", F.lit(_BLOCK_BYTES_PER_ITEM)).alias("weight"),
+        (clustered["item"] == clustered["component"]).alias("is_anchor"),
+    )
+    wanted, size = measured(wanted)
     texts = rows.select(key, F.col("text").alias("payload"))
     found = texts.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, "key")
     return materialize(found.drop("key").distinct())
@@ -152,25 +159,21 @@ def _jaccard_matcher(texts: list[str], width: int, threshold: Fraction) -> Calla
     names = next(places).astype(np.int64)
     for codes in places:
         names = np.unique(names * (len(words.vocabulary) + 1) + codes, return_inverse=True)[1]
-    kinds = int(names.max()) + 1
-    held = np.sort(np.repeat(np.arange(len(texts)), np.diff(bounds)) * kinds + names)
-    owners, names = np.divmod(held[run_bounds(held)[:-1]], kinds)
-    bounds = run_bounds(owners)
-    sizes = np.diff(bounds)
-    shared = np.add.reduceat(np.bincount(names)[names] > 1, bounds[:-1], dtype=np.int64)
-
-    def enough(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return common * threshold.denominator >= (sizes[one] + sizes[others] - common) * threshold.numerator
+    held = np.sort(names * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
+    names, owners = np.divmod(held[run_bounds(held)[:-1]], len(texts))
+    sizes, holders = np.bincount(owners), np.diff(run_bounds(names))
+
+    # Only shingles that several texts hold can be in common. Their incidence matrix is multiplied in stripes.
+    owners, holders = owners[np.repeat(holders > 1, holders)], holders[holders > 1]
+    bounds, common = bounds_of(holders), np.zeros((len(texts), len(texts)), np.int32)
+    for first in range(0, len(holders), _SHINGLES_AT_ONCE):
+        counts = holders[first : first + _SHINGLES_AT_ONCE]
+        stripe = np.zeros((len(texts), len(counts)), np.float32)
+        stripe[owners[bounds[first] : bounds[first + len(counts)]], np.repeat(np.arange(len(counts)), counts)] = 1
+        common += (stripe @ stripe.T).astype(np.int32)
 
     def matches(one: int, others: np.ndarray) -> np.ndarray:
-        # Shingles that no other text here has cannot be in common, which rules most failing pairs out.
-        found = enough(np.minimum(shared[one], shared[others]), one, others)
-        if found.any():
-            rivals = others[found]
-            own = np.zeros(kinds, bool)
-            own[names[bounds[one] : bounds[one + 1]]] = True
-            hits = own[names[stretches(bounds[rivals], sizes[rivals])]]
-            found[found] = enough(np.add.reduceat(hits, bounds_of(sizes[rivals])[:-1], dtype=np.int64), one, rivals)
-        return found
+        both = common[one, others].astype(np.int64)
+        return both * threshold.denominator >= (sizes[one] + sizes[others] - both) * threshold.numerator
 
     return matches
