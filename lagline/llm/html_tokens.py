@@ -82,7 +82,8 @@ def tokenize(html: str) -> Iterator[tuple[int, str, int]]:
             yield TEXT, block, min(link_chars, len(block))
         pieces, link_chars, muted_by = [], 0, None
         if is_end:
-            for _ in range(stack[::-1].index(tag) + 1 if open_tags[tag] and stack[-1] != tag else min(open_tags[tag], 1)):
+            still_open = max(open_tags[tag] - 1, 0)
+            while open_tags[tag] > still_open:
                 yield from close()
         elif tag in _BLOCKS:
             while stack and (stack[-1] == "p" or stack[-1] in _ENDS.get(tag, ())):
@@ -112,7 +113,8 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     label = f"{tag}.{re.sub('[^a-z]', '', names[0])}" if names else tag
     # A name such as "has-sidebar" describes the layout around an element. An article's own header holds its title.
-    words = {word for name in names for word in re.findall("[a-z]+", re.sub(r"\b(has|with|no|tag|category)-.*", "", name))}
+    own_names = re.sub(r"\b(has|with|no|tag|category)-\S*", "", " ".join(names))
+    words = set(re.findall("[a-z]+", own_names))
     signs = (words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS) - ({"header"} if in_article else set())
     if signs or _is_hidden(attributes):
         return label + FURNITURE

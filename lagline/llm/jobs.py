@@ -49,13 +49,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2, output_dir: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, order: int = 2, output_dir: str | None = None
+) -> DataFrame:
     """Score every document under an n-gram model of the corpus, from which one document in seven is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = train_ngram_model(docs.where(~held_out), order, output_dir)
     scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("bigint"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -76,11 +76,12 @@ def language_references(
         F.max("count").alias("total"),
         F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "count")))).alias("common"),
     )
-    return by_words.where(F.col("total") >= rules.min_reference_words).join(by_chars, "lang").select(
+    total = F.col("total")
+    return by_words.where(total >= rules.min_reference_words).join(by_chars, "lang").select(
         "lang",
         F.transform("medians", lambda median: F.try_divide(median, _total(F.col("medians")))).alias("char_shares"),
         F.col("common.word").alias("common_words"),
-        F.transform(_with_rest(F.col("common.count"), F.col("total")), lambda n: n / F.col("total")).alias("word_shares"),
+        F.transform(_with_rest(F.col("common.count"), total), lambda count: count / total).alias("word_shares"),
     )
 
 
@@ -178,8 +179,11 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 def _char_parts(text: Column) -> dict[str, Column]:
     """A text's length with and without white space, and the few characters that are not in its bulk."""
-    lengths = {"chars": F.length(text), "word_chars": F.length(F.regexp_replace(text, _SPACE, ""))}
-    return {name: length.cast("bigint") for name, length in lengths.items()} | {"rest": F.regexp_replace(text, _BULK, "")}
+    return {
+        "chars": F.length(text).cast("bigint"),
+        "word_chars": F.length(F.regexp_replace(text, _SPACE, "")).cast("bigint"),
+        "rest": F.regexp_replace(text, _BULK, ""),
+    }
 
 
 def _char_histogram(parts: Column) -> list[Column]:
@@ -201,7 +205,8 @@ def _distance(counts: Column, total: Column, shares: Column) -> Column:
 def _windows(words: Column) -> Column:
     """Every run of ``_WINDOW_WORDS`` words as one string."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + n] for n in range(1, _WINDOW_WORDS))))
+    later = range(1, _WINDOW_WORDS)
+    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + step] for step in later)))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -214,7 +219,8 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS))))
+        width = F.lit(_WINDOW_WORDS)
+        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width)))
 
     ordered = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)

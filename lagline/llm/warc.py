@@ -65,7 +65,8 @@ def write_archives(
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.unhex(F.sha1("payload")), "salt": salt(rows, "id")})
     copies = rows.where(F.length("payload") >= revisit_bytes).groupBy("digest")
-    copies = copies.agg(F.count("*").alias("n"), F.max(F.struct("id", "url")).alias("top"), F.collect_set("salt").alias("salts"))
+    top = F.max(F.struct("id", "url")).alias("top")
+    copies = copies.agg(F.count("*").alias("n"), top, F.collect_set("salt").alias("salts"))
     originals, size = measured(copies.where("n > 1").select("digest", F.explode("salts").alias("salt"), "top"))
     rows = rows.join(F.broadcast(originals) if size <= BROADCAST_BYTES else originals, ["digest", "salt"], "left")
     is_revisit = F.expr("top IS NOT NULL AND NOT top.id <=> id").alias("is_revisit")
@@ -99,7 +100,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not list_names(spark, folder):
         return small_table(spark, [], RECORDS)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True).select("path")
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True)
+    files = listing.load(folder).select("path")
     records, segments = arrow_schema(RECORDS), arrow_schema(_SEGMENTS)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -112,7 +114,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             if (number := fields.get("warc-segment-number")) is not None:
                 origin = fields.get("warc-segment-origin-id")
                 own = [] if origin else list(fields.items())
-                yield origin or fields.get("warc-record-id"), number, fields.get("warc-segment-total-length"), own, block
+                total = fields.get("warc-segment-total-length")
+                yield origin or fields.get("warc-record-id"), number, total, own, block
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for origin, fields, blocks, error in rows_in(batches):
@@ -133,8 +136,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response = F.when(F.col("payload_bytes").isNotNull(), F.struct("page_id", "payload_bytes"))
     index = with_group_totals(index, "key", "record_id", original=F.max(response))
     original = F.when(F.col("record_type") == "revisit", F.col("original"))
-    resolved = {"payload_bytes": F.coalesce("payload_bytes", original["payload_bytes"]), "refers_to": original["page_id"]}
-    return index.withColumns(resolved).drop("key", "original")
+    size = F.coalesce("payload_bytes", original["payload_bytes"])
+    return index.withColumns({"payload_bytes": size, "refers_to": original["page_id"]}).drop("key", "original")
 
 
 def _uri(url: str | None) -> str:

@@ -44,7 +44,8 @@ def test_the_job_gives_digests_of_ids_and_decoded_bytes(spark, given_dir):
 )
 def test_the_replay_is_exact_even_for_ranks_that_no_training_would_give(tokens, words):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert _Replay(_Merges(ranks), [word.encode() for word in words]).run().to_pylist() == list(map(library(ranks), words))
+    replayed = _Replay(_Merges(ranks), [word.encode() for word in words]).run()
+    assert replayed.to_pylist() == list(map(library(ranks), words))
 
 
 def test_odd_ids_decode_to_null_or_to_plain_bytes(spark):

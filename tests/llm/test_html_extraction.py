@@ -75,7 +75,8 @@ def test_mismatches_become_slots_options_and_repeated_groups():
     second = read_page("<h1>Shop</h1><dl><dt>d<dd>4</dl><p>y<p>z")[0]
     wrapper = loads(dumps(generalise(first, second)))
     assert str(wrapper) == "page[h1[#] div.sale[#]? dl[(dt[#] dd[#])+] p[#]+]"
-    assert [(term.pages, term.digest is None) for term in wrapper.body] == [(2, False), (1, False), (2, True), (2, True)]
+    assert [term.pages for term in wrapper.body] == [2, 1, 2, 2]
+    assert [term.digest is None for term in wrapper.body] == [False, False, True, True]
     assert str(trimmed(wrapper, 12)) == "page[h1[#] dl[(dt[#] dd[#])+] p[#]+]"
 
 
@@ -98,7 +99,8 @@ def test_odd_markup(page, text):
     assert main_text(page, None, 5) == main_text(page, loads(dumps(read_page(page)[0])), 5) == text
 
 
-SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <h2> </h2> <ul> <li> </ul> <br> <dt> <dd> a b".split())).map("".join)
+TOKENS = "<p> </p> <div> </div> <h2> </h2> <ul> <li> </ul> <br> <dt> <dd> a b".split()
+SOUP = st.lists(st.sampled_from(TOKENS)).map("".join)
 
 
 @given(SOUP, SOUP)

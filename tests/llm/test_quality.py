@@ -65,7 +65,8 @@ def test_junk_diverges_from_its_language_and_prose_does_not(spark):
         words, kinds = Counter(text.split()), Counter(map(unicodedata.category, text))
         common = [words[word] for word in reference.common_words]
         classes = kinds["Zs"], kinds["Ll"], kinds["Lu"], kinds["Po"], kinds["Sc"] + kinds["Sm"]
-        expected = distance(classes, reference.char_shares), distance([*common, words.total() - sum(common)], reference.word_shares)
+        bins = [*common, words.total() - sum(common)]
+        expected = distance(classes, reference.char_shares), distance(bins, reference.word_shares)
         assert tuple(judged.loc[doc_id, ["char_distance", "word_distance"]]) == pytest.approx(expected)
 
 

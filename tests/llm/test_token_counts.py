@@ -35,7 +35,8 @@ def test_spliced_counts_equal_those_of_the_whole_text(spark, name):
 
 
 def test_overlaps_widen_until_the_chunks_align(spark):
-    texts = [prose(0, 1500), f"{prose(1, 700)} {'ab' * 150} {prose(2, 700)}", "xy" * 3000, "a" + " " * 5000 + "b", "😀é" * 900]
+    texts = [prose(0, 1500), f"{prose(1, 700)} {'ab' * 150} {prose(2, 700)}"]
+    texts += ["xy" * 3000, "a" + " " * 5000 + "b", "😀é" * 900]
     counted = count_tokens(documents(spark, enumerate(texts)), tokenizer_file(WORD_TOKENIZER), 200, 100)
     n_tokens, n_chunks = zip(*counted.orderBy("doc_id").select("n_tokens", "n_chunks").collect())
     assert list(n_tokens) == list(map(len, map(library(WORD_TOKENIZER), texts)))

@@ -24,7 +24,8 @@ def pages(spark, rows):
 
 def record(block, **fields):
     head = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.0\r\n{head}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n"
+    return f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def segments(name, total=len(MESSAGE), payload=PAYLOAD):
@@ -42,7 +43,8 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
     framing = ["WARC/1.1\r\nContent-Length: 1\r\n\r\n0\r\n\r\n" * 30, *("x" * size for size in range(590, 620))]
     rows = [(key, f"http://a.example/{key}", text) for key, text in odd_rows() + list(enumerate(framing, 200))]
     folder = f"{tmp_path}/a folder"
-    files = write_archives(pages(spark, rows), folder, revisit_bytes=10**9, segment_bytes=700, chunk_bytes=300).collect()
+    sizes = {"revisit_bytes": 10**9, "segment_bytes": 700, "chunk_bytes": 300}
+    files = write_archives(pages(spark, rows), folder, **sizes).collect()
     read = read_archives(spark, folder).select("page_id", "url", "payload", "record_type", "error")
     assert_same_rows(read, [(key, url, (html or "").encode(), "response", None) for key, url, html in rows])
 
@@ -88,7 +90,7 @@ def test_segments_are_gathered_from_any_files_and_verified(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("message", [b"HTTP/1.1 200 OK", *(CHUNKED + body for body in (b"", b"5\r\nHi\r\n0\r\n", b"-1\r\n"))])
+@pytest.mark.parametrize("message", [b"HTTP/1.1 200 OK", CHUNKED, CHUNKED + b"5\r\nHi\r\n0\r\n", CHUNKED + b"-1\r\n"])
 def test_broken_framing_is_refused(message):
     with pytest.raises(ValueError):
         http_payload(message)
