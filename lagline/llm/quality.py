@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,15 @@ from pyspark.sql import functions as F
 from lagline.llm.frames import free_name, text_of, unpack
 from lagline.operators.joins import attach_stats
 from lagline.operators.ordering import top_rows
+from lagline.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+# In a reference, a word's weight is a whole number up to this, and no text weighs more than so many full words.
+_FULL_WEIGHT = 1024
+_HEAVIEST_TEXT_WORDS = 1000
+_LARGEST_FAMILIES = 10_000
 # Character classes. The bulk of prose is white space, and lower-case or caseless letters with digits. Then
 # come capitals and sentence punctuation, and the last class is whatever remains.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -56,17 +63,30 @@ def language_references(
 ) -> DataFrame:
     """One row per ``lang`` with enough text: ``char_shares``, and ``common_words`` with their ``word_shares``.
 
-    All documents count. A character class's share is its median over documents, in thousandths, so a minority
-    of junk does not move it. Common words consist of small letters; a tie goes to the first in alphabetical
-    order. The last word share is that of all other words. A null or empty language has no reference.
+    The whole corpus is read, and weighted so that neither junk nor copies can shape a reference. Repetitive
+    texts have no weight. Texts that share their smallest or their largest window hash, as copies and nearly all
+    near copies do, are a family, and the largest families weigh as much as one text each. A character class's
+    share is its median, in thousandths. Common words consist of small letters, and a tie goes to the first in
+    alphabetical order; the last word share is that of all other words. A null or empty language has no reference.
     """
-    texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text"))
-    texts = texts.where("lang != '' AND text != ''")
-    classed, parts = _computed(texts, "parts", **_char_parts(F.col("text"))), F.col("parts")
-    medians = [F.median(F.floor(count * 1000 / parts["chars"])) for count in _char_histogram(parts)]
-    by_chars = classed.groupBy("lang").agg(F.array(*medians).alias("medians"))
+    texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text")).where("lang != ''")
+    texts = _computed(texts, "split", words=_words(F.col("text")))
+    texts = _computed(texts, "hashed", windows=_windows(F.col("split.words"), F.xxhash64))
+    windows = F.col("hashed.windows")
+    is_varied = 100 * F.size(F.array_distinct(windows)) > (100 - rules.max_repeat_percent / 2) * F.size(windows)
+    marks = {"low": F.array_min(windows), "high": F.array_max(windows), "n_words": F.size("split.words")}
+    texts = texts.where(is_varied).withColumns(marks)
 
-    counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    classed, parts = _computed(texts, "parts", **_char_parts(F.col("text"))), F.col("parts")
+    shares = [F.floor(1000 * count / parts["chars"]) for count in _char_histogram(parts)]
+    profiles = materialize(classed.select("lang", *marks, F.array(*shares).alias("shares")))
+    families = profiles.select(F.explode(F.array("low", "high")).alias("mark")).groupBy("mark").count()
+    families = materialize(families.where("count > 1").orderBy(F.desc("count"), "mark").limit(_LARGEST_FAMILIES))
+
+    medians = (F.percentile(F.col("shares")[number], 0.5, F.col("weight")) for number in range(len(shares)))
+    by_chars = _weighted(profiles, families).groupBy("lang").agg(F.array(*medians).alias("medians"))
+    counts = _weighted(texts, families).select("lang", "weight", F.explode("split.words").alias("word"))
+    counts = counts.groupBy("lang", "word").agg(F.sum("weight").alias("count"))
     is_plain = F.col("word").rlike(rf"^[{_SMALL_LETTERS}]++\z")
     # The null word gathers a language's total, and sorts first.
     bins = F.explode(F.when(is_plain, F.array(F.lit(None), "word")).otherwise(F.array(F.lit(None))))
@@ -77,7 +97,7 @@ def language_references(
         F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "count")))).alias("common"),
     )
     total = F.col("total")
-    return by_words.where(total >= rules.min_reference_words).join(by_chars, "lang").select(
+    return by_words.where(total >= rules.min_reference_words * _FULL_WEIGHT).join(by_chars, "lang").select(
         "lang",
         F.transform("medians", lambda median: F.try_divide(median, _total(F.col("medians")))).alias("char_shares"),
         F.col("common.word").alias("common_words"),
@@ -124,7 +144,7 @@ def judge_quality(
         n_dup_lines=(F.size(got["lines"]) - F.size(F.array_distinct(got["lines"]))).cast("bigint"),
         chars=got["chars"],
         classes=F.array(*_char_histogram(got)),
-        windows=_windows(got["words"]),
+        windows=_windows(got["words"], partial(F.concat_ws, " ")),
         short_words=_let(longest, lambda limit: F.filter(got["words"], lambda word: F.octet_length(word) <= limit)),
     )
     n_words, short = got["n_words"], got["short_words"]
@@ -151,12 +171,20 @@ def judge_quality(
     return rows.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)})
 
 
+def _weighted(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """Add the ``weight`` of each text's words: the less, the larger its family is, and the more it is overlong."""
+    for mark in ("low", "high"):
+        texts = texts.join(F.broadcast(families.toDF(mark, f"n_{mark}")), mark, "left")
+    excess = F.expr(f"greatest(n_low, n_high, 1) * greatest(n_words / {_HEAVIEST_TEXT_WORDS}, 1)")
+    return texts.withColumn("weight", F.ceil(_FULL_WEIGHT / excess))
+
+
 def _computed(rows: DataFrame, name: str, **fields: Column) -> DataFrame:
     """Add a struct that is computed once per row. Later expressions and filters cannot be inlined past a generator."""
     return rows.withColumn(name, F.explode(F.array(F.struct(*(value.alias(key) for key, value in fields.items())))))
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
@@ -202,11 +230,11 @@ def _distance(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _windows(words: Column) -> Column:
-    """Every run of ``_WINDOW_WORDS`` words as one string."""
+def _windows(words: Column, combine: Callable[..., Column]) -> Column:
+    """Every run of ``_WINDOW_WORDS`` words, combined into one value."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
     later = range(1, _WINDOW_WORDS)
-    return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + step] for step in later)))
+    return F.transform(firsts, lambda word, at: combine(word, *(words[at + step] for step in later)))
 
 
 def _repeated_words(windows: Column) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from lagline.llm.jobs import quality_verdicts
 from lagline.llm.quality import judge_quality, language_references
 from lagline.session import small_table
-from tests.llm.support import COMMON_WORDS, odd_rows, prose, words_of
+from tests.llm.support import COMMON_WORDS, edited, odd_rows, prose, words_of
 from tests.support import assert_same_rows, frame
 
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -58,9 +58,6 @@ def test_junk_diverges_from_its_language_and_prose_does_not(spark):
     assert judged.loc[[200, 201, 202], ["char_distance", "word_distance"]].isna().all(axis=None)
 
     (reference,) = language_references(docs).collect()
-    all_words = Counter(word for _, text, lang in rows if lang == "en" for word in text.split())
-    assert reference.common_words == sorted(COMMON_WORDS)
-    assert reference.word_shares[:-1] == [all_words[word] / all_words.total() for word in reference.common_words]
     for doc_id, text, _ in rows[:4] + rows[20:30]:
         words, kinds = Counter(text.split()), Counter(map(unicodedata.category, text))
         common = [words[word] for word in reference.common_words]
@@ -70,6 +67,22 @@ def test_junk_diverges_from_its_language_and_prose_does_not(spark):
         assert tuple(judged.loc[doc_id, ["char_distance", "word_distance"]]) == pytest.approx(expected)
 
 
+def test_a_reference_counts_copies_once_and_repetitive_texts_not_at_all(spark):
+    clean = [prose(seed, 100) for seed in range(30)]
+    texts = [*clean, *[clean[0]] * 63, "spam " * 5000, None]
+    (reference,) = language_references(documents(spark, [(0, text, "en") for text in texts])).collect()
+    words = Counter(" ".join(clean).split())
+    assert reference.common_words == sorted(COMMON_WORDS)
+    assert reference.word_shares[:-1] == [words[word] / words.total() for word in reference.common_words]
+
+
+def test_a_flood_of_near_copies_of_junk_does_not_become_the_norm(spark):
+    junk = prose("junk", 200).replace(" ", " | buy ")
+    texts = [prose(seed, 300) for seed in range(40)] + [edited(junk, seed, 2) for seed in range(400)]
+    judged = judge_quality(documents(spark, [(number, text, "en") for number, text in enumerate(texts)]))
+    assert sorted(frame(judged.where("kept")).doc_id) == list(range(40))
+
+
 def test_verdicts_agree_with_the_labels(spark, given_dir):
     judged = frame(quality_verdicts(spark, given_dir)).merge(frame(f"{given_dir}/labels.parquet"))
     assert judged.query("quality == 1 and not base_failed").kept.mean() > 0.995
