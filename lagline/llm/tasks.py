@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -119,6 +120,8 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *data: object) -> C
     def built() -> T:
         held = shared.value
         if "built" not in held:
+            # What an earlier job built here is held by reference cycles, and is freed before this takes its place.
+            gc.collect()
             held["built"] = build(*held["data"])
         return held["built"]
 

@@ -19,7 +19,7 @@ from lagline.llm.tasks import map_file, per_worker, run_bounds, split_words
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 # The steps ahead of a BPE model with word ends: lower case, a split that drops white space, and bytes as letters.
 _WORD_END_NORMALIZERS = [
@@ -82,7 +82,9 @@ class JsonTokenizer:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
+            # Frequent words are met early, so the later ones make room.
+            while len(self._remembered) > _REMEMBERED_WORDS * 3 // 4:
+                self._remembered.popitem()
         # Visible ASCII without "<" holds no special token and needs no normalizing, so it goes straight to the model.
         is_plain, split = re.compile(r"[!-;=-~]+").fullmatch, re.compile(_ASCII_SPLIT).findall
         tokenize, spelled = self._library.model.tokenize, list(map(self._remembered.get, words))
