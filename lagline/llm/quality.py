@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,10 @@ from lagline.operators.joins import attach_stats
 from lagline.operators.ordering import top_rows
 from lagline.session import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the control characters from tab to carriage return.
+_WORD = r"\S+"
+_SHORT_WORD = r"(?:^|\s)(\S{1,5}+)(?!\S)"
+_CLAUSE = r"[^.,\n]{20,}+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
 # In a reference, a word's weight is a whole number up to this, and no text weighs more than so many full words.
@@ -25,8 +28,9 @@ _LARGEST_FAMILIES = 10_000
 # Character classes. The bulk of prose is white space, and lower-case or caseless letters with digits. Then
 # come capitals and sentence punctuation, and the last class is whatever remains.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_SPACE = r"[\x20\x09-\x0D]"
-_BULK = rf"[a-z\x20\x09-\x0D{_SMALL_LETTERS}\p{{N}}]++"
+_BULK = rf"[\s{_SMALL_LETTERS}\p{{N}}]++"
+# A list of single characters is one table lookup, so this takes most of the bulk away much faster.
+_ASCII_BULK = f"[{ascii_lowercase} ]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，]""")
 
 
@@ -64,33 +68,35 @@ def language_references(
     """One row per ``lang`` with enough text: ``char_shares``, and ``common_words`` with their ``word_shares``.
 
     The whole corpus is read, and weighted so that neither junk nor copies can shape a reference. Repetitive
-    texts have no weight. Texts that share their smallest or their largest window hash, as copies and nearly all
+    texts add no words. Texts that share their smallest or their largest clause hash, as copies and nearly all
     near copies do, are a family, and the largest families weigh as much as one text each. A character class's
-    share is its median, in thousandths. Common words consist of small letters, and a tie goes to the first in
-    alphabetical order; the last word share is that of all other words. A null or empty language has no reference.
+    share is its median, in thousandths. Common words are the most frequent of up to five small letters, and a
+    tie goes to the first in alphabetical order; the last word share is that of all other words. A null or empty
+    language has no reference.
     """
     texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text")).where("lang != ''")
-    texts = _computed(texts, "split", words=_words(F.col("text")))
-    texts = _computed(texts, "hashed", windows=_windows(F.col("split.words"), F.xxhash64))
-    windows = F.col("hashed.windows")
-    is_varied = 100 * F.size(F.array_distinct(windows)) > (100 - rules.max_repeat_percent / 2) * F.size(windows)
-    marks = {"low": F.array_min(windows), "high": F.array_max(windows), "n_words": F.size("split.words")}
-    texts = texts.where(is_varied).withColumns(marks)
+    clauses = F.array_append(F.regexp_extract_all("text", F.lit(_CLAUSE), 0), F.col("text"))
+    texts = _computed(texts.where("text != ''"), "hashed", clauses=F.transform(clauses, lambda part: F.xxhash64(part)))
+    texts = texts.selectExpr("lang", "text", "array_min(hashed.clauses) AS low", "array_max(hashed.clauses) AS high")
 
     classed, parts = _computed(texts, "parts", **_char_parts(F.col("text"))), F.col("parts")
     shares = [F.floor(1000 * count / parts["chars"]) for count in _char_histogram(parts)]
-    profiles = materialize(classed.select("lang", *marks, F.array(*shares).alias("shares")))
+    profiles = materialize(classed.select("lang", "low", "high", F.array(*shares).alias("shares")))
     families = profiles.select(F.explode(F.array("low", "high")).alias("mark")).groupBy("mark").count()
     families = materialize(families.where("count > 1").orderBy(F.desc("count"), "mark").limit(_LARGEST_FAMILIES))
 
     medians = (F.percentile(F.col("shares")[number], 0.5, F.col("weight")) for number in range(len(shares)))
     by_chars = _weighted(profiles, families).groupBy("lang").agg(F.array(*medians).alias("medians"))
-    counts = _weighted(texts, families).select("lang", "weight", F.explode("split.words").alias("word"))
-    counts = counts.groupBy("lang", "word").agg(F.sum("weight").alias("count"))
-    is_plain = F.col("word").rlike(rf"^[{_SMALL_LETTERS}]++\z")
+
+    worded, short = _weighted(texts, families), F.col("split.short")
+    worded = _computed(worded, "split", n=_count_of(_WORD, F.col("text")), short=_short_words(F.col("text")))
+    # By Heaps' law, prose has far more distinct words than this.
+    varied = worded.where(F.size(F.array_distinct(short)) >= F.sqrt(F.size(short)))
+    varied = varied.withColumn("weight", F.expr(f"ceil(weight / greatest(split.n / {_HEAVIEST_TEXT_WORDS}, 1))"))
     # The null word gathers a language's total, and sorts first.
-    bins = F.explode(F.when(is_plain, F.array(F.lit(None), "word")).otherwise(F.array(F.lit(None))))
-    counts = counts.withColumn("word", bins).groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    counts = varied.selectExpr("lang", "weight", "split.n", "explode(array_append(split.short, NULL)) AS word")
+    counts = counts.groupBy("lang", "word").agg(F.expr("sum(weight * if(word IS NULL, n, 1)) AS count"))
+    counts = counts.where(F.col("word").isNull() | F.col("word").rlike(rf"^[{_SMALL_LETTERS}]++\z"))
     leaders = top_rows(counts, ["lang"], [F.desc("count"), F.asc("word")], rules.common_words + 1)
     by_words = leaders.groupBy("lang").agg(
         F.max("count").alias("total"),
@@ -117,8 +123,8 @@ def judge_quality(
     Words are split at ASCII white space. Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words in five-word windows that occur
     more than once) and ``base_failed``. ``char_distance`` and ``word_distance`` are Jensen-Shannon distances,
-    from 0 to 1, to the language's row in ``references``, by default :func:`language_references` of ``docs``.
-    A document is kept if it passes the base rules and neither distance is beyond its limit.
+    from 0 to 1, to the language's row in ``references``, which :func:`language_references` made under the same
+    rules, by default from ``docs``. A document is kept if it passes the base rules and both distance limits.
 
     A null or empty text has no words and fails the base rules. A distance is null, and rejects nothing, if the
     text is too short or its language is null or has no reference. A value exactly at a limit passes. Every row
@@ -134,7 +140,8 @@ def judge_quality(
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     rows = _computed(rows, work, words=_words(text), lines=lines, **_char_parts(text))
-    longest = F.array_max(F.transform(reference["common_words"], F.octet_length))
+    listed = (F.get(reference["common_words"], number) for number in range(rules.common_words))
+    common = F.array(*(F.size(got["words"]) - F.array_size(F.array_remove(got["words"], word)) for word in listed))
     rows = _computed(
         rows,
         work,
@@ -144,12 +151,11 @@ def judge_quality(
         n_dup_lines=(F.size(got["lines"]) - F.size(F.array_distinct(got["lines"]))).cast("bigint"),
         chars=got["chars"],
         classes=F.array(*_char_histogram(got)),
-        windows=_windows(got["words"], partial(F.concat_ws, " ")),
-        short_words=_let(longest, lambda limit: F.filter(got["words"], lambda word: F.octet_length(word) <= limit)),
+        windows=_window_hashes(got["words"]),
+        common=common,
     )
-    n_words, short = got["n_words"], got["short_words"]
-    common = F.transform(reference["common_words"], lambda word: F.size(short) - F.size(F.array_remove(short, word)))
-    by_words = _let(common, lambda counts: _distance(_with_rest(counts, n_words), n_words, reference["word_shares"]))
+    n_words = got["n_words"]
+    by_words = _distance(_with_rest(F.array_compact(got["common"]), n_words), n_words, reference["word_shares"])
     by_chars = _distance(got["classes"], got["chars"], reference["char_shares"])
     rows = _computed(
         rows,
@@ -172,16 +178,19 @@ def judge_quality(
 
 
 def _weighted(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """Add the ``weight`` of each text's words: the less, the larger its family is, and the more it is overlong."""
+    """Add the ``weight`` of each text, which is the less the larger its family is."""
     for mark in ("low", "high"):
         texts = texts.join(F.broadcast(families.toDF(mark, f"n_{mark}")), mark, "left")
-    excess = F.expr(f"greatest(n_low, n_high, 1) * greatest(n_words / {_HEAVIEST_TEXT_WORDS}, 1)")
-    return texts.withColumn("weight", F.ceil(_FULL_WEIGHT / excess))
+    return texts.withColumn("weight", F.ceil(_FULL_WEIGHT / F.greatest("n_low", "n_high", F.lit(1))))
 
 
 def _computed(rows: DataFrame, name: str, **fields: Column) -> DataFrame:
-    """Add a struct that is computed once per row. Later expressions and filters cannot be inlined past a generator."""
-    return rows.withColumn(name, F.explode(F.array(F.struct(*(value.alias(key) for key, value in fields.items())))))
+    """Add a struct that is computed once per row. Later expressions and filters cannot be inlined past a generator.
+
+    The struct is projected first, because a generator's own arguments would be interpreted rather than compiled.
+    """
+    record = F.struct(*(value.alias(key) for key, value in fields.items()))
+    return rows.withColumn(name, record).withColumn(name, F.explode(F.array(name)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -193,6 +202,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _short_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_SHORT_WORD), 1)
+
+
 def _count_of(pattern: str, text: Column) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
@@ -209,8 +222,8 @@ def _char_parts(text: Column) -> dict[str, Column]:
     """A text's length with and without white space, and the few characters that are not in its bulk."""
     return {
         "chars": F.length(text).cast("bigint"),
-        "word_chars": F.length(F.regexp_replace(text, _SPACE, "")).cast("bigint"),
-        "rest": F.regexp_replace(text, _BULK, ""),
+        "word_chars": F.length(F.regexp_replace(text, r"\s", "")).cast("bigint"),
+        "rest": F.regexp_replace(F.regexp_replace(text, _ASCII_BULK, ""), _BULK, ""),
     }
 
 
@@ -230,11 +243,11 @@ def _distance(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _windows(words: Column, combine: Callable[..., Column]) -> Column:
-    """Every run of ``_WINDOW_WORDS`` words, combined into one value."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every run of ``_WINDOW_WORDS`` words. Hashes are compared only within one text."""
+    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
     later = range(1, _WINDOW_WORDS)
-    return F.transform(firsts, lambda word, at: combine(word, *(words[at + step] for step in later)))
+    return F.transform(F.slice(words, 1, n_windows), lambda word, at: F.xxhash64(word, *(words[at + n] for n in later)))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -242,7 +255,7 @@ def _repeated_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return entry["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -250,6 +263,6 @@ def _repeated_words(windows: Column) -> Column:
         width = F.lit(_WINDOW_WORDS)
         return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width)))
 
-    ordered = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
+    ordered = F.sort_array(F.transform(windows, lambda code, start: F.struct(code.alias("hash"), start.alias("start"))))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(has_repeats, _let(_let(ordered, repeated_starts), covered)).otherwise(0).cast("bigint")
