@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.joins import join_on
+from lagline.operators.joins import attach_stats, join_on
 from lagline.session import materialize
 
 ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -143,7 +143,7 @@ def with_rank(df: DataFrame, keys: Sequence[str], score: Column, name: str) -> D
     ties = scored.groupBy(*keys, "_score").count()
     ties = with_totals(ties, Series(tuple(keys), ("_score",)), _lower=Total("sum", F.col("count"), EARLIER))
     ranks = ties.select(*keys, "_score", F.expr("int(coalesce(_lower, 0) + 1)").alias(name))
-    return join_on(scored, ranks, [*keys, "_score"]).drop("_score")
+    return attach_stats(scored, ranks, [*keys, "_score"]).drop("_score")
 
 
 def in_slice(start: int | None = None, stop: int | None = None) -> Column:
