@@ -19,6 +19,8 @@ _MARKUP = re.compile(
         |[!?/][^>]*+(?:>|\Z))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# A numeric reference that is no character, and may have more digits than Python agrees to parse.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # Elements that begin a new block. Those of the second group have no content. All others are inline.
@@ -62,7 +64,7 @@ def tokenize(html: str) -> Iterator[tuple[int, str, int]]:
         if len(stack) < _MAX_DEPTH:
             yield CLOSE, "", 0
 
-    parts = iter([*_MARKUP.split(html), None, "", "br", ""])
+    parts = iter([*_MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html)), None, "", "br", ""])
     for text, _, is_end, tag, attributes in zip(*[parts] * 5):
         if text and not muted_by:
             pieces.append(unescape(text))

@@ -90,10 +90,11 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a> <span hidden>no</span>end<br>next", "unbroken link end\nnext"),
         ("<p>a<!-- <p>no --> b<style>p{}</style></div></p></p><p>c<script>never closed", "a b\nc"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><p>a<p>a<i", "a\nb\nc\nd\ne\na\na"),
+        (f"a&#{'9' * 5000};&#xD800;", "a\ufffd\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<p>same<h2>again</h2>" * 20_000, "\n".join(["same\nagain"] * 20_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_odd_markup(page, text):
     assert main_text(page, None, 5) == main_text(page, loads(dumps(read_page(page)[0])), 5) == text
