@@ -17,14 +17,15 @@ from lagline.session import materialize
 
 # In Java's patterns, white space is the space and the control characters from tab to carriage return.
 _WORD = r"\S+"
-_SHORT_WORD = r"(?:^|\s)(\S{1,5}+)(?!\S)"
-_CLAUSE = r"[^.,\n]{20,}+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_COMMON_WORD_LETTERS = 5
+_LEAST_SENTENCE_BYTES = 20
 # In a reference, a word's weight is a whole number up to this, and no text weighs more than so many full words.
 _FULL_WEIGHT = 1024
 _HEAVIEST_TEXT_WORDS = 1000
 _LARGEST_FAMILIES = 10_000
+_MARKS = tuple(f"mark_{number}" for number in range(5))
 # Character classes. The bulk of prose is white space, and lower-case or caseless letters with digits. Then
 # come capitals and sentence punctuation, and the last class is whatever remains.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -68,47 +69,30 @@ def language_references(
     """One row per ``lang`` with enough text: ``char_shares``, and ``common_words`` with their ``word_shares``.
 
     The whole corpus is read, and weighted so that neither junk nor copies can shape a reference. Repetitive
-    texts add no words. Texts that share their smallest or their largest clause hash, as copies and nearly all
-    near copies do, are a family, and the largest families weigh as much as one text each. A character class's
-    share is its median, in thousandths. Common words are the most frequent of up to five small letters, and a
-    tie goes to the first in alphabetical order; the last word share is that of all other words. A null or empty
-    language has no reference.
+    texts add no words. Texts that share one of a few MinHashes of their sentences, as copies and nearly all near
+    copies do, are a family, and the largest families weigh as much as one text each. A character class's share
+    is its median, in thousandths. Common words are the most frequent of up to five small letters, and a tie goes
+    to the first in alphabetical order; the last word share is that of all other words. A null or empty language
+    has no reference.
     """
-    texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text")).where("lang != ''")
-    clauses = F.array_append(F.regexp_extract_all("text", F.lit(_CLAUSE), 0), F.col("text"))
-    texts = _computed(texts.where("text != ''"), "hashed", clauses=F.transform(clauses, lambda part: F.xxhash64(part)))
-    texts = texts.selectExpr("lang", "text", "array_min(hashed.clauses) AS low", "array_max(hashed.clauses) AS high")
+    texts = docs.select(text_of(lang_column).alias("lang"), text_of(text_column).alias("text"))
+    sentences = F.filter(F.split("text", r"\."), lambda part: F.octet_length(part) >= _LEAST_SENTENCE_BYTES)
+    hashes = F.transform(sentences, lambda part: F.xxhash64(part))
+    texts = _computed(texts.where("lang != '' AND text != ''"), "sentences", hashes=hashes)
+    mark = "coalesce(array_min(transform(sentences.hashes, hash -> xxhash64(hash, {}))), xxhash64(text)) AS {}"
+    texts = texts.selectExpr("lang", "text", *(mark.format(*seeded) for seeded in enumerate(_MARKS)))
 
     classed, parts = _computed(texts, "parts", **_char_parts(F.col("text"))), F.col("parts")
     shares = [F.floor(1000 * count / parts["chars"]) for count in _char_histogram(parts)]
-    profiles = materialize(classed.select("lang", "low", "high", F.array(*shares).alias("shares")))
-    families = profiles.select(F.explode(F.array("low", "high")).alias("mark")).groupBy("mark").count()
+    profiles = materialize(classed.select("lang", *_MARKS, F.array(*shares).alias("shares")))
+    families = profiles.select(F.explode(F.array_distinct(F.array(*_MARKS))).alias("mark")).groupBy("mark").count()
     families = materialize(families.where("count > 1").orderBy(F.desc("count"), "mark").limit(_LARGEST_FAMILIES))
 
     medians = (F.percentile(F.col("shares")[number], 0.5, F.col("weight")) for number in range(len(shares)))
     by_chars = _weighted(profiles, families).groupBy("lang").agg(F.array(*medians).alias("medians"))
-
-    worded, short = _weighted(texts, families), F.col("split.short")
-    worded = _computed(worded, "split", n=_count_of(_WORD, F.col("text")), short=_short_words(F.col("text")))
-    # By Heaps' law, prose has far more distinct words than this.
-    varied = worded.where(F.size(F.array_distinct(short)) >= F.sqrt(F.size(short)))
-    varied = varied.withColumn("weight", F.expr(f"ceil(weight / greatest(split.n / {_HEAVIEST_TEXT_WORDS}, 1))"))
-    # The null word gathers a language's total, and sorts first.
-    counts = varied.selectExpr("lang", "weight", "split.n", "explode(array_append(split.short, NULL)) AS word")
-    counts = counts.groupBy("lang", "word").agg(F.expr("sum(weight * if(word IS NULL, n, 1)) AS count"))
-    counts = counts.where(F.col("word").isNull() | F.col("word").rlike(rf"^[{_SMALL_LETTERS}]++\z"))
-    leaders = top_rows(counts, ["lang"], [F.desc("count"), F.asc("word")], rules.common_words + 1)
-    by_words = leaders.groupBy("lang").agg(
-        F.max("count").alias("total"),
-        F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "count")))).alias("common"),
-    )
-    total = F.col("total")
-    return by_words.where(total >= rules.min_reference_words * _FULL_WEIGHT).join(by_chars, "lang").select(
-        "lang",
-        F.transform("medians", lambda median: F.try_divide(median, _total(F.col("medians")))).alias("char_shares"),
-        F.col("common.word").alias("common_words"),
-        F.transform(_with_rest(F.col("common.count"), total), lambda count: count / total).alias("word_shares"),
-    )
+    char_shares = F.transform("medians", lambda median: F.try_divide(median, _total(F.col("medians"))))
+    by_words = _common_words(_weighted(texts, families), rules)
+    return by_chars.select("lang", char_shares.alias("char_shares")).join(by_words, "lang")
 
 
 def judge_quality(
@@ -179,9 +163,31 @@ def judge_quality(
 
 def _weighted(texts: DataFrame, families: DataFrame) -> DataFrame:
     """Add the ``weight`` of each text, which is the less the larger its family is."""
-    for mark in ("low", "high"):
+    for mark in _MARKS:
         texts = texts.join(F.broadcast(families.toDF(mark, f"n_{mark}")), mark, "left")
-    return texts.withColumn("weight", F.ceil(_FULL_WEIGHT / F.greatest("n_low", "n_high", F.lit(1))))
+    return texts.withColumn("weight", F.ceil(_FULL_WEIGHT / F.greatest(F.lit(1), *(f"n_{mark}" for mark in _MARKS))))
+
+
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``common_words`` and ``word_shares`` of every language in which weighted texts have enough words."""
+    words, short, total = F.col("split.words"), F.col("split.short"), F.col("total")
+    texts = _computed(texts, "split", words=_words(F.col("text")))
+    candidates = F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LETTERS)
+    texts = _computed(texts, "split", n=F.size(words), short=candidates)
+    # By Heaps' law, prose has far more distinct words than this.
+    varied = texts.where(F.size(F.array_distinct(short)) >= F.sqrt(F.size(short)))
+    varied = varied.withColumn("weight", F.expr(f"ceil(weight / greatest(split.n / {_HEAVIEST_TEXT_WORDS}, 1))"))
+    # The null word gathers a language's total, and sorts first.
+    counts = varied.selectExpr("lang", "weight", "split.n", "explode(array_append(split.short, NULL)) AS word")
+    counts = counts.groupBy("lang", "word").agg(F.expr("sum(weight * if(word IS NULL, n, 1)) AS count"))
+    counts = counts.where(F.col("word").isNull() | F.col("word").rlike(rf"^[{_SMALL_LETTERS}]++\z"))
+    leaders = top_rows(counts, ["lang"], [F.desc("count"), F.asc("word")], rules.common_words + 1).groupBy("lang").agg(
+        F.max("count").alias("total"),
+        F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "count")))).alias("common"),
+    )
+    shares = F.transform(_with_rest(F.col("common.count"), total), lambda count: count / total)
+    enough = leaders.where(total >= rules.min_reference_words * _FULL_WEIGHT)
+    return enough.select("lang", F.col("common.word").alias("common_words"), shares.alias("word_shares"))
 
 
 def _computed(rows: DataFrame, name: str, **fields: Column) -> DataFrame:
@@ -202,10 +208,6 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _short_words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SHORT_WORD), 1)
-
-
 def _count_of(pattern: str, text: Column) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
@@ -244,10 +246,17 @@ def _distance(counts: Column, total: Column, shares: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of every run of ``_WINDOW_WORDS`` words. Hashes are compared only within one text."""
-    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    later = range(1, _WINDOW_WORDS)
-    return F.transform(F.slice(words, 1, n_windows), lambda word, at: F.xxhash64(word, *(words[at + n] for n in later)))
+    """A 64-bit hash of every five words in a row, built from those of one, two and four. They stay within a text."""
+
+    def extended(heads: Column, tails: Column, head_words: int) -> Column:
+        tails = F.slice(tails, head_words + 1, F.size(tails))
+        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+
+    def fives(ones: Column) -> Column:
+        return _let(extended(ones, ones, 1), lambda twos: extended(extended(twos, twos, 2), ones, 4))
+
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), fives)
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
 
 
 def _repeated_words(windows: Column) -> Column:
