@@ -122,6 +122,11 @@ def relu(x: np.ndarray) -> Traced:
     return np.maximum(x, 0), lambda dy: dy * (x > 0)
 
 
+def relu_output(x: np.ndarray) -> Traced:
+    """A ReLU that passes on a pull upwards even where it is flat, so that an output stuck at zero recovers."""
+    return np.maximum(x, 0), lambda dy: dy * ((x > 0) | (dy < 0))
+
+
 def tanh(x: np.ndarray) -> Traced:
     y = np.tanh(x)
     return y, lambda dy: dy * (1 - y * y)

@@ -28,7 +28,7 @@ HOURLY_FAMILIES = tuple(ACTIVATIONS)[:4]
 # Samples per pass through a network; enough to fill vector units, few enough to stay in cache.
 SLAB = 256
 
-# A ReLU output that starts below zero for every sample would never learn.
+# A ReLU output starts above zero, near a typical scaled count.
 _RELU_OUTPUT_BIAS = 0.2
 
 
@@ -78,7 +78,7 @@ class Network(NamedTuple):
                 pairs = zip(self.layers[:-1:2], self.layers[1::2])
                 recurrent = [partial(ops.both_ways, ahead, back, back is self.layers[-2]) for ahead, back in pairs]
         stacked = [stage for layer in recurrent[:-1] for stage in (layer, drop)]
-        return [*front, *stacked, recurrent[-1], ops.last_step, drop, output, ops.relu]
+        return [*front, *stacked, recurrent[-1], ops.last_step, drop, output, ops.relu_output]
 
     def inputs(self, steps: np.ndarray) -> np.ndarray:
         """The leading columns of ``steps`` that this network reads."""

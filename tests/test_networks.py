@@ -101,6 +101,14 @@ def test_an_epoch_is_textbook_adam_on_the_stated_loss(loss):
     np.testing.assert_allclose(trained.state[0], weights, atol=1e-6)
 
 
+def test_an_output_that_is_stuck_at_zero_recovers():
+    settings = replace(presets.STACKED_LSTM, obs=4, middle_layers=0, neurons=4, batch_size=10)
+    windows, stuck = np.random.default_rng(0).random((3000, 4, 1)), Learner.fresh(settings, 1)
+    shard, stuck.state[0, -1] = shard_of(windows, windows[:, -1, 0]), -1
+    assert shard.measure(stuck, 0).loss == pytest.approx(np.mean(windows[:, -1] ** 2))
+    assert shard.measure(shard.train(stuck, 0)[0], 0).loss < np.var(windows)
+
+
 def test_training_ends_after_its_epochs_whatever_its_loss_and_steps():
     learner = replace(Learner.fresh(presets.CNN_LSTM, 1), steps=10**9)
     for _ in range(10):
