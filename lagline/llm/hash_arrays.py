@@ -16,8 +16,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from lagline.llm.tasks import arrow_schema, bounds_of, hash_columns, map_file, publishing, run_bounds
-from lagline.session import materialize, task_count
+from lagline.llm.tasks import arrow_schema, bounds_of, hash_columns, map_file, publishing, release_memory, run_bounds
+from lagline.session import materialize_by, task_count
 
 RUNS = "target string, shard int, run binary"
 _SUMMARY = "summary"
@@ -70,10 +70,13 @@ def runs_of(target: str, tuples: np.ndarray, counts: np.ndarray, shards: int) ->
     hashes, tuples, counts = _added_up(tuples, counts)
     matrix, packer = np.concatenate((tuples, counts)), zstandard.ZstdCompressor(level=1)
     for shard, start, stop in _by_shard(hashes, shards):
-        # Sorted, differenced and laid out by byte, small numbers compress to little more than their entropy.
+        # Sorted, differenced, and with a block for each byte of each column, small numbers compress well.
         run = matrix.take(start + np.argsort(matrix[0, start:stop]), axis=1)
         run[0, 1:] = np.diff(run[0])
-        yield target, shard, packer.compress(run.view(np.uint8).reshape(len(run), -1, 8).swapaxes(1, 2).tobytes())
+        planes = run.view(np.uint8).reshape(len(run), -1, 8).swapaxes(1, 2).reshape(-1, stop - start)
+        frame = packer.compressobj(run.nbytes)
+        blocks = [frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        yield target, shard, b"".join([*blocks, frame.flush()])
 
 
 def store(
@@ -93,10 +96,16 @@ def store(
         return matrix
 
     def merge(received: pa.Table) -> pa.Table:
+        release_memory()
         shard = received["shard"][0].as_py()
-        matrix = np.concatenate([unpacked(run.as_py()) for run in received["run"]], axis=1)
+        packed = received["run"].to_pylist()
+        bounds = bounds_of([zstandard.frame_content_size(run) // (8 * (width + columns)) for run in packed])
+        matrix = np.empty((width + columns, bounds[-1]), np.uint64)
+        for run, (start, stop) in zip(packed, pairwise(bounds)):
+            matrix[:, start:stop] = unpacked(run)
         hashes, tuples, counts = _added_up(matrix[:width], matrix[width:])
-        del matrix
+        del matrix, packed
+        release_memory()
         with publishing(f"{folder}/{target}/{shard}") as stream:
             stream.write(hashes.tobytes())
             stream.write(counts.astype(np.min_scalar_type(counts.max())).tobytes())
@@ -105,7 +114,7 @@ def store(
         return pa.table(list(map(list, zip(*rows))), schema)
 
     dealt = runs.where(runs.target == target).repartition(max(shards, task_count(runs.sparkSession)), "shard")
-    merged = materialize(dealt.groupBy("shard").applyInArrow(merge, RUNS))
+    merged = materialize_by(dealt.groupBy("shard").applyInArrow(merge, RUNS), "target")
     summaries = np.zeros((shards, 6), np.int64)
     for row in merged.where(merged.target == _SUMMARY).collect():
         summaries[row.shard] = np.frombuffer(row.run, np.int64)

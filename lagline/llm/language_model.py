@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lagline.llm.frames import text_of, with_fields
 from lagline.llm.hash_arrays import RUNS, HashArray, runs_of, store
-from lagline.llm.tasks import arrow_schema, batches_of, hash_words, portions, split_words, stretches
+from lagline.llm.tasks import arrow_schema, batches_of, hash_words, portions, release_memory, split_words, stretches
 from lagline.session import output_folder
 from lagline.sources.files import list_names, publish_text, read_text
 
@@ -143,6 +143,7 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     """No word is empty, so the empty string stands for the end token."""
     words = split_words(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+    release_memory()
     return _Tokens(hash_words([*words.vocabulary, ""])[None], codes, words.bounds + np.arange(len(words.bounds)))
 
 

@@ -69,6 +69,12 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(run_bounds(starts // size).tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back, so that a reused worker does not keep the peaks of NumPy and of Arrow at once."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def hash_words(words: Sequence[str]) -> np.ndarray:
     """A 64-bit hash of every word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
