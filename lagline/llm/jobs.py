@@ -74,10 +74,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and mark the documents that exceed the context length."""
-    counted = count_tokens(read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    n_bytes = F.octet_length(text_of("text")).cast("bigint").alias("n_bytes")
+    docs = read_corpus(spark, data_dir, "documents").withColumn("n_bytes", F.octet_length(text_of("text")))
+    counted = count_tokens(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    return counted.select("doc_id", n_bytes, "n_tokens", over_limit, "n_chunks")
+    return counted.select("doc_id", F.col("n_bytes").cast("bigint"), "n_tokens", over_limit, "n_chunks")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
