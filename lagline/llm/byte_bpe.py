@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import count, pairwise
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.frames import text_of
-from lagline.llm.tasks import bounds_of, map_file, per_worker, portions, run_bounds
+from lagline.llm.tasks import bounds_of, map_file, per_worker, portions, release_memory, run_bounds
 
 # The usual split of a text into words: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REPLAY_BYTES = 16 << 20
-_OUTPUT_BYTES = 2 << 20
+_OUTPUT_BYTES = 1 << 20
+_PAIRS_AT_ONCE = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +42,7 @@ def encode_texts(
     In any other, the adjacent pair that forms the token of the lowest rank is merged again and again, the
     leftmost first on a tie. A task does this for all distinct words of about 16 MB of its documents at once,
     so nothing is shuffled. A null or empty text has no ids, and a long text or word is encoded in full.
+    Letters and digits in the pattern are those of the Unicode version that the ``regex`` module knows.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("every single byte must be a token")
@@ -48,8 +51,11 @@ def encode_texts(
     def encode(texts: pa.Array) -> Iterator[pa.Array]:
         find_words, code_of = regex.compile(pattern).findall, defaultdict(count().__next__)
         coded = [np.fromiter(map(code_of.__getitem__, find_words(text.as_py())), np.int32) for text in texts]
-        spelled = _Replay(merges_here(), [word.encode() for word in code_of]).run()
+        replay = _Replay(merges_here(), map(str.encode, code_of))
         code_of.clear()
+        spelled = replay.run()
+        del replay
+        release_memory()
         for portion in portions(texts, _OUTPUT_BYTES):
             words = spelled.take(np.concatenate(coded[portion]))
             yield pa.ListArray.from_arrays(words.offsets.take(bounds_of(list(map(len, coded[portion])))), words.values)
@@ -79,6 +85,7 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
                 bounds = pa.array(bounds_of(some.value_lengths().fill_null(0).to_numpy()), pa.int32())
                 spelled = tokens.take(np.minimum(ids.view(np.uint32), unknown))
                 yield pc.binary_join(pa.ListArray.from_arrays(bounds, spelled, mask=some.is_null()), b"")
+            release_memory()
 
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")(F.col(ids_column).cast("array<int>")))
 
@@ -118,24 +125,28 @@ class _Replay:
     pair's merge. Entries are never removed: one is stale when ``pending`` no longer agrees with it.
     """
 
-    def __init__(self, merges: _Merges, words: list[bytes]) -> None:
+    def __init__(self, merges: _Merges, words: Iterable[bytes]) -> None:
         self.merges = merges
-        whole = np.array([merges.ranks.get(word, -1) for word in words], np.int32)
-        cells = [word[:1] if token >= 0 else word for word, token in zip(words, whole.tolist())]
-        self.gaps = bounds_of([len(word) + 1 for word in cells])
-        self.tokens = merges.byte_ids[np.frombuffer(b" ".join([b"", *cells, b""]), np.uint8)]
+        cells, gaps, whole = bytearray(b" "), array("q", [0]), {}
+        for word in words:
+            # A word that is a token takes one cell.
+            if word in merges.ranks:
+                whole[len(cells)], word = merges.ranks[word], word[:1]
+            cells += word + b" "
+            gaps.append(len(cells) - 1)
+        self.gaps, self.tokens = np.array(gaps), merges.byte_ids[np.frombuffer(cells, np.uint8)]
         self.tokens[self.gaps] = merges.none
-        self.tokens[self.gaps[:-1][whole >= 0] + 1] = whole[whole >= 0]
+        self.tokens[list(whole)] = list(whole.values())
         positions = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = positions - 1, positions + 1
         self.pending = np.full(len(positions), merges.none, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        for some in np.array_split(positions[:-1], len(positions) // 500_000 + 1):
-            self._enlist(some)
 
     def run(self) -> pa.ListArray:
         """Apply all merges in rank order, and return the ids of each word."""
+        for some in np.array_split(self.before[1:], len(self.tokens) // _PAIRS_AT_ONCE + 1):
+            self._enlist(some)
         while self.due:
             rank = heapq.heappop(self.due)
             listed = np.concatenate(self.index.pop(rank))
