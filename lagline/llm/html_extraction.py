@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -14,20 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.frames import free_name, text_of
-from lagline.llm.html_tokens import ARTICLE, FURNITURE, MAIN
+from lagline.llm.html_article import article_blocks
 from lagline.llm.tasks import arrow_schema, batches_of, portions, rows_in
 from lagline.llm.url_filter import host_of
-from lagline.llm.wrappers import SLOT, Term, dumps, generalise, loads, read_page, trimmed, walk
+from lagline.llm.wrappers import Term, dumps, generalise, loads, read_page, trimmed, walk
 from lagline.operators.joins import attach_stats
 
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_IN_MEMORY = 256
 _MERGE_GROUPS = 256
-_TEXT_ELEMENT = re.compile(r"[(#]|(p|h[1-6]|ul|ol|dl|pre|blockquote|figure)\b")
-# The article lies within a part of the page that holds this share of the text.
-_DOMINANT_SHARE = 0.6
-# A slot is navigation if this share of its text, over all pages, is in links.
-_LINK_SHARE = 0.7
 
 
 def infer_wrappers(
@@ -79,10 +72,11 @@ def extract_main_text(
     """Add ``text``: the blocks of each page's article in page order, joined by line feeds.
 
     A page is aligned with its host's row of ``wrappers``, by default :func:`infer_wrappers` of ``pages``. The
-    wrapper tells which of its texts are template, being equal on ``min_pages`` or more pages, which slots are
-    mostly links, and which parts are repeated records such as comments and teasers. Those go, as do elements
-    that declare themselves to be menus, adverts, forms and the like. The article is the element that declares
-    itself one, or else the smallest part of the page that holds most of the remaining text.
+    wrapper tells which of its texts are template, being equal on ``min_pages`` or more pages that are not all
+    copies, which slots are mostly links, and which parts are repeated records such as comments. Those go, as do
+    elements that declare themselves to be menus, adverts, forms and the like. The article is the element that
+    declares itself one, or else a title with the text that follows it, or else the smallest part of the page
+    that holds most of the remaining text.
 
     A null or empty page gives an empty text, and a long one is read whole. Pages without a host share one
     wrapper. A page whose host has no wrapper, or no other page, is judged by its own structure. Copies of a
@@ -109,56 +103,4 @@ def main_text(html: str, wrapper: Term | None, min_pages: int) -> str:
     page, texts = read_page(html)
     if wrapper:
         page = generalise(wrapper, page, keep_unmatched=False)
-
-    def content(term: Term, varies: bool) -> Term | None:
-        """A term without its template, navigation and furniture, and with ``chars`` counted on this page only."""
-        if term.label == SLOT:
-            # The page itself has been aligned a second time.
-            is_template = varies and term.digest is not None and term.pages > min_pages
-            if is_template or term.link_chars > _LINK_SHARE * term.chars:
-                return None
-            return replace(term, chars=sum(len(texts[block]) for block in term.blocks))
-        if term.label.endswith(FURNITURE) and not _wraps_page(term):
-            return None
-        # If all pages have the same article, they are copies, and its text is no template.
-        varies = term.digest is None if term.label.endswith(ARTICLE) else varies
-        body = [kept for inner in term.body if (kept := content(inner, varies))]
-        return replace(term, body=body, chars=sum(inner.chars for inner in body)) if body else None
-
-    remaining = content(page, page.digest is None)
-    blocks = sorted(block for term in walk(_article(remaining)) for block in term.blocks) if remaining else []
-    return "\n".join(texts[block] for block in blocks)
-
-
-def _wraps_page(furniture: Term) -> bool:
-    """Whether an element only looks like furniture, as does a form around the whole page."""
-    marks = (MAIN, ARTICLE) if furniture.label.startswith("form") else MAIN
-    return any(term.label.endswith(marks) for term in walk(furniture))
-
-
-def _weight(term: Term) -> float:
-    """How likely a part is to be the article. A title speaks for it, and being one of many records against it."""
-    return term.chars * (4 if _has_title(term) else 1) / (4 if term.repeated and not _is_text(term) else 1)
-
-
-def _is_text(term: Term) -> bool:
-    return bool(_TEXT_ELEMENT.match(term.label)) or term.repeated and term.shape[1:] == (SLOT,)
-
-
-def _has_title(term: Term) -> bool:
-    return any(inner.label.startswith("h1") for inner in walk(term))
-
-
-def _article(page: Term) -> Term:
-    """The declared article, or else the part reached by descending for as long as one part dominates."""
-    for mark in (MAIN, ARTICLE):
-        declared = [term for term in walk(page) if term.label.endswith(mark)]
-        page = max(reversed(declared), key=_weight, default=page)
-    while not page.label.endswith(ARTICLE):
-        best = max(page.body, key=_weight)
-        others = [term for term in page.body if term is not best]
-        is_dominant = _weight(best) >= _DOMINANT_SHARE * sum(map(_weight, page.body))
-        if _is_text(best) or not is_dominant or (any(map(_has_title, others)) and not _has_title(best)):
-            break
-        page = best
-    return page
+    return "\n".join(texts[block] for block in article_blocks(page, min_pages))

@@ -8,8 +8,10 @@ from collections.abc import Iterator
 from html import unescape
 
 OPEN, CLOSE, TEXT = range(3)
-# The marks that end the label of an element which declares itself to be page furniture, an article or the main part.
-FURNITURE, ARTICLE, MAIN = "!", "*", "+"
+# The marks that end the label of an element which declares itself to be an article or the main part, and then page
+# furniture. A form, or an element with only the name of furniture, is suspect: it may be a frame around the article.
+ARTICLE, MAIN, FURNITURE, SUSPECT = MARKS = "*+!~"
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 _MAX_DEPTH = 100
 _MARKUP = re.compile(
@@ -39,14 +41,22 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
+    "p": HEADINGS,
 }
-# Elements, and words in a class, id or role, that name something other than an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+# Inline elements whose text is only a stand-in for a picture, sound or program.
+_EMBEDDED = frozenset("audio canvas object svg video".split())
+# Elements, and words in a class, id or role, that name something other than an article; then words that name one.
+_NAMING_ATTRIBUTES = "class", "id", "role"
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
+_STORY_WORDS = frozenset("article entry post story".split())
+# A name such as "has-sidebar" or "comments-open" describes the layout around an element.
+_MODIFIER = re.compile(r"\b(has|with|no|tag|category)-\S*|\b\w++-(open|closed|enabled|disabled)\b")
 
 
 def tokenize(html: str) -> Iterator[tuple[int, str, int]]:
@@ -77,7 +87,7 @@ def tokenize(html: str) -> Iterator[tuple[int, str, int]]:
             if is_end:
                 muted_by = None if tag == muted_by else muted_by
             elif not muted_by and tag not in _VOID and not attributes.endswith("/"):
-                muted_by = tag if tag == "svg" or _is_hidden(attributes) else None
+                muted_by = tag if _is_muted(tag, attributes) else None
             continue
 
         if pieces and (block := " ".join("".join(pieces).split())):
@@ -109,17 +119,30 @@ def _is_hidden(attributes: str) -> bool:
     return "hidden" in values or bool(re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", "")))
 
 
+def _name_words(attributes: str) -> set[str]:
+    """The words in an element's class, id and role that say what it is."""
+    values = _values(re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes))
+    names = " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)
+    return set(re.findall("[a-z]+", _MODIFIER.sub("", names)))
+
+
+def _is_muted(tag: str, attributes: str) -> bool:
+    """Whether the text of an inline element is not shown, or is an advert."""
+    is_advert = re.search("(?i)ad|sponsor", attributes) and _name_words(attributes) & _ADVERT_WORDS
+    return tag in _EMBEDDED or bool(is_advert) or _is_hidden(attributes)
+
+
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag with its first class or its id, less any numbering, and a mark for the role that it declares."""
-    values = _values(attributes)
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    """The tag with its first class or its id, less any numbering, and marks for the roles that it declares."""
+    values, words = (_values(attributes), _name_words(attributes)) if attributes else ({}, set())
+    names = " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES).split()
     label = f"{tag}.{re.sub('[^a-z]', '', names[0])}" if names else tag
-    # A name such as "has-sidebar" describes the layout around an element. An article's own header holds its title.
-    own_names = re.sub(r"\b(has|with|no|tag|category)-\S*", "", " ".join(names))
-    words = set(re.findall("[a-z]+", own_names))
-    signs = (words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS) - ({"header"} if in_article else set())
-    if signs or _is_hidden(attributes):
+    roles = tag, values.get("role")
+    label += ARTICLE if "article" in roles else MAIN if "main" in roles else ""
+    # The header of an article holds its title, and that of a table its column names.
+    own = {"header"} if in_article or words & _STORY_WORDS or tag in ("thead", "tr", "th") else set()
+    if tag in _FURNITURE_TAGS - own or _is_hidden(attributes):
         return label + FURNITURE
-    if "article" in (tag, values.get("role")):
-        return label + ARTICLE
-    return label + MAIN if "main" in (tag, values.get("role")) else label
+    # A heading's id is made from its text.
+    is_suspect = tag == "form" or tag not in HEADINGS and (words & _FURNITURE_WORDS) - own
+    return label + SUSPECT if is_suspect else label

@@ -15,7 +15,7 @@ from functools import reduce
 
 import xxhash
 
-from lagline.llm.html_tokens import CLOSE, OPEN, tokenize
+from lagline.llm.html_tokens import CLOSE, MARKS, OPEN, tokenize
 
 SLOT = "#"
 
@@ -30,6 +30,7 @@ class Term:
         label: An element's label, ``SLOT`` for a text, or its members' labels in brackets for a group.
         body: The terms inside an element or group.
         digest: A hash of all text within, while every page agrees on it. A mismatch makes it ``None``.
+        origin: A hash of the page's titles and longest block, while every page agrees on it, as copies do.
         blocks: The numbers of the text blocks here, if the term stands for one page.
     """
 
@@ -41,21 +42,30 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     digest: int | None = None
+    origin: int | None = None
     blocks: list[int] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0].rstrip(MARKS)
+
+    @property
+    def is_group(self) -> bool:
+        return self.label.startswith("(")
+
     @property
     def shape(self) -> tuple[str, ...]:
         return self.label, *[term.label for term in self.body]
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.body))
-        core = f"({inner})" if self.label.startswith("(") else f"{self.label}[{inner}]" if inner else self.label
+        core = f"({inner})" if self.is_group else f"{self.label}[{inner}]" if inner else self.label
         return core + ("", "+", "?", "*")[self.repeated + 2 * self.optional]
 
 
 def read_page(html: str) -> tuple[Term, list[str]]:
     """A page's own wrapper, and its text blocks in page order. Elements without text are left out."""
-    stack, texts, link_chars = [Term("page", [])], [], []
+    stack, texts, link_chars, titles = [Term("page", [])], [], [], []
     for kind, value, links in tokenize(html):
         if kind == OPEN:
             stack.append(Term(value, []))
@@ -66,6 +76,9 @@ def read_page(html: str) -> tuple[Term, list[str]]:
             _append(stack[-1].body, Term(SLOT, [], blocks=[len(texts)]))
             texts.append(value)
             link_chars.append(links)
+            if stack[-1].label.startswith("h1"):
+                titles.append(value)
+    origin = xxhash.xxh3_64_intdigest("\n".join([*titles, max(texts, key=len, default="")]).encode())
 
     def measure(term: Term) -> None:
         parts = []
@@ -78,7 +91,7 @@ def read_page(html: str) -> tuple[Term, list[str]]:
             parts.append(texts[block])
             term.chars += len(texts[block])
             term.link_chars += link_chars[block]
-        term.pages, term.digest = 1, xxhash.xxh3_64_intdigest("\n".join(parts).encode())
+        term.pages, term.origin, term.digest = 1, origin, xxhash.xxh3_64_intdigest("\n".join(parts).encode())
 
     measure(stack[0])
     return stack[0], texts
@@ -109,6 +122,7 @@ def generalise(known: Term, new: Term, keep_unmatched: bool = True) -> Term:
         known.chars + new.chars,
         known.link_chars + new.link_chars,
         known.digest if known.digest == new.digest else None,
+        known.origin if known.origin == new.origin else None,
         blocks,
     )
 
@@ -137,7 +151,7 @@ def dumps(wrapper: Term) -> str:
     """A wrapper as JSON."""
 
     def listed(term: Term) -> list:
-        facts = term.optional, term.repeated, term.pages, term.chars, term.link_chars, term.digest
+        facts = term.optional, term.repeated, term.pages, term.chars, term.link_chars, term.digest, term.origin
         return [term.label, list(map(listed, term.body)), *facts]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
@@ -159,7 +173,7 @@ def _append(terms: list[Term], term: Term) -> None:
         previous = terms[-width - 1]
         if previous.label == term.label:
             start, pattern = -2 * width, terms[-2 * width : -width]
-        elif previous.label.startswith("("):
+        elif previous.is_group:
             start, pattern = -width - 1, previous.body
         else:
             continue
@@ -185,7 +199,7 @@ def _aligned(first: list[Term], second: list[Term]) -> Iterator[tuple[Term | Non
 
 def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:
     """Enclose every run of terms that is one occurrence of a group among ``others``."""
-    groups = {other.shape[1:] for other in others if other.label.startswith("(")}
+    groups = {other.shape[1:] for other in others if other.is_group}
     result, start = [], 0
     while groups and start < len(terms):
         labels = tuple(term.label for term in terms[start : start + _LONGEST_GROUP])

@@ -11,6 +11,7 @@ from lagline.llm.html_extraction import extract_main_text, infer_wrappers, main_
 from lagline.llm.jobs import page_texts
 from lagline.llm.wrappers import dumps, generalise, loads, read_page, trimmed, walk
 from lagline.session import small_table
+from tests.llm.sites import SITES, site_page
 from tests.llm.support import prose, read_rows
 from tests.support import assert_same_rows
 
@@ -61,6 +62,50 @@ def test_wrappers_serve_pages_and_hosts_that_they_were_not_inferred_from(spark):
     assert_same_rows(extracted, [(seed, "\n".join(article(seed))) for seed, *_ in rows])
 
 
+@pytest.mark.parametrize(("pages_per_host", "least_share"), [(30, 0.99), (1, 0.95)])
+def test_articles_are_found_exactly_in_many_layouts(spark, pages_per_host, least_share):
+    rows, expected = [], []
+    for style, layout in SITES:
+        for number in range(3000, 3030):
+            page, text = site_page(style, layout, number)
+            rows.append((len(rows), f"http://{style}.{layout}.{number // pages_per_host}.example/", page))
+            expected.append(text)
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text").collect()
+    assert len(found) == len(rows)
+    assert sum(text == expected[page_id] for page_id, text in found) >= least_share * len(rows)
+
+
+def test_text_that_only_copies_of_one_page_share_is_no_template(spark):
+    def page(seed, extra):
+        title, *paragraphs = article(seed)
+        return f"<article><h1>{title}</h1><h2>Method</h2><p>{'<p>'.join(paragraphs)}{extra}<div>Print this</div>"
+
+    cases = [(seed, "") for seed in range(10)] + [(77, "Only here")] * 10
+    rows = [(seed, "http://a.example/", page(seed, f"<pre>{extra}</pre>")) for seed, extra in cases]
+    blocks = [(seed, [article(seed)[0], "Method", *article(seed)[1:], extra]) for seed, extra in cases]
+    expected = [(seed, "\n".join(filter(None, own))) for seed, own in blocks]
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><h1><a href=/>Title</a></h1><h2 id=related-work>Work</h2><p>a", "Title|Work|a"),
+        ("<div class='layout sidebar'><article class='post comments'><h1>Title</h1><p>a", "Title|a"),
+        ("<article><p>a <span class=adLabel>Buy</span> b<video>No video</video><div class=shareBar>Share", "a b"),
+        ("<article><table><tr class=header><th>a<tr><td>b</table><h3>2 replies</h3><div id=comments>c", "a|b"),
+        ("<article><h1>Title</h1><p>a<h3>See also</h3><ul><li><a href=/b>b</a></ul>", "Title|a"),
+        ("<article><h1>Title<p>a<ol><li>b<ul><li>c</ul><li>d<ul><li>e</ul></ol>", "Title|a|b|c|d|e"),
+        ("<div><h1>Site</h1></div><div><a href=/>Home</a></div><article><h2>Title</h2><p>a", "Title|a"),
+        ("<div><h1>Site</h1></div><div><h1>Title</h1><p>a text<h1>More</h1><p>b</div>", "Title|a text|More|b"),
+        ("<div class=ad>Buy</div><article></article><footer>Imprint</footer>", ""),
+    ],
+    ids=range(9),
+)
+def test_names_and_headings_that_mislead(page, text):
+    assert main_text(page, None, 5) == text.replace("|", "\n")
+
+
 def test_the_given_pages_yield_their_article_element(spark, given_dir):
     expected = []
     for page_id, url, page in read_rows(given_dir, "pages", "page_id", "url", "html"):
@@ -100,7 +145,8 @@ def test_odd_markup(page, text):
     assert main_text(page, None, 5) == main_text(page, loads(dumps(read_page(page)[0])), 5) == text
 
 
-TOKENS = "<p> </p> <div> </div> <h2> </h2> <ul> <li> </ul> <br> <dt> <dd> a b".split()
+TOKENS = """<p> </p> <div> </div> <h1> </h1> <h2> </h2> <ul> <li> </ul> <br> <dt> <dd> <table> <td> <article> </article>
+    <main> <form> </form> <nav> </nav> <a> </a> a b""".split()
 SOUP = st.lists(st.sampled_from(TOKENS)).map("".join)
 
 
@@ -109,3 +155,9 @@ def test_alignment_keeps_every_block_of_a_page_exactly_once(known, new):
     page, texts = read_page(new)
     aligned = generalise(loads(dumps(read_page(known)[0])), page, keep_unmatched=False)
     assert sorted(block for term in walk(aligned) for block in term.blocks) == list(range(len(texts)))
+
+
+@given(SOUP, SOUP)
+def test_any_markup_yields_some_of_its_blocks_in_page_order(known, new):
+    blocks = iter(read_page(new)[1])
+    assert all(line in blocks for line in main_text(new, loads(dumps(read_page(known)[0])), 1).splitlines())
