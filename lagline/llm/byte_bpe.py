@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _REPLAY_BYTES = 16 << 20
 _OUTPUT_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 500_000
+# A code point that no version of Unicode assigns.
+_NONCHARACTER = "\uffff"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -42,15 +47,15 @@ def encode_texts(
     In any other, the adjacent pair that forms the token of the lowest rank is merged again and again, the
     leftmost first on a tie. A task does this for all distinct words of about 16 MB of its documents at once,
     so nothing is shuffled. A null or empty text has no ids, and a long text or word is encoded in full.
-    Letters and digits in the pattern are those of the Unicode version that the ``regex`` module knows.
+    Letters and digits in the pattern are those of the Unicode version that the tokenizer libraries know.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("every single byte must be a token")
-    merges_here = per_worker(docs.sparkSession, _Merges, dict(ranks))
+    merges_here, too_new = per_worker(docs.sparkSession, _Merges, dict(ranks)), _newer_characters()
 
     def encode(texts: pa.Array) -> Iterator[pa.Array]:
-        find_words, code_of = regex.compile(pattern).findall, defaultdict(count().__next__)
-        coded = [np.fromiter(map(code_of.__getitem__, find_words(text.as_py())), np.int32) for text in texts]
+        code_of = defaultdict(count().__next__)
+        coded = [np.fromiter(map(code_of.__getitem__, words), np.int32) for words in _split(texts, pattern, too_new)]
         replay = _Replay(merges_here(), map(str.encode, code_of))
         code_of.clear()
         spelled = replay.run()
@@ -90,6 +95,28 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int], ids_column: str =
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")(F.col(ids_column).cast("array<int>")))
 
 
+@cache
+def _newer_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows, but the tokenizer libraries do not yet."""
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    remover = tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]+"), "")
+    codes = np.array(sorted(map(ord, remover.normalize_str(known) + _NONCHARACTER)))
+    ranges = pairwise(run_bounds(codes - np.arange(len(codes))))
+    return "[" + "".join(f"{chr(codes[start])}-{chr(codes[stop - 1])}" for start, stop in ranges) + "]"
+
+
+def _split(texts: pa.Array, pattern: str, too_new: str) -> Iterator[list[str]]:
+    """The words of each text. To the pattern, characters of the class ``too_new`` look unassigned."""
+    words = regex.compile(pattern)
+    for text, has_new in zip(texts, pc.match_substring_regex(texts, too_new).to_pylist()):
+        original = text.as_py()
+        if has_new:
+            masked = regex.sub(too_new, _NONCHARACTER, original)
+            yield [original[word.start() : word.end()] for word in words.finditer(masked)]
+        else:
+            yield words.findall(original)
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     """The bytes of every id, followed by one null."""
     by_id = {rank: token for token, rank in ranks.items()}

@@ -29,6 +29,17 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, name):
     assert_same_rows(decode_ids(encode_texts(documents(spark, rows), ranks), ranks), expected)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # Any byte merges with a following "a" or "1", so the ids show whether a word ended between them.
+    pairs = [bytes([byte]) + last for byte in range(256) for last in (b"a", b"1")]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    probes = [f"{chr(code)}a {chr(code)}1 " for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    rows, encode = [(at, "".join(probes[at : at + 4096])) for at in range(0, len(probes), 4096)], library(ranks)
+    encoded = encode_texts(documents(spark, rows), ranks).toArrow().to_pylist()
+    assert len(encoded) == len(rows)
+    assert [row["doc_id"] for row in encoded if row["ids"] != encode(row["text"])] == []
+
+
 def test_the_job_gives_digests_of_ids_and_decoded_bytes(spark, given_dir):
     encode, expected = library(load_ranks(tokenizer_file(BYTE_TOKENIZER))), []
     for doc_id, text in read_rows(given_dir, "documents", "doc_id", "text"):
