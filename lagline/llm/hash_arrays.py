@@ -3,12 +3,15 @@
 A table is one array of 64-bit hashes in ascending order with columns of counts beside it, cut into shards
 of equal hash range. Tasks add up their own tuples first and send each shard one compressed run, so a shard's
 size follows the distinct tuples and not their frequency.
+
+Neighbours in a sorted array share their leading bits, so a shard keeps those once per bucket of hashes, in a
+directory. It also keeps each distinct row of counts once, and gives a tuple only the number of its row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -17,32 +20,39 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from lagline.llm.tasks import arrow_schema, bounds_of, hash_columns, map_file, publishing, release_memory, run_bounds
-from lagline.session import materialize_by, task_count
+from lagline.session import task_count
 
-RUNS = "target string, shard int, run binary"
-_SUMMARY = "summary"
+# A row is a run for a shard, or the summary of a shard of the finished table with the number ``summary_of``.
+RUNS = "summary_of int, shard int, content binary"
+# On average, a bucket has no more hashes than this.
+_BUCKET_HASHES = 16
 
-# Given a shard's distinct tuples and their counts, the runs that it contributes to further tables.
-Derivation = Callable[[np.ndarray, np.ndarray], Iterator[tuple]]
+# Given a shard's distinct tuples and their counts, what they add to the next table.
+Derivation = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class HashArray:
-    """A stored table. Tuples and counts are unsigned 64-bit matrices with one row per column.
+    """A stored table. Tuples and counts are unsigned matrices with one row per column.
 
     Attributes:
-        folder: Holds one file per shard: its hashes, then its counts in the smallest type that fits them.
+        folder: Holds one file per shard.
+        width: The length of a tuple.
         columns: How many counts a tuple has.
+        tail_bytes: How much of a hash is kept after its bucket's bits. With 8, that is all of it. With 4, a
+            lookup finds another tuple's counts about once in 250 million times.
         sizes: The number of tuples in each shard.
         total: The sum of the first count.
         rarest: How many tuples have a first count of 1, 2, 3 and 4.
     """
 
     folder: str
+    width: int
     columns: int
-    sizes: Sequence[int]
-    total: int
-    rarest: Sequence[int]
+    tail_bytes: int = 8
+    sizes: Sequence[int] = ()
+    total: int = 0
+    rarest: Sequence[int] = ()
 
     def lookup(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each tuple's position in the table and its counts; -1 and zeros for a tuple that it lacks.
@@ -50,76 +60,129 @@ class HashArray:
         Hashes are searched in ascending order, so one shard at a time is mapped, and read front to back.
         """
         wanted, inverse = np.unique(hash_columns(tuples, tuples.shape[1]), return_inverse=True)
-        positions, counts = np.full(len(wanted), -1), np.zeros((self.columns, len(wanted)), np.int64)
+        positions, counts = np.full(len(wanted), -1), np.zeros((len(wanted), self.columns), np.int64)
         firsts = bounds_of(self.sizes)
         for shard, start, stop in _by_shard(wanted, len(self.sizes)):
-            if size := self.sizes[shard]:
-                content = map_file(f"{self.folder}/{shard}")
-                hashes = np.frombuffer(content, "<u8", size)
-                count_type = f"<u{(len(content) - hashes.nbytes) // (size * self.columns)}"
-                stored = np.frombuffer(content, count_type, offset=hashes.nbytes).reshape(self.columns, size)
-                nearest = np.minimum(np.searchsorted(hashes, wanted[start:stop]), size - 1)
-                hits = np.flatnonzero(hashes[nearest] == wanted[start:stop])
-                positions[start + hits] = firsts[shard] + nearest[hits]
-                counts[:, start + hits] = stored[:, nearest[hits]]
-        return positions[inverse], counts.take(inverse, axis=1)
-
-
-def runs_of(target: str, tuples: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Add up equal tuples, and give one row of ``RUNS`` for each shard of the table ``target`` that gets any."""
+            if self.sizes[shard]:
+                hits, places, found = self._search(shard, wanted[start:stop])
+                positions[start + hits], counts[start + hits] = firsts[shard] + places, found
+        return positions[inverse], counts.take(inverse, axis=0).T
+
+    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Publish some distinct, ascending hashes with their counts."""
+        spacing = int(hashes[-1] - hashes[0]) // len(hashes)
+        low_bits = min(max((spacing * _BUCKET_HASHES).bit_length() - 1, 32), 63)
+        buckets, tails = self._split(hashes, low_bits)
+        directory = bounds_of(np.bincount(buckets - buckets[0])).astype("<u4")
+        distinct, codes = np.unique(hash_columns(counts, len(hashes)), return_inverse=True)
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        head = np.array([low_bits, buckets[0], len(directory), len(distinct)], "<i8")
+        rows, codes = counts[:, examples].T.astype("<i8"), codes.astype(np.min_scalar_type(len(distinct)))
+        with publishing(f"{self.folder}/{shard}") as stream:
+            for part in (head, rows, tails, directory, codes):
+                stream.write(part.tobytes())
+
+    def _search(self, shard: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of some hashes a shard holds, their places in it, and their rows of counts."""
+        content, size = pa.BufferReader(map_file(f"{self.folder}/{shard}")), self.sizes[shard]
+
+        def part(kind: str | np.dtype, length: int) -> np.ndarray:
+            return np.frombuffer(content.read_buffer(np.dtype(kind).itemsize * length), kind)
+
+        low_bits, first_bucket, n_bounds, n_rows = part("<i8", 4).tolist()
+        rows, tails = part("<i8", n_rows * self.columns).reshape(n_rows, -1), part(f"<u{self.tail_bytes}", size)
+        directory, codes = part("<u4", n_bounds), part(np.min_scalar_type(n_rows), size)
+
+        buckets, sought = self._split(wanted, low_bits)
+        places, ends = (directory.take(buckets - first_bucket + side, mode="clip").astype(np.int64) for side in (0, 1))
+        # All buckets are bisected at once, by steps that halve.
+        for bit in reversed(range(int((ends - places).max()).bit_length())):
+            probes = places + ((1 << bit) - 1)
+            places += ((probes < ends) & (tails.take(probes, mode="clip") < sought)) * (1 << bit)
+        hits = np.flatnonzero((places < ends) & (tails.take(places, mode="clip") == sought))
+        return hits, places[hits], rows.take(codes[places[hits]], axis=0)
+
+    def _split(self, hashes: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each hash, and its tail: the leading bytes of its ``low_bits``."""
+        tails = hashes << np.uint64(64 - low_bits) >> np.uint64(64 - 8 * self.tail_bytes)
+        return (hashes >> np.uint64(low_bits)).view(np.int64), tails.astype(f"<u{self.tail_bytes}")
+
+
+def runs_of(tuples: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
+    """Add up equal tuples, and give one row of ``RUNS`` for each shard that gets any."""
     hashes, tuples, counts = _added_up(tuples, counts)
-    matrix, packer = np.concatenate((tuples, counts)), zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor(level=1)
     for shard, start, stop in _by_shard(hashes, shards):
-        # Sorted, differenced, and with a block for each byte of each column, small numbers compress well.
-        run = matrix.take(start + np.argsort(matrix[0, start:stop]), axis=1)
+        # Sorted, differenced, and with a block for each byte that a column needs, small numbers compress well.
+        order = start + np.argsort(tuples[0, start:stop])
+        run = np.concatenate((tuples.take(order, axis=1), counts.take(order, axis=1)))
         run[0, 1:] = np.diff(run[0])
-        planes = run.view(np.uint8).reshape(len(run), -1, 8).swapaxes(1, 2).reshape(-1, stop - start)
-        frame = packer.compressobj(run.nbytes)
-        blocks = [frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        yield target, shard, b"".join([*blocks, frame.flush()])
+        widths = [(largest.bit_length() + 7) // 8 for largest in run.max(axis=1).tolist()]
+        frame, blocks = packer.compressobj(sum(widths) * (stop - start)), [bytes(widths)]
+        for plane in _byte_planes(run, widths):
+            blocks += frame.compress(plane.tobytes()), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        yield None, shard, b"".join([*blocks, frame.flush()])
 
 
 def store(
-    runs: DataFrame, target: str, folder: str, shape: tuple[int, int], shards: int, derive: Derivation | None = None
-) -> tuple[HashArray, DataFrame]:
-    """Merge the runs for ``target`` into a table under ``folder``. Also returns the runs that ``derive`` makes.
+    runs: DataFrame, tables: Sequence[HashArray], shards: int, derive: Derivation | None = None
+) -> list[HashArray]:
+    """Fill the first of some empty ``tables`` from ``runs``, and each other with what ``derive`` makes of the last.
 
-    ``shape`` is the length of a tuple and the number of its counts. A shard's file depends only on its
-    tuples and appears atomically, so its task may be lost or repeated.
+    Returns the tables with their sizes. Each takes one shuffle. A shard's file depends only on its tuples and
+    appears atomically, so its task may be lost or repeated.
     """
-    (width, columns), schema = shape, arrow_schema(RUNS)
+    for number, table in enumerate(tables):
+        runs = _merged(runs, number, table, shards, derive if number + 1 < len(tables) else None)
+    summaries, stored = np.zeros((len(tables), shards, 6), np.int64), []
+    for row in runs.collect():
+        summaries[row.summary_of, row.shard] = np.frombuffer(row.content, np.int64)
+    for table, summary in zip(tables, summaries):
+        total, *rarest = summary[:, 1:].sum(axis=0).tolist()
+        stored.append(replace(table, sizes=summary[:, 0].tolist(), total=total, rarest=rarest))
+    return stored
+
 
-    def unpacked(run: bytes) -> np.ndarray:
-        planes = np.frombuffer(zstandard.decompress(run), np.uint8).reshape(width + columns, 8, -1)
-        matrix = planes.swapaxes(1, 2).copy().view(np.uint64)[:, :, 0]
-        np.cumsum(matrix[0], out=matrix[0])
-        return matrix
+def _merged(runs: DataFrame, number: int, table: HashArray, shards: int, derive: Derivation | None) -> DataFrame:
+    """Write each shard of a table from its runs. Gives all summaries so far, and the runs for the next table."""
+    schema = arrow_schema(RUNS)
 
     def merge(received: pa.Table) -> pa.Table:
         release_memory()
-        shard = received["shard"][0].as_py()
-        packed = received["run"].to_pylist()
-        bounds = bounds_of([zstandard.frame_content_size(run) // (8 * (width + columns)) for run in packed])
-        matrix = np.empty((width + columns, bounds[-1]), np.uint64)
-        for run, (start, stop) in zip(packed, pairwise(bounds)):
-            matrix[:, start:stop] = unpacked(run)
-        hashes, tuples, counts = _added_up(matrix[:width], matrix[width:])
-        del matrix, packed
-        release_memory()
-        with publishing(f"{folder}/{target}/{shard}") as stream:
-            stream.write(hashes.tobytes())
-            stream.write(counts.astype(np.min_scalar_type(counts.max())).tobytes())
+        shard, is_run = received["shard"][0].as_py(), received["summary_of"].is_null()
+        if not (packed := received["content"].filter(is_run).to_pylist()):
+            return received
+        hashes, tuples, counts = _added_up(*_unpacked(packed, table.width, table.columns))
+        table.write_shard(shard, hashes, counts)
         summary = np.array([len(hashes), counts[0].sum(), *((counts[0] == n).sum() for n in (1, 2, 3, 4))], np.int64)
-        rows = [(_SUMMARY, shard, summary.tobytes()), *(derive(tuples, counts) if derive else ())]
-        return pa.table(list(map(list, zip(*rows))), schema)
+        del packed, hashes
+        release_memory()
+        rows = [(number, shard, summary.tobytes()), *(runs_of(*derive(tuples, counts), shards) if derive else ())]
+        return pa.concat_tables([received.drop_null(), pa.table(list(map(list, zip(*rows))), schema)])
+
+    dealt = runs.repartition(max(shards, task_count(runs.sparkSession)), "shard")
+    return dealt.groupBy("shard").applyInArrow(merge, RUNS)
+
+
+def _unpacked(runs: list[bytes], width: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tuples of several runs, and their counts in a type just wide enough."""
+    head = width + columns
+    bounds = bounds_of([zstandard.frame_content_size(run[head:]) // sum(run[:head]) for run in runs])
+    count_type = np.min_scalar_type(256 ** max(max(run[width:head]) for run in runs) - 1)
+    tuples, counts = np.zeros((width, bounds[-1]), np.uint64), np.zeros((columns, bounds[-1]), count_type)
+    for run, (start, stop) in zip(runs, pairwise(bounds)):
+        contents = np.frombuffer(zstandard.decompress(run[head:]), np.uint8).reshape(-1, stop - start)
+        for plane, content in zip(_byte_planes([*tuples[:, start:stop], *counts[:, start:stop]], run[:head]), contents):
+            plane[:] = content
+        np.cumsum(tuples[0, start:stop], out=tuples[0, start:stop])
+    return tuples, counts
+
 
-    dealt = runs.where(runs.target == target).repartition(max(shards, task_count(runs.sparkSession)), "shard")
-    merged = materialize_by(dealt.groupBy("shard").applyInArrow(merge, RUNS), "target")
-    summaries = np.zeros((shards, 6), np.int64)
-    for row in merged.where(merged.target == _SUMMARY).collect():
-        summaries[row.shard] = np.frombuffer(row.run, np.int64)
-    total, *rarest = summaries[:, 1:].sum(axis=0).tolist()
-    return HashArray(f"{folder}/{target}", columns, summaries[:, 0].tolist(), total, rarest), merged
+def _byte_planes(columns: Sequence[np.ndarray], widths: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each column, views of its numbers' lowest byte, their second byte, and so on up to its width."""
+    for column, width in zip(columns, widths):
+        yield from column.view(np.uint8).reshape(len(column), -1).T[:width]
 
 
 def _added_up(tuples: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,9 +190,12 @@ def _added_up(tuples: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     hashes = hash_columns(tuples, counts.shape[1])
     order = np.argsort(hashes)
     hashes = hashes[order]
-    starts = run_bounds(hashes)[:-1]
-    sums = np.add.reduceat(counts.take(order, axis=1), starts, axis=1, dtype=np.uint64)
-    return hashes[starts], tuples.take(order[starts], axis=1), sums
+    lasts = run_bounds(hashes)[1:] - 1
+    sums = np.empty((len(counts), len(lasts)), np.min_scalar_type(counts.sum(axis=1).max()))
+    for column, added in zip(counts, sums):
+        np.cumsum(column[order], dtype=sums.dtype).take(lasts, out=added)
+        added[1:] = np.diff(added)
+    return hashes[lasts], tuples.take(order[lasts], axis=1), sums
 
 
 def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]:

@@ -50,7 +50,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(
-    spark: SparkSession, data_dir: str, order: int = 2, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, order: int = 3, output_dir: str | None = None
 ) -> DataFrame:
     """Score every document under an n-gram model of the corpus, from which one document in seven is held out."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lagline.llm.frames import text_of, with_fields
 from lagline.llm.hash_arrays import RUNS, HashArray, runs_of, store
-from lagline.llm.tasks import arrow_schema, batches_of, hash_words, portions, release_memory, split_words, stretches
+from lagline.llm.tasks import arrow_schema, batches_of, hash_words, portions, release_memory, split_words
 from lagline.session import output_folder
 from lagline.sources.files import list_names, publish_text, read_text
 
@@ -48,14 +47,12 @@ class NgramModel:
     Attributes:
         vocabulary: Every token with its count.
         grams: For each order from 1, the n-grams. The highest order counts their occurrences, and the others
-            the distinct tokens that precede them.
-        contexts: For each order from 1, the contexts of those n-grams, with the sum of their counts and the
-            numbers of them that count 1, 2 and more.
+            the distinct tokens that precede them. Those are also the contexts of the next order, and have four
+            more columns: the sum of the counts that follow them, and how many of these are 1, 2 and more.
     """
 
     vocabulary: HashArray
     grams: Sequence[HashArray]
-    contexts: Sequence[HashArray]
 
     @property
     def train_tokens(self) -> int:
@@ -65,8 +62,7 @@ class NgramModel:
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """The model that :func:`train_ngram_model` stored in ``folder``."""
         saved = json.loads(read_text(spark, f"{folder}/{_MANIFEST}"))
-        grams, contexts = ([HashArray(**table) for table in saved[name]] for name in ("grams", "contexts"))
-        return cls(HashArray(**saved["vocabulary"]), grams, contexts)
+        return cls(HashArray(**saved["vocabulary"]), [HashArray(**table) for table in saved["grams"]])
 
 
 def train_ngram_model(
@@ -97,20 +93,16 @@ def train_ngram_model(
         return texts.mapInArrow(run, RUNS)
 
     def tally_words(tokens: _Tokens) -> Iterator[tuple]:
-        return runs_of("words", tokens.hashes, np.bincount(tokens.codes)[None].astype(np.uint64), shards)
+        return runs_of(tokens.hashes, np.bincount(tokens.codes)[None].astype(np.uint64), shards)
 
-    vocabulary, _ = store(counted(tally_words), "words", folder, (1, 1), shards)
+    (vocabulary,) = store(counted(tally_words), [HashArray(f"{folder}/words", 1, 1)], shards)
 
     def tally_grams(tokens: _Tokens) -> Iterator[tuple]:
-        grams = _ngrams(tokens, vocabulary.lookup(tokens.hashes)[0], order)
-        return runs_of(f"grams-{order}", grams, np.ones((1, len(tokens.codes)), np.uint8), shards)
-
-    runs, grams, contexts = counted(tally_grams), [], []
-    for n in range(order, 0, -1):
-        table, runs = store(runs, f"grams-{n}", folder, (n, 1), shards, partial(_derived_runs, shards=shards))
-        grams.insert(0, table)
-        contexts.insert(0, store(runs, f"contexts-{n}", folder, (n - 1, 4), shards)[0])
-    model = NgramModel(vocabulary, grams, contexts)
+        grams = _ngrams(tokens, _ids(vocabulary.lookup(tokens.hashes)[0]), order)
+        return runs_of(grams[:, :-1], np.ones((1, len(tokens.codes)), np.uint8), shards)
+
+    tables = [HashArray(f"{folder}/grams-{n}", n, 1 if n == order else 5, tail_bytes=4) for n in range(order, 0, -1)]
+    model = NgramModel(vocabulary, store(counted(tally_grams), tables, shards, _lower_order)[::-1])
     publish_text(spark, folder, _MANIFEST, json.dumps(asdict(model)))
     return model
 
@@ -147,34 +139,55 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     return _Tokens(hash_words([*words.vocabulary, ""])[None], codes, words.bounds + np.arange(len(words.bounds)))
 
 
-def _ngrams(tokens: _Tokens, positions: np.ndarray, order: int) -> np.ndarray:
-    """The ids of the n-gram that ends in each token, oldest first."""
-    ids = (positions + _FIRST_ID).astype(np.uint64)[tokens.codes]
-    sizes = np.diff(tokens.bounds)
-    depth = stretches(np.zeros_like(sizes), sizes)
-    return np.stack([np.where(depth >= back, np.roll(ids, back), _START) for back in reversed(range(order))])
+def _ids(positions: np.ndarray) -> np.ndarray:
+    """The ids of tokens at these positions in the vocabulary, followed by that of the start token."""
+    return np.append(positions + _FIRST_ID, _START).astype(np.uint64)
+
+
+def _preceding(tokens: _Tokens) -> np.ndarray:
+    """The place of each token's predecessor. The start token has the last place, and precedes itself."""
+    places = np.arange(-1, len(tokens.codes))
+    places[tokens.bounds] = -1
+    return places
+
+
+def _ngrams(tokens: _Tokens, ids: np.ndarray, order: int) -> np.ndarray:
+    """The ids of the n-gram that ends in each token, oldest first, followed by the n-gram of start tokens."""
+    grams, preceding = np.empty((order, len(tokens.codes) + 1), np.uint64), _preceding(tokens)
+    grams[-1] = ids[np.append(tokens.codes, -1)]
+    for place in reversed(range(order - 1)):
+        grams[place] = grams[place + 1, preceding]
+    return grams
 
 
-def _derived_runs(grams: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
-    """What distinct n-grams add to their contexts, and to the continuation counts of the next lower order."""
-    order, count = len(grams), counts[0]
-    yield from runs_of(f"contexts-{order}", grams[:-1], np.stack([count, count == 1, count == 2, count > 2]), shards)
-    if order > 1:
-        yield from runs_of(f"grams-{order - 1}", grams[1:], np.ones(counts.shape, np.uint8), shards)
+def _lower_order(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What distinct n-grams add to the next lower order: one predecessor to their end, and a count to their start."""
+    # The n-gram of start tokens is only a context, and counts 0.
+    grams, count = grams.compress(counts[0], axis=1), counts[0].compress(counts[0])
+    added = np.zeros((5, 2, len(count)), count.dtype)
+    added[0, 0], added[1:, 1] = 1, (count, count == 1, count == 2, count > 2)
+    return np.concatenate((grams[1:], grams[:-1]), axis=1), added.reshape(5, -1)
 
 
 def _score(model: NgramModel, tokens: _Tokens) -> pa.Array:
     positions, (frequencies,) = model.vocabulary.lookup(tokens.hashes)
-    outcomes = sum(model.vocabulary.sizes) + 1
-    longest = _ngrams(tokens, positions, len(model.grams))
-    probability = np.full(len(tokens.codes), 1 / outcomes)
-    for order, (grams, contexts) in enumerate(zip(model.grams, model.contexts), 1):
-        discount = discounts(grams.rarest)
-        (count,) = grams.lookup(longest[-order:])[1]
-        context = contexts.lookup(longest[-order:-1])[1]
-        mass = count - discount[np.minimum(count, 3)] + (discount[1:] @ context[1:]) * probability
+    n_words, unigrams = sum(model.vocabulary.sizes), model.grams[0]
+    ids, preceding, outcomes = _ids(positions), _preceding(tokens)[:-1], n_words + 1
+    longest = _ngrams(tokens, ids, len(model.grams))
+
+    # A token's context is the n-gram of the order below that ends in its predecessor, so an order is searched once.
+    probability, once_or_twice = np.full(len(tokens.codes), 1 / outcomes), list(unigrams.rarest[:2])
+    context = np.array([unigrams.total, *once_or_twice, n_words - sum(once_or_twice)])
+    for order, grams in enumerate(model.grams, 1):
+        if order == 1:
+            found = grams.lookup(ids[None])[1][:, np.append(tokens.codes, -1)]
+        else:
+            found = grams.lookup(longest[-order:])[1]
+        discount, count = discounts(grams.rarest), np.minimum(found[0, :-1], context[0])
+        mass = count - discount[np.minimum(count, 3)] + sum(map(np.multiply, discount[1:], context[1:])) * probability
         # After an unseen context, the lower order's probability stands.
         np.divide(mass, context[0], out=probability, where=context[0] > 0)
+        context = found[1:, preceding]
 
     sizes, starts = np.diff(tokens.bounds), tokens.bounds[:-1]
     unigram = np.log10((frequencies + 1) / (model.train_tokens + outcomes))

@@ -8,6 +8,7 @@ import pytest
 
 from lagline.llm.jobs import language_model_scores
 from lagline.llm.language_model import NgramModel, discounts, score_texts, train_ngram_model
+from lagline.llm.tasks import hash_columns
 from tests.llm.support import documents, lowered, odd_rows, prose, read_rows, words_of
 from tests.support import assert_same_rows, frame
 
@@ -51,7 +52,7 @@ class PlainModel:
         return len(seen), sum(map(bool, seen)), base, score, 10 ** (-score / len(seen))
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_equal_those_of_the_plain_model(spark, order):
     training, unseen = odd_rows(), [(500, prose("unseen", 300)), (501, "quite unknown words")]
     model = train_ngram_model(documents(spark, training), order, shard_bytes=50_000)
@@ -65,7 +66,7 @@ def test_scores_equal_those_of_the_plain_model(spark, order):
 def test_the_job_learns_from_all_but_the_held_out_documents(spark, data_root):
     rows = read_rows(f"{data_root}/sf0.001", "documents", "doc_id", "text")
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows}
-    plain = PlainModel([text for doc_id, text in rows if not held_out[doc_id]], 2)
+    plain = PlainModel([text for doc_id, text in rows if not held_out[doc_id]], 3)
     scored = language_model_scores(spark, f"{data_root}/sf0.001").toArrow()
     assert set(scored["train_tokens"].to_pylist()) == {plain.unigrams.total()}
     assert_same_rows(scored.drop_columns("train_tokens"), [(n, held_out[n], *plain.scores(text)) for n, text in rows])
@@ -81,9 +82,9 @@ def test_a_stored_model_prefers_new_texts_in_the_right_word_order(spark, tmp_pat
     perplexity = frame(score_texts(documents(spark, new), model)).groupby("doc_id").perplexity
     assert model == trained and perplexity.max()[0] < 6 and perplexity.min()[1] > 100
 
-    table = model.grams[1]
-    hashes = [np.fromfile(f"{table.folder}/{shard}", "<u8", size) for shard, size in enumerate(table.sizes) if size]
-    assert np.array_equal(np.concatenate(hashes), np.unique(np.concatenate(hashes)))
+    pairs = np.indices((210, 210), np.uint64).reshape(2, -1)
+    positions = model.grams[1].lookup(pairs[:, np.argsort(hash_columns(pairs, pairs.shape[1]))])[0]
+    assert positions[positions >= 0].tolist() == list(range(sum(model.grams[1].sizes)))
     with pytest.raises(FileExistsError):
         train_ngram_model(documents(spark, []), 2, str(tmp_path))
 
