@@ -41,6 +41,7 @@ class HashArray:
         columns: How many counts a tuple has.
         tail_bytes: How much of a hash is kept after its bucket's bits. With 8, that is all of it. With 4, a
             lookup finds another tuple's counts about once in 250 million times.
+        ranked: Whether frequent tuples have small numbers. Otherwise a tuple's number is its position.
         sizes: The number of tuples in each shard.
         total: The sum of the first count.
         rarest: How many tuples have a first count of 1, 2, 3 and 4.
@@ -50,23 +51,25 @@ class HashArray:
     width: int
     columns: int
     tail_bytes: int = 8
+    ranked: bool = False
     sizes: Sequence[int] = ()
     total: int = 0
     rarest: Sequence[int] = ()
 
     def lookup(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each tuple's position in the table and its counts; -1 and zeros for a tuple that it lacks.
+        """Each tuple's unique number in the table and its counts; -1 and zeros for a tuple that it lacks.
 
         Hashes are searched in ascending order, so one shard at a time is mapped, and read front to back.
         """
         wanted, inverse = np.unique(hash_columns(tuples, tuples.shape[1]), return_inverse=True)
-        positions, counts = np.full(len(wanted), -1), np.zeros((len(wanted), self.columns), np.int64)
-        firsts = bounds_of(self.sizes)
-        for shard, start, stop in _by_shard(wanted, len(self.sizes)):
+        numbers, counts = np.full(len(wanted), -1), np.zeros((len(wanted), self.columns), np.int64)
+        firsts, shards = bounds_of(self.sizes), len(self.sizes)
+        for shard, start, stop in _by_shard(wanted, shards):
             if self.sizes[shard]:
-                hits, places, found = self._search(shard, wanted[start:stop])
-                positions[start + hits], counts[start + hits] = firsts[shard] + places, found
-        return positions[inverse], counts.take(inverse, axis=0).T
+                hits, own, found = self._search(shard, wanted[start:stop])
+                numbers[start + hits] = own * shards + shard if self.ranked else firsts[shard] + own
+                counts[start + hits] = found
+        return numbers[inverse], counts.take(inverse, axis=0).T
 
     def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Publish some distinct, ascending hashes with their counts."""
@@ -79,12 +82,15 @@ class HashArray:
         examples[codes] = np.arange(len(codes))
         head = np.array([low_bits, buckets[0], len(directory), len(distinct)], "<i8")
         rows, codes = counts[:, examples].T.astype("<i8"), codes.astype(np.min_scalar_type(len(distinct)))
+        ranks = np.empty(len(hashes) if self.ranked else 0, "<u4")
+        if self.ranked:
+            ranks[np.argsort(counts[0], kind="stable")[::-1]] = np.arange(len(hashes))
         with publishing(f"{self.folder}/{shard}") as stream:
-            for part in (head, rows, tails, directory, codes):
+            for part in (head, rows, tails, directory, ranks, codes):
                 stream.write(part.tobytes())
 
     def _search(self, shard: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of some hashes a shard holds, their places in it, and their rows of counts."""
+        """Which of some hashes a shard holds, their places or ranks in it, and their rows of counts."""
         content, size = pa.BufferReader(map_file(f"{self.folder}/{shard}")), self.sizes[shard]
 
         def part(kind: str | np.dtype, length: int) -> np.ndarray:
@@ -92,7 +98,8 @@ class HashArray:
 
         low_bits, first_bucket, n_bounds, n_rows = part("<i8", 4).tolist()
         rows, tails = part("<i8", n_rows * self.columns).reshape(n_rows, -1), part(f"<u{self.tail_bytes}", size)
-        directory, codes = part("<u4", n_bounds), part(np.min_scalar_type(n_rows), size)
+        directory, ranks = part("<u4", n_bounds), part("<u4", size if self.ranked else 0)
+        codes = part(np.min_scalar_type(n_rows), size)
 
         buckets, sought = self._split(wanted, low_bits)
         places, ends = (directory.take(buckets - first_bucket + side, mode="clip").astype(np.int64) for side in (0, 1))
@@ -101,7 +108,8 @@ class HashArray:
             probes = places + ((1 << bit) - 1)
             places += ((probes < ends) & (tails.take(probes, mode="clip") < sought)) * (1 << bit)
         hits = np.flatnonzero((places < ends) & (tails.take(places, mode="clip") == sought))
-        return hits, places[hits], rows.take(codes[places[hits]], axis=0)
+        places = places[hits]
+        return hits, ranks[places].astype(np.int64) if self.ranked else places, rows.take(codes[places], axis=0)
 
     def _split(self, hashes: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The bucket of each hash, and its tail: the leading bytes of its ``low_bits``."""

@@ -26,7 +26,7 @@ from lagline.sources.files import list_names, publish_text, read_text
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 _MANIFEST = "model.json"
 _PORTION_BYTES = 6 << 20
-# A token's id is its position in the vocabulary plus 2. An unknown word, at position -1, gets 1.
+# A token's id is its number in the vocabulary plus 2, so frequent tokens have short ids. An unknown word gets 1.
 _START, _FIRST_ID = 0, 2
 # The discounts of counts 0, 1, 2 and more, where there are too few rare n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -95,7 +95,7 @@ def train_ngram_model(
     def tally_words(tokens: _Tokens) -> Iterator[tuple]:
         return runs_of(tokens.hashes, np.bincount(tokens.codes)[None].astype(np.uint64), shards)
 
-    (vocabulary,) = store(counted(tally_words), [HashArray(f"{folder}/words", 1, 1)], shards)
+    (vocabulary,) = store(counted(tally_words), [HashArray(f"{folder}/words", 1, 1, ranked=True)], shards)
 
     def tally_grams(tokens: _Tokens) -> Iterator[tuple]:
         grams = _ngrams(tokens, _ids(vocabulary.lookup(tokens.hashes)[0]), order)
@@ -139,9 +139,9 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     return _Tokens(hash_words([*words.vocabulary, ""])[None], codes, words.bounds + np.arange(len(words.bounds)))
 
 
-def _ids(positions: np.ndarray) -> np.ndarray:
-    """The ids of tokens at these positions in the vocabulary, followed by that of the start token."""
-    return np.append(positions + _FIRST_ID, _START).astype(np.uint64)
+def _ids(numbers: np.ndarray) -> np.ndarray:
+    """The ids of the tokens with these numbers in the vocabulary, followed by that of the start token."""
+    return np.append(numbers + _FIRST_ID, _START).astype(np.uint64)
 
 
 def _preceding(tokens: _Tokens) -> np.ndarray:
@@ -170,9 +170,9 @@ def _lower_order(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _score(model: NgramModel, tokens: _Tokens) -> pa.Array:
-    positions, (frequencies,) = model.vocabulary.lookup(tokens.hashes)
+    numbers, (frequencies,) = model.vocabulary.lookup(tokens.hashes)
     n_words, unigrams = sum(model.vocabulary.sizes), model.grams[0]
-    ids, preceding, outcomes = _ids(positions), _preceding(tokens)[:-1], n_words + 1
+    ids, preceding, outcomes = _ids(numbers), _preceding(tokens)[:-1], n_words + 1
     longest = _ngrams(tokens, ids, len(model.grams))
 
     # A token's context is the n-gram of the order below that ends in its predecessor, so an order is searched once.

@@ -28,3 +28,12 @@ def test_a_table_holds_the_sums_of_its_tuples_in_hash_order(spark, tmp_path, siz
     positions, found = table.lookup(rng.integers(400, 10**9, (2, 50_000), np.uint64))
     assert (positions == -1).all() and not found.any()
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < (tail_bytes + 2) * len(sums) + 1000
+
+
+def test_a_ranked_table_gives_frequent_tuples_small_numbers(spark, tmp_path):
+    tuples = np.arange(1, 1001, dtype=np.uint64)[None]
+    runs = small_table(spark, runs_of(tuples, tuples, 3), RUNS)
+    (table,) = store(runs, [HashArray(str(tmp_path), 1, 1, ranked=True)], 3)
+    numbers, counts = table.lookup(tuples)
+    assert np.array_equal(counts, tuples) and len(set(numbers)) == 1000
+    assert 0 <= numbers[-10:].min() and numbers[-10:].max() < 30 and numbers[:10].min() > 800

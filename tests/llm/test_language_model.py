@@ -82,7 +82,7 @@ def test_a_stored_model_prefers_new_texts_in_the_right_word_order(spark, tmp_pat
     perplexity = frame(score_texts(documents(spark, new), model)).groupby("doc_id").perplexity
     assert model == trained and perplexity.max()[0] < 6 and perplexity.min()[1] > 100
 
-    pairs = np.indices((210, 210), np.uint64).reshape(2, -1)
+    pairs = np.indices((1000, 1000), np.uint64).reshape(2, -1)
     positions = model.grams[1].lookup(pairs[:, np.argsort(hash_columns(pairs, pairs.shape[1]))])[0]
     assert positions[positions >= 0].tolist() == list(range(sum(model.grams[1].sizes)))
     with pytest.raises(FileExistsError):
