@@ -108,14 +108,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for fields, block, error in _scan(batches):
             if "warc-segment-number" not in fields:
                 yield from _decoded(fields, block, error)
+            elif not _origin(fields):
+                yield from _decoded(fields, block, "a segment names no record")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for fields, block, _ in _scan(batches):
-            if (number := fields.get("warc-segment-number")) is not None:
-                origin = fields.get("warc-segment-origin-id")
-                own = [] if origin else list(fields.items())
-                total = fields.get("warc-segment-total-length")
-                yield origin or fields.get("warc-record-id"), number, total, own, block
+            if "warc-segment-number" in fields and (origin := _origin(fields)):
+                own = [] if fields.get("warc-segment-origin-id") else list(fields.items())
+                yield origin, fields["warc-segment-number"], fields.get("warc-segment-total-length"), own, block
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for origin, fields, blocks, error in rows_in(batches):
@@ -201,6 +201,11 @@ def _scan(paths: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], byt
                 yield {}, b"", f"{path}: {fault}"
 
 
+def _origin(segment: dict[str, str]) -> str | None:
+    """The id of the record that a segment is part of. Segments without one are not gathered."""
+    return segment.get("warc-segment-origin-id") or segment.get("warc-record-id")
+
+
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Per segmented record, its first segment's fields, all blocks in order, and what is wrong with them."""
     numbers = (F.col(name).try_cast("bigint").alias(name) for name in ("number", "total"))
@@ -221,6 +226,8 @@ def _decoded(fields: dict[str, str], block: bytes, error: str | None) -> Iterato
     if error is None and kind not in ("response", "revisit"):
         return
     try:
+        if not -(2**63) <= int(fields.get("page-id", 0)) < 2**63:
+            raise ValueError("the page id exceeds 64 bits")
         page_id = int(fields["page-id"]) if "page-id" in fields else None
         algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
         if algorithm.lower() == "sha1":

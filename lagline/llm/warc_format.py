@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from itertools import takewhile
 from typing import BinaryIO
 
+_READ_BYTES = 1 << 20
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -31,10 +32,16 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields = {name.lower(): value.strip() for name, _, value in lines}
         if not fields.get("content-length", "").isdecimal():
             raise ValueError("a record has no length")
-        block = stream.read(length := int(fields["content-length"]))
-        if len(block) < length:
+        yield fields, b"".join(_pieces(stream, int(fields["content-length"])))
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next ``length`` bytes, a few at a time, so that a false length reserves no memory."""
+    while length:
+        if not (piece := stream.read(min(length, _READ_BYTES))):
             raise ValueError("a record is cut short")
-        yield fields, block
+        length -= len(piece)
+        yield piece
 
 
 def http_response(payload: bytes, chunk_bytes: int) -> tuple[bytes, bytes]:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from collections import Counter
 
 import pytest
 
@@ -90,6 +91,23 @@ def test_segments_are_gathered_from_any_files_and_verified(spark, tmp_path):
     }
 
 
+def test_absurd_headers_cost_only_their_own_record_or_file(spark, tmp_path):
+    sound = record(MESSAGE, Type="response", Record_ID="sound")
+    nameless = [record(b"%d" % number, Type="continuation", Segment_Number=2) for number in range(3)]
+    huge_id = sound.replace(b"sound\r\n", b"huge id\r\nPage-ID: %d\r\n" % 2**63)
+    (tmp_path / "a.warc").write_bytes(b"".join([*nameless, huge_id, sound]))
+    for length in (10**18, 10**30):
+        (tmp_path / f"{length}.warc").write_bytes(sound + b"WARC/1.1\r\nContent-Length: %d\r\n\r\nx" % length)
+
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert Counter((row.record_id, row.payload or row.error.rpartition(": ")[2]) for row in rows) == {
+        ("sound", PAYLOAD): 3,
+        ("huge id", "the page id exceeds 64 bits"): 1,
+        (None, "a segment names no record"): 3,
+        (None, "a record is cut short"): 2,
+    }
+
+
 @pytest.mark.parametrize("message", [b"HTTP/1.1 200 OK", CHUNKED, CHUNKED + b"5\r\nHi\r\n0\r\n", CHUNKED + b"-1\r\n"])
 def test_broken_framing_is_refused(message):
     with pytest.raises(ValueError):
