@@ -44,12 +44,12 @@ def article_blocks(page: Term, min_pages: int) -> list[int]:
     return blocks if any(map(_has_title, parts)) else _title_before(blocks[0], root) + blocks
 
 
-def _content(term: Term, min_pages: int) -> Term | None:
+def _content(term: Term, min_pages: int, in_article: bool = False) -> Term | None:
     """A term without its template, navigation and furniture, and with ``chars`` as the mean of one page."""
     if _is_furniture(term):
         return None
     if term.tag in HEADINGS:
-        is_site_name = term.tag == _TITLE and _is_template(term, min_pages)
+        is_site_name = term.tag == _TITLE and not in_article and _is_template(term, min_pages)
         body = [inner for inner in term.body if not _is_furniture(inner)]
         return replace(term, body=body, chars=term.chars // term.pages) if body and not is_site_name else None
     if term.label == SLOT:
@@ -60,7 +60,7 @@ def _content(term: Term, min_pages: int) -> Term | None:
         # A subheading goes with what it heads.
         heads_nothing = inner.tag in _SUBHEADINGS and not body and "header" not in term.label
         is_idle = heads_nothing and (is_followed or _is_boilerplate(inner, min_pages))
-        if not is_idle and (kept := _content(inner, min_pages)):
+        if not is_idle and (kept := _content(inner, min_pages, in_article or ARTICLE in term.label)):
             body.append(kept)
         is_followed = True
     # What stands beside a form is a list that readers add to, even while it has only one entry.

@@ -72,7 +72,8 @@ def train_ngram_model(
 
     Every table has one shard per ``shard_bytes`` of text, which bounds what a task holds. A null or blank
     text is one end token, a repeated row counts each time, and long texts are used whole. An empty table
-    gives a model under which every text has probability 1.
+    gives a model under which every text has probability 1. Words are found by whole 64-bit hashes, and n-grams
+    by shortened ones, which confuse about one lookup in 250 million.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

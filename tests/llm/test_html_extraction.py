@@ -2,6 +2,7 @@
 
 import html
 import re
+from functools import reduce
 
 import pytest
 from hypothesis import given
@@ -87,6 +88,15 @@ def test_text_that_only_copies_of_one_page_share_is_no_template(spark):
     assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
 
 
+def test_a_title_that_all_pages_share_stays_only_within_an_article():
+    def extracted(page):
+        wrapper = reduce(generalise, (loads(dumps(read_page(page.format(prose(n, 20)))[0])) for n in range(9)))
+        return main_text(page.format("Text"), wrapper, 5)
+
+    assert extracted("<article><h1>Weather</h1><p>{}") == "Weather\nText"
+    assert extracted("<h1>Site</h1><p>{}") == "Text"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
