@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lagline.functions.times import Grain
 from lagline.models import training
 from lagline.models.checkpoints import Checkpoints
 from lagline.models.settings import CNN_LSTM, STACKED_LSTM, TEMPERATURE_CNN, TEMPERATURE_LSTM
@@ -18,12 +19,13 @@ from lagline.plans.classifier import training as images
 from lagline.plans.hourly import training as hourly
 from lagline.plans.hourly import validation
 from lagline.plans.hourly.scoring import compare_saved_models, score_saved_run
-from lagline.plans.incidents.files import FIELDS
+from lagline.plans.incidents.files import CITY_HOURS, FIELDS
 from lagline.plans.incidents.sql import INCIDENT_ETL
 from lagline.plans.temperatures import search
 from lagline.plans.temperatures import training as monthly
 from lagline.plans.temperatures.samples import complete_months
 from lagline.plans.temperatures.scoring import backtest_saved_cnn, recursive_temperature_forecast, score_zone_models
+from lagline.sources.csv_files import read_back
 from lagline.sources.model_store import ModelStore
 from tests import awkward, plain
 from tests.support import assert_same_rows, frame, run_sql, write_tables
@@ -222,6 +224,29 @@ def test_every_family_at_its_full_size_beats_the_training_mean_on_50000_windows(
     assert ranking.rmse.max() < 0.8 * training_mean_rmse(f"{data_root}/sf0.1")
 
 
+@pytest.mark.slow
+def test_the_forecaster_of_the_csv_sets_beats_the_training_mean_on_50000_windows(spark, data_root, tmp_path):
+    # The given cities have a quarter of the windows needed, so each is repeated under four names.
+    lines = spark.read.parquet(f"{data_root}/sf0.1/incident_lines.parquet")
+    lines = lines.withColumn("copy", F.explode(F.lit([0, 1, 2, 3])))
+    lines = lines.selectExpr("4 * file_id + copy AS file_id", "line_no", "city_name || copy AS city_name", "raw_line")
+    lines.write.parquet(f"{tmp_path}/data/incident_lines.parquet")
+    forecasts = frame(hourly.csv_sets_forecast(spark, f"{tmp_path}/data", str(tmp_path)))
+    training_set = frame(read_back(spark, f"{tmp_path}/training_set", CITY_HOURS, Grain.HOUR))
+    counts = training_set.groupby("city_name").n_incidents
+    baseline = plain.rmse(forecasts.city_name.map(counts.mean()) - forecasts.actual)
+    assert (counts.size() - 80).sum() >= 50_000
+    assert plain.rmse(forecasts.predicted - forecasts.actual) < baseline
+
+
+@pytest.mark.slow
+def test_the_best_family_beats_the_training_mean_in_a_fold_of_40000_samples(spark, data_root):
+    scores = frame(validation.cross_validate_hourly_families(spark, f"{data_root}/sf0.1"))
+    scores = scores.assign(squared=scores.n_test * scores.rmse**2, baseline=scores.n_test * scores.baseline_rmse**2)
+    large = scores.groupby(["fold", "family"]).sum().query("n_train >= 40_000")
+    assert len(large) and (large.squared < large.baseline).groupby("fold").any().all()
+
+
 def test_hourly_folds_are_sized_and_scored_per_series(spark, awkward_dir, tmp_path):
     scores = validation.cross_validate_hourly_families(spark, awkward_dir, str(tmp_path), SMALL_LSTM)
     forecasts, expected = frame(tmp_path / "forecasts").sort_values("hour_start"), []
