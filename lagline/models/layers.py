@@ -3,10 +3,15 @@
 Sequences are laid out as (step, feature, sample) and vectors as (feature, sample), so that every
 gate is one contiguous block. Each function returns its output, and a function that takes the
 output's gradient, adds to the layer's gradient ``grad`` and returns the input's gradient.
+
+The functions of the temperature families also run several networks of one shape at once. Weights and
+vectors then have a leading axis of *lanes*, one per network, and sequences have it after the steps.
+Each lane gets the very operations that it would get alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +19,8 @@ import numpy as np
 
 Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
+_CACHE_LINE = 64
+
 
 class Layer(NamedTuple):
     """Input weights ``w``, recurrent weights ``u`` (without rows if there are none) and biases ``b``.
@@ -28,43 +35,47 @@ class Layer(NamedTuple):
     grad: Layer | None = None
 
 
-def dense(layer: Layer, x: np.ndarray) -> Traced:
-    """An affine map of a vector, or of every step of a sequence."""
-    y = layer.w.T * x if len(layer.w) == 1 else layer.w.T @ x
-    y += layer.b[:, None]
+def dense(layer: Layer, x: np.ndarray, passes_on: bool = True) -> Traced:
+    """An affine map of a vector, or of every step of a sequence. A first layer need not pass a gradient on."""
+    across, stepwise = layer.w.swapaxes(-1, -2), x.ndim > layer.w.ndim
+    y = across * x if across.shape[-1] == 1 else across @ x
+    y += layer.b[..., None].repeat(x.shape[-1], axis=-1) if stepwise else layer.b[..., None]
 
     def backward(dy):
         dw, db = x @ dy.swapaxes(-1, -2), dy
-        if dy.ndim == 3:
+        if stepwise:
             dw, db = np.add.reduce(dw), np.add.reduce(db)
         layer.grad.w[:] += dw
-        layer.grad.b[:] += np.add.reduce(db, axis=1)
-        return layer.w @ dy
+        layer.grad.b[:] += np.add.reduce(db, axis=-1)
+        return layer.w @ dy if passes_on else None
 
     return y, backward
 
 
 def lstm(layer: Layer, x: np.ndarray) -> Traced:
     """The hidden state after every step. Gates are kept from step to step only while training."""
-    steps, inputs, n = x.shape
-    units = len(layer.u)
+    steps, *lanes, inputs, n = x.shape
+    units = layer.u.shape[-2]
     kept = steps if layer.grad else 1
-    weights = _swap_last_gates(np.concatenate([layer.w, layer.u, layer.b[None]]))
+    weights = _swap_last_gates(np.concatenate([layer.w, layer.u, layer.b[..., None, :]], axis=-2))
     # logistic(z) = (1 + tanh(z / 2)) / 2, so with halved weights one tanh call serves all four gates.
     half, one = np.array(0.5, x.dtype), np.array(1, x.dtype)
-    halved = weights.T.copy()
-    halved[: 3 * units] *= half
-
-    fed = np.empty((steps + 1, inputs + units + 1, n), x.dtype)
-    fed[:-1, :inputs], fed[0, inputs:], fed[:, -1] = x, 0, 1
-    hidden = fed[1:, inputs:-1]
-    gates = np.empty((kept, 4, units, n), x.dtype)
-    retained, squashed = np.empty((2, kept, units, n), x.dtype)
-    cell = np.zeros((units, n), x.dtype)
+    halved = weights.swapaxes(-1, -2).copy()
+    halved[..., : 3 * units, :] *= half
+
+    fed = _aligned((steps + 1, *lanes, inputs + units + 1, n), x.dtype)
+    fed[:-1, ..., :inputs, :], fed[0, ..., inputs:, :], fed[..., -1, :] = x, 0, 1
+    hidden = fed[1:, ..., inputs:-1, :]
+    flat = _aligned((*lanes, 4 * units, n), x.dtype)
+    by_gate = flat.reshape(*lanes, 4, units, n).swapaxes(0, -3)
+    gates = _aligned((kept, *by_gate.shape), x.dtype)
+    retained, squashed = _aligned((2, kept, *lanes, units, n), x.dtype)
+    cell = _aligned((*lanes, units, n), x.dtype)
+    cell[:] = 0
     for t in range(steps):
         i, f, o, g = z = gates[t % kept]
-        np.dot(halved, fed[t], z.reshape(-1, n))
-        logistic = np.tanh(z, z)[:3]
+        np.matmul(halved, fed[t], flat)
+        logistic = np.tanh(by_gate, z)[:3]
         logistic *= half
         logistic += half
         old = np.multiply(f, cell, retained[t % kept])
@@ -73,11 +84,12 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
         np.multiply(o, np.tanh(cell, squashed[t % kept]), hidden[t])
 
     def backward(dy):
-        dfed = np.empty((steps, inputs + units, n), x.dtype)
-        dweights = np.zeros_like(weights)
-        di, df, do, dg = dz = np.empty((4, units, n), x.dtype)
-        dlogistic, flat = dz[:3], dz.reshape(-1, n)
-        dh, dcell, term = np.zeros((3, units, n), x.dtype)
+        dfed = _aligned((steps, *lanes, inputs + units, n), x.dtype)
+        dweights, dstep = _aligned((2, *weights.shape), weights.dtype)
+        di, df, do, dg = dz = _aligned(by_gate.shape, x.dtype) if lanes else by_gate
+        dlogistic, across, unbiased = dz[:3], flat.swapaxes(-1, -2), weights[..., :-1, :]
+        dh, dcell, term = _aligned((3, *cell.shape), x.dtype)
+        dweights[:] = dh[:] = dcell[:] = 0
         for t in reversed(range(steps)):
             i, f, o, g = z = gates[t]
             np.subtract(one, z[:3], dlogistic)
@@ -89,20 +101,28 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
             dg -= np.multiply(term, g, term)
             df *= np.multiply(dcell, retained[t], term)
             dcell *= f
-            dweights += fed[t].dot(flat.T)
-            dh = np.dot(weights[:-1], flat, dfed[t])[inputs:]
+            if lanes:
+                by_gate[:] = dz
+            dweights += np.matmul(fed[t], across, dstep)
+            dh = np.matmul(unbiased, flat, dfed[t])[..., inputs:, :]
         dweights = _swap_last_gates(dweights)
-        layer.grad.w[:] += dweights[:inputs]
-        layer.grad.u[:] += dweights[inputs:-1]
-        layer.grad.b[:] += dweights[-1]
-        return dfed[:, :inputs]
+        layer.grad.w[:] += dweights[..., :inputs, :]
+        layer.grad.u[:] += dweights[..., inputs:-1, :]
+        layer.grad.b[:] += dweights[..., -1, :]
+        return dfed[..., :inputs, :]
 
     return hidden, backward
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load or store straddles two."""
+    raw = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
+
+
 def _swap_last_gates(weights: np.ndarray) -> np.ndarray:
     """From the stored order i, f, g, o to one with the three logistic gates side by side, and back."""
-    return weights.reshape(len(weights), 4, -1).take((0, 1, 3, 2), axis=1).reshape(weights.shape)
+    return weights.reshape(*weights.shape[:-1], 4, -1).take((0, 1, 3, 2), axis=-2).reshape(weights.shape)
 
 
 def both_ways(ahead: Layer, back: Layer, final: bool, x: np.ndarray) -> Traced:
@@ -156,10 +176,19 @@ def regroup(shape: tuple[int, ...], x: np.ndarray) -> Traced:
     return x.reshape(*shape, x.shape[-1]), lambda dy: dy.reshape(x.shape)
 
 
+def flatten(x: np.ndarray) -> Traced:
+    """All steps of a sequence as one vector."""
+    by_lane = x.swapaxes(0, -3)
+    return by_lane.reshape(*x.shape[1:-2], -1, x.shape[-1]), lambda dy: dy.reshape(by_lane.shape).swapaxes(0, -3)
+
+
 def runs(width: int, x: np.ndarray) -> Traced:
     """Every run of ``width`` steps as one step. It reads the input itself, so it passes no gradient on."""
-    steps, features, n = x.shape
-    return np.ndarray((steps - width + 1, width * features, n), x.dtype, x, strides=x.strides), lambda dy: dy
+    steps, *lanes, features, n = x.shape
+    packed = np.ascontiguousarray(x.swapaxes(0, -3))
+    row = n * x.itemsize
+    strides = features * row, *(steps * features * row for _ in lanes), row, x.itemsize
+    return np.ndarray((steps - width + 1, *lanes, width * features, n), x.dtype, packed, 0, strides), lambda dy: dy
 
 
 def paired_halves(x: np.ndarray) -> Traced:
@@ -177,4 +206,10 @@ def max_of_step_pairs(x: np.ndarray) -> Traced:
 
 
 def mean_of_filter_pairs(x: np.ndarray) -> Traced:
-    return (x[:, ::2] + x[:, 1::2]) * 0.5, lambda dy: (dy * 0.5).repeat(2, axis=1)
+    # With few samples to a row, a product with this matrix is much faster than adding every other row.
+    halves = _pair_halves(x.shape[-2], x.dtype)
+    return halves.T @ x, lambda dy: halves @ dy
+
+
+def _pair_halves(filters: int, dtype: np.dtype) -> np.ndarray:
+    return np.eye(filters // 2, dtype=dtype).repeat(2, axis=0) / 2

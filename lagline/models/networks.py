@@ -60,18 +60,18 @@ class Network(NamedTuple):
         """The functions of :mod:`layers` that lead from windows to outputs; for ``mlp``, to class scores."""
         first, *_, output = (partial(ops.dense, layer) for layer in self.layers)
         second = partial(ops.dense, self.layers[1])
-        flatten = partial(ops.regroup, (-1,))
         drop = partial(ops.dropout, rate, rng)
         recurrent = [partial(ops.lstm, layer) for layer in self.layers if layer.kind == "lstm"]
         front = []
         match self.family:
             case "mlp":
-                return [flatten, first, ops.relu, second, ops.relu, output]
+                return [ops.flatten, first, ops.relu, second, ops.relu, output]
             case "temperature_lstm":
                 return [*recurrent, ops.last_step, drop, second, ops.tanh, output]
             case "temperature_cnn":
-                runs = partial(ops.runs, len(self.layers[0].w) // n_features)
-                return [runs, first, ops.relu, ops.mean_of_filter_pairs, flatten, second, output]
+                runs = partial(ops.runs, self.layers[0].w.shape[-2] // n_features)
+                filters = partial(first, passes_on=False)
+                return [runs, filters, ops.relu, ops.mean_of_filter_pairs, ops.flatten, second, output]
             case "cnn_lstm_model":
                 front = [ops.paired_halves, first, ops.max_of_step_pairs, ops.relu, partial(ops.regroup, (2, -1))]
             case "bi_lstm_model":
@@ -87,9 +87,9 @@ class Network(NamedTuple):
         return steps
 
     def windows(self, steps: np.ndarray, newest: np.ndarray) -> np.ndarray:
-        """The windows that end at the rows ``newest`` of ``steps``, as (step, feature, sample)."""
-        rows = np.arange(1 - self.obs, 1)[:, None] + newest
-        return np.ascontiguousarray(steps.take(rows, axis=0).swapaxes(1, 2))
+        """The windows that end at the rows ``newest`` of ``steps``, as (step, feature, sample), or with lanes."""
+        rows = np.arange(1 - self.obs, 1)[:, None] + newest[..., None, :]
+        return np.ascontiguousarray(steps.take(rows, axis=0).swapaxes(-1, -2)).swapaxes(0, -3)
 
 
 def forward(stages: Sequence[Callable], x: np.ndarray) -> np.ndarray:
@@ -150,13 +150,13 @@ def initial_weights(settings: Settings, n_features: int) -> np.ndarray:
 def as_network(
     settings: Settings, n_features: int, weights: np.ndarray, gradient: np.ndarray | None = None
 ) -> Network:
-    """A network whose layers are views of a weight vector, and for training of a gradient vector."""
+    """A network whose layers are views of a weight vector, and for training of a gradient vector, per lane."""
     layers, start = [], 0
     for kind, rows, units, columns in layout(settings, n_features):
         stop, layer = start + (rows + units + 1) * columns, None
         for vector in (weights,) if gradient is None else (gradient, weights):
-            block = vector[start:stop].reshape(-1, columns)
-            layer = Layer(kind, block[:rows], block[rows:-1], block[-1], layer)
+            block = vector[..., start:stop].reshape(*vector.shape[:-1], -1, columns)
+            layer = Layer(kind, block[..., :rows, :], block[..., rows:-1, :], block[..., -1, :], layer)
         layers.append(layer)
         start = stop
     return Network(settings.family, settings.obs, layers)

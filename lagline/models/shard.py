@@ -1,7 +1,13 @@
-"""What one task does with its shard of the samples: a pass of mini-batch Adam, or a measurement."""
+"""What one task does with its shards of the samples: passes of mini-batch Adam, or a measurement.
+
+A small batch costs far more in NumPy calls than in arithmetic. So passes that do not depend on each other
+take their batches in step, as the lanes of one array. Each ends with the weights it would have alone.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -14,6 +20,11 @@ from lagline.models.settings import Settings
 # Adam's decay rates and its guard against division by zero (Kingma and Ba 2015).
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
 
+# The most passes that go in step, and the most weights that they may have together to stay in cache.
+MOST_LANES = 32
+_LANE_WEIGHTS = 70_000
+_LANE_FAMILIES = ("temperature_cnn", "temperature_lstm")
+
 
 class Score(NamedTuple):
     """Sums over ``n`` samples, so that the scores of shards add up."""
@@ -76,6 +87,14 @@ class Learner:
         """What each feature is divided by while training."""
         return np.array([1] + [self.settings.covariate_size] * (self.n_features - 1), np.float32)
 
+    @property
+    def lanes(self) -> int:
+        """How many passes of learners like this one go in step. Dropout draws for one pass at a time."""
+        settings = self.settings
+        if settings.family not in _LANE_FAMILIES or settings.amnesia or not 1 < settings.batch_size < SLAB:
+            return 1
+        return max(1, min(MOST_LANES, _LANE_WEIGHTS // self.state.shape[1]))
+
     def network(self) -> Network:
         """The current weights in double precision and for raw features, to score with or store."""
         network = as_network(self.settings, self.n_features, self.state[0].astype(np.float64))
@@ -116,12 +135,19 @@ class Shard:
         self.labels = labels.to_numpy().astype(np.float32).reshape(len(self.newest), -1)
         self.roles = samples.flatten().field("roles").flatten().to_numpy().reshape(len(self.labels), -1)
 
+    def chosen(self, learner: Learner, role: int) -> np.ndarray:
+        """The samples that have a role in a learner's fold."""
+        return np.flatnonzero(self.roles[:, learner.fold] == role)
+
+    def features(self, learner: Learner) -> np.ndarray:
+        """The steps as a learner trains on them."""
+        return self.steps[:, : learner.n_features] / learner.feature_sizes
+
     def measure(self, learner: Learner, role: int) -> Score:
         """A learner's score on the samples of one role, without dropout."""
         network = as_network(learner.settings, learner.n_features, learner.state[0])
         stages = network.stages(learner.n_features)
-        steps = network.inputs(self.steps[:, : learner.n_features] / learner.feature_sizes)
-        chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
+        steps, chosen = network.inputs(self.features(learner)), self.chosen(learner, role)
         sums = np.zeros(2)
         for slab in _cut(chosen, SLAB):
             outputs = forward(stages, network.windows(steps, self.newest[slab]))
@@ -130,54 +156,122 @@ class Shard:
 
     def train(self, learner: Learner, role: int, shard_no: int = 0) -> tuple[Learner, Score]:
         """One pass over the samples of one role. Its randomness depends only on seed, epoch and shard."""
-        settings = learner.settings
-        rng = np.random.Generator(np.random.SFC64([settings.seed, learner.fold, learner.epoch, shard_no]))
-        weights, mean, square = state = learner.state.copy()
-        gradient = np.zeros_like(weights)
-        network = as_network(settings, learner.n_features, weights, gradient)
-        stages = network.stages(learner.n_features, settings.amnesia, rng)
-        steps = network.inputs(self.steps[:, : learner.n_features] / learner.feature_sizes)
-        chosen = np.flatnonzero(self.roles[:, learner.fold] == role)
-        if settings.shuffle:
-            rng.shuffle(chosen)
+        return train_all([Pass(self, learner, shard_no)], role)[0]
+
+
+class Pass(NamedTuple):
+    """A learner that is to go once through a shard."""
+
+    shard: Shard
+    learner: Learner
+    shard_no: int = 0
+
+
+def train_all(passes: Sequence[Pass], role: int) -> list[tuple[Learner, Score]]:
+    """What :meth:`Shard.train` gives for each pass. Those of one shape and of similar lengths go in step."""
+    sizes = [len(shard.chosen(learner, role)) for shard, learner, _ in passes]
+    alike, results = {}, {}
+    for number in sorted(range(len(passes)), key=sizes.__getitem__, reverse=True):
+        learner = passes[number].learner
+        alike.setdefault((learner.settings, learner.n_features), []).append(number)
+    for numbers in alike.values():
+        for group in np.array_split(numbers, math.ceil(len(numbers) / passes[numbers[0]].learner.lanes)):
+            results.update(zip(group.tolist(), _Lanes([passes[number] for number in group], role).train()))
+    return [results[number] for number in range(len(passes))]
+
+
+class _Lanes:
+    """Passes with the same settings, the longest first. ``order`` has each one's samples in a row."""
+
+    def __init__(self, passes: Sequence[Pass], role: int):
+        shards, self.learners, _ = zip(*passes)
+        self.settings, self.n_features = self.learners[0].settings, self.learners[0].n_features
+        self.features = np.concatenate([shard.features(learner) for shard, learner, _ in passes])
+        self.labels = np.concatenate([shard.labels for shard in shards])
+        first_steps = np.cumsum([0, *(len(shard.steps) for shard in shards)])
+        self.newest = np.concatenate([shard.newest + first for shard, first in zip(shards, first_steps)])
+
+        self.order = np.empty((len(passes), max(len(shard.labels) for shard in shards)), np.intp)
+        self.sizes, self.rngs, first_sample = [], [], 0
+        for row, (shard, learner, shard_no) in zip(self.order, passes):
+            rng = np.random.Generator(np.random.SFC64([self.settings.seed, learner.fold, learner.epoch, shard_no]))
+            chosen = shard.chosen(learner, role)
+            if self.settings.shuffle:
+                rng.shuffle(chosen)
+            row[: len(chosen)] = first_sample + chosen
+            first_sample += len(shard.labels)
+            self.sizes.append(len(chosen))
+            self.rngs.append(rng)
+
+        self.state = np.stack([learner.state for learner in self.learners], axis=1)
+        self.steps = np.array([learner.steps for learner in self.learners])
+        self.sums = np.zeros((2, len(passes)))
+
+    def train(self) -> list[tuple[Learner, Score]]:
+        """Run all lanes until the shortest has no whole batch left, finish that one alone, and so on."""
+        done = 0
+        for lane, size in reversed(list(enumerate(self.sizes))):
+            whole = size - size % self.settings.batch_size
+            self._advance(slice(lane + 1) if lane else 0, done, whole)
+            self._advance(lane, whole, size)
+            done = whole
+        scores = map(Score, self.sizes, *self.sums.tolist())
+        return [
+            (replace(learner, state=self.state[:, lane].copy(), steps=int(self.steps[lane])), score)
+            for lane, (learner, score) in enumerate(zip(self.learners, scores))
+        ]
+
+    def _advance(self, lanes: slice | int, start: int, stop: int) -> None:
+        """Train some lanes, or a single one without that axis, on their samples from ``start`` to ``stop``."""
+        if start == stop:
+            return
+        settings = self.settings
+        weights, mean, square = self.state[:, lanes]
+        gradient, term = np.empty((2, *weights.shape), weights.dtype)
+        network = as_network(settings, self.n_features, weights, gradient)
+        stages = network.stages(self.n_features, settings.amnesia, self.rngs[lanes] if weights.ndim == 1 else None)
+        steps, batches = network.inputs(self.features), _cut(self.order[lanes, start:stop], settings.batch_size)
+        step_nos = np.add.outer(np.arange(1, len(batches) + 1), self.steps[lanes])
+        rates = settings.learning_rate * np.minimum(step_nos / settings.warm_up_steps, 1)
+        rates *= np.sqrt(1 - BETA_2**step_nos) / (1 - BETA_1**step_nos)
 
         # The tape is overwritten stage by stage. Freeing it whole would hand its memory back to the
         # system after every slab, and mapping it in again costs a third of the training time.
         tape = [None] * len(stages)
-        step, loss_sum, miss_sum = learner.steps, 0.0, 0.0
-        for batch in _cut(chosen, settings.batch_size):
+        loss_sum, miss_sum = self.sums[:, lanes]
+        for batch, rate in zip(batches, rates[..., None].astype(weights.dtype)):
             gradient[:] = batch_loss = 0
             for slab in _cut(batch, SLAB):
                 x = network.windows(steps, self.newest[slab])
                 for number, stage in enumerate(stages):
                     x, tape[number] = stage(x)
-                dx, loss, misses = _loss_and_slope(settings.loss, x, self.labels[slab])
+                dx, loss, misses = _loss_and_slope(settings.loss, x, self.labels.take(slab, axis=0))
                 for backward in reversed(tape):
                     dx = backward(dx)
                 batch_loss, miss_sum = batch_loss + loss, miss_sum + misses
-            loss_sum += batch_loss
-            root = 2 * (batch_loss / len(batch)) ** 0.5 + EPSILON if settings.loss == "rmse" else 1
-            gradient *= 1 / (len(batch) * root)
+            loss_sum, size = loss_sum + batch_loss, batch.shape[-1]
+            root = 2 * np.sqrt(batch_loss / size) + EPSILON if settings.loss == "rmse" else 1
+            gradient *= np.asarray(1 / (size * root), weights.dtype)[..., None]
 
-            step += 1
-            mean += (1 - BETA_1) * (gradient - mean)
-            square += (1 - BETA_2) * (gradient * gradient - square)
-            rate = settings.learning_rate * min(step / settings.warm_up_steps, 1)
-            rate *= (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
-            weights -= rate * mean / (np.sqrt(square) + EPSILON)
-        return replace(learner, state=state, steps=step), Score(len(chosen), loss_sum, miss_sum)
+            mean += np.multiply(np.subtract(gradient, mean, term), 1 - BETA_1, term)
+            square += np.multiply(np.subtract(np.square(gradient, term), square, term), 1 - BETA_2, term)
+            spread = np.add(np.sqrt(square, gradient), EPSILON, gradient)
+            weights -= np.divide(np.multiply(rate, mean, term), spread, term)
+        self.steps[lanes], self.sums[:, lanes] = step_nos[-1], (loss_sum, miss_sum)
 
 
 def _cut(indexes: np.ndarray, size: int) -> list[np.ndarray]:
-    return [indexes[start : start + size] for start in range(0, len(indexes), size)]
+    return [indexes[..., start : start + size] for start in range(0, indexes.shape[-1], size)]
 
 
-def _loss_and_slope(loss: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """The gradient of the summed loss, that sum, and the absolute errors or wrong classes summed."""
+def _loss_and_slope(loss: str, outputs: np.ndarray, labels: np.ndarray) -> tuple:
+    """The gradient of the summed loss, and per lane that sum and the absolute errors or wrong classes summed."""
     if loss != "cross_entropy":
-        errors, share = outputs - labels.T[: len(outputs)], 1 / len(outputs)
-        flat = errors.ravel()
-        return 2 * share * errors, share * float(flat @ flat), share * float(np.add.reduce(np.abs(flat)))
+        *lanes, n_outputs, _ = outputs.shape
+        errors, share = outputs - labels.swapaxes(-1, -2)[..., :n_outputs, :], 1 / n_outputs
+        flat = errors.reshape(*lanes, -1)
+        squares, misses = (flat[..., None, :] @ flat[..., None])[..., 0, 0], np.add.reduce(np.abs(flat), axis=-1)
+        return 2 * share * errors, share * squares.astype(float), share * misses.astype(float)
     right = labels[:, 0].astype(np.intp), np.arange(len(labels))
     shifted = outputs - outputs.max(axis=0)
     shifted -= np.log(np.exp(shifted).sum(axis=0))

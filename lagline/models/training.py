@@ -17,7 +17,7 @@ import time
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lagline.models.settings import Settings
-from lagline.models.shard import Learner, Score, Shard
+from lagline.models.shard import MOST_LANES, Learner, Pass, Score, Shard, train_all
 from lagline.operators.joins import within_broadcast_limit
 from lagline.operators.splits import ROLES, TRAIN, VALIDATION
 from lagline.schemas import LAYERS
@@ -41,6 +41,8 @@ SHARD_MULTIPLE = 8
 TRAINING_SEGMENT = 192
 
 _FAN_IN = 16
+# The most shards, and the most series, that a task holds at once to train them in step.
+_HELD_SHARDS, _HELD_SERIES = 2 * MOST_LANES, 8 * MOST_LANES
 _SUMS = "learner int, shard bigint, sums binary"
 
 
@@ -128,7 +130,11 @@ def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> lis
     moving, scores = list(learners), np.zeros((len(learners), head))
     for wave_no in range(shards.waves):
         wave = shards.stored.where(f"wave = {wave_no}")
-        shared = wave.sparkSession.sparkContext.broadcast(cloudpickle.dumps((learners, moving)))
+        context = wave.sparkSession.sparkContext
+        if (lanes := max(learner.lanes for learner in learners)) > 1:
+            cores = context.defaultParallelism
+            wave = wave.coalesce(cores * math.ceil(shards.width / (cores * lanes)))
+        shared = context.broadcast(cloudpickle.dumps((learners, moving)))
         sums = wave.select("shard", "x", "samples").mapInArrow(partial(_run_shard, shared, roles), _SUMS)
         for number, total in _added_up(sums, shards.width).items():
             scores[number] += total[:head]
@@ -142,22 +148,35 @@ def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> lis
 
 def _run_shard(learners: Broadcast, roles: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard and learner: its training score, its score per role, then its step count and state times samples."""
-    pairs = list(zip(*cloudpickle.loads(learners.value)))
-    for shard_no, pieces in groupby(_cut_at_shards(batches), lambda piece: piece["shard"][0].as_py()):
-        shard = Shard(pa.Table.from_batches(pieces))
-        for number, (measured, moving) in enumerate(pairs):
-            parts = [Score(), *(shard.measure(measured, role) for role in roles)]
-            if not measured.finished:
-                moved, parts[0] = shard.train(moving, ROLES.index(TRAIN), shard_no)
+    measured, moving = cloudpickle.loads(learners.value)
+    training = [number for number, learner in enumerate(measured) if not learner.finished]
+    shards = ((shard_no, Shard(rows)) for (shard_no,), rows in _groups(batches, ["shard"]))
+    while held := dict(islice(shards, _HELD_SHARDS if any(learner.lanes > 1 for learner in moving) else 1)):
+        due = list(product(held, training))
+        passes = [Pass(held[shard_no], moving[number], shard_no) for shard_no, number in due]
+        trained = dict(zip(due, train_all(passes, ROLES.index(TRAIN))))
+        for shard_no, (number, learner) in product(held, enumerate(measured)):
+            parts = [Score(), *(held[shard_no].measure(learner, role) for role in roles)]
+            if not learner.finished:
+                moved, parts[0] = trained.pop((shard_no, number))
                 parts.append(np.append(float(moved.steps), moved.state) * parts[0].n)
             yield _sums_row(number, shard_no, np.concatenate(parts, dtype=np.float64))
 
 
-def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where there are more shards than cores, a task reads the files of several one after the other."""
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
-        yield from (batch[start:stop] for start, stop in pairwise(changes.tolist()))
+def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Every run of rows with equal keys: a task reads several shards or series one after the other."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            start = 0
+            for key, rows in groupby(zip(*(batch[name].to_pylist() for name in keys))):
+                size = len(list(rows))
+                yield key, batch.slice(start, size)
+                start += size
+
+    for _, run in groupby(pieces(), lambda piece: [value if value == value else "NaN" for value in piece[0]]):
+        found, parts = zip(*run)
+        yield found[0], pa.Table.from_batches(parts)
 
 
 def _added_up(sums: DataFrame, n_shards: int) -> dict[int, np.ndarray]:
@@ -191,19 +210,22 @@ def fit_per_series(segments: DataFrame, keys: Sequence[str], settings: Settings,
     schema = StructType([*segments.select(*keys).schema, *StructType.fromDDL(results)])
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_series(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
-        shard, learner = Shard(series.sort_by("segment_no")), Learner.fresh(settings, n_features)
-        while not learner.finished:
-            learner, trained = shard.train(learner, ROLES.index(TRAIN))
-            if not trained.n:
-                return arrow_schema.empty_table()
-            learner = learner.after_epoch(trained)
-        checked = shard.measure(learner, ROLES.index(VALIDATION))
-        counts = trained.n, checked.n, learner.state.shape[1], learner.epoch
-        row = *(part.as_py() for part in key), *counts, checked.rmse, learner.network().stored_layers()
-        return pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
-
-    fitted = spread(segments, *keys).groupBy(*keys).applyInArrow(fit_series, schema)
+    def fit_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fresh, role = Learner.fresh(settings, n_features), ROLES.index(TRAIN)
+        series = ((key, Shard(rows)) for key, rows in _groups(batches, keys))
+        trainable = ((key, shard) for key, shard in series if len(shard.chosen(fresh, role)))
+        while held := list(islice(trainable, _HELD_SERIES if fresh.lanes > 1 else 1)):
+            passes = [Pass(shard, fresh) for _, shard in held]
+            for _ in range(settings.epochs):
+                trained = zip(passes, train_all(passes, role))
+                passes = [Pass(old.shard, learner.after_epoch(score)) for old, (learner, score) in trained]
+            for (key, _), (shard, learner, _) in zip(held, passes):
+                checked = shard.measure(learner, ROLES.index(VALIDATION))
+                counts = learner.history[-1].n, checked.n, learner.state.shape[1], learner.epoch
+                row = *key, *counts, checked.rmse, learner.network().stored_layers()
+                yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
+
+    fitted = spread(segments, *keys).sortWithinPartitions(*keys, "segment_no").mapInArrow(fit_series, schema)
     row_in_task = F.monotonically_increasing_id() % (1 << 33)
     serial = row_in_task * task_count(segments.sparkSession) + F.spark_partition_id()
     return fitted.withColumn("model_id", new_model_id() + serial)
