@@ -12,7 +12,7 @@ from lagline.operators.metrics import rank_by_rmse, regression_metrics, rmse
 from lagline.operators.ordering import tail_rows
 from lagline.plans import job
 from lagline.plans.hourly.samples import COUNT, HELD_OUT_HOURS, HOURLY, read_hours
-from lagline.session import materialize
+from lagline.session import materialize, materialize_counting, spread_by_size
 from lagline.sources.tables import read_table
 
 FORECAST_KEYS = ("run_id", "series_id", "target_hour", "steps_ahead")
@@ -36,14 +36,15 @@ def as_actuals(hours: DataFrame) -> DataFrame:
 @job
 def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each run's nearest forecasts beside the actual counts, with the held-out hours it did not forecast."""
-    forecasts, hours = _read(spark, data_dir)
+    log, hours = read_table(spark, data_dir, "forecast_log"), read_hours(spark, data_dir, COUNT)
     held_out = _held_out(hours).groupBy("series_id").agg(F.collect_list("target_hour").alias("target_hour"))
-    pairs = forecasts.select("run_id", "series_id").distinct()
-    due = attach_stats(pairs, held_out, ["series_id"]).withColumn("target_hour", F.explode("target_hour"))
-    nearest = (
-        forecasts.unionByName(due, allowMissingColumns=True)
-        .groupBy("run_id", *HOUR_KEYS)
-        .agg(F.min("steps_ahead").alias("steps_ahead"), F.min_by("predicted", "steps_ahead").alias("predicted"))
+    pairs, n_rows = materialize_counting(log.groupBy("run_id", "series_id").count(), F.col("count") + HELD_OUT_HOURS)
+    due = attach_stats(pairs.drop("count"), held_out, ["series_id"]).withColumn("target_hour", F.explode("target_hour"))
+    # Nearly every row is a group of its own, so grouping before the shuffle would only hold a whole scan in memory.
+    rows = spread_by_size(log.unionByName(due, allowMissingColumns=True), n_rows, "run_id", *HOUR_KEYS)
+    nearest = rows.groupBy("run_id", *HOUR_KEYS).agg(
+        F.min("steps_ahead").alias("steps_ahead"),
+        F.max_by(nan_to_null("predicted"), F.struct(-F.col("steps_ahead"), "logged_at")).alias("predicted"),
     )
     return nearest.join(as_actuals(hours), HOUR_KEYS, "left").selectExpr(
         "run_id", "series_id", "target_hour AS hour_start", "actual", "steps_ahead", "predicted"

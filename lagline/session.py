@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+ROWS_PER_TASK = 1_000_000
+
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -100,6 +103,11 @@ def spread(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *columns)
 
 
+def spread_by_size(df: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """Like :func:`spread` for about ``n_rows`` narrow rows, with more tasks where each would hold too many."""
+    return df.repartition(max(task_count(df.sparkSession), math.ceil(n_rows / ROWS_PER_TASK)), *columns)
+
+
 def widen(scan: DataFrame, *columns: str) -> DataFrame:
     """Spread a scan that has too few splits to keep half the cores busy. A large one is left as it is."""
     few_splits = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
