@@ -19,7 +19,7 @@ import numpy as np
 
 Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
-_CACHE_LINE = 64
+_CACHE_LINE, _LEAST_ALIGNED_BYTES = 64, 16 << 10
 
 
 class Layer(NamedTuple):
@@ -115,8 +115,10 @@ def lstm(layer: Layer, x: np.ndarray) -> Traced:
 
 
 def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    """An empty array that starts on a cache line, so that no vector load or store straddles two."""
-    raw = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    """An empty array. A large one starts on a cache line, so that no vector load or store straddles two."""
+    if (size := math.prod(shape) * dtype.itemsize) < _LEAST_ALIGNED_BYTES:
+        return np.empty(shape, dtype)
+    raw = np.empty(size + _CACHE_LINE, np.uint8)
     return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
 
 
@@ -139,7 +141,8 @@ def both_ways(ahead: Layer, back: Layer, final: bool, x: np.ndarray) -> Traced:
 
 
 def relu(x: np.ndarray) -> Traced:
-    return np.maximum(x, 0), lambda dy: dy * (x > 0)
+    # NumPy vectorizes the maximum of two arrays, but not that of an array and a number.
+    return np.maximum(x, np.zeros(x.shape[-2:], x.dtype)), lambda dy: dy * (x > 0)
 
 
 def relu_output(x: np.ndarray) -> Traced:
@@ -171,11 +174,6 @@ def last_step(x: np.ndarray) -> Traced:
     return x[-1], backward
 
 
-def regroup(shape: tuple[int, ...], x: np.ndarray) -> Traced:
-    """Reshape every sample, keeping its values in order."""
-    return x.reshape(*shape, x.shape[-1]), lambda dy: dy.reshape(x.shape)
-
-
 def flatten(x: np.ndarray) -> Traced:
     """All steps of a sequence as one vector."""
     by_lane = x.swapaxes(0, -3)
@@ -196,20 +194,38 @@ def paired_halves(x: np.ndarray) -> Traced:
     return x[np.arange(len(x)).reshape(2, -1)[:, : len(x) // 4 * 2].ravel()], lambda dy: dy
 
 
-def max_of_step_pairs(x: np.ndarray) -> Traced:
-    def backward(dy):
-        dx = np.empty_like(x)
-        np.subtract(dy, np.multiply(dy, x[::2] >= x[1::2], dx[::2]), dx[1::2])
-        return dx
+def pooled_lstm(filters: Layer, layer: Layer, x: np.ndarray) -> Traced:
+    """Width-1 ReLU filters, max-pooled over pairs of steps, then an LSTM over the two halves. It passes no gradient on.
 
-    return np.maximum(x[::2], x[1::2]), backward
+    A filter is monotone, so it peaks at the higher or the lower value of a pair and is applied to that alone.
+    One that stays at zero over the slab's whole range adds nothing and learns nothing, so training leaves it out.
+    """
+    (slopes,), n = filters.w, x.shape[-1]
+    ends = np.concatenate([np.maximum(x[::2], x[1::2]), np.minimum(x[::2], x[1::2]), np.ones_like(x[::2])], axis=1)
+    taps = np.stack([np.maximum(slopes, 0), np.minimum(slopes, 0), filters.b], axis=1)
+    silent = (taps @ np.array([x.max(), x.min(), 1], float) <= 0) & bool(layer.grad)
+    firing, rows = np.flatnonzero(~silent), np.flatnonzero(np.tile(~silent, len(ends) // 2))
+    pooled = taps[firing] @ ends
+    halves = np.maximum(pooled, np.zeros_like(pooled[0]), out=pooled).reshape(2, len(rows), n)
+    # The wide input is multiplied here, so the LSTM copies neither it nor its weights.
+    w, identity = layer.w[rows], np.eye(len(layer.b), dtype=x.dtype)
+    recurrent = layer._replace(w=identity, grad=layer.grad and layer.grad._replace(w=np.zeros_like(identity)))
+    hidden, recurrent_backward = lstm(recurrent, w.T @ halves)
 
+    def backward(dy):
+        dgates = recurrent_backward(dy)
+        layer.grad.w[rows] += np.add(*(halves @ dgates.swapaxes(1, 2)))
+        dpooled = (w @ dgates).reshape(pooled.shape)
+        dpooled *= pooled > 0
+        at_higher, at_lower, db = np.add.reduce(dpooled @ ends.swapaxes(1, 2)).T
+        filters.grad.w[0, firing] += np.where(slopes[firing] < 0, at_lower, at_higher)
+        filters.grad.b[firing] += db
 
-def mean_of_filter_pairs(x: np.ndarray) -> Traced:
-    # With few samples to a row, a product with this matrix is much faster than adding every other row.
-    halves = _pair_halves(x.shape[-2], x.dtype)
-    return halves.T @ x, lambda dy: halves @ dy
+    return hidden, backward
 
 
-def _pair_halves(filters: int, dtype: np.dtype) -> np.ndarray:
-    return np.eye(filters // 2, dtype=dtype).repeat(2, axis=0) / 2
+def mean_of_filter_pairs(filters: Layer) -> Callable[[np.ndarray], Traced]:
+    """The pooling after these filters. With few samples to a row, a product is faster than adding every other row."""
+    halves = np.eye(filters.b.shape[-1] // 2, dtype=filters.b.dtype).repeat(2, axis=0) / 2
+    across = halves.T.copy()
+    return lambda x: (across @ x, lambda dy: halves @ dy)

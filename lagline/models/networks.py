@@ -70,10 +70,10 @@ class Network(NamedTuple):
                 return [*recurrent, ops.last_step, drop, second, ops.tanh, output]
             case "temperature_cnn":
                 runs = partial(ops.runs, self.layers[0].w.shape[-2] // n_features)
-                filters = partial(first, passes_on=False)
-                return [runs, filters, ops.relu, ops.mean_of_filter_pairs, ops.flatten, second, output]
+                filters, pool = partial(first, passes_on=False), ops.mean_of_filter_pairs(self.layers[0])
+                return [runs, filters, ops.relu, pool, ops.flatten, second, output]
             case "cnn_lstm_model":
-                front = [ops.paired_halves, first, ops.max_of_step_pairs, ops.relu, partial(ops.regroup, (2, -1))]
+                front, recurrent[0] = [ops.paired_halves], partial(ops.pooled_lstm, *self.layers[:2])
             case "bi_lstm_model":
                 pairs = zip(self.layers[:-1:2], self.layers[1::2])
                 recurrent = [partial(ops.both_ways, ahead, back, back is self.layers[-2]) for ahead, back in pairs]

@@ -1,5 +1,6 @@
 """The arithmetic inside a task: sizes, outputs, gradients and the optimizer."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -74,6 +75,40 @@ def test_gradients_match_finite_differences(settings, n_features, n_weights):
     np.testing.assert_allclose(gradient, [np.sum(change * emphasis) / 2e-6 for change in changes], atol=1e-7)
 
 
+def test_the_convolutional_lstm_trains_without_its_unpooled_or_silent_filters():
+    settings, weights = presets.CNN_LSTM, initial_weights(presets.CNN_LSTM, 1).astype(float)
+    x = windows = np.random.default_rng(0).random((settings.obs, 1, 256))
+    stages = as_network(settings, 1, weights, np.zeros_like(weights)).stages(1)
+    tracemalloc.start()
+    for stage in stages:
+        x = stage(x)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < windows.nbytes * settings.filters
+    stored = as_network(settings, 1, weights).stored_layers()
+    np.testing.assert_allclose(x.T, plain.outputs(settings.family, stored, windows.transpose(2, 0, 1)), atol=1e-13)
+
+
+def test_rising_falling_and_silent_filters_get_their_exact_gradients():
+    settings, rng = replace(presets.CNN_LSTM, obs=10, neurons=3, filters=6), np.random.default_rng(0)
+    weights, windows = initial_weights(settings, 1).astype(float), rng.uniform(-1, 1, (10, 1, 9))
+    weights[:6], weights[6:12] = (0.5, -0.5, 0.5, -0.5, 0.5, -0.5), (-0.6, -0.6, -0.1, -0.1, 0.6, 0.6)
+    gradient, x, tape = np.zeros_like(weights), windows, []
+    for stage in as_network(settings, 1, weights, gradient).stages(1):
+        x, backward = stage(x)
+        tape.append(backward)
+    slope = np.ones_like(x)
+    for backward in reversed(tape):
+        slope = backward(slope)
+
+    def total(vector):
+        return forward(as_network(settings, 1, vector).stages(1), windows).sum()
+
+    changes = [total(weights + nudge) - total(weights - nudge) for nudge in np.eye(len(weights)) * 1e-6]
+    assert list(gradient[:6] != 0) == [False, False, True, True, True, True]
+    np.testing.assert_allclose(gradient, np.divide(changes, 2e-6), atol=1e-7)
+
+
 @pytest.mark.parametrize("loss", presets.LOSSES)
 def test_an_epoch_is_textbook_adam_on_the_stated_loss(loss):
     outputs = 3 if loss == "cross_entropy" else 1
