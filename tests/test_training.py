@@ -71,6 +71,17 @@ def test_each_wave_is_the_weighted_mean_of_its_shards(spark, awkward_dir, monkey
         np.testing.assert_allclose(report.scores["validation"], whole.measure(report.learner, 1), rtol=1e-6)
 
 
+def test_final_scores_are_not_measured_on_the_way(spark, awkward_dir):
+    settings = replace(TEMPERATURE_CNN, epochs=3)
+    shards = monthly.validation_shards(complete_months(spark, awkward_dir), settings)
+    learners = {"only": Learner.fresh(settings, 6)}
+    _, *between, last = training.fit(shards, learners, measure_last=["validation"])
+    *_, expected = training.fit(shards, learners, measure=["validation"])
+    assert [report.scores for report in between] == [{}, {}] and last.scores == expected.scores
+    (untrained,) = training.fit(shards.where("false"), learners, measure_last=["validation"])
+    assert untrained.scores == {"validation": Score()}
+
+
 @pytest.mark.parametrize(
     "job",
     [
