@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.llm.frames import text_of, with_fields
-from lagline.llm.hash_arrays import RUNS, HashArray, runs_of, store
-from lagline.llm.tasks import arrow_schema, batches_of, hash_words, portions, release_memory, split_words
+from lagline.llm.hash_arrays import RUNS, HashArray, Mapped, runs_of, store
+from lagline.llm.tasks import arrow_schema, batches_of, distinct_with_codes, hash_every_word, portions
 from lagline.session import output_folder
 from lagline.sources.files import list_names, publish_text, read_text
 
@@ -28,6 +28,7 @@ _MANIFEST = "model.json"
 _PORTION_BYTES = 6 << 20
 # A token's id is its number in the vocabulary plus 2, so frequent tokens have short ids. An unknown word gets 1.
 _START, _FIRST_ID = 0, 2
+_END_HASH = 0
 # The discounts of counts 0, 1, 2 and more, where there are too few rare n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -85,21 +86,24 @@ def train_ngram_model(
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = max(spark.sparkContext.defaultParallelism, -(-text_bytes // shard_bytes))
 
-    def counted(tally: Callable[[_Tokens], Iterator[tuple]]) -> DataFrame:
+    def counted(tally: Callable[[pa.Array, Mapped], Iterator[tuple]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mapped = {}
             for batch in batches:
                 for portion in portions(batch["text"], _PORTION_BYTES):
-                    yield from batches_of(tally(_tokenize(batch["text"][portion])), schema)
+                    yield from batches_of(tally(batch["text"][portion], mapped), schema)
 
         return texts.mapInArrow(run, RUNS)
 
-    def tally_words(tokens: _Tokens) -> Iterator[tuple]:
-        return runs_of(tokens.hashes, np.bincount(tokens.codes)[None].astype(np.uint64), shards)
+    def tally_words(portion: pa.Array, _: Mapped) -> Iterator[tuple]:
+        hashes, counts = np.unique(_token_hashes(portion)[0], return_counts=True)
+        return runs_of(hashes[None], counts[None].astype(np.uint64), shards)
 
     (vocabulary,) = store(counted(tally_words), [HashArray(f"{folder}/words", 1, 1, ranked=True)], shards)
 
-    def tally_grams(tokens: _Tokens) -> Iterator[tuple]:
-        grams = _ngrams(tokens, _ids(vocabulary.lookup(tokens.hashes)[0]), order)
+    def tally_grams(portion: pa.Array, mapped: Mapped) -> Iterator[tuple]:
+        tokens = _tokenize(portion)
+        grams = _ngrams(tokens, _ids(vocabulary.lookup(tokens.hashes, mapped)[0]), order)
         return runs_of(grams[:, :-1], np.ones((1, len(tokens.codes)), np.uint8), shards)
 
     tables = [HashArray(f"{folder}/grams-{n}", n, 1 if n == order else 5, tail_bytes=4) for n in range(order, 0, -1)]
@@ -117,7 +121,8 @@ def score_texts(docs: DataFrame, model: NgramModel, text_column: str = "text") -
     """
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_score(model, _tokenize(texts[portion])) for texts in batches for portion in portions(texts))
+        mapped = {}
+        return (_score(model, _tokenize(texts[portion]), mapped) for texts in batches for portion in portions(texts))
 
     return with_fields(docs, F.arrow_udf(scores, _SCORES)(text_of(text_column)))
 
@@ -132,17 +137,22 @@ def discounts(rarest: Sequence[int]) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
+def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the bounds of each text's tokens."""
+    hashes, bounds = hash_every_word(pc.ascii_lower(texts))
+    return np.insert(hashes, bounds[1:], _END_HASH), bounds + np.arange(len(bounds))
+
+
 def _tokenize(texts: pa.Array) -> _Tokens:
-    """No word is empty, so the empty string stands for the end token."""
-    words = split_words(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-    release_memory()
-    return _Tokens(hash_words([*words.vocabulary, ""])[None], codes, words.bounds + np.arange(len(words.bounds)))
+    hashes, bounds = _token_hashes(texts)
+    distinct, codes = distinct_with_codes(hashes)
+    return _Tokens(distinct[None], codes, bounds)
 
 
 def _ids(numbers: np.ndarray) -> np.ndarray:
     """The ids of the tokens with these numbers in the vocabulary, followed by that of the start token."""
-    return np.append(numbers + _FIRST_ID, _START).astype(np.uint64)
+    ids = np.append(numbers + _FIRST_ID, _START)
+    return ids.astype(np.min_scalar_type(ids.max()))
 
 
 def _preceding(tokens: _Tokens) -> np.ndarray:
@@ -154,10 +164,10 @@ def _preceding(tokens: _Tokens) -> np.ndarray:
 
 def _ngrams(tokens: _Tokens, ids: np.ndarray, order: int) -> np.ndarray:
     """The ids of the n-gram that ends in each token, oldest first, followed by the n-gram of start tokens."""
-    grams, preceding = np.empty((order, len(tokens.codes) + 1), np.uint64), _preceding(tokens)
-    grams[-1] = ids[np.append(tokens.codes, -1)]
+    grams, preceding = np.empty((order, len(tokens.codes) + 1), ids.dtype), _preceding(tokens)
+    grams[-1] = ids.take(np.append(tokens.codes, -1))
     for place in reversed(range(order - 1)):
-        grams[place] = grams[place + 1, preceding]
+        grams[place] = grams[place + 1].take(preceding)
     return grams
 
 
@@ -170,25 +180,28 @@ def _lower_order(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate((grams[1:], grams[:-1]), axis=1), added.reshape(5, -1)
 
 
-def _score(model: NgramModel, tokens: _Tokens) -> pa.Array:
-    numbers, (frequencies,) = model.vocabulary.lookup(tokens.hashes)
+def _score(model: NgramModel, tokens: _Tokens, mapped: Mapped) -> pa.Array:
+    numbers, (frequencies,) = model.vocabulary.lookup(tokens.hashes, mapped)
     n_words, unigrams = sum(model.vocabulary.sizes), model.grams[0]
     ids, preceding, outcomes = _ids(numbers), _preceding(tokens)[:-1], n_words + 1
     longest = _ngrams(tokens, ids, len(model.grams))
 
     # A token's context is the n-gram of the order below that ends in its predecessor, so an order is searched once.
     probability, once_or_twice = np.full(len(tokens.codes), 1 / outcomes), list(unigrams.rarest[:2])
-    context = np.array([unigrams.total, *once_or_twice, n_words - sum(once_or_twice)])
+    # What depends only on a row of counts is worked out once per row, of which there are few.
+    contexts = np.array([[unigrams.total, *once_or_twice, n_words - sum(once_or_twice)]]).T
+    context_of = np.zeros(1, np.intp)
     for order, grams in enumerate(model.grams, 1):
+        rows, row_of = grams.lookup_rows(ids[None] if order == 1 else longest[-order:], mapped)
         if order == 1:
-            found = grams.lookup(ids[None])[1][:, np.append(tokens.codes, -1)]
-        else:
-            found = grams.lookup(longest[-order:])[1]
-        discount, count = discounts(grams.rarest), np.minimum(found[0, :-1], context[0])
-        mass = count - discount[np.minimum(count, 3)] + sum(map(np.multiply, discount[1:], context[1:])) * probability
+            row_of = row_of.take(np.append(tokens.codes, -1))
+        discount, total = discounts(grams.rarest), contexts[0].take(context_of)
+        spare = sum(map(np.multiply, discount[1:], contexts[1:])).take(context_of)
+        count = np.minimum(rows[0].take(row_of[:-1]), total)
+        mass = count - discount.take(np.minimum(count, 3)) + spare * probability
         # After an unseen context, the lower order's probability stands.
-        np.divide(mass, context[0], out=probability, where=context[0] > 0)
-        context = found[1:, preceding]
+        np.divide(mass, total, out=probability, where=total > 0)
+        contexts, context_of = rows[1:], row_of.take(preceding)
 
     sizes, starts = np.diff(tokens.bounds), tokens.bounds[:-1]
     unigram = np.log10((frequencies + 1) / (model.train_tokens + outcomes))

@@ -23,6 +23,10 @@ T = TypeVar("T")
 
 PORTION_BYTES = 4 << 20
 _ROWS_PER_BATCH = 10_000
+# So many numbers stay in the processor's cache from one operation to the next.
+_CACHED_NUMBERS = 1 << 14
+_LONG_WORD_BYTES = 128
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -63,6 +67,40 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned numbers in ascending order, and the place that each had. Equal ones keep their order.
+
+    Sorting numbers is several times as fast as sorting places by them, so a place rides in its number's lowest
+    bits. The few numbers that differ only in the bits it displaced are put right afterwards.
+    """
+    if not len(values):
+        return values, np.empty(0, np.int64)
+    place_mask = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = np.subtract(values, values.min(), dtype=np.uint64)
+    keys <<= np.uint64(64 - max(int(keys.max()).bit_length(), 1))
+    keys &= ~place_mask
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = np.bitwise_and(keys, place_mask, keys).view(np.int64)
+    values = values.take(order)
+    if (values[1:] < values[:-1]).any():
+        astray = np.flatnonzero(np.maximum.accumulate(values) != np.minimum.accumulate(values[::-1])[::-1])
+        mended = astray[np.argsort(values[astray], kind="stable")]
+        values[astray], order[astray] = values[mended], order[mended]
+    return values, order
+
+
+def distinct_with_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some unsigned numbers in ascending order, and each number's place among them."""
+    values, order = sorted_with_order(values)
+    opens = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], opens[1:])
+    distinct, codes = values.compress(opens), np.empty_like(order)
+    opens[:1] = False
+    codes[order] = np.cumsum(opens)
+    return distinct, codes
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut whole texts, none of them null, into portions of at most ``size`` bytes plus one text."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
@@ -80,15 +118,41 @@ def hash_words(words: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
 
 
+def hash_every_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that :func:`split_words` finds, and the bounds of each text's words.
+
+    Words are read eight bytes at a time where they lie. Only a very long one becomes a Python object.
+    """
+    spaced = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" " * 8, texts.type))
+    text_bounds = bounds_of(pc.binary_length(spaced).to_numpy())
+    content = np.frombuffer(spaced.buffers()[2], np.uint8, text_bounds[-1])
+    filled = (content != ord(" ")) & (content - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(np.diff(filled, prepend=False)).reshape(-1, 2).T
+    eights = np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=1)
+
+    hashes = hash_columns([(ends - starts).view(np.uint64)], len(starts))
+    unread, places, left = np.arange(len(starts)), starts, ends - starts
+    for _ in range(_LONG_WORD_BYTES // 8):
+        chunks = eights[places] & _LOW_BYTES.take(left, mode="clip")
+        hashes[unread] = hash_columns([hashes.take(unread) + chunks], len(unread))
+        longer = np.flatnonzero(left > 8)
+        unread, places, left = unread.take(longer), places[longer] + 8, left.take(longer) - 8
+    for word in unread.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(content[starts[word] : ends[word]])
+    return hashes, np.searchsorted(starts, text_bounds)
+
+
 def hash_columns(columns: Iterable[np.ndarray], size: int) -> np.ndarray:
     """A 64-bit hash of each of ``size`` rows of unsigned columns, with the SplitMix64 finalizer after each."""
     hashes = np.full(size, 0x9E3779B97F4A7C15, np.uint64)
     for column in columns:
-        hashes += column
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            hashes ^= hashes >> np.uint64(shift)
-            hashes *= np.uint64(factor)
-        hashes ^= hashes >> np.uint64(31)
+        for start in range(0, size, _CACHED_NUMBERS):
+            block = hashes[start : start + _CACHED_NUMBERS]
+            block += column[start : start + _CACHED_NUMBERS]
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                block ^= block >> np.uint64(shift)
+                block *= np.uint64(factor)
+            block ^= block >> np.uint64(31)
     return hashes
 
 

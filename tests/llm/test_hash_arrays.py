@@ -1,8 +1,10 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from lagline.llm import hash_arrays
 from lagline.llm.hash_arrays import RUNS, HashArray, runs_of, store
 from lagline.llm.tasks import hash_columns
 from lagline.session import small_table
@@ -37,3 +39,15 @@ def test_a_ranked_table_gives_frequent_tuples_small_numbers(spark, tmp_path):
     numbers, counts = table.lookup(tuples)
     assert np.array_equal(counts, tuples) and len(set(numbers)) == 1000
     assert 0 <= numbers[-10:].min() and numbers[-10:].max() < 30 and numbers[:10].min() > 800
+
+
+def test_a_task_maps_each_shard_once_and_shares_rows_of_counts(spark, tmp_path, monkeypatch):
+    tuples = np.arange(65_000, 66_000, dtype=np.uint32)[None]
+    runs = small_table(spark, runs_of(tuples, tuples % 5 + 1, 3), RUNS)
+    (table,) = store(runs, [HashArray(str(tmp_path), 1, 1)], 3)
+    monkeypatch.setattr(hash_arrays, "map_file", opened := Mock(wraps=hash_arrays.map_file))
+    mapped = {}
+    for sought in (tuples, tuples + 500, tuples.repeat(3, axis=1)):
+        rows, row_of = table.lookup_rows(sought, mapped)
+        assert np.array_equal(rows[:, row_of], (sought % 5 + 1) * (sought < 66_000)) and rows.size == 1 + 3 * 5
+    assert opened.call_count == 3
