@@ -127,7 +127,7 @@ def _sketch(index: HammingIndex, width: int) -> Column:
 
     def sketch(texts: pa.Array) -> pa.Array:
         words = split_words(pc.ascii_lower(texts))
-        word_hashes = hash_words([*words.vocabulary, ""])
+        word_hashes = hash_words(words.vocabulary)
         bounds, places = _shingles(words, width)
         hashes = hash_columns((word_hashes[codes] for codes in places), bounds[-1])
         sizes = np.zeros(len(texts), np.int64)

@@ -7,7 +7,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -32,7 +32,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` is ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -45,8 +45,7 @@ def split_words(texts: pa.Array) -> Words:
     ends = parts.offsets.to_numpy()
     blanks = np.flatnonzero(~filled.to_numpy(zero_copy_only=False))
     coded = flat.filter(filled).dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(vocabulary, coded.indices.to_numpy(), ends - np.searchsorted(blanks, ends))
+    return Words(coded.dictionary, coded.indices.to_numpy(), ends - np.searchsorted(blanks, ends))
 
 
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -113,9 +112,10 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def hash_words(words: Sequence[str]) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word, followed by that of the empty string, which is no word."""
+    spelled = chain(words.cast(pa.large_binary()).to_numpy(zero_copy_only=False), [b""])
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(words) + 1)
 
 
 def hash_every_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable
 from typing import NamedTuple
@@ -15,7 +17,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from lagline.llm.tasks import map_file, per_worker, run_bounds, split_words
+from lagline.llm.tasks import bounds_of, map_file, per_worker, run_bounds, split_words
 
 ID_BYTES = 4
 
@@ -32,8 +34,16 @@ _WORD_END_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_END_SPLIT}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# That split, for visible ASCII characters in lower case.
-_ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
+# How that split treats a character. What becomes of an irregular one may depend on its neighbours.
+_UNSEEN, _IRREGULAR, _LETTER, _DIGIT, _SIGN = range(5)
+# The characters of Unicode's first plane, and one entry for all beyond it.
+_CHARACTERS = 1 << 16
+# The letter that stands for each byte. A space stays one, to keep parts apart.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES and byte != 0x20 else byte)
+    for byte in range(256)
+)
 
 
 class Spans(NamedTuple):
@@ -60,18 +70,19 @@ class JsonTokenizer:
             and all(re.fullmatch(r"<\S*", special) for special in specials)
         )
         self._remembered: dict[str, bytes] = {}
+        self._kinds, self._lowered = np.full(_CHARACTERS, _UNSEEN, np.uint8), np.zeros(_CHARACTERS, "<u4")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as unsigned 32-bit numbers.
 
-        If the file's settings prove that white space only separates words, each distinct word is encoded
-        once, and remembered for later calls up to a fixed number of words.
+        If the file's settings prove that white space only separates words, each distinct word is split
+        once. Each distinct part of a word is encoded once, and remembered for later calls up to a fixed number.
         """
         if not self._word_by_word:
             return pa.array([self._encode_one(text.as_py()) for text in texts], pa.binary())
         words = split_words(texts)
-        spelled = pa.array(self._encode_words(words.vocabulary), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, spelled.take(words.codes)), b"")
+        parts, irregular = self._split(words.vocabulary)
+        return _joined(words, _joined(parts, self._encode_parts(parts.vocabulary, irregular)))
 
     def spans(self, text: str) -> Spans:
         encoded = self._library.encode(text, add_special_tokens=False)
@@ -80,24 +91,72 @@ class JsonTokenizer:
     def _encode_one(self, text: str) -> bytes:
         return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _split(self, words: pa.Array) -> tuple[Words, np.ndarray]:
+        """The normalized parts of every word, and which distinct parts are words left whole as irregular."""
+        ended = "".join(pc.binary_join_element_wise(words.cast(pa.string()), "", " ").to_numpy(zero_copy_only=False))
+        points = np.frombuffer(ended.encode("utf-32-le"), "<u4")
+        ends, entries = np.flatnonzero(points == ord(" ")), np.minimum(points, _CHARACTERS - 1, dtype=np.int64)
+        for entry in np.unique(entries[self._kinds[entries] == _UNSEEN]).tolist():
+            self._kinds[entry], self._lowered[entry] = self._classify(chr(entry))
+        kinds, irregular = self._kinds[entries], np.zeros(len(words), bool)
+        kinds[ends] = _UNSEEN
+        irregular[np.searchsorted(ends, np.flatnonzero(kinds == _IRREGULAR))] = True
+        whole = irregular.repeat(np.diff(ends, prepend=-1))
+
+        before, after = kinds[:-1], kinds[1:]
+        within = (before != _UNSEEN) & (after != _UNSEEN) & ~whole[1:]
+        cuts = np.flatnonzero(within & ((before != after) | (after == _DIGIT))) + 1
+        spaced = np.insert(np.where(whole, points, self._lowered[entries]), cuts, ord(" "))
+        parts = split_words(pa.array([spaced.tobytes().decode("utf-32-le")]))
+        bounds = bounds_of(np.bincount(np.searchsorted(ends, cuts), minlength=len(words)) + 1)
+        left_whole = np.zeros(len(parts.vocabulary), bool)
+        left_whole[parts.codes[bounds[:-1][irregular]]] = True
+        return parts._replace(bounds=bounds), left_whole
+
+    def _classify(self, character: str) -> tuple[int, int]:
+        """A character's kind and its normalized form, as the library has them.
+
+        Marks and Hangul jamo may compose with the character before, ``'`` may open a contraction, and ``<`` a
+        special token.
+        """
+        lowered = self._library.normalizer.normalize_str(character)
+        combines = character in "'<" or "\u1100" <= character <= "\u11ff"
+        if combines or len(lowered) != 1 or unicodedata.category(character)[0] not in "LNPS":
+            return _IRREGULAR, ord(character)
+        n_parts = len(self._library.pre_tokenizer.pre_tokenize_str(f"a{lowered}{lowered}"))
+        return (_LETTER, _SIGN, _DIGIT)[n_parts - 1], ord(lowered)
+
+    def _encode_parts(self, parts: pa.Array, irregular: np.ndarray) -> pa.Array:
         if len(self._remembered) > _REMEMBERED_WORDS:
             # Frequent words are met early, so the later ones make room.
             while len(self._remembered) > _REMEMBERED_WORDS * 3 // 4:
                 self._remembered.popitem()
-        # Visible ASCII without "<" holds no special token and needs no normalizing, so it goes straight to the model.
-        is_plain, split = re.compile(r"[!-;=-~]+").fullmatch, re.compile(_ASCII_SPLIT).findall
-        tokenize, spelled = self._library.model.tokenize, list(map(self._remembered.get, words))
-        for place in [place for place, ids in enumerate(spelled) if ids is None]:
-            word = words[place]
-            if is_plain(word):
-                ids = array("I", [token.id for part in split(word.lower()) for token in tokenize(part)]).tobytes()
-            else:
-                ids = self._encode_one(word)
-            spelled[place] = ids
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._remembered[word] = ids
-        return spelled
+        texts = parts.to_numpy(zero_copy_only=False)
+        spelled = pa.array(list(map(self._remembered.get, texts)), pa.binary())
+        new = spelled.is_null().to_numpy(zero_copy_only=False)
+        found = np.empty(len(texts), object)
+        found[new & irregular] = np.fromiter(map(self._encode_one, texts[new & irregular]), object)
+        found[new & ~irregular] = self._merge(texts[new & ~irregular].tolist())
+        kept = new & (pc.utf8_length(parts).to_numpy() <= _LONGEST_REMEMBERED)
+        self._remembered.update(zip(texts[kept], found[kept]))
+        return pc.replace_with_mask(spelled, new, pa.array(found[new], pa.binary()))
+
+    def _merge(self, parts: list[str]) -> np.ndarray:
+        """The ids of normalized parts, straight from the library's model."""
+        ids, sizes = [], []
+        tokenize = self._library.model.tokenize
+        for part in codecs.charmap_decode(" ".join(parts).encode(), "strict", _BYTE_LETTERS)[0].split():
+            tokens = tokenize(part)
+            sizes.append(len(tokens))
+            for token in tokens:
+                ids.append(token.id)
+        buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_BYTES), pa.py_buffer(array("I", ids))]
+        return pa.Array.from_buffers(pa.large_binary(), len(parts), buffers).to_numpy(zero_copy_only=False)
+
+
+def _joined(words: Words, spelled: pa.Array) -> pa.Array:
+    """The ids of each text, from those of its distinct words."""
+    return pc.binary_join(pa.ListArray.from_arrays(words.bounds, spelled.take(words.codes)), b"")
 
 
 class PieceTokenizer:

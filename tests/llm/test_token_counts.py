@@ -1,4 +1,6 @@
 import random
+import unicodedata
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -61,3 +63,21 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoders, texts):
     own, encode = encoders
     encoded = own.encode(pa.array(texts, pa.string())).to_pylist()
     assert own._word_by_word and [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(encode, texts))
+
+
+def test_every_character_is_lowered_composed_and_split_as_in_the_library(encoders):
+    own, encode = encoders
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x10500), *range(0x10500, 0x110000, 499))]
+    texts = [f"A{c}{c}1{c}!{c} {unicodedata.normalize('NFD', c)} \uac00{c}" for c in characters]
+    encoded = own.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if np.frombuffer(ids, "<u4").tolist() != encode(text)] == []
+
+
+def test_a_word_is_merged_once_whatever_its_case_and_punctuation():
+    with open(tokenizer_file(WORD_TOKENIZER), "rb") as file:
+        own = JsonTokenizer(file.read())
+    own._library = watched = Mock(wraps=own._library)
+    text = "größe Größe, GRÖßE. word Word, WORD. word,größe."
+    for _ in range(2):
+        assert np.frombuffer(own.encode(pa.array([text]))[0].as_py(), "<u4").tolist() == library(WORD_TOKENIZER)(text)
+    assert (watched.model.tokenize.call_count, watched.encode.call_count) == (4, 0)
