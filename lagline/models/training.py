@@ -33,7 +33,7 @@ from lagline.models.shard import MOST_LANES, Learner, Pass, Score, Shard, train_
 from lagline.operators.joins import within_broadcast_limit
 from lagline.operators.splits import ROLES, TRAIN, VALIDATION
 from lagline.schemas import LAYERS
-from lagline.session import materialize_by, spread, task_count
+from lagline.session import materialize_by, scanning_in, spread, task_count
 
 # Shards come in multiples of this, so that they fill the cores of usual machines evenly.
 SHARD_MULTIPLE = 8
@@ -41,6 +41,8 @@ SHARD_MULTIPLE = 8
 TRAINING_SEGMENT = 192
 
 _FAN_IN = 16
+# Enough shards for a task to train in step, and few enough to fit the bytes that Spark gives a task.
+_TASK_SHARDS = 16
 # The most shards, and the most series, that a task holds at once to train them in step.
 _HELD_SHARDS, _HELD_SERIES = 2 * MOST_LANES, 8 * MOST_LANES
 _SUMS = "learner int, shard bigint, sums binary"
@@ -135,15 +137,19 @@ def _run_epoch(shards: Shards, learners: list[Learner], roles: list[int]) -> lis
     """Per learner: itself after one pass, with its training score and the scores by role of its old weights."""
     head = len(Score._fields) * (1 + len(roles))
     moving, scores = list(learners), np.zeros((len(learners), head))
+    spark = shards.stored.sparkSession
+    context = spark.sparkContext
+    # Tasks are long and about equal, so a last turn that fills only some cores would take as long as a full one.
+    tasks = context.defaultParallelism * math.ceil(shards.width / (context.defaultParallelism * _TASK_SHARDS))
     for wave_no in range(shards.waves):
         wave = shards.stored.where(f"wave = {wave_no}")
-        context = wave.sparkSession.sparkContext
-        if (lanes := max(learner.lanes for learner in learners)) > 1:
-            cores = context.defaultParallelism
-            wave = wave.coalesce(cores * math.ceil(shards.width / (cores * lanes)))
+        if any(learner.lanes > 1 for learner in learners):
+            wave = wave.coalesce(tasks)
         shared = context.broadcast(cloudpickle.dumps((learners, moving)))
         sums = wave.select("shard", "x", "samples").mapInArrow(partial(_run_shard, shared, roles), _SUMS)
-        for number, total in _added_up(sums, shards.width).items():
+        with scanning_in(spark, tasks):
+            totals = _added_up(sums, shards.width)
+        for number, total in totals.items():
             scores[number] += total[:head]
             if n_trained := total[0]:
                 steps, state = total[head] / n_trained, (total[head + 1 :] / n_trained).astype(np.float32)

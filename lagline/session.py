@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -114,6 +115,19 @@ def widen(scan: DataFrame, *columns: str) -> DataFrame:
     return spread(scan, *columns) if few_splits else scan
 
 
+@contextmanager
+def scanning_in(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the scans inside this block deal their files into at least ``tasks``, unless the session names a number."""
+    name = "spark.sql.files.minPartitionNum"
+    if unset := spark.conf.get(name, None) is None:
+        spark.conf.set(name, tasks)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held by the application, such as a loss history, as a table."""
     struct = StructType.fromDDL(schema)
