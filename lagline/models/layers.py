@@ -2,7 +2,9 @@
 
 Sequences are laid out as (step, feature, sample) and vectors as (feature, sample), so that every
 gate is one contiguous block. Each function returns its output, and a function that takes the
-output's gradient, adds to the layer's gradient ``grad`` and returns the input's gradient.
+output's gradient, adds to the layer's gradient ``grad`` and returns the input's gradient. Those that take
+a ``shape`` build such a stage for inputs of that shape. It keeps its arrays from slab to slab, so what it
+returns holds only until it runs again, and it goes backward only once.
 
 The functions of the temperature families also run several networks of one shape at once. Weights and
 vectors then have a leading axis of *lanes*, one per network, and sequences have it after the steps.
@@ -13,11 +15,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 
 Traced = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Stage = Callable[[np.ndarray], Traced]
 
 _CACHE_LINE, _LEAST_ALIGNED_BYTES = 64, 16 << 10
 _FEW_SAMPLES = 32
@@ -36,23 +40,31 @@ class Layer(NamedTuple):
     grad: Layer | None = None
 
 
-def dense(layer: Layer, x: np.ndarray, passes_on: bool = True) -> Traced:
-    """An affine map of a vector, or of every step of a sequence. A first layer need not pass a gradient on."""
-    across, stepwise = layer.w.swapaxes(-1, -2), x.ndim > layer.w.ndim
+def prepared(build: Callable[..., Stage], *arguments: object) -> Stage:
+    """A stage that is built for the shape and type of its input, and is used again until these change."""
+    built = lru_cache(1)(partial(build, *arguments))
+    return lambda x: built(x.shape, x.dtype)(x)
+
+
+def dense(layer: Layer, x: np.ndarray) -> Traced:
+    """An affine map of a vector."""
+    across = layer.w.swapaxes(-1, -2)
     y = across * x if across.shape[-1] == 1 else across @ x
-    y += layer.b[..., None].repeat(x.shape[-1], axis=-1) if stepwise else layer.b[..., None]
+    y += layer.b[..., None]
 
     def backward(dy):
-        dw, db = x @ _transposed(dy), dy
-        if stepwise:
-            dw, db = np.add.reduce(dw), np.add.reduce(db)
-        layer.grad.w[:] += dw
-        layer.grad.b[:] += np.add.reduce(db, axis=-1)
-        return layer.w @ dy if passes_on else None
+        _add_to(layer.grad, x @ _transposed(dy), dy)
+        return layer.w * dy if dy.shape[-2] == 1 else layer.w @ dy
 
     return y, backward
 
 
+def _add_to(grad: Layer, dw: np.ndarray, dy: np.ndarray) -> None:
+    """Collect the gradient of an affine map's weights, and from that of its output the one of its biases."""
+    np.add(grad.w, dw, grad.w)
+    np.add(grad.b, np.add.reduce(dy, axis=-1), grad.b)
+
+
 def lstm(layer: Layer, x: np.ndarray) -> Traced:
     """The hidden state after every step. Gates are kept from step to step only while training."""
     steps, *lanes, inputs, n = x.shape
@@ -148,8 +160,9 @@ def both_ways(ahead: Layer, back: Layer, final: bool, x: np.ndarray) -> Traced:
 
 
 def relu(x: np.ndarray) -> Traced:
+    """It overwrites its input, and later the gradient that it is given."""
     # NumPy vectorizes the maximum of two arrays, but not that of an array and a number.
-    return np.maximum(x, np.zeros(x.shape[-2:], x.dtype)), lambda dy: dy * (x > 0)
+    return np.maximum(x, np.zeros(x.shape[-2:], x.dtype), out=x), lambda dy: np.multiply(dy, x > 0, dy)
 
 
 def relu_output(x: np.ndarray) -> Traced:
@@ -183,17 +196,7 @@ def last_step(x: np.ndarray) -> Traced:
 
 def flatten(x: np.ndarray) -> Traced:
     """All steps of a sequence as one vector."""
-    by_lane = x.swapaxes(0, -3)
-    return by_lane.reshape(*x.shape[1:-2], -1, x.shape[-1]), lambda dy: dy.reshape(by_lane.shape).swapaxes(0, -3)
-
-
-def runs(width: int, x: np.ndarray) -> Traced:
-    """Every run of ``width`` steps as one step. It reads the input itself, so it passes no gradient on."""
-    steps, *lanes, features, n = x.shape
-    packed = np.ascontiguousarray(x.swapaxes(0, -3))
-    row = n * x.itemsize
-    strides = features * row, *(steps * features * row for _ in lanes), row, x.itemsize
-    return np.ndarray((steps - width + 1, *lanes, width * features, n), x.dtype, packed, 0, strides), lambda dy: dy
+    return np.ascontiguousarray(x).reshape(-1, x.shape[-1]), lambda dy: dy.reshape(x.shape)
 
 
 def paired_halves(x: np.ndarray) -> Traced:
@@ -231,8 +234,44 @@ def pooled_lstm(filters: Layer, layer: Layer, x: np.ndarray) -> Traced:
     return hidden, backward
 
 
-def mean_of_filter_pairs(filters: Layer) -> Callable[[np.ndarray], Traced]:
-    """The pooling after these filters. With few samples to a row, a product is faster than adding every other row."""
-    halves = np.eye(filters.b.shape[-1] // 2, dtype=filters.b.dtype).repeat(2, axis=0) / 2
-    across = halves.T.copy()
-    return lambda x: (across @ x, lambda dy: halves @ dy)
+def pooled_filters(filters: Layer, layer: Layer, shape: tuple[int, ...], dtype: np.dtype) -> Stage:
+    """ReLU filters over every run of steps, averaged in pairs, then one affine map. It passes no gradient on.
+
+    Samples are rows here. Runs are then read where they lie, the filters of a pair are neighbours, and their
+    means come out in the order that the map reads.
+    """
+    steps, *lanes, features, n = shape
+    taps, units = filters.w.shape[-2:]
+    places, leading = steps - taps // features + 1, range(len(lanes))
+    windows = _aligned((*lanes, n, steps, features), dtype)
+    as_sequence = windows.transpose(-2, *leading, -1, -3)
+    runs = np.ndarray((*lanes, n, places, taps), dtype, windows, 0, windows.strides)
+    filtered, dfiltered = _aligned((2, *lanes, n, places, units), dtype)
+    by_run = filtered.reshape(*lanes, -1, units)
+    (evens, odds), (devens, dodds) = filtered.reshape(-1, 2).T, dfiltered.reshape(-1, 2).T
+    first_place, *later_places = zip(runs.transpose(-2, *leading, -1, -3), dfiltered.transpose(-2, *leading, -3, -1))
+    dtaps, dplace = _aligned((2, *filters.w.shape), dtype)
+    pooled, half = _aligned((*lanes, n, places * units // 2), dtype), np.array(0.5, dtype)
+    across, vectors, means = layer.w.swapaxes(-1, -2), pooled.swapaxes(-1, -2), pooled.ravel()
+
+    def backward(dy):
+        dy_rows = dy.swapaxes(-1, -2).copy()
+        _add_to(layer.grad, vectors @ dy_rows, dy)
+        np.matmul(np.multiply(dy_rows, half, dy_rows), across, pooled)
+        devens[:] = dodds[:] = means
+        np.multiply(dfiltered, filtered > 0, dfiltered)
+        np.matmul(*first_place, dtaps)
+        for place in later_places:
+            np.add(dtaps, np.matmul(*place, dplace), dtaps)
+        _add_to(filters.grad, dtaps, np.einsum("...pu->...u", dfiltered).swapaxes(-1, -2).copy())
+
+    def stage(x):
+        as_sequence[:] = x
+        np.matmul(runs.swapaxes(-2, -3), filters.w[..., None, :, :], filtered.swapaxes(-2, -3))
+        relu(np.add(by_run, filters.b[..., None, :].repeat(n * places, axis=-2), by_run))
+        np.multiply(np.add(evens, odds, means), half, means)
+        y = across @ vectors
+        y += layer.b[..., None]
+        return y, backward
+
+    return stage

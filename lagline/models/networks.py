@@ -69,9 +69,7 @@ class Network(NamedTuple):
             case "temperature_lstm":
                 return [*recurrent, ops.last_step, drop, second, ops.tanh, output]
             case "temperature_cnn":
-                runs = partial(ops.runs, self.layers[0].w.shape[-2] // n_features)
-                filters, pool = partial(first, passes_on=False), ops.mean_of_filter_pairs(self.layers[0])
-                return [runs, filters, ops.relu, pool, ops.flatten, second, output]
+                return [ops.prepared(ops.pooled_filters, *self.layers[:2]), output]
             case "cnn_lstm_model":
                 front, recurrent[0] = [ops.paired_halves], partial(ops.pooled_lstm, *self.layers[:2])
             case "bi_lstm_model":
@@ -88,8 +86,12 @@ class Network(NamedTuple):
 
     def windows(self, steps: np.ndarray, newest: np.ndarray) -> np.ndarray:
         """The windows that end at the rows ``newest`` of ``steps``, as (step, feature, sample), or with lanes."""
-        rows = np.arange(1 - self.obs, 1)[:, None] + newest[..., None, :]
-        return np.ascontiguousarray(steps.take(rows, axis=0).swapaxes(-1, -2)).swapaxes(0, -3)
+        steps, row = np.ascontiguousarray(steps), steps.shape[1] * steps.itemsize
+        # Seen as one long value each, windows are copied whole rather than step by step.
+        every = np.ndarray(len(steps) - self.obs + 1, f"V{self.obs * row}", steps, 0, (row,))
+        found = every[newest.ravel() - (self.obs - 1)]
+        by_sample = np.ndarray((*newest.shape, self.obs, steps.shape[1]), steps.dtype, found)
+        return by_sample.transpose(-2, *range(newest.ndim - 1), -1, -3)
 
 
 def forward(stages: Sequence[Callable], x: np.ndarray) -> np.ndarray:
