@@ -247,7 +247,7 @@ def pooled_filters(filters: Layer, layer: Layer, shape: tuple[int, ...], dtype:
     as_sequence = windows.transpose(-2, *leading, -1, -3)
     runs = np.ndarray((*lanes, n, places, taps), dtype, windows, 0, windows.strides)
     filtered, dfiltered = _aligned((2, *lanes, n, places, units), dtype)
-    by_run = filtered.reshape(*lanes, -1, units)
+    apply_filters = _filtering(filters, windows, runs, filtered)
     (evens, odds), (devens, dodds) = filtered.reshape(-1, 2).T, dfiltered.reshape(-1, 2).T
     first_place, *later_places = zip(runs.transpose(-2, *leading, -1, -3), dfiltered.transpose(-2, *leading, -3, -1))
     dtaps, dplace = _aligned((2, *filters.w.shape), dtype)
@@ -267,11 +267,33 @@ def pooled_filters(filters: Layer, layer: Layer, shape: tuple[int, ...], dtype:
 
     def stage(x):
         as_sequence[:] = x
-        np.matmul(runs.swapaxes(-2, -3), filters.w[..., None, :, :], filtered.swapaxes(-2, -3))
-        relu(np.add(by_run, filters.b[..., None, :].repeat(n * places, axis=-2), by_run))
+        apply_filters()
         np.multiply(np.add(evens, odds, means), half, means)
         y = across @ vectors
         y += layer.b[..., None]
         return y, backward
 
     return stage
+
+
+def _filtering(filters: Layer, windows: np.ndarray, runs: np.ndarray, filtered: np.ndarray) -> Callable[[], None]:
+    """A function that fills ``filtered`` from the ``runs`` of ``windows``, all of them with samples as rows.
+
+    Where every window is the one before it moved on by a step, each has just one new run to filter.
+    """
+    *lanes, n, places, units = filtered.shape
+    distinct, shared = (_aligned((*lanes, places + n - 1, width), runs.dtype) for width in filters.w.shape[-2:])
+    by_window = np.ndarray(filtered.shape, runs.dtype, shared, 0, (*shared.strides[:-1], *shared.strides[-2:]))
+    by_run, biases = filtered.reshape(*lanes, -1, units), filters.b[..., None, :]
+    earlier, later = windows[..., :-1, 1:, :], windows[..., 1:, :-1, :]
+
+    def apply_filters():
+        if n > 1 and (earlier == later).all():
+            np.concatenate([runs[..., 0, :, :], runs[..., 1:, -1, :]], -2, distinct)
+            relu(np.add(np.matmul(distinct, filters.w, shared), biases, shared))
+            filtered[:] = by_window
+        else:
+            np.matmul(runs.swapaxes(-2, -3), filters.w[..., None, :, :], filtered.swapaxes(-2, -3))
+            relu(np.add(by_run, biases.repeat(n * places, axis=-2), by_run))
+
+    return apply_filters

@@ -55,6 +55,23 @@ def test_filters_over_a_single_measure_read_their_own_window():
     np.testing.assert_allclose(forward(network.stages(1), network.windows(steps, newest)).T, expected, atol=1e-13)
 
 
+@pytest.mark.parametrize(("newest", "n_runs"), [(range(20, 32), 19), ([*range(20, 31), 50], 96), ([20], 8)])
+def test_runs_that_successive_windows_share_are_filtered_once(monkeypatch, newest, n_runs):
+    monkeypatch.setattr(layers, "relu", relu := Mock(wraps=layers.relu))
+    network, steps = Learner.fresh(TEMPERATURE_CNN, 6).network(), np.random.default_rng(0).random((60, 6))
+    windows = np.stack([steps[row - 11 : row + 1] for row in newest])
+    actual = forward(network.stages(6), network.windows(steps, np.array(newest))).T
+    np.testing.assert_allclose(actual, plain.outputs("temperature_cnn", network.stored_layers(), windows), atol=1e-13)
+    assert relu.call_args.args[0].size == n_runs * TEMPERATURE_CNN.neurons
+
+
+def test_a_pass_over_one_series_is_not_affected_by_one_that_jumps_between_series():
+    shards = [Shard(pa.Table.from_pylist(list(map(segment, sizes)))) for sizes in ([60], [7, 23, 30])]
+    fresh = Learner.fresh(TEMPERATURE_CNN, 6)
+    for shard, (learner, _) in zip(shards, train_all([Pass(shard, fresh) for shard in shards], 0), strict=True):
+        np.testing.assert_array_equal(learner.state, shard.train(fresh, 0)[0].state)
+
+
 def test_the_series_of_a_task_train_together_whatever_their_keys(spark, monkeypatch):
     sizes = {None: 13, float("nan"): 14, **{float(key): key for key in range(15, 115)}}
     rows = [(key, number, *segment(n).values()) for key, n in sizes.items() for number in (1, 0)]
