@@ -47,6 +47,12 @@ def test_twenty_passes_make_as_many_calls_as_one(monkeypatch):
     assert relu.call_count == 5
 
 
+def test_eight_passes_of_the_lstm_make_as_many_calls_as_one(monkeypatch):
+    monkeypatch.setattr(layers, "tanh", tanh := Mock(wraps=layers.tanh))
+    train_all([Pass(Shard(pa.Table.from_pylist([segment(60)])), Learner.fresh(TEMPERATURE_LSTM, 6))] * 8, 0)
+    assert tanh.call_count == 5
+
+
 def test_filters_over_a_single_measure_read_their_own_window():
     network, steps = Learner.fresh(TEMPERATURE_CNN, 1).network(), np.random.default_rng(0).random((60, 1))
     newest = np.array([20, 40, 30, 50, 25])

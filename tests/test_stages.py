@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from lagline.models import settings as presets
 from lagline.models.networks import as_network, initial_weights
@@ -51,3 +52,10 @@ def test_the_convolutional_network_keeps_its_filtered_runs_in_place():
     settings = presets.TEMPERATURE_CNN
     filtered = (settings.obs - settings.kernel_size + 1) * settings.neurons
     assert floats_per_sample_in_a_second_slab(settings, 6) < 2 * filtered
+
+
+@pytest.mark.parametrize(
+    ("settings", "n_features"), [(presets.TEMPERATURE_LSTM, 6), (presets.STACKED_LSTM, 1), (presets.COVARIATE_LSTM, 2)]
+)
+def test_lstms_keep_their_states_and_gates_in_place(settings, n_features):
+    assert floats_per_sample_in_a_second_slab(settings, n_features) < settings.obs * settings.neurons
