@@ -78,6 +78,13 @@ def test_a_pass_over_one_series_is_not_affected_by_one_that_jumps_between_series
         np.testing.assert_array_equal(learner.state, shard.train(fresh, 0)[0].state)
 
 
+def test_only_the_pass_that_jumps_between_series_filters_all_its_runs(monkeypatch):
+    monkeypatch.setattr(layers, "relu", relu := Mock(wraps=layers.relu))
+    shards = [Shard(pa.Table.from_pylist(list(map(segment, sizes)))) for sizes in [[12]] * 7 + [[5, 7]]]
+    train_all([Pass(shard, Learner.fresh(TEMPERATURE_CNN, 6)) for shard in shards], 0)
+    assert sum(call.args[0].size for call in relu.call_args_list) == (8 * 19 + 96) * TEMPERATURE_CNN.neurons
+
+
 def test_the_series_of_a_task_train_together_whatever_their_keys(spark, monkeypatch):
     sizes = {None: 13, float("nan"): 14, **{float(key): key for key in range(15, 115)}}
     rows = [(key, number, *segment(n).values()) for key, n in sizes.items() for number in (1, 0)]
